@@ -26,10 +26,13 @@ def is_supplied() -> Column:
 def within_radius(x: Column | float, y: Column | float, km: Column | float = DEFAULT_RADIUS_KM) -> Column:
     """Planar distance from a grid position strictly below ``km``."""
     x, y, reach = F.lit(x).cast("double"), F.lit(y).cast("double"), F.lit(km) * 1000.0
-    easting, northing = F.col("easting"), F.col("northing")
-    in_box = easting.between(x - reach, x + reach) & northing.between(y - reach, y + reach)
-    east, north = easting - x, northing - y
-    return in_box & (east * east + north * north < reach * reach)
+    east, north = F.col("easting") - x, F.col("northing") - y
+    # Whole-number bounds can be tested against the statistics of the stored columns.
+    in_columns, in_rows = (
+        F.col(axis).between(F.floor(centre - reach), F.ceil(centre + reach))
+        for axis, centre in (("easting", x), ("northing", y))
+    )
+    return in_columns & in_rows & (east * east + north * north < reach * reach)
 
 
 def within_season_range(first_day: Column | int, last_day: Column | int, pad: int = SEASON_DAYS) -> Column:

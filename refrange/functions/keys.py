@@ -31,9 +31,10 @@ def fingerprint(*expressions: str) -> Column:
     One 64-bit hash would collide within a few billion rows; with two, the chance of any collision among a
     trillion rows is about one in 10^15.
     """
-    # The hash skips nulls, so each value is followed by whether it is null.
-    values = ", ".join(f"{expression}, isnull({expression})" for expression in expressions)
-    halves = [f"lpad(hex(xxhash64({seed}, {values})), 16, '0')" for seed in (1, 2)]
+    values = ", ".join(expressions)
+    # The hash skips nulls, so one half starts from which values are null. That also seeds it differently.
+    nulls = ", ".join(f"isnull({expression})" for expression in expressions)
+    halves = [f"lpad(hex(xxhash64({hashed})), 16, '0')" for hashed in (values, f"{nulls}, {values}")]
     return F.expr(f"unhex(concat({', '.join(halves)}))")
 
 

@@ -18,21 +18,14 @@ def tidy(cell: Column | str) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The sorted array of those names whose condition holds."""
-    slots = [F.when(conditions[name], name).otherwise("") for name in sorted(conditions)]
-    return F.array_remove(F.array(*slots), "")
+    return F.array_compact(F.array(*[F.when(conditions[name], name) for name in sorted(conditions)]))
 
 
 def plain_magnitude(number: Column) -> Column:
     """The absolute value of a double as a short plain decimal: ``52`` and ``0.0005``, not ``52.0`` or ``5.0E-4``."""
-    text = F.abs(number).cast("string")
-    digits = F.regexp_replace(text, r"\.|0*E.*", "")
-    point = F.substring_index(text, "E", -1).try_cast("int") + 1
-    return (
-        F.when(~text.contains("E"), F.regexp_replace(text, r"\.0$", ""))
-        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
-        .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
-    )
+    # Java pads a double's shortest digits with zeros, and no double has a digit beyond this place.
+    padded = F.format_string("%.325f", F.abs(number))
+    return F.when(number.isNotNull(), F.rtrim(F.rtrim(padded, F.lit("0")), F.lit(".")))
 
 
 def degrees_text(lat: Column, lon: Column) -> Column:

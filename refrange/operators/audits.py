@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refrange.functions.filters import is_supplied
 from refrange.functions.grid import is_located
-from refrange.operators.joins import join_null_safe
+from refrange.operators.joins import join_null_safe, look_up
 from refrange.operators.taxonomy import sum_hierarchy
 from refrange.schemas import BLURRED, PRIVATE, PUBLIC, TERMLIST_OF_LABEL
 
@@ -31,9 +31,9 @@ def broken_rules(rows: DataFrame, lists: Mapping[str, DataFrame], nights: DataFr
     """
     references = [name for name in LIST_OF_COLUMN if name in rows.columns]
     checked = rows
-    for name in references:
-        known = lists[LIST_OF_COLUMN[name]].selectExpr(f"id AS known_{name}")
-        checked = checked.join(known, F.expr(f"{name} = known_{name}"), "left")
+    for list_name in sorted({LIST_OF_COLUMN[name] for name in references}):
+        keys = {f"known_{name}": F.col(name) for name in references if LIST_OF_COLUMN[name] == list_name}
+        checked = look_up(checked, lists[list_name].selectExpr("id", "true"), keys)
     bad_values = {name: F.when(F.isnull(f"known_{name}"), F.col(name)) for name in references}
     bad_values["sensitivity"] = F.when(~F.col("sensitivity").isin(PUBLIC, BLURRED, PRIVATE), F.col("sensitivity"))
     failing = checked.withColumns(bad_values).dropna("all", subset=list(bad_values))
@@ -43,7 +43,7 @@ def broken_rules(rows: DataFrame, lists: Mapping[str, DataFrame], nights: DataFr
         rows.groupBy("id").count().where("count > 1").selectExpr("id", "'id' AS column_name", "id AS bad_value"),
     ]
     if "night_id" in rows.columns:
-        links = rows.where("night_id IS NOT NULL").selectExpr("id", "'night_id' AS column_name", "night_id AS bad_value")
+        links = rows.selectExpr("id", "'night_id' AS column_name", "night_id AS bad_value").dropna()
         findings.append(links.join(nights.selectExpr("id AS bad_value"), "bad_value", "left_anti"))
     return reduce(DataFrame.unionByName, findings)
 

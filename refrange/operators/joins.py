@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
+
+# A map is searched from its start, so beyond this size a hash join is the faster lookup.
+MOST_MAP_ENTRIES = 100
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,3 +33,32 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame, fan_out: int = 1) -
     source_bytes = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     threshold = source.sparkSession._jconf.autoBroadcastJoinThreshold()
     return lookup.hint("broadcast" if source_bytes * fan_out <= threshold else "merge")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name in ``keys``, what a table of unique keys and their values holds for that key.
+
+    A table that proves tiny becomes one map inside the plan. A larger one is joined once for each key.
+    """
+    key_type, value_type = (field.dataType for field in table.schema)
+    table = table.toDF("lookup_key", "lookup_value").where("lookup_key IS NOT NULL")
+    entries = table.take(MOST_MAP_ENTRIES + 1)
+    if len(entries) <= MOST_MAP_ENTRIES:
+        values = F.create_map(*[F.lit(item) for entry in entries for item in entry]).cast(MapType(key_type, value_type))
+        return rows.withColumns({name: F.try_element_at(values, key) for name, key in keys.items()})
+    for name, key in keys.items():
+        matched = rows.join(table, key == F.col("lookup_key"), "left")
+        rows = matched.withColumn(name, F.col("lookup_value")).drop("lookup_key", "lookup_value")
+    return rows
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Share few rows among all tasks ahead of a join that multiplies them.
+
+    Adaptive execution sizes tasks by what they read, and would give such rows to a single one.
+    """
+    return rows.repartition(shuffle_partitions(rows), *key)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,31 +47,29 @@ def count_block(probes: pa.Table, points: pa.Table, radius: float) -> pa.Table:
     Probes with the same ``view_x`` and ``view_y`` see the same points. Those points are binned once into a
     cumulative table over the days and values that these probes ask about, and every answer is a lookup in it.
     """
-    x, y, day, value, weight = _sorted_columns(points, "day", ["x", "y", "day", "value", "weight"])
-    view_x, view_y, first, last, own = (
+    points = points.sort_by("day")
+    probes = probes.sort_by([("view_x", "ascending"), ("view_y", "ascending")])
+    x, y, day, value, weight = (points[name].to_numpy() for name in ("x", "y", "day", "value", "weight"))
+    view_x, view_y, first_day, last_day, own_value = (
         probes[name].to_numpy() for name in ("view_x", "view_y", "day_from", "day_to", "value")
     )
     values, rank = np.unique(value, return_inverse=True)
-    start, stop, own_rank = day.searchsorted(first), day.searchsorted(last, "right"), values.searchsorted(own)
-
-    asking = np.flatnonzero(start < stop)
-    asking = asking[np.lexsort((view_y[asking], view_x[asking]))]
-    new_view = np.flatnonzero((np.diff(view_x[asking]) != 0) | (np.diff(view_y[asking]) != 0)) + 1
-    size, below = np.zeros((2, probes.num_rows), np.int64)
-    width = len(values) + 1
-    for rows in np.split(asking, new_view) if len(asking) else ():
-        cuts = np.union1d(start[rows], stop[rows])
-        east, north = x[cuts[0] : cuts[-1]] - view_x[rows[0]], y[cuts[0] : cuts[-1]] - view_y[rows[0]]
-        seen = np.flatnonzero(east * east + north * north < radius * radius) + cuts[0]
-        stretch = np.repeat(np.arange(1, len(cuts)), np.diff(seen.searchsorted(cuts)))
-        table = np.bincount(stretch * width + rank[seen] + 1, weight[seen], len(cuts) * width)
-        table = table.reshape(-1, width).cumsum(0).cumsum(1)
-        before, through = cuts.searchsorted(start[rows]), cuts.searchsorted(stop[rows])
-        size[rows] = table[through, -1] - table[before, -1]
-        below[rows] = table[through, own_rank[rows]] - table[before, own_rank[rows]]
-    return probes.append_column("size", pa.array(size)).append_column("below", pa.array(below)).filter(size > 0)
+    column, own_column, width = rank + 1, values.searchsorted(own_value), len(values) + 1
+    spans = np.stack([day.searchsorted(first_day), day.searchsorted(last_day, "right")])
+    new_view = (np.diff(view_x, prepend=np.nan) != 0) | (np.diff(view_y, prepend=np.nan) != 0)
 
+    # For the start and the end of each probe's span: the weight seen before it, in all and of lower value.
+    seen_before, lower_before = np.zeros((2, 2, probes.num_rows), np.int64)
+    for begin, end in pairwise([*np.flatnonzero(new_view).tolist(), probes.num_rows]):
+        cuts = np.array(sorted(set(spans[:, begin:end].ravel().tolist())))
+        low, high = cuts[0], cuts[-1]
+        east, north = x[low:high] - view_x[begin], y[low:high] - view_y[begin]
+        seen = (east * east + north * north < radius * radius).nonzero()[0] + low
+        table = np.bincount(cuts.searchsorted(seen, "right") * width + column[seen], weight[seen], len(cuts) * width)
+        table = table.reshape(-1, width).cumsum(1).cumsum(0)
+        rows = cuts.searchsorted(spans[:, begin:end])
+        seen_before[:, begin:end] = table[rows, -1]
+        lower_before[:, begin:end] = table[rows, own_column[begin:end]]
 
-def _sorted_columns(table: pa.Table, key: str, names: list[str]) -> list[np.ndarray]:
-    order = np.argsort(table[key].to_numpy())
-    return [table[name].to_numpy()[order] for name in names]
+    size, below = seen_before[1] - seen_before[0], lower_before[1] - lower_before[0]
+    return probes.append_column("size", pa.array(size)).append_column("below", pa.array(below)).filter(size > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refrange.functions.text import names_where, tidy
-from refrange.operators.joins import broadcast_if_small
+from refrange.operators.joins import broadcast_if_small, look_up
 from refrange.schemas import TERMLIST_OF_LABEL
 
 
@@ -20,55 +20,43 @@ def resolve_lookups(lines: DataFrame, taxa: DataFrame, terms: DataFrame) -> Data
     """
     in_checklist = F.col("taxon_list_id").eqNullSafe(F.col("checklist"))
     resolved = lines.join(_species_index(taxa), (F.lower("species") == F.col("name")) & in_checklist, "left")
-    resolved = resolved.drop("name", "checklist")
-
-    # One index serves all seven cells, so that Spark builds and ships it once.
-    term_index = _term_index(terms)
-    for label in TERMLIST_OF_LABEL:
-        index = term_index.toDF(f"{label}_name", f"{label}_ids")
-        resolved = resolved.join(index, F.lower(label) == F.col(f"{label}_name"), "left")
-    ids = {label: F.try_element_at(f"{label}_ids", F.lit(termlist)) for label, termlist in TERMLIST_OF_LABEL.items()}
-
-    found = {"species": F.col("taxa_taxon_list_id"), **ids}
-    unresolved = names_where({cell: F.isnotnull(cell) & match.isNull() for cell, match in found.items()})
-    ids["pass_definition"] = F.nvl2("pass_definition", ids["pass_definition"], "file_definition_id")
-    return resolved.withColumns({"unresolved": unresolved, **{f"{label}_id": ids[label] for label in ids}}).drop(
-        *[f"{label}_{part}" for label in ids for part in ("name", "ids")]
+    term_keys = {f"{cell}_id": _term_key(F.lit(termlist), F.col(cell)) for cell, termlist in TERMLIST_OF_LABEL.items()}
+    resolved = look_up(resolved.drop("name", "checklist"), _term_index(terms), term_keys)
+
+    found = {"species": "taxa_taxon_list_id", **{label: f"{label}_id" for label in TERMLIST_OF_LABEL}}
+    return resolved.withColumns(
+        {
+            "unresolved": names_where({cell: F.isnotnull(cell) & F.isnull(match) for cell, match in found.items()}),
+            "pass_definition_id": F.nvl2("pass_definition", "pass_definition_id", "file_definition_id"),
+        }
     )
 
 
 def _species_index(taxa: DataFrame) -> DataFrame:
     """The names that are unambiguous within a checklist, or within all of them where ``checklist`` is null."""
-    scoped = taxa.withColumn("checklist", F.explode(F.array("taxon_list_id", F.lit(None))))
     index = (
-        scoped.groupBy(_spelling("taxon"), "checklist")
-        .agg(F.min("id").alias("taxa_taxon_list_id"), F.min("external_key").alias("external_key"), _entries())
+        taxa.withColumn("checklist", F.explode(F.array("taxon_list_id", F.lit(None))))
+        .groupBy(F.lower(tidy("taxon")).alias("name"), "checklist")
+        .agg(F.min(F.struct("id", "external_key")).alias("taxon"), F.count("*").alias("entries"))
         .where("entries = 1")
-        .drop("entries")
+        .selectExpr("name", "checklist", "taxon.id AS taxa_taxon_list_id", "taxon.external_key")
     )
     return broadcast_if_small(index, taxa, fan_out=2)
 
 
 def _term_index(terms: DataFrame) -> DataFrame:
-    """For each name, a map from vocabulary to the one term that bears it there."""
-    unique = terms.groupBy(_spelling("term"), "termlist").agg(F.min("id").alias("id"), _entries()).where("entries = 1")
-    index = unique.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("termlist", "id"))))
-    return broadcast_if_small(index, terms)
+    """The terms that are unambiguous within their vocabulary."""
+    spellings = terms.groupBy(_term_key(F.col("termlist"), tidy("term")))
+    return spellings.agg(F.min("id"), F.count("*").alias("entries")).where("entries = 1").drop("entries")
 
 
-def _spelling(column: str) -> Column:
-    return F.lower(tidy(column)).alias("name")
-
-
-def _entries() -> Column:
-    return F.count("*").alias("entries")
+def _term_key(termlist: Column, name: Column) -> Column:
+    return F.concat(termlist, F.lit(":"), F.lower(name))
 
 
 def decode_labels(rows: DataFrame, terms: DataFrame, labels: Iterable[str] = TERMLIST_OF_LABEL) -> DataFrame:
     """Add the term behind each id column, under the column's name without ``_id``; null if it is unknown."""
-    for label in labels:
-        rows = rows.join(terms.selectExpr(f"id AS {label}_id", f"term AS {label}"), f"{label}_id", "left")
-    return rows
+    return look_up(rows, terms.select("id", "term"), {label: F.col(f"{label}_id") for label in labels})
 
 
 def with_species(rows: DataFrame, taxa: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from refrange.operators.joins import shuffle_partitions
+
 # Enough that each lane of a trillion rows is still a small sort.
 ID_LANES = 1 << 20
 
@@ -37,7 +39,7 @@ def with_position(rows: DataFrame, key: str, name: str = "position") -> DataFram
     The keys are cut into ranges of about equal size, one for each shuffle partition. Each range is numbered
     on its own, starting after the rows of the ranges before it.
     """
-    ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+    ranges = max(shuffle_partitions(rows), 2)
     cuts = rows.approxQuantile(key, [step / ranges for step in range(1, ranges)], 0.1 / ranges) or [0.0]
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=key, outputCol="range").transform(rows)

@@ -12,6 +12,8 @@ from refrange.functions.text import degrees_text
 from refrange.operators.numbering import highest_id, with_new_ids
 
 SQUARE_SIZE_M = 10_000
+# Points are stored to the millimetre, so a half may be that much over.
+_HALF_METRE = 0.501
 
 _NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
 # Degrees written with compass letters (51.5N 2.25W) or with signs (51.5, -2.25).
@@ -35,10 +37,15 @@ def convert(rows: DataFrame, steps: Sequence[geodesy.Step], inputs: Sequence[Col
 def project_to_grid(rows: DataFrame, lat: Column, lon: Column) -> DataFrame:
     """Add ``grid_easting`` and ``grid_northing`` in whole metres; null for positions far from the grid."""
     near = geodesy.is_near_grid(lat, lon)
-    steps = (*geodesy.DEGREES_TO_GRID, lambda *metres: [F.rint(value).cast("int") for value in metres])
+    steps = (*geodesy.DEGREES_TO_GRID, _whole_metres)
     return convert(rows, steps, (F.when(near, lat), F.when(near, lon)), "grid_easting", "grid_northing")
 
 
+def _whole_metres(*metres: Column) -> list[Column]:
+    """Round to the nearest metre, but down from a half, so that the centre of a one-metre square stays in it."""
+    return [F.ceil(value - _HALF_METRE).cast("int") for value in metres]
+
+
 def locate_passes(rows: DataFrame) -> DataFrame:
     """Add the text reference, its system and the Web Mercator point of each row's ``lat`` and ``lon``."""
     lat, lon = F.col("lat"), F.col("lon")

@@ -76,7 +76,8 @@ def rank_nationally(nights: DataFrame) -> DataFrame:
 
 def band_thresholds(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """From a histogram: the smallest totals with 20, 40, 60 and 80 percent of the nights at or below them."""
-    running = counts.withColumns({"reached": nights_below(by) + F.col("nights"), "size": group_size(by)})
+    at_or_below = F.sum("nights").over(Window.partitionBy(*by).orderBy("passes_summed"))
+    running = counts.withColumns({"reached": at_or_below, "size": group_size(by)})
     thresholds = [
         F.expr(f"min(passes_summed) FILTER (WHERE reached * 100 >= size * {percent}) AS p{percent}")
         for percent in BAND_PERCENTILES

@@ -74,7 +74,11 @@ def _by_countability(passes: DataFrame, imports: DataFrame, how: str) -> DataFra
 
 def night_totals() -> list[Column]:
     """Aggregates over a night's passes. ``passes`` sums the bats of its ``pass_rows``, so totals are conserved."""
-    return [F.min("id").alias("first_pass_id"), F.count("*").alias("pass_rows"), F.sum("number_of_bats").alias("passes")]
+    return [
+        F.min("id").alias("first_pass_id"),
+        F.count("*").alias("pass_rows"),
+        F.sum("number_of_bats").alias("passes"),
+    ]
 
 
 def roll_up(passes: DataFrame, *also_by: str) -> DataFrame:

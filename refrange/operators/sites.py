@@ -11,7 +11,7 @@ from refrange.functions.filters import DEFAULT_RADIUS_KM, within_radius
 from refrange.functions.grid import cell_index, is_located
 from refrange.functions.scores import RELIABLE_RANGE
 from refrange.operators.components import with_component
-from refrange.operators.joins import broadcast_if_small, join_null_safe
+from refrange.operators.joins import broadcast_if_small, join_null_safe, spread_out
 from refrange.operators.positions import SQUARE_SIZE_M
 from refrange.operators.ranking import TAXON_RANGE
 from refrange.sources.workspace import materialize
@@ -72,6 +72,7 @@ def coverage(
     positions = usable.groupBy("easting", "northing", *TAXON_RANGE).agg(F.count("*").alias("nights"))
     positions = positions.withColumn("cell", _cell_number("easting", "northing", SQUARE_SIZE_M))
     cells = positions.groupBy("cell", *TAXON_RANGE).agg(F.sum("nights").alias("nights"))
+    positions, cells = spread_out(positions, *TAXON_RANGE, "easting"), spread_out(cells, *TAXON_RANGE)
 
     reach = _cells_in_reach(squares.where(F.col("size") == SQUARE_SIZE_M), radius_km * 1000)
     most_cells = (2 * radius_km * 1000 // SQUARE_SIZE_M + 2) ** 2

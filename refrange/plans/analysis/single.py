@@ -16,6 +16,7 @@ from refrange.operators.cohorts import Filters
 from refrange.operators.positions import georeference
 from refrange.plans.analysis.reports import IMPORT_REPORT, PASS_REPORT, SAMPLE_REPORT
 from refrange.schemas import ANALYSIS_REQUESTS, CANDIDATES, conform
+from refrange.sources.literals import one_row
 from refrange.sources.store import Store
 
 
@@ -82,7 +83,7 @@ def analyse_record(
     """The score of one hand-entered count. The record is not stored."""
     nights, taxa, terms = store.read_all("nights", "taxa", "terms")
     species = taxa.where(F.col("external_key") == external_key).agg(F.min("preferred_taxon")).first()[0]
-    record = _one_row(
+    record = one_row(
         store.spark,
         external_key=external_key,
         species=species,
@@ -94,17 +95,13 @@ def analyse_record(
     return explain_scores(score_candidates(conform(record, CANDIDATES), nights), terms).first()
 
 
-def _one_row(spark: SparkSession, **values: object) -> DataFrame:
-    return spark.range(1, 2, numPartitions=1).withColumns({name: F.lit(value) for name, value in values.items()})
-
-
 def _request(spark: SparkSession, filters: Filters, **target: object) -> DataFrame:
-    return conform(_one_row(spark, **target, **filters.as_switches()), ANALYSIS_REQUESTS)
+    return conform(one_row(spark, **target, **filters.as_switches()), ANALYSIS_REQUESTS)
 
 
 def _located(spark: SparkSession, visit: Visit) -> dict[str, object]:
     reference = {"entered_sref": visit.entered_sref.strip(), "entered_sref_system": visit.entered_sref_system.upper()}
-    placed = georeference(_one_row(spark, **reference)).first()
+    placed = georeference(one_row(spark, **reference)).first()
     if placed.status not in ("located", "off_grid"):
         raise ValueError(f"Cannot read {visit.entered_sref!r} as a place in system {visit.entered_sref_system}.")
     return {**asdict(visit), "easting": placed.easting, "northing": placed.northing}

@@ -26,18 +26,18 @@ def validate_pass_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_upload_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids behind the species and labels of every uploaded line, and the cells that match no single entry."""
-    nights = _prepared(spark, data_dir, "night_uploads").withColumn("kind", F.lit("nights"))
-    passes = _prepared(spark, data_dir, "pass_uploads").withColumn("kind", F.lit("passes"))
-    lines = nights.drop("as_typed").unionByName(passes.drop("as_typed"), allowMissingColumns=True)
+    names = ("species", *TERMLIST_OF_LABEL)
+    nights = _prepared(spark, data_dir, "night_uploads", *names).withColumn("kind", F.lit("nights"))
+    passes = _prepared(spark, data_dir, "pass_uploads", *names).withColumn("kind", F.lit("passes"))
     term_ids = [f"{label}_id" for label in TERMLIST_OF_LABEL]
-    return resolve_lookups(lines, *read_tables(spark, data_dir, "taxa", "terms")).select(
+    return resolve_lookups(nights.union(passes), *read_tables(spark, data_dir, "taxa", "terms")).select(
         "kind", *LINE_KEY, "taxa_taxon_list_id", "external_key", *term_ids, "unresolved"
     )
 
 
 def georeference_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national grid and Web Mercator position of every uploaded line of nightly counts."""
-    placed = georeference(_prepared(spark, data_dir, "night_uploads"))
+    placed = georeference(_prepared(spark, data_dir, "night_uploads", "entered_sref", "entered_sref_system"))
     point = F.when(F.col("status") == "located", F.col("geom"))
     return placed.select(*LINE_KEY, "status", "easting", "northing", point["x"].alias("x"), point["y"].alias("y"))
 
@@ -47,5 +47,6 @@ def load_pick_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick_lists(*read_tables(spark, data_dir, "terms", "taxa"))
 
 
-def _prepared(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return prepare_lines(*read_tables(spark, data_dir, table, "uploads"))
+def _prepared(spark: SparkSession, data_dir: str, table: str, *only_cells: str) -> DataFrame:
+    lines, uploads = read_tables(spark, data_dir, table, "uploads")
+    return prepare_lines(lines.select(*LINE_KEY, *only_cells) if only_cells else lines, uploads)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrange.schemas import META
+from refrange.schemas import INT, META, TABLES, columns_of, layout
 from refrange.sources.old_layouts import read_archive
+from refrange.sources.workspace import side_by_side
 
 
 def migrate_archive(spark: SparkSession, archive_folder: str, output_folder: str) -> DataFrame:
@@ -15,14 +16,20 @@ def migrate_archive(spark: SparkSession, archive_folder: str, output_folder: str
     Columns that a layout lacked become null, and those since retired go. Passes once had a map reference
     instead of degrees; those without degrees go to ``rejected_passes.parquet``.
     """
-    nights, passes = (read_archive(spark, archive_folder, table) for table in ("nights", "passes"))
     placed = F.isnotnull("lat") & F.isnotnull("lon")
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        path = f"{output_folder}/{name}.parquet"
-        rows.write.partitionBy("layout").parquet(path)
-        return spark.read.schema(rows.schema).parquet(path).withColumn("source_table", F.lit(name))
+    def write(table: str, number: int, rows: DataFrame) -> None:
+        rows.write.parquet(f"{output_folder}/{table}.parquet/layout={number}")
 
-    write("rejected_passes", passes.where(~placed).withColumn("reason", F.lit("no position")))
-    migrated = write("nights", nights).unionByName(write("passes", passes.where(placed)), allowMissingColumns=True)
+    def read_back(table: str) -> DataFrame:
+        reader = spark.read.schema(layout(**columns_of(TABLES[table]), layout=INT))
+        return reader.parquet(f"{output_folder}/{table}.parquet").withColumn("source_table", F.lit(table))
+
+    with side_by_side(spark) as start:
+        for number, nights in read_archive(spark, archive_folder, "nights").items():
+            start(write, "nights", number, nights)
+        for number, passes in read_archive(spark, archive_folder, "passes").items():
+            start(write, "passes", number, passes.where(placed))
+            start(write, "rejected_passes", number, passes.where(~placed).withColumn("reason", F.lit("no position")))
+    migrated = read_back("nights").unionByName(read_back("passes"), allowMissingColumns=True)
     return migrated.select("source_table", "id", "layout", "date_start", "location_name", *META)

@@ -1,4 +1,5 @@
 -- The national grid position of each geom in a relation named unfilled, by the series in Ordnance Survey's guide.
+-- Half a metre, to the millimetre, rounds down.
 WITH degrees AS MATERIALIZED (
     SELECT DISTINCT geom, 2 * atan(exp(geom.y / 6378137)) - pi() / 2 AS phi, geom.x / 6378137 AS lam,
            6378137 / sqrt(1 - 0.00669437999014 * sin(phi) ^ 2) AS nu,
@@ -28,8 +29,8 @@ WITH degrees AS MATERIALIZED (
     FROM airy
 )
 SELECT geom,
-       round(400000 + nu * (l + l ^ 3 / 6 * (1 + eta2 - t ^ 2)
+       ceil(400000 - 0.501 + nu * (l + l ^ 3 / 6 * (1 + eta2 - t ^ 2)
            + l ^ 5 / 120 * (5 - 18 * t ^ 2 + t ^ 4 + 14 * eta2 - 58 * t ^ 2 * eta2)))::INT AS easting,
-       round(arc - 100000 + nu * t * (l ^ 2 / 2 + l ^ 4 / 24 * (5 - t ^ 2 + 9 * eta2)
+       ceil(arc - 100000 - 0.501 + nu * t * (l ^ 2 / 2 + l ^ 4 / 24 * (5 - t ^ 2 + 9 * eta2)
            + l ^ 6 / 720 * (61 - 58 * t ^ 2 + t ^ 4)))::INT AS northing
 FROM series

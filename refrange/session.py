@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets any longer method, and the tables are wide enough to come near that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

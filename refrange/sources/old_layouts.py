@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refrange.schemas import META, NIGHTS, PASSES, POINT, TABLES, TEXT, columns_of, conform, layout
 from refrange.sources.filesystem import Folder
@@ -34,13 +31,13 @@ def archive_path(archive_folder: str, table: str, number: int) -> str:
     return f"{archive_folder}/{table}/layout_{number}"
 
 
-def read_archive(spark: SparkSession, archive_folder: str, table: str) -> DataFrame:
-    """All archived rows of a table in the current layout, with the number of the ``layout`` they came from."""
-    parts = [
-        conform(spark.read.schema(schema).parquet(path), TABLES[table]).withColumn("layout", F.lit(number))
+def read_archive(spark: SparkSession, archive_folder: str, table: str) -> dict[int, DataFrame]:
+    """The archived rows of a table in the current layout, by the number of the layout that they came from."""
+    parts = {
+        number: conform(spark.read.schema(schema).parquet(path), TABLES[table])
         for number, schema in LAYOUTS[table].items()
         if Folder(spark, path := archive_path(archive_folder, table, number)).exists()
-    ]
+    }
     if not parts:
         raise FileNotFoundError(f"{archive_folder} holds no archived {table}.")
-    return reduce(DataFrame.unionByName, parts)
+    return parts

@@ -8,7 +8,8 @@ lists those folders in one small commit file. Until that file exists, readers se
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 from functools import reduce
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from refrange.schemas import INT, TABLES, columns_of, conform, layout
 from refrange.sources.filesystem import Folder
-from refrange.sources.workspace import new_folder, unique_name
+from refrange.sources.workspace import new_folder, side_by_side, unique_name
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -76,8 +77,9 @@ class Store:
     def commit(self) -> Iterator[Change]:
         """Collect changes to any tables, and make all of them visible together when the block ends."""
         before = self._state()
-        change = Change(self, before)
-        yield change
+        with side_by_side(self.spark) as start:
+            change = Change(self, before, start)
+            yield change
         if change.state != before:
             version = before["version"] + 1
             text = json.dumps({**change.state, "version": version})
@@ -118,7 +120,7 @@ class Store:
             return Store(self.spark, origin).read(name)
         path = f"{self.folder}/{name}.parquet"
         if Folder(self.spark, path).exists():
-            return self.spark.read.schema(TABLES[name]).parquet(path)
+            return self.spark.read.schema(TABLES[name]).parquet(path).to(TABLES[name])
         return conform(self.spark.range(0), TABLES[name]).where(F.lit(False))
 
     def _scan(self, name: str, changes: list[dict]) -> DataFrame:
@@ -127,33 +129,40 @@ class Store:
 
 
 class Change:
-    """The writes of one commit. Each returns its rows as read back, so later steps need not recompute them."""
+    """The writes of one commit. They run side by side, and take effect in the order in which they are made.
 
-    def __init__(self, store: Store, state: dict) -> None:
+    Each returns a future of its rows as read back, so that a later step need not compute them again.
+    """
+
+    def __init__(self, store: Store, state: dict, start: Callable[..., Future]) -> None:
         self.store = store
         self.state = {**state, "tables": dict(state["tables"]), "notes": dict(state["notes"])}
+        self._start = start
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._write(name, rows, "append")
+    def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+        return self._record(name, rows, "append")
 
-    def upsert(self, name: str, rows: DataFrame) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Add ``rows``, in place of any stored rows with the same keys."""
-        return self._write(name, rows, "upsert")
+        return self._record(name, rows, "upsert")
 
-    def delete(self, name: str, keys: DataFrame) -> DataFrame:
-        return self._write(name, keys.select(TABLES[name].names[0]), "delete")
+    def delete(self, name: str, keys: DataFrame) -> Future[DataFrame]:
+        return self._record(name, keys.select(TABLES[name].names[0]), "delete")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Make ``rows`` the whole table."""
-        return self._write(name, rows, "replace")
+        return self._record(name, rows, "replace")
 
     def note(self, name: str, value: str | int) -> None:
         self.state["notes"][name] = value
 
-    def _write(self, name: str, rows: DataFrame, kind: str) -> DataFrame:
+    def _record(self, name: str, rows: DataFrame, kind: str) -> Future[DataFrame]:
         earlier = [] if kind == "replace" else self.state["tables"].get(name, [])
         entry = {"kind": kind, "step": len(earlier) + 1, "path": f"{name}/{unique_name(kind)}"}
+        self.state["tables"][name] = [*earlier, entry]
+        return self._start(self._write, name, rows, entry)
+
+    def _write(self, name: str, rows: DataFrame, entry: dict) -> DataFrame:
         path = f"{self.store.folder}/{entry['path']}"
         conform(rows, TABLES[name]).withColumn("_step", F.lit(entry["step"])).write.parquet(path)
-        self.state["tables"][name] = [*earlier, entry]
         return self.store.spark.read.schema(TABLES[name]).parquet(path)

@@ -1,14 +1,20 @@
-"""Working folders under the shared checkpoint folder, which outlives any executor."""
+"""Interim results, kept under the shared checkpoint folder so that they outlive any executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from refrange.sources.filesystem import Folder
 
+MOST_JOBS_AT_ONCE = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -42,3 +48,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives ``start(function, *arguments)``, which runs independent Spark actions at the same time.
+
+    One action's stragglers then leave no cores idle. The block ends when all have, and raises the first failure.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor(MOST_JOBS_AT_ONCE) as pool:
+
+        def start(function: Callable, *arguments: object) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(function), *arguments))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()

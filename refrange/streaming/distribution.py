@@ -23,7 +23,7 @@ def start_distribution(source: Source, store: Store) -> StreamingQuery:
     """
     if store.note("distribution_started") is None:
         with store.commit() as change:
-            counted = change.replace("counted_nights", store.read("nights").where(is_supplied()))
+            counted = change.replace("counted_nights", store.read("nights").where(is_supplied())).result()
             change.replace("count_distribution", _add_up(_weighted(counted, 1)))
             change.note("distribution_started", 1)
     return start("distribution", source.read(store.spark, "new_nights"), source, store, _apply_changes)
@@ -43,9 +43,10 @@ def stream_reference_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _apply_changes(change: Change, arrived: DataFrame) -> None:
     counted, distribution = change.store.read_all("counted_nights", "count_distribution")
-    added = change.upsert("counted_nights", latest_edits(arrived))
+    added = change.upsert("counted_nights", latest_edits(arrived)).result()
     replaced = counted.join(added, "id", "left_semi")
-    change.replace("count_distribution", _add_up(distribution.union(_weighted(added, 1)).union(_weighted(replaced, -1))))
+    difference = _weighted(added, 1).union(_weighted(replaced, -1))
+    change.replace("count_distribution", _add_up(distribution.union(difference)))
 
 
 def _weighted(nights: DataFrame, weight: int) -> DataFrame:

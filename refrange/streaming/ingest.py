@@ -26,11 +26,10 @@ def start_pass_ingest(source: Source, store: Store, lookups_folder: str | None =
 
 
 def ingest_tally(store: Store) -> DataFrame:
-    """Per import: the stored passes and their bats, the lines rejected, and the first of those."""
-    passes, rejected = store.read_all("passes", "rejected_pass_lines")
-    outcomes = passes.select("import_guid", "id", "number_of_bats").unionByName(
-        rejected.select("import_guid", "line_no"), allowMissingColumns=True
-    )
+    """Per import: the lines accepted and their bats, the lines rejected, and the first of those."""
+    passes, accepted, rejected = store.read_all("passes", "accepted_pass_lines", "rejected_pass_lines")
+    imported = passes.join(accepted, "id", "left_semi").select("import_guid", "id", "number_of_bats")
+    outcomes = imported.unionByName(rejected.select("import_guid", "line_no"), allowMissingColumns=True)
     return outcomes.groupBy("import_guid").agg(
         F.count("id").alias("accepted"),
         F.count("line_no").alias("rejected"),

@@ -22,13 +22,10 @@ def start_publication(source: Source, store: Store) -> StreamingQuery:
 def _release(change: Change, arrived: DataFrame) -> None:
     nights, published = change.store.read_all("nights", "published_nights")
     already_out = nights.where("occurrence_id IS NOT NULL").select("id").union(published.select("night_id"))
-    due = latest_edits(arrived).where(may_be_released()).join(already_out, "id", "left_anti").persist()
-    try:
-        released = as_occurrences(due.where(~cannot_be_blurred()))
-        change.append("published_nights", released.withColumnRenamed("id", "night_id"))
-        change.upsert("publication_failures", failures(due))
-    finally:
-        due.unpersist()
+    due = latest_edits(arrived).where(may_be_released()).join(already_out, "id", "left_anti")
+    released = as_occurrences(due.where(~cannot_be_blurred()))
+    change.append("published_nights", released.withColumnRenamed("id", "night_id"))
+    change.upsert("publication_failures", failures(due))
 
 
 def stream_publication(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ instead, so a late row extends or joins the sessions that it belongs to, and the
 
 from __future__ import annotations
 
+from concurrent.futures import wait
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -61,10 +62,14 @@ def _absorb(change: Change, passes: DataFrame) -> None:
             {"session_key": fingerprint("import_guid", "started_on"), "settled_on": F.col("ended_on") + QUIET_PERIOD}
         )
         over = F.col("settled_on") < instant(clock)
-        change.delete("finished_sessions", spans.where("signalled"))
-        change.append("finished_sessions", sessions.where(over))
-        change.replace("open_sessions", sessions.where(~over))
         change.note(_CLOCK, clock.isoformat())
+        wait(
+            [
+                change.delete("finished_sessions", spans.where("signalled")),
+                change.append("finished_sessions", sessions.where(over)),
+                change.replace("open_sessions", sessions.where(~over)),
+            ]
+        )
     finally:
         spans.unpersist()
 
@@ -95,5 +100,7 @@ def _spans_to_merge(passes: DataFrame, still_open: DataFrame, finished: DataFram
 
 def _extent(spans: DataFrame, *by: str) -> DataFrame:
     return spans.groupBy(*by).agg(
-        F.min("started_on").alias("started_on"), F.max("ended_on").alias("ended_on"), F.sum("pass_rows").alias("pass_rows")
+        F.min("started_on").alias("started_on"),
+        F.max("ended_on").alias("ended_on"),
+        F.sum("pass_rows").alias("pass_rows"),
     )

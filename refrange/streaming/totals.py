@@ -35,6 +35,10 @@ def stream_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored passes, and return the nightly counts kept from those that were waiting."""
     store = Store.copy_of(spark, data_dir)
     start_nights(Source.replaying(store.read("passes")), store).awaitTermination()
+    return current_nights(store)
+
+
+def current_nights(store: Store) -> DataFrame:
     return store.read("live_nights").selectExpr(
         "first_pass_id",
         "import_guid",
@@ -72,4 +76,8 @@ def stream_taxon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the new nights, and return the totals kept for their taxa, genera and groups."""
     store = Store.copy_of(spark, data_dir)
     start_taxon_totals(Source.replaying(store.read("new_nights")), store).awaitTermination()
+    return current_taxon_totals(store)
+
+
+def current_taxon_totals(store: Store) -> DataFrame:
     return store.read("taxon_totals").drop("total_key")
