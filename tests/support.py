@@ -1,15 +1,26 @@
-"""Comparing results with DuckDB's, and looking at query plans."""
+"""Helpers for comparing results, looking at query plans and stopping jobs midway."""
 
 from __future__ import annotations
 
+import csv
+import io
+import itertools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from refrange import Store
 from refrange.schemas import TABLES
+from refrange.sources.filesystem import Folder
 
 
 def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -53,3 +64,55 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan of a query after running it, as adaptive execution left it."""
     rows.toArrow()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def evaluate(spark: SparkSession, schema: str, inputs: list, *expressions: Column) -> list:
+    """The expressions' values for each input row, in order. Single values need not be wrapped in tuples."""
+    rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
+    table = pa.Table.from_arrays(list(map(list, zip(*rows))), schema=to_arrow_schema(StructType.fromDDL(schema)))
+    results = spark.createDataFrame(table).coalesce(1).select(*expressions).collect()
+    return [row[0] if len(row) == 1 else tuple(row) for row in results]
+
+
+def contents(store: Store, *names: str) -> dict[str, list[str]]:
+    """All the rows of some tables, in a form that can be compared."""
+    return {name: sorted(map(repr, store.read(name).toArrow().to_pylist())) for name in names}
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a folder's CSV files, taken in name order and read without Spark."""
+    texts = [path.read_bytes().decode() for path in sorted(folder.glob("*.csv"))]
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to die at its ``number``-th commit: with all data written, just before or ``after`` it."""
+    create_text, commits = Folder.create_text, itertools.count(1)
+
+    def create_or_stop(*arguments, **options) -> None:
+        fatal = next(commits) == number
+        if after or not fatal:
+            create_text(*arguments, **options)
+        if fatal:
+            raise Stopped("stopped for the test")
+
+    dying = pytest.raises(Exception, match="stopped for the test")
+    with mock.patch.object(Folder, "create_text", create_or_stop), dying:
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
