@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from refrange.functions.filters import is_supplied
 from refrange.functions.grid import is_located
-from refrange.operators.joins import join_null_safe, look_up
+from refrange.operators.joins import join_salted, look_up
 from refrange.operators.taxonomy import sum_hierarchy
-from refrange.schemas import BLURRED, PRIVATE, PUBLIC, TERMLIST_OF_LABEL
+from refrange.schemas import BLURRED, LONG, PRIVATE, PUBLIC, TERMLIST_OF_LABEL, conform, layout
 
 # The list in which each column's value must occur as an id.
 LIST_OF_COLUMN = {
@@ -24,28 +24,33 @@ LIST_OF_COLUMN = {
 }
 
 
-def broken_rules(rows: DataFrame, lists: Mapping[str, DataFrame], nights: DataFrame) -> DataFrame:
-    """The ``id``, ``column_name`` and ``bad_value`` of every broken key, reference or sensitivity in ``rows``.
+def broken_rules(tables: Mapping[str, DataFrame], lists: Mapping[str, DataFrame], nights: DataFrame) -> DataFrame:
+    """Each cell of ``tables`` that repeats an id, is not a sensitivity, or points at no list entry or night.
 
     All references to the small ``lists`` are checked in a single scan.
     """
-    references = [name for name in LIST_OF_COLUMN if name in rows.columns]
-    checked = rows
-    for list_name in sorted({LIST_OF_COLUMN[name] for name in references}):
-        keys = {f"known_{name}": F.col(name) for name in references if LIST_OF_COLUMN[name] == list_name}
-        checked = look_up(checked, lists[list_name].selectExpr("id", "true"), keys)
-    bad_values = {name: F.when(F.isnull(f"known_{name}"), F.col(name)) for name in references}
+    checked = layout(id=LONG, night_id=LONG, sensitivity=LONG, **dict.fromkeys(LIST_OF_COLUMN, LONG))
+    named = [conform(table, checked).withColumn("source_table", F.lit(name)) for name, table in tables.items()]
+    rows, row_key = reduce(DataFrame.union, named), ["source_table", "id"]
+
+    looked_up = rows
+    for list_name, entries in lists.items():
+        keys = {f"known_{name}": F.col(name) for name in LIST_OF_COLUMN if LIST_OF_COLUMN[name] == list_name}
+        looked_up = look_up(looked_up, entries.selectExpr("id", "true"), keys)
+    bad_values = {name: F.when(F.isnull(f"known_{name}"), F.col(name)) for name in LIST_OF_COLUMN}
     bad_values["sensitivity"] = F.when(~F.col("sensitivity").isin(PUBLIC, BLURRED, PRIVATE), F.col("sensitivity"))
-    failing = checked.withColumns(bad_values).dropna("all", subset=list(bad_values))
+    unlisted = looked_up.withColumns(bad_values).unpivot(row_key, list(bad_values), "column_name", "bad_value")
 
-    findings = [
-        failing.unpivot("id", list(bad_values), "column_name", "bad_value").where("bad_value IS NOT NULL"),
-        rows.groupBy("id").count().where("count > 1").selectExpr("id", "'id' AS column_name", "id AS bad_value"),
-    ]
-    if "night_id" in rows.columns:
-        links = rows.selectExpr("id", "'night_id' AS column_name", "night_id AS bad_value").dropna()
-        findings.append(links.join(nights.selectExpr("id AS bad_value"), "bad_value", "left_anti"))
-    return reduce(DataFrame.unionByName, findings)
+    repeated = rows.groupBy(*row_key).count().where("count > 1").selectExpr(*row_key, "'id'", "id")
+    links = rows.where("night_id IS NOT NULL").select(*row_key, "night_id")
+    dangling = join_salted(links, nights.selectExpr("id AS night_id"), ["night_id"], "left_anti")
+    return (
+        unlisted.union(repeated)
+        .union(dangling.selectExpr(*row_key, "'night_id'", "night_id"))
+        .where("bad_value IS NOT NULL")
+        .groupBy(*row_key, "column_name")
+        .agg(F.min("bad_value").alias("bad_value"))
+    )
 
 
 def privacy_findings(nights: DataFrame) -> DataFrame:
@@ -57,7 +62,7 @@ def privacy_findings(nights: DataFrame) -> DataFrame:
     withdrawn = nights.where(F.isnotnull("occurrence_id") & (~is_supplied() | (sensitivity == PRIVATE)))
     placed = nights.where(is_supplied() & is_located())
     public = placed.where(sensitivity == PUBLIC).groupBy(*visit).agg(F.min("id").alias("exposed_by_id"))
-    exposed = join_null_safe(placed.where(sensitivity.isin(BLURRED, PRIVATE)), public, visit)
+    exposed = join_salted(placed.where(sensitivity.isin(BLURRED, PRIVATE)), public, visit)
     return (
         withdrawn.withColumn("finding", F.lit("must_withdraw"))
         .unionByName(exposed.withColumn("finding", F.lit("position_exposed")), allowMissingColumns=True)

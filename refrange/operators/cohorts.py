@@ -7,7 +7,7 @@ near it. Callers aggregate the matches at once, so they are never shuffled or st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -58,24 +58,25 @@ class Filters:
         }
 
 
-def filter_tests(wrap_season: bool) -> dict[str, Column]:
-    """Each filter as a condition on a night beside its target; true where the target has it switched off.
+def filter_tests(wrap_season: bool, target: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """Each filter as a condition on a night; true where the target has it switched off.
 
-    With ``wrap_season``, the target must span a single day, and its season continues across New Year.
+    ``target`` gives the target's values by name, by default as columns beside the night. With ``wrap_season``,
+    the target must span a single day, and its season continues across New Year.
     """
-    col, km, make = F.col, F.col("filter_spatial_km"), F.col("filter_detector_make_id")
+    km, make = target("filter_spatial_km"), target("filter_detector_make_id")
     if wrap_season:
-        in_season = filters.within_season_circular(col("doy_from"))
+        in_season = filters.within_season_circular(target("doy_from"))
     else:
-        in_season = filters.within_season_range(col("doy_from"), col("doy_to"))
-    as_warm = filters.within_temperature(col("temperature_c_low"), col("temperature_c_high"))
-    as_windy = filters.within_wind(col("wind_speed_mph_low"), col("wind_speed_mph_high"))
+        in_season = filters.within_season_range(target("doy_from"), target("doy_to"))
+    as_warm = filters.within_temperature(target("temperature_c_low"), target("temperature_c_high"))
+    as_windy = filters.within_wind(target("wind_speed_mph_low"), target("wind_speed_mph_high"))
     return {
-        "season": filters.if_active(col("filter_date"), in_season),
-        "radius": km.isNull() | filters.within_radius(col("x_avg"), col("y_avg"), km),
-        "make": make.isNull() | (col("detector_make_id") == make),
-        "temperature": filters.if_active(col("filter_temp"), as_warm),
-        "wind": filters.if_active(col("filter_wind"), as_windy),
+        "season": filters.if_active(target("filter_date"), in_season),
+        "radius": km.isNull() | filters.within_radius(target("x_avg"), target("y_avg"), km),
+        "make": make.isNull() | (F.col("detector_make_id") == make),
+        "temperature": filters.if_active(target("filter_temp"), as_warm),
+        "wind": filters.if_active(target("filter_wind"), as_windy),
     }
 
 
@@ -93,13 +94,21 @@ class Cohorts:
     def __init__(
         self, targets: DataFrame, same: Sequence[str], wrap_season: bool = False, only: Sequence[str] | None = None
     ) -> None:
+        def applied(target: Callable[[str], Column]) -> list[Column]:
+            return [test for name, test in filter_tests(wrap_season, target).items() if only is None or name in only]
+
         renamed = {name: f"target_{name}" for name in (*same, "cell")}
-        filed = _file_under_cells(targets).withColumnsRenamed(renamed)
-        tests = [test for name, test in filter_tests(wrap_season).items() if only is None or name in only]
-        self._targets = broadcast_if_small(filed, targets, fan_out=MOST_CELLS)
-        self._condition = reduce(and_, [*(F.col(name) == F.col(alias) for name, alias in renamed.items()), *tests])
+        equal = [F.col(name) == F.col(alias) for name, alias in renamed.items()]
+        self._targets = broadcast_if_small(_file_under_cells(targets).withColumnsRenamed(renamed), targets, MOST_CELLS)
+        self._condition = reduce(and_, equal + applied(F.col))
         self._join_columns = ["cell", *renamed.values()]
 
+        # The filters of a lone target are also given to the scan, which can then skip most of the table.
+        self._scan_filter = F.lit(True)
+        if len(first := targets.take(2)) == 1:
+            values = {field.name: F.lit(first[0][field.name]).cast(field.dataType) for field in targets.schema}
+            self._scan_filter = reduce(and_, [F.col(name) == values[name] for name in same] + applied(values.get))
+
     def match(self, nights: DataFrame) -> DataFrame:
         """One row for each target and each night in its cohort, with the columns of both."""
         return self._join(nights, "inner")
@@ -110,7 +119,7 @@ class Cohorts:
 
     def _join(self, nights: DataFrame, how: str) -> DataFrame:
         own_cell = _cell_number(cell_index("easting", CELL_M), cell_index("northing", CELL_M))
-        looking = nights.withColumn("cell", F.explode(F.array(F.lit(_EVERYWHERE), own_cell)))
+        looking = nights.where(self._scan_filter).withColumn("cell", F.explode(F.array(F.lit(_EVERYWHERE), own_cell)))
         return looking.join(self._targets, self._condition, how).drop(*self._join_columns)
 
 

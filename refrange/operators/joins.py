@@ -1,4 +1,4 @@
-"""Join helpers: null-safe keys, and broadcasting behind a size check."""
+"""Join helpers: null-safe keys, salting of hot keys, and broadcasting behind a size check."""
 
 from __future__ import annotations
 
@@ -10,29 +10,60 @@ from pyspark.sql.types import MapType
 
 # A map is searched from its start, so beyond this size a hash join is the faster lookup.
 MOST_MAP_ENTRIES = 100
+MOST_LISTED_VALUES = 500
+# A key is hot if a sample of this share of the rows suggests that it has more than this many.
+HOT_KEY_SAMPLE, HOT_KEY_ROWS = 0.01, 10_000
+# Any key beyond the hottest few hundred has too small a share of the rows to hold a stage up.
+MOST_HOT_KEYS = 500
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns where null equals null, keeping the left side's copy of them.
 
-    This is also the way to join a per-key summary back to its rows. Spark shuffles the summary again for a
-    null-safe key instead of reusing the aggregation's partitions, and only then can adaptive execution split
-    the partition of a hot key among many tasks.
+    Spark shuffles an aggregated side again for such keys instead of reusing the aggregation's partitions.
+    That leaves adaptive execution free to split the partition of a hot key among many tasks.
     """
     renamed = {name: f"other_{name}" for name in on}
     condition = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str = "id"
+) -> DataFrame:
+    """Join many ``rows`` with a ``summary`` of few rows per key, null-safely, where one key may have most rows.
+
+    Adaptive execution finds hot keys by their bytes, and overlooks copies of a row because they compress so
+    well. So hot keys are sought in a sample. Their rows are dealt out to all tasks by ``spread_by``, and their
+    summary rows are repeated to match. The sample affects only the balance of the work, never the result.
+    """
+    if fits_broadcast(summary) or not (hot_keys := _hot_key_hashes(rows, on)):
+        return join_null_safe(rows, summary, on, how)
+    salts = F.when(F.xxhash64(*on).isin(hot_keys), 4 * shuffle_partitions(rows)).otherwise(1)
+    dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
+    repeated = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(dealt, repeated, [*on, "salt"], how).drop("salt")
+
+
+def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
+    hottest = counts.where(F.col("count") > HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))
+    return [row.key for row in hottest.take(MOST_HOT_KEYS)]
+
+
+def fits_broadcast(source: DataFrame, fan_out: int = 1) -> bool:
+    """Whether ``fan_out`` times the size of ``source`` is within the session's broadcast threshold."""
+    source_bytes = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return source_bytes * fan_out <= source.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame, source: DataFrame, fan_out: int = 1) -> DataFrame:
     """Mark ``lookup``, which has at most ``fan_out`` rows for each row of ``source``, for broadcast or shuffle.
 
     Spark knows the size of a stored table but misjudges what is derived from it: it multiplies sizes through
-    joins and ignores ``explode``. So the source's size is held against the session's broadcast threshold.
+    joins and ignores ``explode``. So it is the source's size that is checked.
     """
-    source_bytes = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    threshold = source.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return lookup.hint("broadcast" if source_bytes * fan_out <= threshold else "merge")
+    return lookup.hint("broadcast" if fits_broadcast(source, fan_out) else "merge")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
@@ -52,6 +83,17 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> Da
     return rows
 
 
+def with_values_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose value of ``column`` occurs in ``wanted``.
+
+    A list that proves short becomes a filter, with which Parquet can skip most of a large table.
+    """
+    listed = wanted.select(column).take(MOST_LISTED_VALUES + 1)
+    if len(listed) > MOST_LISTED_VALUES:
+        return rows.join(wanted.select(column), column, "left_semi")
+    return rows.where(F.col(column).isin({value for (value,) in listed if value is not None}))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

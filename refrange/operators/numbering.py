@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refrange.operators.joins import shuffle_partitions
+from refrange.sources.workspace import materialize
 
 # Enough that each lane of a trillion rows is still a small sort.
 ID_LANES = 1 << 20
+# How far apart ``monotonically_increasing_id`` starts the counts of two tasks.
+_ROWS_PER_TASK = 1 << 33
 
 
 def highest_id(first: DataFrame, *others: DataFrame) -> int:
@@ -33,6 +36,16 @@ def with_new_ids(rows: DataFrame, key: Sequence[str], above: int, name: str = "i
     return laned.withColumn(name, turn * ID_LANES + F.col("lane") + (above + 1)).drop("lane")
 
 
+def materialize_with_ids(rows: DataFrame, above: int) -> DataFrame:
+    """Compute ``rows`` once and give each its own ``id`` greater than ``above``, without a shuffle.
+
+    Each task counts its own rows, and writing the counts down fixes them. Another run may number differently.
+    """
+    counted = materialize(rows.withColumn("id", F.monotonically_increasing_id()))
+    tasks = highest_id(counted.select("id")) // _ROWS_PER_TASK + 1
+    return counted.withColumn("id", F.expr(f"id % {_ROWS_PER_TASK} * {tasks} + id DIV {_ROWS_PER_TASK} + {above + 1}"))
+
+
 def with_position(rows: DataFrame, key: str, name: str = "position") -> DataFrame:
     """Number the rows from 1 in order of a unique numeric ``key``.
 

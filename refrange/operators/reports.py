@@ -19,9 +19,9 @@ from refrange.functions.text import yes_no
 from refrange.operators.cohorts import COHORT_COLUMNS, Cohorts, passes_filters
 from refrange.operators.duplicates import merge_copies
 from refrange.operators.envelopes import SAMPLE, envelopes, point_envelope, sample_location, with_sample
-from refrange.operators.joins import join_null_safe
+from refrange.operators.joins import join_null_safe, join_salted, with_values_in
 from refrange.operators.lookups import decode_labels, with_species
-from refrange.operators.ranking import fraction_below, rank_table
+from refrange.operators.ranking import fraction_below, histogram, percent_rank, rank_table
 from refrange.schemas import FILTERS, META, RECORD, SETUP
 from refrange.sources.workspace import materialize
 
@@ -34,7 +34,7 @@ _PASS_LINE = ("detector_identity", "lat", "lon", "date_start", "pass_time", "spe
 
 def import_targets(requests: DataFrame, nights: DataFrame) -> DataFrame:
     """Requests that name an import, each with its envelope, once for each of its pass definitions."""
-    return _targets(requests, nights, ["import_guid"])
+    return _targets(requests, _of_imports(nights, requests), ["import_guid"])
 
 
 def sample_targets(requests: DataFrame, nights: DataFrame) -> DataFrame:
@@ -49,9 +49,13 @@ def _targets(requests: DataFrame, nights: DataFrame, key: Sequence[str]) -> Data
     return materialize(asked.join(found, list(key)).withColumn("pass_definition_id", F.explode("pass_definition_ids")))
 
 
+def _of_imports(nights: DataFrame, wanted: DataFrame) -> DataFrame:
+    return with_values_in(nights, wanted, "import_guid")
+
+
 def _samples_on_dates(nights: DataFrame, wanted: DataFrame) -> DataFrame:
     """Name the samples of just those nights whose date is wanted, which spares most of the text work."""
-    return with_sample(nights.join(wanted.select("date_start"), "date_start", "left_semi"))
+    return with_sample(with_values_in(nights, wanted, "date_start"))
 
 
 def refused(targets: DataFrame) -> DataFrame:
@@ -68,13 +72,12 @@ def score_imports(targets: DataFrame, nights: DataFrame, taxa: DataFrame, within
     """
     targets, upload = targets.where("analysable"), [*META, "import_guid"]
     cohorts = _cohorts(targets)
-    own = _own_nights(nights, targets, ["import_guid"])
+    own = _own_nights(_of_imports(nights, targets), targets, ["import_guid"])
     ranked = _rank_merged(own, nights, taxa, cohorts, [*RECORD, *upload], within_species)
     lines = ranked.groupBy("request_id", *_OBSERVATION, *upload, "species_key").agg(
         F.min("night_id").alias("night_id"), F.max("species").alias("species"), *_best_of_line()
     )
-    sizes = _distinct_range_sizes(nights, cohorts, [*RECORD, *META])
-    return lines.join(sizes, ["request_id", "species_key"]).withColumns(report_scores(F.col("fraction")))
+    return _finish(lines, _distinct_range_sizes(nights, cohorts, [*RECORD, *META]))
 
 
 def score_samples(targets: DataFrame, nights: DataFrame, taxa: DataFrame, within_species: bool = False) -> DataFrame:
@@ -86,8 +89,7 @@ def score_samples(targets: DataFrame, nights: DataFrame, taxa: DataFrame, within
     lines = ranked.groupBy("request_id", *_OBSERVATION, "species_key", "species").agg(
         F.min("night_id").alias("night_id"), *_best_of_line()
     )
-    sized = lines.join(_distinct_range_sizes(nights, cohorts, RECORD), ["request_id", "species_key"], "left")
-    return sized.fillna(0, "reference_range_size").withColumns(report_scores(F.col("fraction")))
+    return _finish(lines, _distinct_range_sizes(nights, cohorts, RECORD), "left").fillna(0, "reference_range_size")
 
 
 def score_passes(targets: DataFrame, nights: DataFrame, passes: DataFrame, taxa: DataFrame) -> DataFrame:
@@ -96,13 +98,15 @@ def score_passes(targets: DataFrame, nights: DataFrame, passes: DataFrame, taxa:
     ``passes`` repeats the night's total on each of its lines, so that column must not be summed.
     """
     matches = _cohorts(targets).match(nights.select(*COHORT_COLUMNS, "external_key", "passes_summed"))
-    own = _own_nights(nights, targets, ["import_guid"]).selectExpr("request_id", "id AS night_id", "passes_summed")
-    ranked = join_null_safe(own, rank_table(matches, ["request_id"]), ["request_id", "passes_summed"])
+    own = _own_nights(_of_imports(nights, targets), targets, ["import_guid"])
+    own = own.selectExpr("request_id", "id AS night_id", "passes_summed")
+    counts = materialize(histogram(matches, ["request_id", "external_key"]))
+    ranks = counts.select("request_id", "passes_summed", percent_rank(["request_id"]).alias("fraction")).distinct()
+    ranked = join_salted(own, ranks, ["request_id", "passes_summed"], spread_by="night_id")
     # With its size measured, the few ranked nights can be broadcast and the passes need not be shuffled.
-    linked = with_species(passes, taxa).join(materialize(ranked), "night_id")
+    linked = join_salted(with_species(passes.dropna(subset=["night_id"]), taxa), materialize(ranked), ["night_id"])
     lines = linked.groupBy("request_id", *_PASS_LINE).agg(F.min("id").alias("pass_id"), *_best_of_line())
-    sizes = _range_sizes(matches, F.count("*"))
-    return lines.join(sizes, ["request_id", "species_key"]).withColumns(report_scores(F.col("fraction")))
+    return _finish(lines, _range_sizes(counts, F.sum("nights")))
 
 
 def score_listed_nights(requests: DataFrame, nights: DataFrame, taxa: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def score_listed_nights(requests: DataFrame, nights: DataFrame, taxa: DataFrame)
         "id AS night_id", "date_start AS night", "species", "passes_summed AS listed_total", "autogenerated"
     )
     asked = requests.select(F.col("id").alias("request_id"), "night_id", *FILTERS, *point_envelope())
-    targets = materialize(listed.join(asked, "night_id"))
+    targets = materialize(with_values_in(listed, asked, "night_id").join(asked, "night_id"))
     counts = (
         Cohorts(targets, same=[], wrap_season=True, only=ALL_BUT_MAKE)
         .match(nights.select("id", *COHORT_COLUMNS, "passes_summed"))
@@ -192,7 +196,12 @@ def _distinct_range_sizes(nights: DataFrame, cohorts: Cohorts, key: Sequence[str
 
 def _range_sizes(matches: DataFrame, size: Column) -> DataFrame:
     by_taxon = matches.groupBy("request_id", F.col("external_key").alias("species_key"))
-    return by_taxon.agg(size.alias("reference_range_size"))
+    return by_taxon.agg(size.alias("reference_range_size")).where("species_key IS NOT NULL")
+
+
+def _finish(lines: DataFrame, sizes: DataFrame, how: str = "inner") -> DataFrame:
+    sized = join_null_safe(lines, sizes, ["request_id", "species_key"], how)
+    return sized.withColumns(report_scores(F.col("fraction")))
 
 
 def _best_of_line() -> list[Column]:

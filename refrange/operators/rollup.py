@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from refrange.functions.dates import instant, pass_night
 from refrange.functions.geodesy import is_valid_position
 from refrange.functions.keys import fingerprint
-from refrange.operators.joins import join_null_safe
+from refrange.operators.joins import join_null_safe, join_salted
 from refrange.operators.positions import locate_passes
 from refrange.operators.taxonomy import fill_taxon_key
 from refrange.schemas import SERIES
@@ -90,6 +90,7 @@ def as_nights(groups: DataFrame, made_at: Column) -> DataFrame:
     """Add the columns that make rolled-up groups rows of the nights table."""
     return locate_passes(groups).withColumns(
         {
+            "night_key": night_key(),
             "date_start": F.col("night"),
             "day_of_year": F.dayofyear("night"),
             "location_name": F.col("detector_identity"),
@@ -100,11 +101,11 @@ def as_nights(groups: DataFrame, made_at: Column) -> DataFrame:
     )
 
 
-def link_passes(passes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Mark passes processed and point them at the ``id`` of their group. Returns only those that change."""
-    links = groups.select(night_key().alias("night_key"), F.col("id").alias("new_night_id"))
+def link_passes(passes: DataFrame, nights: DataFrame) -> DataFrame:
+    """Mark passes processed and point them at the night with their ``night_key``. Returns those that change."""
+    links = nights.where("night_key IS NOT NULL").selectExpr("night_key", "id AS new_night_id")
     return (
-        join_null_safe(passes.withColumn("night_key", night_key()), links, ["night_key"])
+        join_salted(passes.withColumn("night_key", night_key()), links, ["night_key"])
         .where("NOT (processed AND night_id <=> new_night_id)")
         .withColumns({"night_id": F.col("new_night_id"), "processed": F.lit(True)})
         .drop("night_key", "new_night_id")
@@ -150,7 +151,7 @@ def late_groups(parts: DataFrame, nights: DataFrame) -> DataFrame:
     linked = parts.where("processed").select(night_key().alias("night_key"), "night_id")
     stored = linked.join(nights.selectExpr("id AS night_id"), "night_id", "left_semi")
     least = stored.groupBy("night_key").agg(F.min("night_id").alias("night_id"))
-    return join_null_safe(groups.withColumn("night_key", night_key()), least, ["night_key"], "left").drop("night_key")
+    return join_null_safe(groups.withColumn("night_key", night_key()), least, ["night_key"], "left")
 
 
 def recount_nights(parts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -158,7 +159,7 @@ def recount_nights(parts: DataFrame, groups: DataFrame) -> DataFrame:
 
     The count is null for a night that is left without any.
     """
-    moves = groups.select(night_key().alias("night_key"), F.col("id").alias("moves_to"))
+    moves = groups.selectExpr("night_key", "id AS moves_to")
     moved = join_null_safe(parts.withColumn("night_key", night_key()), moves, ["night_key"], "left")
     destination = F.coalesce("moves_to", "night_id")
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refrange.functions.dates import instant
 from refrange.functions.keys import context_key, has_context
-from refrange.operators.joins import join_null_safe
+from refrange.operators.joins import broadcast_if_small, join_null_safe, join_salted
 from refrange.schemas import SETUP
 from refrange.sources.workspace import materialize
 
@@ -18,6 +18,8 @@ from refrange.sources.workspace import materialize
 SUMMED_LEVELS = 2
 # The account that owns generated rows.
 SYSTEM_USER_ID = 1
+# What tells the generated rows of one run apart.
+PARENT_KEY = ("source_id", "taxa_taxon_list_id")
 # What a generated parent row takes over from the row that calls for it.
 COPIED_TO_PARENT = (
     "entered_sref",
@@ -131,7 +133,7 @@ def sum_hierarchy(nights: DataFrame, stored: DataFrame, taxa: DataFrame) -> Data
     from_below = (
         stored.where(has_context())
         .select(context_key().alias("context"), "external_key", "passes")
-        .join(materialize(_descendant_keys(taxa)), "external_key")
+        .join(broadcast_if_small(_descendant_keys(taxa), taxa, fan_out=SUMMED_LEVELS), "external_key")
         .groupBy("context", "taxa_taxon_list_id")
         .agg(F.sum("passes").alias("passes_below"))
     )
@@ -139,7 +141,7 @@ def sum_hierarchy(nights: DataFrame, stored: DataFrame, taxa: DataFrame) -> Data
     summable = accepted.selectExpr("id AS taxa_taxon_list_id", "true AS summable")
     keyed = nights.withColumn("context", context_key())
     return (
-        join_null_safe(keyed, from_below, ["context", "taxa_taxon_list_id"], "left")
+        join_salted(keyed, from_below, ["context", "taxa_taxon_list_id"], "left")
         .join(summable, "taxa_taxon_list_id", "left")
         .withColumn("passes_summed", F.expr("CASE WHEN summable THEN passes + coalesce(passes_below, 0) END"))
         .drop("context", "passes_below", "summable")

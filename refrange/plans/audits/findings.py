@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +11,13 @@ from refrange.operators.duplicates import import_families
 from refrange.sources.store import read_table, read_tables
 
 CHECKED_TABLES = ("nights", "new_nights", "passes")
+LISTS = ("taxa", "terms", "uploaders", "map_squares")
 
 
 def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value that repeats an id, points at nothing, or is not a sensitivity."""
-    names = [*CHECKED_TABLES, *set(audits.LIST_OF_COLUMN.values())]
-    tables = dict(zip(names, read_tables(spark, data_dir, *names)))
-    findings = [
-        audits.broken_rules(tables[name], tables, tables["nights"]).withColumn("source_table", F.lit(name))
-        for name in CHECKED_TABLES
-    ]
-    by_cell = reduce(DataFrame.unionByName, findings).groupBy("source_table", "id", "column_name")
-    return by_cell.agg(F.min("bad_value").alias("bad_value"))
+    tables, lists = (dict(zip(names, read_tables(spark, data_dir, *names))) for names in (CHECKED_TABLES, LISTS))
+    return audits.broken_rules(tables, lists, tables["nights"])
 
 
 def audit_privacy(spark: SparkSession, data_dir: str) -> DataFrame:

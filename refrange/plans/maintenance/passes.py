@@ -55,7 +55,7 @@ def roll_up_ready(store: Store, as_of: datetime) -> DataFrame:
     linked = rollup.link_passes(taken, rolled).drop("night")
     with store.commit() as change:
         change.append("nights", rolled)
-        change.upsert("passes", linked.unionByName(rollup.newly_keyed_passes(unprocessed, imports, taxa)))
+        change.update("passes", linked.unionByName(rollup.newly_keyed_passes(unprocessed, imports, taxa)))
         change.append("pending_imports", imports)
     return rolled
 
@@ -122,7 +122,7 @@ def fold_in_late_passes(store: Store, as_of: datetime) -> DataFrame:
         with store.commit() as change:
             change.delete("nights", recounted.where("recount IS NULL"))
             change.upsert("nights", conform(updated, NIGHTS).union(conform(inserted, NIGHTS)))
-            change.upsert("passes", rollup.link_passes(countable, groups))
+            change.update("passes", rollup.link_passes(countable, groups))
             change.append("pending_imports", imports)
     action = F.when(F.isnull("night_id"), "insert").otherwise("update")
     return groups.join(recounted.select("id", "occurrence_id"), "id", "left").withColumn("action", action)

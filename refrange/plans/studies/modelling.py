@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -28,7 +29,7 @@ def predict_nightly_activity(
     """Fit and save the model of nightly counts. Returns the later nights, observed and predicted."""
     nights = read_table(spark, data_dir, "nights").where(is_supplied() & (F.col("passes") >= 0))
     later = F.col("date_start") >= held_out_from
-    model = _save_and_reload(activity.fit(nights.where(~later)), output_folder or new_folder(spark, "activity-model"))
+    model = _train(activity.fit, nights.where(~later), output_folder or new_folder(spark, "activity-model"))
     return activity.predict(model, nights.where(later)).select("id", activity.observed(), "predicted")
 
 
@@ -38,11 +39,13 @@ def detect_roost_activity(
     """Fit and save the roost classifier. Returns the later detector nights, as flagged and as scored."""
     nights = materialize(roosts.detector_nights(read_table(spark, data_dir, "passes")))
     later = F.col("night") >= held_out_from
-    model = _save_and_reload(roosts.fit(nights.where(~later)), output_folder or new_folder(spark, "roost-model"))
+    model = _train(roosts.fit, nights.where(~later), output_folder or new_folder(spark, "roost-model"))
     return roosts.score(model, nights.where(later)).select("first_pass_id", "night", "pass_rows", "flagged", "score")
 
 
-def _save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:
-    """Scoring with the saved copy proves that it is complete."""
-    model.save(folder)
+def _train(fit: Callable[[DataFrame], PipelineModel], nights: DataFrame, folder: str) -> PipelineModel:
+    """Fit a model and save it. The saved copy is returned, so that using it proves it complete."""
+    if nights.isEmpty():
+        raise ValueError("There are no nights before the held-out date to learn from.")
+    fit(nights).save(folder)
     return PipelineModel.load(folder)

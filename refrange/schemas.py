@@ -313,3 +313,10 @@ TABLES = {
     "count_distribution": layout(taxa_taxon_list_id=LONG, pass_definition_id=LONG, passes=LONG, nights=LONG),
     "counted_nights": layout(id=LONG, taxa_taxon_list_id=LONG, pass_definition_id=LONG, passes=LONG),
 }
+# The columns of a table that can be set without writing the rest of the row again.
+UPDATABLE = {"passes": ("external_key", "night_id", "processed")}
+# The order in which compaction leaves a table, so that its usual filters skip most of its files.
+STORED_ORDER = {
+    "nights": ("pass_definition_id", "northing DIV 100000", "easting DIV 100000", "day_of_year", "id"),
+    "passes": ("processed", "import_guid", "id"),
+}

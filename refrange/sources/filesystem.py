@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
+
 from pyspark.sql import SparkSession
 
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
@@ -32,16 +37,20 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft_name: str) -> None:
-        """Make a new file appear whole or not at all, by writing a draft and renaming it."""
-        draft, final = self._path_class(self._path, draft_name), self._path_class(self._path, name)
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole or not at all, by renaming a draft. Returns false if the name is taken."""
+        draft, final = (self._path_class(self._path, each) for each in (f"draft-{uuid.uuid4().hex}", name))
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(final.toString())
+        # HDFS refuses to rename onto an existing file. A local disk does not, hence the check and the lock.
+        with _RENAMING:
+            return not self._system.exists(final) and self._system.rename(draft, final)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)

@@ -1,26 +1,30 @@
 """A folder of Parquet tables that jobs can change safely.
 
 Plain Parquet has no transactions, and overwriting a table loses it if the job stops halfway. So files are
-never changed. A job writes only the rows that it adds, replaces or deletes, each to a new folder, and then
+never changed. A job writes only the rows that it adds, changes or deletes, each to a new folder, and then
 lists those folders in one small commit file. Until that file exists, readers see none of the job's work.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from refrange.schemas import INT, TABLES, columns_of, conform, layout
+from refrange.schemas import INT, STORED_ORDER, TABLES, UPDATABLE, columns_of, conform, layout
 from refrange.sources.filesystem import Folder
 from refrange.sources.workspace import new_folder, side_by_side, unique_name
 
 
+class ConcurrentChange(RuntimeError):
+    """A commit was based on tables that have changed since. Nothing was committed, so the job can be run again."""
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return Store.open(spark, folder).read_all(*names)
 
@@ -32,7 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Store:
     """The tables in ``folder``: each ``<name>.parquet`` there, plus the changes committed since.
 
-    Any number of jobs may read a store while one job writes to it.
+    Jobs may run at the same time if they write different tables. Otherwise the later commit is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -78,17 +82,24 @@ class Store:
         """Collect changes to any tables, and make all of them visible together when the block ends."""
         before = self._state()
         with side_by_side(self.spark) as start:
-            change = Change(self, before, start)
+            change = Change(self, before["tables"], start)
             yield change
-        if change.state != before:
-            version = before["version"] + 1
-            text = json.dumps({**change.state, "version": version})
-            self._commits.create_text(f"{version:012d}.json", text, draft_name=unique_name("draft"))
+        while change.tables or change.notes:
+            now = self._state()
+            if clashes := [name for name in change.tables if now["tables"].get(name) != before["tables"].get(name)]:
+                raise ConcurrentChange(f"Another job has changed {', '.join(clashes)} meanwhile.")
+            state = {
+                "version": now["version"] + 1,
+                "tables": now["tables"] | change.tables,
+                "notes": now["notes"] | change.notes,
+            }
+            if self._commits.create_text(f"{state['version']:012d}.json", json.dumps(state)):
+                return
 
     def compact(self, name: str) -> None:
-        """Rewrite a table in one piece, so that readers no longer apply its past changes."""
+        """Rewrite a table in one piece and in its stored order, so that readers have no changes to apply."""
         with self.commit() as change:
-            change.replace(name, self.read(name).hint("rebalance"))
+            change.replace(name, self.read(name).orderBy(*map(F.expr, STORED_ORDER.get(name, TABLES[name].names[:1]))))
 
     def _state(self) -> dict:
         latest = self._commits.last_name("*.json")
@@ -98,22 +109,25 @@ class Store:
 
     def _read(self, name: str, state: dict) -> DataFrame:
         changes = state["tables"].get(name, [])
-        removals = [change for change in changes if change["kind"] in ("upsert", "delete")]
-        last_removal = removals[-1]["step"] if removals else 0
-        written = [change for change in changes if change["kind"] != "delete"]
-        replaced = any(change["kind"] == "replace" for change in changes)
 
-        parts = [] if replaced else [self._original(name, state).withColumn("_step", F.lit(0))]
+        def of_kinds(*kinds: str) -> list[dict]:
+            return [change for change in changes if change["kind"] in kinds]
+
+        written, removals = of_kinds("replace", "append", "upsert"), of_kinds("upsert", "delete")
+        last_removal = removals[-1]["step"] if removals else 0
+        rows = self._empty(name) if of_kinds("replace") else self._original(name, state)
+        if not changes:
+            return rows
+        rows = rows.withColumn("_step", F.lit(0))
         if older := [change for change in written if change["step"] < last_removal]:
-            parts.append(self._scan(name, older))
+            rows = rows.union(self._scan(name, older))
         if removals:
-            key = TABLES[name].names[0]
-            gone = self._scan(name, removals).selectExpr(f"{key} AS gone_key", "_step AS gone_at")
-            superseded = F.expr(f"{key} = gone_key AND _step < gone_at")
-            parts = [reduce(DataFrame.union, parts).join(gone, superseded, "left_anti")]
+            rows = _without_removed(rows, self._scan(name, removals))
         if newer := [change for change in written if change["step"] >= last_removal]:
-            parts.append(self._scan(name, newer))
-        return reduce(DataFrame.union, parts).drop("_step")
+            rows = rows.union(self._scan(name, newer))
+        if updates := of_kinds("update"):
+            rows = _with_updates(rows, self._scan(name, updates), UPDATABLE[name], repeated=len(updates) > 1)
+        return rows.drop("_step")
 
     def _original(self, name: str, state: dict) -> DataFrame:
         if origin := state["notes"].get("origin"):
@@ -121,6 +135,9 @@ class Store:
         path = f"{self.folder}/{name}.parquet"
         if Folder(self.spark, path).exists():
             return self.spark.read.schema(TABLES[name]).parquet(path).to(TABLES[name])
+        return self._empty(name)
+
+    def _empty(self, name: str) -> DataFrame:
         return conform(self.spark.range(0), TABLES[name]).where(F.lit(False))
 
     def _scan(self, name: str, changes: list[dict]) -> DataFrame:
@@ -128,15 +145,35 @@ class Store:
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{change['path']}" for change in changes])
 
 
+def _without_removed(rows: DataFrame, removals: DataFrame) -> DataFrame:
+    key = rows.columns[0]
+    gone = removals.selectExpr(f"{key} AS gone_key", "_step AS gone_at")
+    return rows.join(gone, F.expr(f"{key} = gone_key AND _step < gone_at"), "left_anti")
+
+
+def _with_updates(rows: DataFrame, updates: DataFrame, columns: Sequence[str], repeated: bool) -> DataFrame:
+    key = rows.columns[0]
+    latest = updates.select(F.col(key).alias("updated_key"), F.struct("_step", *columns).alias("updated"))
+    if repeated:
+        latest = latest.groupBy("updated_key").agg(F.max("updated").alias("updated"))
+    return (
+        rows.join(latest, F.expr(f"{key} = updated_key AND _step < updated._step"), "left")
+        .withColumns({name: F.nvl2("updated_key", f"updated.{name}", name) for name in columns})
+        .drop("updated_key", "updated")
+    )
+
+
 class Change:
     """The writes of one commit. They run side by side, and take effect in the order in which they are made.
 
     Each returns a future of its rows as read back, so that a later step need not compute them again.
     """
 
-    def __init__(self, store: Store, state: dict, start: Callable[..., Future]) -> None:
+    def __init__(self, store: Store, committed: dict[str, list[dict]], start: Callable[..., Future]) -> None:
         self.store = store
-        self.state = {**state, "tables": dict(state["tables"]), "notes": dict(state["notes"])}
+        self.tables: dict[str, list[dict]] = {}
+        self.notes: dict[str, str | int] = {}
+        self._committed = committed
         self._start = start
 
     def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
@@ -146,6 +183,10 @@ class Change:
         """Add ``rows``, in place of any stored rows with the same keys."""
         return self._record(name, rows, "upsert")
 
+    def update(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+        """Set the table's updatable columns on the stored rows with the same keys."""
+        return self._record(name, rows.select(TABLES[name].names[0], *UPDATABLE[name]), "update")
+
     def delete(self, name: str, keys: DataFrame) -> Future[DataFrame]:
         return self._record(name, keys.select(TABLES[name].names[0]), "delete")
 
@@ -154,15 +195,17 @@ class Change:
         return self._record(name, rows, "replace")
 
     def note(self, name: str, value: str | int) -> None:
-        self.state["notes"][name] = value
+        self.notes[name] = value
 
     def _record(self, name: str, rows: DataFrame, kind: str) -> Future[DataFrame]:
-        earlier = [] if kind == "replace" else self.state["tables"].get(name, [])
+        earlier = [] if kind == "replace" else self.tables.get(name) or self._committed.get(name, [])
         entry = {"kind": kind, "step": len(earlier) + 1, "path": f"{name}/{unique_name(kind)}"}
-        self.state["tables"][name] = [*earlier, entry]
+        self.tables[name] = [*earlier, entry]
         return self._start(self._write, name, rows, entry)
 
     def _write(self, name: str, rows: DataFrame, entry: dict) -> DataFrame:
         path = f"{self.store.folder}/{entry['path']}"
-        conform(rows, TABLES[name]).withColumn("_step", F.lit(entry["step"])).write.parquet(path)
-        return self.store.spark.read.schema(TABLES[name]).parquet(path)
+        columns = rows.columns if entry["kind"] in ("update", "delete") else TABLES[name].names
+        schema = StructType([TABLES[name][column] for column in columns])
+        conform(rows, schema).withColumn("_step", F.lit(entry["step"])).write.parquet(path)
+        return self.store.spark.read.schema(schema).parquet(path)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from refrange.sources.filesystem import Folder
 
 MOST_JOBS_AT_ONCE = 8
 
+_short_lived: ContextVar[list[Folder]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -46,10 +49,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "interim")
     rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
+    if (made := _short_lived.get(None)) is None:
+        Folder(spark, path).remove_at_exit()
+    else:
+        made.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_interims() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes in the block when it ends, so that a stream leaves none behind."""
+    made: list[Folder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Gives ``start(function, *arguments)``, which runs independent Spark actions at the same time.
@@ -60,7 +79,7 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     with ThreadPoolExecutor(MOST_JOBS_AT_ONCE) as pool:
 
         def start(function: Callable, *arguments: object) -> Future:
-            started.append(pool.submit(inheritable_thread_target(spark)(function), *arguments))
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(function), *arguments))
             return started[-1]
 
         yield start

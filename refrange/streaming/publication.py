@@ -8,8 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from refrange.operators.publication import as_occurrences, cannot_be_blurred, failures, may_be_released
 from refrange.operators.refresh import latest_edits
 from refrange.sources.store import Change, Store
+from refrange.sources.workspace import materialize
 from refrange.streaming.runner import Source, start
 
+_PLACE = ("entered_sref", "entered_sref_system", "easting", "northing", "location_name")
+_NEEDED = ("id", "taxa_taxon_list_id", "date_start", "passes", "sensitivity", *_PLACE)
+
 
 def start_publication(source: Source, store: Store) -> StreamingQuery:
     """Append arriving nights to ``published_nights``, each once.
@@ -22,7 +26,8 @@ def start_publication(source: Source, store: Store) -> StreamingQuery:
 def _release(change: Change, arrived: DataFrame) -> None:
     nights, published = change.store.read_all("nights", "published_nights")
     already_out = nights.where("occurrence_id IS NOT NULL").select("id").union(published.select("night_id"))
-    due = latest_edits(arrived).where(may_be_released()).join(already_out, "id", "left_anti")
+    edits = latest_edits(arrived).select(*_NEEDED)
+    due = materialize(edits.where(may_be_released()).join(already_out, "id", "left_anti"))
     released = as_occurrences(due.where(~cannot_be_blurred()))
     change.append("published_nights", released.withColumnRenamed("id", "night_id"))
     change.upsert("publication_failures", failures(due))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from refrange.schemas import TABLES
 from refrange.sources.store import Change, Store
-from refrange.sources.workspace import new_folder
+from refrange.sources.workspace import new_folder, short_lived_interims
 
 REPLAY_BATCHES = 3
 
@@ -60,7 +60,7 @@ def start(
             # A stateful query saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit() as change:
+        with short_lived_interims(), store.commit() as change:
             apply(change, batch)
             change.note(f"{name}_batch", number)
 

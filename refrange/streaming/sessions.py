@@ -7,7 +7,6 @@ instead, so a late row extends or joins the sessions that it belongs to, and the
 
 from __future__ import annotations
 
-from concurrent.futures import wait
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +18,7 @@ from refrange.functions.keys import fingerprint
 from refrange.operators.joins import join_null_safe
 from refrange.operators.rollup import QUIET_PERIOD
 from refrange.sources.store import Change, Store
+from refrange.sources.workspace import materialize
 from refrange.streaming.runner import Source, start
 
 _CLOCK = "upload_sessions_clock"
@@ -52,26 +52,19 @@ def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _absorb(change: Change, passes: DataFrame) -> None:
-    spans = _spans_to_merge(passes, *change.store.read_all("open_sessions", "finished_sessions")).persist()
-    try:
-        latest = spans.agg(F.max("ended_on")).first()[0]
-        if latest is None:
-            return
-        clock = max(latest, datetime.fromisoformat(change.store.note(_CLOCK) or latest.isoformat()))
-        sessions = _extent(spans, "import_guid", "session").withColumns(
-            {"session_key": fingerprint("import_guid", "started_on"), "settled_on": F.col("ended_on") + QUIET_PERIOD}
-        )
-        over = F.col("settled_on") < instant(clock)
-        change.note(_CLOCK, clock.isoformat())
-        wait(
-            [
-                change.delete("finished_sessions", spans.where("signalled")),
-                change.append("finished_sessions", sessions.where(over)),
-                change.replace("open_sessions", sessions.where(~over)),
-            ]
-        )
-    finally:
-        spans.unpersist()
+    spans = materialize(_spans_to_merge(passes, *change.store.read_all("open_sessions", "finished_sessions")))
+    latest = spans.agg(F.max("ended_on")).first()[0]
+    if latest is None:
+        return
+    clock = max(latest, datetime.fromisoformat(change.store.note(_CLOCK) or latest.isoformat()))
+    sessions = _extent(spans, "import_guid", "session").withColumns(
+        {"session_key": fingerprint("import_guid", "started_on"), "settled_on": F.col("ended_on") + QUIET_PERIOD}
+    )
+    over = F.col("settled_on") < instant(clock)
+    change.delete("finished_sessions", spans.where("signalled"))
+    change.append("finished_sessions", sessions.where(over))
+    change.replace("open_sessions", sessions.where(~over))
+    change.note(_CLOCK, clock.isoformat())
 
 
 def _spans_to_merge(passes: DataFrame, still_open: DataFrame, finished: DataFrame) -> DataFrame:

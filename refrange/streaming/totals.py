@@ -27,7 +27,7 @@ def start_nights(source: Source, store: Store) -> StreamingQuery:
         .groupBy("night", *SERIES)
         .agg(*rollup.night_totals(), F.max("created_on").alias("last_arrival"))
     )
-    nights = rollup.as_nights(groups, F.col("last_arrival")).withColumn("night_key", rollup.night_key())
+    nights = rollup.as_nights(groups, F.col("last_arrival"))
     return start("nights", nights, source, store, lambda change, rows: change.upsert("live_nights", rows))
 
 

@@ -94,12 +94,13 @@ def stopping_at_commit(number: int = 1, after: bool = False) -> Iterator[None]:
     """Expect the block to die at its ``number``-th commit: with all data written, just before or ``after`` it."""
     create_text, commits = Folder.create_text, itertools.count(1)
 
-    def create_or_stop(*arguments, **options) -> None:
-        fatal = next(commits) == number
-        if after or not fatal:
-            create_text(*arguments, **options)
-        if fatal:
-            raise Stopped("stopped for the test")
+    def create_or_stop(*arguments) -> bool:
+        turn = next(commits)
+        if turn < number:
+            return create_text(*arguments)
+        if turn == number and after:
+            create_text(*arguments)
+        raise Stopped("stopped for the test")
 
     dying = pytest.raises(Exception, match="stopped for the test")
     with mock.patch.object(Folder, "create_text", create_or_stop), dying:

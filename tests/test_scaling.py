@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from refrange.catalogue import jobs
 from refrange.functions import filters
 from refrange.operators.candidates import score_candidates
-from refrange.operators.joins import MOST_MAP_ENTRIES, join_null_safe, look_up
+from refrange.operators.joins import (
+    MOST_LISTED_VALUES,
+    MOST_MAP_ENTRIES,
+    join_null_safe,
+    join_salted,
+    look_up,
+    with_values_in,
+)
 from refrange.operators.numbering import with_new_ids, with_position
-from refrange.operators.rollup import link_passes, roll_up, with_night
+from refrange.operators.rollup import link_passes, night_key, roll_up, with_night
 from refrange.operators.taxonomy import sum_hierarchy
 from refrange.plain_sql import plain_sql
+from refrange.plans.analysis.single import analyse_import
 from refrange.sources.store import read_table, read_tables
 from refrange.sources.workspace import materialize
+from tests.builders import night
 from tests.support import assert_same_rows, executed_plan, settings, sql_session, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -26,6 +35,12 @@ EAGER_SKEW_SPLITTING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
+WITHOUT_ADAPTIVE_HELP = {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}
+
+
+def largest_task_share(rows):
+    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
 
 
 def with_hot_copies(rows, condition):
@@ -43,6 +58,14 @@ def test_cohort_filters_reach_the_scan(spark, typical_dir):
         assert bound in pushed
 
 
+def test_one_target_filters_every_scan_of_the_nights(make_store):
+    store = make_store(nights=[night(1), night(2, import_guid="b")])
+    with settings(store.spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        scans = re.findall(r"nights\.parquet.*?PushedFilters: \[(.*?)\]", executed_plan(analyse_import(store, "a")))
+    assert scans
+    assert all("EqualTo(import_guid,a)" in pushed or "LessThanOrEqual(easting,512500)" in pushed for pushed in scans)
+
+
 def test_few_candidates_are_broadcast_and_many_are_shuffled(spark, typical_dir):
     candidates, nights = read_tables(spark, typical_dir, "candidates", "nights")
     assert re.search(r"BroadcastHashJoin \[external_key.*cell", executed_plan(score_candidates(candidates, nights)))
@@ -58,25 +81,35 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir,
         assert_same_rows(jobs()[name](spark, awkward_dir), sql_session(awkward_dir).execute(plain_sql()[name]))
 
 
-def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
+def test_adaptive_execution_can_split_a_hot_key_when_its_summary_is_joined_back(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, NULL, id) AS key")
     with settings(spark, EAGER_SKEW_SPLITTING):
         assert "skew=true" in executed_plan(join_null_safe(rows, rows.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_evens_out_the_tasks_and_keeps_the_result(spark, how):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("id", "array(NULL, 7, id)[id % 3] AS key")
+    summary = rows.groupBy("key").count().where("NOT key <=> 7 AND NOT key % 2 <=> 0")
+    with settings(spark, WITHOUT_ADAPTIVE_HELP):
+        salted = join_salted(rows, summary, ["key"], how)
+        assert largest_task_share(salted) < 0.25
+        assert values(salted) == values(join_null_safe(rows, summary, ["key"], how))
+
+
 def test_a_night_with_most_of_the_passes_is_linked_by_many_tasks(spark, awkward_dir):
     passes, taxa = read_tables(spark, awkward_dir, "passes", "taxa")
     nightly = materialize(with_night(with_hot_copies(passes, "NOT processed"), taxa))
-    groups = materialize(roll_up(nightly).withColumnRenamed("first_pass_id", "id"))
-    with settings(spark, EAGER_SKEW_SPLITTING):
-        assert re.search(r"skew=true\) \[coalesce\(night_key", executed_plan(link_passes(nightly, groups)))
+    groups = roll_up(nightly).select(night_key().alias("night_key"), F.col("first_pass_id").alias("id"))
+    with settings(spark, WITHOUT_ADAPTIVE_HELP):
+        assert largest_task_share(link_passes(nightly, groups)) < 0.3
 
 
 def test_a_detector_night_with_most_of_the_rows_is_summed_by_many_tasks(spark, awkward_dir):
     nights, taxa = read_tables(spark, awkward_dir, "nights", "taxa")
     nights = with_hot_copies(nights, "easting + northing IS NOT NULL AND import_guid IS NOT NULL")
-    with settings(spark, EAGER_SKEW_SPLITTING):
-        assert re.search(r"skew=true\) \[coalesce\(context", executed_plan(sum_hierarchy(nights, nights, taxa)))
+    with settings(spark, {**WITHOUT_ADAPTIVE_HELP, "spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert largest_task_share(sum_hierarchy(nights, nights, taxa).where("passes_summed IS NOT NULL")) < 0.3
 
 
 @pytest.mark.parametrize(("entries", "joins"), [(0, 0), (MOST_MAP_ENTRIES, 0), (MOST_MAP_ENTRIES + 1, 2)])
@@ -87,6 +120,13 @@ def test_a_lookup_is_inlined_only_while_it_is_tiny(spark, entries, joins):
     assert values(found) == [(99, "198" if entries else None, None)]
 
 
+@pytest.mark.parametrize("wanted", [0, MOST_LISTED_VALUES, MOST_LISTED_VALUES + 1])
+def test_wanted_values_become_a_filter_only_while_they_are_few(spark, wanted):
+    kept = with_values_in(spark.range(-5, 1000), spark.range(wanted), "id")
+    assert ("Join" in executed_plan(kept)) == (wanted > MOST_LISTED_VALUES)
+    assert values(kept) == list(range(wanted))
+
+
 def test_new_ids_are_unique_and_do_not_depend_on_partitioning(spark):
     def ids(partitions):
         keys = spark.range(50_000).toDF("key").repartition(partitions)

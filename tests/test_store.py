@@ -5,11 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from refrange import Store
 from refrange.plans.listings.exports import export_nights, export_within_night_passes
 from refrange.sources.csv_files import read_csv
-from refrange.sources.workspace import materialize, shared_folder
+from refrange.sources.store import ConcurrentChange
+from refrange.sources.workspace import materialize, shared_folder, short_lived_interims, side_by_side
 from tests.builders import night, single_pass
 from tests.support import csv_rows, settings, stopping_at_commit, values
 
@@ -38,6 +40,16 @@ def test_changes_apply_in_order(spark, store):
     assert values(store.read("nights"), "id", "passes") == [(1, 10), (2, 20), (3, 3), (5, 55)]
 
 
+def test_updates_set_some_columns_until_the_row_is_replaced(make_store):
+    store = make_store(passes=[single_pass(id, bats=id, night_id=5) for id in (1, 2, 3, 4)])
+    original = store.read("passes")
+    with store.commit() as change:
+        change.update("passes", original.where("id < 4").withColumn("night_id", F.lit(6)).drop("number_of_bats"))
+        change.update("passes", original.where("id = 2").withColumn("night_id", F.lit(None)))
+        change.upsert("passes", original.where("id = 3"))
+    assert values(store.read("passes"), "number_of_bats", "night_id") == [(1, 6), (2, None), (3, 5), (4, 5)]
+
+
 def test_compaction_keeps_the_rows_and_drops_the_join(spark, store):
     with store.commit() as change:
         change.upsert("nights", rows(spark, n1=10))
@@ -59,13 +71,21 @@ def test_a_commit_that_does_not_finish_changes_nothing(spark, store):
 
 
 def test_the_second_of_two_writers_is_refused(spark, store):
-    with pytest.raises(FileExistsError), store.commit() as slower:
+    with pytest.raises(ConcurrentChange), store.commit() as slower:
         slower.upsert("nights", rows(spark, n1=10))
         with store.commit() as faster:
             faster.upsert("nights", rows(spark, n1=11))
     assert counts(store)[1] == 11
 
 
+def test_writers_of_different_tables_both_succeed(spark, store):
+    with store.commit() as slower:
+        slower.upsert("nights", rows(spark, n1=10))
+        with store.commit() as faster:
+            faster.append("passes", spark.range(2))
+    assert (counts(store)[1], store.read("passes").count()) == (10, 2)
+
+
 def test_a_copy_leaves_its_source_alone_and_can_be_reopened(spark, store, tmp_path):
     files_before = sorted(Path(store.folder).rglob("*"))
     with Store.copy_of(spark, store.folder, tmp_path).commit() as change:
@@ -84,6 +104,14 @@ def test_interim_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_interim_tables_are_removed_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_interims(), side_by_side(spark) as start:
+        files = start(materialize, spark.range(3)).result().inputFiles()
+    assert files and not any(Path(name.removeprefix("file:")).exists() for name in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
