@@ -21,7 +21,7 @@ from refrange.plans.ingest import imports
 from refrange.plans.ingest.migration import migrate_archive
 from refrange.plans.listings import exports
 from refrange.plans.maintenance.scheduled import maintain
-from refrange.plans.publication.publish import publish
+from refrange.plans.publication.publish import export_published, publish
 from refrange.schemas import BLURRED, PRIVATE, PUBLIC, TABLES
 from refrange.session import build_session
 from refrange.sources.csv_files import write_csv
@@ -44,7 +44,7 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(argv)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     try:
         store = Store(spark, options.store) if options.creates else Store.open(spark, options.store)
         options.run(store, options)
@@ -133,6 +133,11 @@ def _publish(store: Store, options: Namespace) -> None:
     publish(store, _settings(options), options.limit)
 
 
+def _export_published(store: Store, options: Namespace) -> None:
+    """Write the published samples, occurrences and attributes as plain Parquet."""
+    export_published(store, options.output)
+
+
 def _run(store: Store, options: Namespace) -> None:
     """Import the waiting uploads, maintain, report and publish."""
     service.run_service(store, options.as_of, _settings(options))
@@ -184,6 +189,7 @@ def _settings(options: Namespace) -> PublicationSettings:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="refrange", description="Reference ranges for acoustic bat records.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *option_groups: Callable, creates: bool = False) -> Callable:
@@ -218,6 +224,7 @@ def build_parser() -> ArgumentParser:
     add("output", help="new folder")
     add("--import-guid")
     command(_publish, _publication_options)("--limit", type=int, help="publish at most this many nights")
+    command(_export_published)("output", help="new folder")
     command(_run, _time_option, _publication_options)
     add = command(_stream)
     add("stream", choices=STREAMS)

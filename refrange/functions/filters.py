@@ -67,6 +67,12 @@ def of_taxa(external_keys: Iterable[str]) -> Column:
     return F.col("external_key").isin(*external_keys)
 
 
+def in_scope(uploader_id: int | None = None, square_ids: Iterable[int] | None = None) -> Column:
+    """Rows sent by one uploader and in any of some 10 km squares. Either restriction may be left out."""
+    by_uploader = F.lit(True) if uploader_id is None else F.col("created_by_id") == uploader_id
+    return by_uploader if square_ids is None else by_uploader & F.col("map_sq_10km_id").isin(*square_ids)
+
+
 def if_active(switch: Column, condition: Column) -> Column:
     """``condition`` where the switch is on, and true where it is off or null."""
     return ~F.coalesce(switch, F.lit(False)) | condition

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where the tables are kept."""
+"""Transformations from DataFrames to DataFrames.
+
+They know nothing of where the tables are kept. Most only build a plan; some first compute an interim table, or
+look at a few rows to choose a join.
+"""

@@ -24,12 +24,13 @@ def sample_location() -> Column:
     return F.coalesce("location_name", F.lit(""))
 
 
-def envelopes(nights: DataFrame, *key: str) -> DataFrame:
-    """The envelope of each group of nights with a complete ``key``. Generated and repeated rows count.
+def has_one_definition() -> Column:
+    """An aggregate. Counts made under different pass definitions cannot be compared, so nights must share one."""
+    return F.min("pass_definition_id") == F.max("pass_definition_id")
+
 
-    Counts made under different pass definitions cannot be compared, so only a group with a single
-    definition is ``analysable``.
-    """
+def envelopes(nights: DataFrame, *key: str) -> DataFrame:
+    """The envelope of each group of nights with a complete ``key``. Generated and repeated rows count."""
     day = F.dayofyear("date_start")
     return (
         nights.dropna(subset=list(key))
@@ -45,8 +46,8 @@ def envelopes(nights: DataFrame, *key: str) -> DataFrame:
             F.max("wind_speed_mph").alias("wind_speed_mph_high"),
             F.sort_array(F.collect_set(F.when(is_supplied(), F.col("external_key")))).alias("taxon_keys"),
             F.sort_array(F.collect_set("pass_definition_id")).alias("pass_definition_ids"),
+            has_one_definition().alias("analysable"),
         )
-        .withColumn("analysable", F.size("pass_definition_ids") == 1)
     )
 
 

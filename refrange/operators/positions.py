@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrange.functions import geodesy, grid
-from refrange.functions.text import degrees_text
+from refrange.functions.text import degrees_text, tidy
 from refrange.operators.numbering import highest_id, with_new_ids
 
 SQUARE_SIZE_M = 10_000
@@ -101,6 +101,18 @@ def _with_typed_degrees(lines: DataFrame) -> DataFrame:
     return lines.withColumn("degrees", signed).withColumns({"typed_lat": lat, "typed_lon": lon})
 
 
+def recover_positions(nights: DataFrame) -> DataFrame:
+    """The nights that lack a whole ``geom``, placed from their typed reference. Given coordinates are kept."""
+    lacking = nights.where("geom.x IS NULL OR geom.y IS NULL").select(
+        "id",
+        tidy("entered_sref").alias("entered_sref"),
+        F.upper(tidy("entered_sref_system")).alias("entered_sref_system"),
+        F.when(grid.is_located(), F.struct("easting", "northing")).alias("given"),
+    )
+    coordinates = {axis: F.coalesce(f"given.{axis}", axis) for axis in ("easting", "northing")}
+    return georeference(lacking).withColumns(coordinates).drop("given")
+
+
 def backfill_nights(nights: DataFrame, taxa: DataFrame) -> DataFrame:
     """Complete nights of known taxa that lack a coordinate or a taxon key, and flag them as ``refilled``.
 

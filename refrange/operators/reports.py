@@ -64,6 +64,17 @@ def refused(targets: DataFrame) -> DataFrame:
     return targets.where(~F.col("analysable") & first_definition).select("request_id", "pass_definition_ids")
 
 
+def request_status(requests: DataFrame, targets: DataFrame) -> DataFrame:
+    """Whether each request is ``analysable``, has ``mixed_definitions`` or has ``no_target``."""
+    found = targets.select("request_id", "analysable", "pass_definition_ids").distinct()
+    status = F.when(F.col("analysable"), "analysable").when(~F.col("analysable"), "mixed_definitions")
+    return (
+        requests.selectExpr("id AS request_id", "kind")
+        .join(found, "request_id", "left")
+        .select("request_id", "kind", status.otherwise("no_target").alias("status"), "pass_definition_ids")
+    )
+
+
 def score_imports(targets: DataFrame, nights: DataFrame, taxa: DataFrame, within_species: bool = False) -> DataFrame:
     """Score the supplied nights of requested imports.
 

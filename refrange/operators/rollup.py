@@ -14,6 +14,7 @@ from refrange.operators.joins import join_null_safe, join_salted
 from refrange.operators.positions import locate_passes
 from refrange.operators.taxonomy import fill_taxon_key
 from refrange.schemas import SERIES
+from refrange.sources.workspace import materialize
 
 # An import has finished loading once it has had no new row for this long.
 QUIET_PERIOD = timedelta(minutes=5)
@@ -24,6 +25,10 @@ def is_waiting() -> Column:
     return F.col("processed").eqNullSafe(False)
 
 
+def is_unprocessed() -> Column:
+    return is_waiting() | F.isnull("processed")
+
+
 def has_valid_position() -> Column:
     return is_valid_position(F.col("lat"), F.col("lon"))
 
@@ -108,7 +113,7 @@ def link_passes(passes: DataFrame, nights: DataFrame) -> DataFrame:
         join_salted(passes.withColumn("night_key", night_key()), links, ["night_key"])
         .where("NOT (processed AND night_id <=> new_night_id)")
         .withColumns({"night_id": F.col("new_night_id"), "processed": F.lit(True)})
-        .drop("night_key", "new_night_id")
+        .drop("night", "night_key", "new_night_id")
     )
 
 
@@ -154,21 +159,21 @@ def late_groups(parts: DataFrame, nights: DataFrame) -> DataFrame:
     return join_null_safe(groups.withColumn("night_key", night_key()), least, ["night_key"], "left")
 
 
-def recount_nights(parts: DataFrame, groups: DataFrame) -> DataFrame:
-    """The new count of each night that gains or loses passes when the ``parts`` of ``groups`` move to their ``id``.
+def recount_nights(nights: DataFrame, parts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``nights`` that gain or lose passes when the ``parts`` of ``groups`` move to their ``id``, recounted.
 
-    The count is null for a night that is left without any.
+    ``passes`` is null for a night that is left without any.
     """
     moves = groups.selectExpr("night_key", "id AS moves_to")
-    moved = join_null_safe(parts.withColumn("night_key", night_key()), moves, ["night_key"], "left")
-    destination = F.coalesce("moves_to", "night_id")
-    return (
-        moved.withColumn("id", F.explode(F.array_distinct(F.array("night_id", "moves_to"))))
+    counts = (
+        join_null_safe(parts.withColumn("night_key", night_key()), moves, ["night_key"], "left")
+        .withColumn("id", F.explode(F.array_distinct(F.array("night_id", "moves_to"))))
         .groupBy("id")
         .agg(
-            F.sum(F.when(F.col("id") == destination, F.col("passes"))).alias("recount"),
+            F.sum(F.when(F.col("id") == F.coalesce("moves_to", "night_id"), F.col("passes"))).alias("recount"),
             F.count("moves_to").alias("moves"),
         )
-        .where("id IS NOT NULL AND moves > 0")
-        .drop("moves")
+        .where("moves > 0")
     )
+    changes = {"passes": F.col("recount"), "passes_summed": F.expr("passes_summed + recount - passes")}
+    return nights.join(materialize(counts), "id").withColumns(changes).select(*nights.columns)

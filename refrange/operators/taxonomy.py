@@ -98,6 +98,11 @@ def _all_paths(links: DataFrame) -> DataFrame:
             return paths
 
 
+def with_context(nights: DataFrame) -> DataFrame:
+    """Add ``context``, the key of each row's detector and night, unless an earlier step has stored it."""
+    return nights if "context" in nights.columns else nights.withColumn("context", context_key())
+
+
 def missing_ancestors(new: DataFrame, stored: DataFrame, taxa: DataFrame, as_of: datetime) -> DataFrame:
     """Rows, without ids, for the parent and grandparent taxa that ``new`` nights lack in ``stored``.
 
@@ -110,14 +115,13 @@ def missing_ancestors(new: DataFrame, stored: DataFrame, taxa: DataFrame, as_of:
         .groupBy("ancestor_id", "ancestor_key", *COPIED_TO_PARENT)
         .agg(F.min("id").alias("source_id"))
         .withColumnsRenamed({"ancestor_id": "taxa_taxon_list_id", "ancestor_key": "external_key"})
-        .withColumn("context", context_key())
+        .transform(with_context)
     )
-    present = stored.where(has_context() & F.isnotnull("external_key"))
-    present = present.select(context_key().alias("context"), "external_key").distinct()
+    present = with_context(stored.where(has_context() & F.isnotnull("external_key")))
+    same_row = ["context", "external_key"]
     now, system = instant(as_of), F.lit(SYSTEM_USER_ID).cast("long")
     return (
-        join_null_safe(wanted, present, ["context", "external_key"], "left_anti")
-        .drop("context")
+        join_null_safe(wanted, present.select(*same_row).distinct(), same_row, "left_anti")
         .withColumns({"passes": F.lit(0).cast("long"), "autogenerated": F.lit(True)})
         .withColumns({"created_on": now, "updated_on": now, "created_by_id": system, "updated_by_id": system})
     )
@@ -131,17 +135,16 @@ def sum_hierarchy(nights: DataFrame, stored: DataFrame, taxa: DataFrame) -> Data
     before they are joined, so repeated rows never multiply each other.
     """
     from_below = (
-        stored.where(has_context())
-        .select(context_key().alias("context"), "external_key", "passes")
+        with_context(stored.where(has_context()))
+        .select("context", "external_key", "passes")
         .join(broadcast_if_small(_descendant_keys(taxa), taxa, fan_out=SUMMED_LEVELS), "external_key")
         .groupBy("context", "taxa_taxon_list_id")
         .agg(F.sum("passes").alias("passes_below"))
     )
     accepted = taxa.join(taxa.where("preferred"), ["taxon_meaning_id", "taxon_list_id"], "left_semi")
     summable = accepted.selectExpr("id AS taxa_taxon_list_id", "true AS summable")
-    keyed = nights.withColumn("context", context_key())
     return (
-        join_salted(keyed, from_below, ["context", "taxa_taxon_list_id"], "left")
+        join_salted(with_context(nights), from_below, ["context", "taxa_taxon_list_id"], "left")
         .join(summable, "taxa_taxon_list_id", "left")
         .withColumn("passes_summed", F.expr("CASE WHEN summable THEN passes + coalesce(passes_below, 0) END"))
         .drop("context", "passes_below", "summable")

@@ -10,13 +10,14 @@ from refrange.functions.geodesy import is_near_grid
 from refrange.functions.sun import sunset_minutes
 from refrange.operators.joins import join_null_safe
 from refrange.operators.lookups import with_species
+from refrange.sources.workspace import materialize
 
 DETECTOR = ("import_guid", "detector_identity")
 
 
 def hourly_profile(passes: DataFrame, taxa: DataFrame) -> DataFrame:
     """Per detector, species and hour: the bats, their rate over the detector's nights, and their share."""
-    hourly = (
+    hourly = materialize(
         with_species(passes, taxa)
         .groupBy(*DETECTOR, "species", pass_hour().alias("hour"), pass_night().alias("night"))
         .agg(F.sum("number_of_bats").alias("bats"))

@@ -108,6 +108,14 @@ def analyse_listed_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.score_listed_nights(queued(store, "night"), *store.read_all("nights", "taxa"))
 
 
+def check_pass_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requested imports and samples can be analysed, and why the others will get no report."""
+    store = Store.open(spark, data_dir)
+    nights, imports, samples = store.read("nights"), queued(store, "import"), queued(store, "sample")
+    of_imports = reports.request_status(imports, reports.import_targets(imports, nights))
+    return of_imports.union(reports.request_status(samples, reports.sample_targets(samples, nights)))
+
+
 def cohort_counts_by_taxon(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every requested import, how many comparable nights there are for each of its taxa."""
     store = Store.open(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from refrange.operators.lookups import pick_lists, resolve_lookups
 from refrange.operators.positions import georeference
 from refrange.operators.validation import prepare_lines, validate_nights, validate_passes
+from refrange.plans.ingest.imports import Lookups, check_night_lines, check_pass_lines
 from refrange.schemas import LINE_KEY, TERMLIST_OF_LABEL
 from refrange.sources.store import read_tables
 
@@ -42,6 +43,16 @@ def georeference_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(*LINE_KEY, "status", "easting", "northing", point["x"].alias("x"), point["y"].alias("y"))
 
 
+def summarise_upload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file and each reason that an import would give: the number of lines to correct, and the first."""
+    night_lines, pass_lines = read_tables(spark, data_dir, "night_uploads", "pass_uploads")
+    lookups, shown = Lookups.read(spark, data_dir), [*LINE_KEY, "explode_outer(reasons) AS reason"]
+    of_nights = check_night_lines(night_lines, lookups).selectExpr("'nights' AS kind", *shown)
+    of_passes = check_pass_lines(pass_lines, lookups).selectExpr("'passes' AS kind", *shown)
+    by_reason = of_nights.union(of_passes).where("reason IS NOT NULL").groupBy("kind", "import_guid", "reason")
+    return by_reason.agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
+
+
 def load_pick_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preferred entries of every vocabulary and checklist, in the order in which they are offered."""
     return pick_lists(*read_tables(spark, data_dir, "terms", "taxa"))

@@ -1,14 +1,3 @@
-WITH typed AS (
-    SELECT *, upper(replace(entered_sref, ' ', '')) AS compact,
-           regexp_extract_all(entered_sref, '\d+(\.\d+)?')::DOUBLE[] AS numbers
-    FROM ({{_night_lines}})
-), placed AS (
-    SELECT * FROM typed
-    WHERE CASE entered_sref_system
-        WHEN 'OSGB' THEN regexp_full_match(compact, '([SN][A-HJ-Z]|[TO][ABFGLMQRVW]|H[L-Z]|J[LMQRVW])(\d\d){0,5}')
-        WHEN '4326' THEN regexp_full_match(compact, '\d+(\.\d+)?[NS]\d+(\.\d+)?[EW]|-?\d+(\.\d+)?,-?\d+(\.\d+)?')
-                         AND numbers[1] <= 90 AND numbers[2] <= 180 END
-)
 SELECT import_guid, line_no, r.taxa_taxon_list_id, r.external_key, l.entered_sref, l.entered_sref_system,
        v.sensitivity, v.date_start, v.day_of_year, v.passes, r.pass_definition_id, r.detector_make_id,
        l.detector_model, try_cast(l.detector_height_m AS DECIMAL(4, 2)) AS detector_height_m,
@@ -17,7 +6,7 @@ SELECT import_guid, line_no, r.taxa_taxon_list_id, r.external_key, l.entered_sre
            AS activity_elevated_by_roost,
        try_cast(l.temperature_c AS DECIMAL(4, 2)) AS temperature_c, r.rainfall_id,
        try_cast(l.wind_speed_mph AS INT) AS wind_speed_mph, l.notes
-FROM placed l
+FROM ({{_placed_lines}}) l
 JOIN ({{validate_night_uploads}}) v USING (import_guid, line_no)
 JOIN ({{resolve_upload_lookups}}) r USING (import_guid, line_no)
-WHERE r.kind = 'nights' AND v.errors = [] AND r.unresolved = []
+WHERE l.readable AND r.kind = 'nights' AND v.errors = [] AND r.unresolved = []

@@ -1,26 +1,33 @@
-"""The lists from which a user picks what to analyse."""
+"""The lists from which a user picks what to analyse. Each can be narrowed to one uploader's rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from refrange.functions.filters import in_scope
 from refrange.operators import listings
 from refrange.sources.store import read_table, read_tables
 
 
-def list_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_imports(
+    spark: SparkSession, data_dir: str, uploader_id: int | None = None, square_ids: Sequence[int] | None = None
+) -> DataFrame:
     """The imports of nights with upload time, detector names, uploader and size, earliest first."""
-    return listings.night_imports(*read_tables(spark, data_dir, "nights", "uploaders"))
+    nights, uploaders = read_tables(spark, data_dir, "nights", "uploaders")
+    return listings.night_imports(nights.where(in_scope(uploader_id, square_ids)), uploaders)
 
 
-def list_pass_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_pass_imports(spark: SparkSession, data_dir: str, uploader_id: int | None = None) -> DataFrame:
     """The imports of single passes with upload time, map references, uploader and size, earliest first."""
-    return listings.pass_imports(*read_tables(spark, data_dir, "passes", "uploaders"))
+    passes, uploaders = read_tables(spark, data_dir, "passes", "uploaders")
+    return listings.pass_imports(passes.where(in_scope(uploader_id)), uploaders)
 
 
-def list_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_samples(spark: SparkSession, data_dir: str, uploader_id: int | None = None) -> DataFrame:
     """Every recorded place and night with its number of distinct records, by grid reference, date and name."""
-    return listings.samples(read_table(spark, data_dir, "nights"))
+    return listings.samples(read_table(spark, data_dir, "nights").where(in_scope(uploader_id)))
 
 
 def list_scoped_imports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,8 @@ from refrange.sources.workspace import materialize
 
 def settled_imports(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The imports with passes waiting, and whether each has been quiet for long enough to be rolled up."""
-    return rollup.import_status(read_table(spark, data_dir, "passes"), as_of).where("waiting > 0").select(
-        "import_guid", "last_created_on", "settled", "waiting", "out_of_range", "ready"
-    )
+    status = rollup.import_status(read_table(spark, data_dir, "passes"), as_of).where("waiting > 0")
+    return status.select("import_guid", "last_created_on", "settled", "waiting", "out_of_range", "ready")
 
 
 def locate_pass_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,17 +45,17 @@ def roll_up_ready(store: Store, as_of: datetime) -> DataFrame:
     Passes of imports still loading stay waiting. The others are marked in the same commit that adds their
     nights, so none is ever counted twice.
     """
-    nights, new_nights, passes, taxa = store.read_all("nights", "new_nights", "passes", "taxa")
-    imports = materialize(rollup.import_status(passes, as_of).where("ready > 0").select("import_guid", "settled"))
-    unprocessed = passes.where("processed IS NOT TRUE")
-    taken = rollup.countable_passes(unprocessed, imports, taxa)
-    groups = with_new_ids(rollup.roll_up(taken), ["first_pass_id"], highest_night_id(nights, new_nights, passes))
-    rolled = materialize(rollup.as_nights(groups, instant(as_of)))
-    linked = rollup.link_passes(taken, rolled).drop("night")
     with store.commit() as change:
+        nights, new_nights, passes, taxa = store.read_all("nights", "new_nights", "passes", "taxa")
+        imports = materialize(rollup.import_status(passes, as_of).where("ready > 0").select("import_guid", "settled"))
+        unprocessed = passes.where(rollup.is_unprocessed())
+        taken = rollup.countable_passes(unprocessed, imports, taxa)
+        groups = with_new_ids(rollup.roll_up(taken), ["first_pass_id"], highest_night_id(nights, new_nights, passes))
+        rolled = materialize(rollup.as_nights(groups, instant(as_of)))
+        keyed = rollup.newly_keyed_passes(unprocessed, imports, taxa)
         change.append("nights", rolled)
-        change.update("passes", linked.unionByName(rollup.newly_keyed_passes(unprocessed, imports, taxa)))
         change.append("pending_imports", imports)
+        change.update("passes", rollup.link_passes(taken, rolled).unionByName(keyed))
     return rolled
 
 
@@ -90,7 +89,7 @@ def link_passes_to_nights(
     return (
         store.read("passes")
         .join(added, "night_id", "left")
-        .where("first_pass_id IS NOT NULL OR processed IS NOT TRUE")
+        .where(F.isnotnull("first_pass_id") | rollup.is_unprocessed())
         .select("id", "external_key", pass_night().alias("night"), "first_pass_id", "night_id", "processed")
     )
 
@@ -100,30 +99,23 @@ def fold_in_late_passes(store: Store, as_of: datetime) -> DataFrame:
 
     Returns one row for each night updated or inserted. An updated night keeps its id and its publication.
     """
-    nights, new_nights, passes, taxa = store.read_all("nights", "new_nights", "passes", "taxa")
-    late = rollup.import_status(passes, as_of).where("ready > 0 AND done > 0")
-    imports = materialize(late.select("import_guid", "settled"))
-    countable = rollup.countable_passes(passes, imports, taxa)
-    parts = materialize(rollup.roll_up(countable, "processed", "night_id"))
-    last_id = highest_night_id(nights, new_nights, passes)
-    numbered = with_new_ids(rollup.late_groups(parts, nights), ["first_pass_id"], last_id)
-    groups = materialize(numbered.withColumn("id", F.coalesce("night_id", "id")))
-
-    recounted = materialize(nights.join(rollup.recount_nights(parts, groups), "id"))
-    updated = recounted.where("recount IS NOT NULL").withColumns(
-        {
-            "passes": F.col("recount"),
-            "passes_summed": F.expr("passes_summed + recount - passes"),
-            "updated_on": instant(as_of),
-        }
-    )
-    inserted = rollup.as_nights(groups.where("night_id IS NULL"), instant(as_of))
-    if not imports.isEmpty():
-        with store.commit() as change:
-            change.delete("nights", recounted.where("recount IS NULL"))
-            change.upsert("nights", conform(updated, NIGHTS).union(conform(inserted, NIGHTS)))
-            change.update("passes", rollup.link_passes(countable, groups))
+    with store.commit() as change:
+        nights, new_nights, passes, taxa = store.read_all("nights", "new_nights", "passes", "taxa")
+        late = rollup.import_status(passes, as_of).where("ready > 0 AND done > 0")
+        imports = materialize(late.select("import_guid", "settled"))
+        countable = rollup.countable_passes(passes, imports, taxa)
+        parts = materialize(rollup.roll_up(countable, "processed", "night_id"))
+        last_id = highest_night_id(nights, new_nights, passes)
+        numbered = with_new_ids(rollup.late_groups(parts, nights), ["first_pass_id"], last_id)
+        groups = materialize(numbered.withColumn("id", F.coalesce("night_id", "id")))
+        recounted = materialize(rollup.recount_nights(nights, parts, groups).withColumn("updated_on", instant(as_of)))
+        inserted = conform(rollup.as_nights(groups.where("night_id IS NULL"), instant(as_of)), NIGHTS)
+
+        if not imports.isEmpty():
+            change.delete("nights", recounted.where("passes IS NULL"))
+            change.upsert("nights", recounted.where("passes IS NOT NULL").unionByName(inserted))
             change.append("pending_imports", imports)
+            change.update("passes", rollup.link_passes(countable, groups))
     action = F.when(F.isnull("night_id"), "insert").otherwise("update")
     return groups.join(recounted.select("id", "occurrence_id"), "id", "left").withColumn("action", action)
 

@@ -13,7 +13,7 @@ from refrange.sources.workspace import unique_name
 # RFC 4180 quoting, which spreadsheets and R expect.
 DIALECT = {"header": True, "escape": '"'}
 # A file whose cells may hold line ends cannot be split, so its size bounds the task that reads it.
-ROWS_PER_FILE = 250_000
+ROWS_PER_FILE = 100_000
 
 
 def write_csv(rows: DataFrame, folder: str, order_by: Sequence[str] = (), folder_per: str | None = None) -> None:

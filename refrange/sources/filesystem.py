@@ -47,7 +47,11 @@ class Folder:
             stream.close()
         # HDFS refuses to rename onto an existing file. A local disk does not, hence the check and the lock.
         with _RENAMING:
-            return not self._system.exists(final) and self._system.rename(draft, final)
+            if not self._system.exists(final) and self._system.rename(draft, final):
+                return True
+        if not self._system.exists(final):
+            raise OSError(f"Could not create {final.toString()}.")
+        return False
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

@@ -79,7 +79,10 @@ class Store:
 
     @contextmanager
     def commit(self) -> Iterator[Change]:
-        """Collect changes to any tables, and make all of them visible together when the block ends."""
+        """Collect changes to any tables, and make all of them visible together when the block ends.
+
+        Read the tables inside the block, so that a change made by another job in the meantime is noticed.
+        """
         before = self._state()
         with side_by_side(self.spark) as start:
             change = Change(self, before["tables"], start)

@@ -91,10 +91,13 @@ def test_a_file_is_imported_as_its_author_saved_it(make_store, tmp_path):
     assert values(store.read("uploads"), "file_name") == ["june.csv"]
 
 
-def test_a_file_with_an_unknown_header_is_refused(make_store, tmp_path):
+def test_an_unknown_header_is_refused_until_it_is_given_a_column(make_store, tmp_path):
+    store, described = make_store(), Upload("x", "nights", ARRIVED, 7)
     (tmp_path / "odd.csv").write_text("Species,Moon\nTaxon 10,full\n")
     with pytest.raises(ValueError, match="Moon"):
-        import_file(make_store(), str(tmp_path / "odd.csv"), Upload("x", "nights", ARRIVED, 7))
+        import_file(store, str(tmp_path / "odd.csv"), described)
+    import_file(store, str(tmp_path / "odd.csv"), described, own_captions={"notes": "Moon"})
+    assert values(store.read("rejected_night_lines"), "notes") == ["full"]
 
 
 def test_pick_lists_can_be_narrowed(make_store):

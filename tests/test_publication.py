@@ -8,11 +8,10 @@ import pytest
 from refrange import Store
 from refrange.operators.publication import SAMPLE_KEY, PublicationSettings
 from refrange.plans.publication.previews import public_distribution_atlas, publish_attributes, publish_samples
-from refrange.plans.publication.publish import publish, publish_records
+from refrange.plans.publication.publish import PUBLIC_TABLES, publish, publish_records
 from tests.builders import night
 from tests.support import contents, stopping_at_commit, values
 
-PUBLIC_TABLES = ("published_samples", "published_occurrences", "published_attributes")
 SETTINGS = PublicationSettings(website_id=12, survey_id=34)
 BARN = {"entered_sref": "SU 12345 34567", "easting": 412_345, "northing": 134_567, "location_name": "Old barn"}
 NIGHTS = [
@@ -85,6 +84,16 @@ def test_attribute_columns_can_be_chosen_but_not_invented(make_store):
             PublicationSettings(occurrence_attributes=[column])
 
 
+def test_only_pass_definitions_are_translated(make_store):
+    store = make_store(nights=[night(1, passes=101)])
+    publish(store, PublicationSettings(sample_attributes=["detector_make_id"], public_definition_ids={101: 7, 201: 8}))
+    assert values(store.read("published_attributes"), "attribute", "term_id", "value") == [
+        ("detector_make_id", 201, "Écho"),
+        ("pass_definition_id", 7, "Short gap"),
+        ("passes", None, "101"),
+    ]
+
+
 def test_the_published_tables_agree_with_their_previews(spark, data_dir, tmp_path):
     published = publish_records(spark, data_dir, tmp_path)
     store, previewed = Store(spark, tmp_path), publish_samples(spark, data_dir)

@@ -99,6 +99,15 @@ def test_lists_come_in_order_with_nulls_last(spark, data_dir, job, order):
     assert keys == sorted(keys)
 
 
+def test_lists_can_be_narrowed_to_an_uploader_and_to_squares(spark, make_store):
+    other = {"import_guid": "b", "created_by_id": 1, "external_key": "K15"}
+    nights = [night(1, map_sq_10km_id=5), night(2, map_sq_10km_id=6), night(3, location_name="Pond", **other)]
+    folder = make_store(nights=nights, passes=[single_pass(1, external_key="K15"), single_pass(2, **other)]).folder
+    assert values(list_imports(spark, folder, uploader_id=7, square_ids=[6, 9]), "import_guid", "records") == [("a", 1)]
+    assert values(list_pass_imports(spark, folder, uploader_id=1), "import_guid") == ["b"]
+    assert values(list_samples(spark, folder, uploader_id=1), "location_name") == ["Pond"]
+
+
 def test_candidates_rank_as_one_more_night(spark, make_store):
     nights = [night(id, passes_summed=total) for id, total in enumerate([0, 5, 5, 10, 20, None])]
     unscorable = [candidate(100, 1, filter_wind=True), candidate(101, 1, external_key="K10")]

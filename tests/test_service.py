@@ -50,7 +50,7 @@ def test_uploads_reach_their_reports_through_a_stop_at_every_stage(spark, make_s
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch, capsys):
     """Runs a command line on a store in the test's folder and session, and returns what it prints."""
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
     def run_command(line: str) -> str:
         cli.main([*line.format(tmp=tmp_path).split(), "--store", str(tmp_path / "store")])
@@ -78,6 +78,8 @@ def test_from_an_empty_folder_to_published_records(spark, run, tmp_path):
     assert "No stored night" in run("score K10 25 --pass-definition 104 --date 2020-06-10 --place NN23")
     assert "Quill, Ash" in run("job list_imports")
     run("publish --website-id 1 --survey-id 2 --limit 2")
+    run("export-published {tmp}/public")
+    assert values(spark.read.parquet(str(tmp_path / "public/occurrences.parquet")), "sref") == ["SU13", "SU13"]
     run("export-nights {tmp}/export")
     assert len([row for row in csv_rows(tmp_path / "export") if row["occurrence_id"]]) == 2
     run("stream nights --source {tmp}/arrivals")
