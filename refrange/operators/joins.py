@@ -10,6 +10,7 @@ from pyspark.sql.types import MapType
 
 # A map is searched from its start, so beyond this size a hash join is the faster lookup.
 MOST_MAP_ENTRIES = 100
+# A longer list of values would bloat the plan, and let few files be skipped.
 MOST_LISTED_VALUES = 500
 # A key is hot if a sample of this share of the rows suggests that it has more than this many.
 HOT_KEY_SAMPLE, HOT_KEY_ROWS = 0.01, 10_000
@@ -66,6 +67,17 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame, fan_out: int = 1) -
     return lookup.hint("broadcast" if fits_broadcast(source, fan_out) else "merge")
 
 
+def relevant_to(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """At least those rows of a large ``table`` that match a ``batch`` in ``column``.
+
+    An outer or anti join cannot broadcast the side that it keeps, so even a small batch would have the whole
+    table shuffled. Where the batch is small enough, this first cuts the table down while it is scanned.
+    """
+    if not fits_broadcast(batch):
+        return table
+    return table.join(batch.select(column).distinct().hint("broadcast"), column, "left_semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Add, under each name in ``keys``, what a table of unique keys and their values holds for that key.
 

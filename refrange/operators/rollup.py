@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from refrange.functions.dates import instant, pass_night
 from refrange.functions.geodesy import is_valid_position
 from refrange.functions.keys import fingerprint
-from refrange.operators.joins import join_null_safe, join_salted
+from refrange.operators.joins import join_null_safe, join_salted, relevant_to
 from refrange.operators.positions import locate_passes
 from refrange.operators.taxonomy import fill_taxon_key
 from refrange.schemas import SERIES
@@ -154,7 +154,7 @@ def late_groups(parts: DataFrame, nights: DataFrame) -> DataFrame:
         .where("added IS NOT NULL")
     )
     linked = parts.where("processed").select(night_key().alias("night_key"), "night_id")
-    stored = linked.join(nights.selectExpr("id AS night_id"), "night_id", "left_semi")
+    stored = linked.join(relevant_to(nights.selectExpr("id AS night_id"), parts, "night_id"), "night_id", "left_semi")
     least = stored.groupBy("night_key").agg(F.min("night_id").alias("night_id"))
     return join_null_safe(groups.withColumn("night_key", night_key()), least, ["night_key"], "left")
 

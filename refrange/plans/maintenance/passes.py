@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from refrange.functions.dates import instant, pass_night
 from refrange.functions.geodesy import is_near_grid
 from refrange.operators import rollup
+from refrange.operators.joins import join_salted
 from refrange.operators.numbering import with_new_ids
 from refrange.operators.positions import locate_passes, project_to_grid
 from refrange.operators.refresh import highest_night_id
@@ -87,8 +88,7 @@ def link_passes_to_nights(
     store = Store.copy_of(spark, data_dir, store_folder)
     added = roll_up_ready(store, as_of).selectExpr("id AS night_id", "first_pass_id")
     return (
-        store.read("passes")
-        .join(added, "night_id", "left")
+        join_salted(store.read("passes"), added, ["night_id"], "left")
         .where(F.isnotnull("first_pass_id") | rollup.is_unprocessed())
         .select("id", "external_key", pass_night().alias("night"), "first_pass_id", "night_id", "processed")
     )

@@ -118,7 +118,7 @@ class Store:
 
         written, removals = of_kinds("replace", "append", "upsert"), of_kinds("upsert", "delete")
         last_removal = removals[-1]["step"] if removals else 0
-        rows = self._empty(name) if of_kinds("replace") else self._original(name, state)
+        rows = _empty(self.spark, name) if of_kinds("replace") else self._original(name, state)
         if not changes:
             return rows
         rows = rows.withColumn("_step", F.lit(0))
@@ -138,16 +138,17 @@ class Store:
         path = f"{self.folder}/{name}.parquet"
         if Folder(self.spark, path).exists():
             return self.spark.read.schema(TABLES[name]).parquet(path).to(TABLES[name])
-        return self._empty(name)
-
-    def _empty(self, name: str) -> DataFrame:
-        return conform(self.spark.range(0), TABLES[name]).where(F.lit(False))
+        return _empty(self.spark, name)
 
     def _scan(self, name: str, changes: list[dict]) -> DataFrame:
         schema = layout(**columns_of(TABLES[name]), _step=INT)
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{change['path']}" for change in changes])
 
 
+def _empty(spark: SparkSession, name: str) -> DataFrame:
+    return conform(spark.range(0), TABLES[name]).where(F.lit(False))
+
+
 def _without_removed(rows: DataFrame, removals: DataFrame) -> DataFrame:
     key = rows.columns[0]
     gone = removals.selectExpr(f"{key} AS gone_key", "_step AS gone_at")
@@ -197,6 +198,9 @@ class Change:
         """Make ``rows`` the whole table."""
         return self._record(name, rows, "replace")
 
+    def clear(self, name: str) -> Future[DataFrame]:
+        return self.replace(name, _empty(self.store.spark, name))
+
     def note(self, name: str, value: str | int) -> None:
         self.notes[name] = value
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from refrange.operators.joins import relevant_to
 from refrange.operators.publication import as_occurrences, cannot_be_blurred, failures, may_be_released
 from refrange.operators.refresh import latest_edits
 from refrange.sources.store import Change, Store
@@ -27,7 +28,7 @@ def _release(change: Change, arrived: DataFrame) -> None:
     nights, published = change.store.read_all("nights", "published_nights")
     already_out = nights.where("occurrence_id IS NOT NULL").select("id").union(published.select("night_id"))
     edits = latest_edits(arrived).select(*_NEEDED)
-    due = materialize(edits.where(may_be_released()).join(already_out, "id", "left_anti"))
+    due = materialize(edits.where(may_be_released()).join(relevant_to(already_out, arrived, "id"), "id", "left_anti"))
     released = as_occurrences(due.where(~cannot_be_blurred()))
     change.append("published_nights", released.withColumnRenamed("id", "night_id"))
     change.upsert("publication_failures", failures(due))

@@ -14,6 +14,7 @@ from refrange.operators.joins import (
     join_null_safe,
     join_salted,
     look_up,
+    relevant_to,
     with_values_in,
 )
 from refrange.operators.numbering import with_new_ids, with_position
@@ -127,6 +128,13 @@ def test_wanted_values_become_a_filter_only_while_they_are_few(spark, wanted):
     assert values(kept) == list(range(wanted))
 
 
+def test_a_small_batch_cuts_a_table_down_and_a_large_one_leaves_it(spark):
+    table, batch = spark.range(1000), spark.range(3)
+    assert values(relevant_to(table, batch, "id")) == [0, 1, 2]
+    with settings(spark, NO_BROADCASTS):
+        assert relevant_to(table, batch, "id") is table
+
+
 def test_new_ids_are_unique_and_do_not_depend_on_partitioning(spark):
     def ids(partitions):
         keys = spark.range(50_000).toDF("key").repartition(partitions)

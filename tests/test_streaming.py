@@ -15,7 +15,7 @@ from refrange.streaming.runner import Source
 from tests.builders import ARRIVED, candidate, night, single_pass, write_rows
 from tests.support import assert_same_rows, settings, sql_session, stopping_at_commit, values
 
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_IN_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 # For each stream: the table that arrives, how to start it, and how to read its outcome.
 STREAMS = {
     "stream_pass_ingest": ("pass_uploads", ingest.start_pass_ingest, ingest.ingest_tally),
@@ -56,7 +56,7 @@ def test_shuffled_arrivals_and_two_crashes_change_nothing(spark, awkward_dir, de
 
 def test_a_replay_comes_in_several_batches(spark, awkward_dir):
     store = Store.copy_of(spark, awkward_dir)
-    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKS_DB}):
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": STATE_IN_HEAP}):
         query = totals.start_nights(Source.replaying(store.read("passes")), store)
         query.awaitTermination()
     assert len([batch for batch in query.recentProgress if batch.numInputRows]) == 3
