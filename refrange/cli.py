@@ -73,8 +73,8 @@ def _import_file(store: Store, options: Namespace) -> None:
     chosen = (options.checklist, options.system, options.pass_definition, options.sensitivity)
     upload = imports.Upload(options.import_guid, options.kind, options.as_of, options.uploader, *chosen)
     imports.import_file(store, options.file, upload)
-    progress = service.upload_progress(store)
-    progress.where(progress.import_guid == upload.import_guid).select(progress.columns[:4]).show(truncate=False)
+    counts = service.line_counts(store)
+    counts.where(counts.import_guid == upload.import_guid).show(truncate=False)
 
 
 def _import_folder(store: Store, options: Namespace) -> None:
@@ -145,7 +145,7 @@ def _run(store: Store, options: Namespace) -> None:
 
 def _stream(store: Store, options: Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
-    source = Source(options.source, options.files_per_batch, options.poll_every)
+    source = Source(options.source, options.files_per_batch, options.poll_every, options.partitions)
     STREAMS[options.stream](source, store).awaitTermination()
 
 
@@ -231,6 +231,7 @@ def build_parser() -> ArgumentParser:
     add("--source", required=True, help="the folder in which files arrive")
     add("--files-per-batch", type=int, default=Source.files_per_batch)
     add("--poll-every", help="keep running, at an interval such as '1 minute'")
+    add("--partitions", type=int, help="shuffle partitions for each batch and for the stream's state")
     command(_compact)("table", choices=TABLES, metavar="table")
     add = command(_job, _time_option)
     add("job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s")

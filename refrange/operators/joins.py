@@ -38,7 +38,7 @@ def join_salted(
     well. So hot keys are sought in a sample. Their rows are dealt out to all tasks by ``spread_by``, and their
     summary rows are repeated to match. The sample affects only the balance of the work, never the result.
     """
-    if fits_broadcast(summary) or not (hot_keys := _hot_key_hashes(rows, on)):
+    if fits_broadcast(summary) or not (hot_keys := _hot_key_hashes(rows, on, spread_by)):
         return join_null_safe(rows, summary, on, how)
     salts = F.when(F.xxhash64(*on).isin(hot_keys), 4 * shuffle_partitions(rows)).otherwise(1)
     dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
@@ -46,8 +46,10 @@ def join_salted(
     return join_null_safe(dealt, repeated, [*on, "salt"], how).drop("salt")
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
+def _hot_key_hashes(rows: DataFrame, on: Sequence[str], spread_by: str) -> list[int]:
+    # Chosen by hash, the sample is the same when a task is retried, and is drawn as early as the scan.
+    sampled = rows.where(F.xxhash64(spread_by).between(0, int(HOT_KEY_SAMPLE * 2**64)))
+    counts = sampled.groupBy(F.xxhash64(*on).alias("key")).count()
     hottest = counts.where(F.col("count") > HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))
     return [row.key for row in hottest.take(MOST_HOT_KEYS)]
 

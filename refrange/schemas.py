@@ -231,7 +231,6 @@ TABLES = {
     "passes": PASSES,
     "nights": NIGHTS,
     "new_nights": NEW_NIGHTS,
-    "pending_imports": layout(import_guid=TEXT),
     "taxa": layout(
         id=LONG,
         taxon_meaning_id=LONG,
@@ -254,6 +253,9 @@ TABLES = {
     "accepted_pass_lines": layout(id=LONG, import_guid=TEXT, line_no=INT),
     "rejected_night_lines": layout(**columns_of(NIGHT_LINES), reasons=T.ArrayType(TEXT)),
     "rejected_pass_lines": layout(**columns_of(PASS_LINES), reasons=T.ArrayType(TEXT)),
+    # Imports that await maintenance, and those that it has rebuilt since they were last reported on.
+    "pending_imports": layout(import_guid=TEXT),
+    "rebuilt_imports": layout(import_guid=TEXT),
     # Questions and their answers.
     "analysis_requests": ANALYSIS_REQUESTS,
     "candidates": CANDIDATES,

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,14 @@ class Source:
     """A folder in which Parquet files arrive.
 
     A query stops once it has read the files that are there, unless ``poll_every`` gives an interval such as
-    ``"1 minute"``.
+    ``"1 minute"``. ``partitions`` replaces the session's shuffle partitions, which are meant for whole tables:
+    a query with state keeps the number that it first ran with, and pays for each partition in every batch.
     """
 
     folder: str
     files_per_batch: int = 1000
     poll_every: str | None = None
+    partitions: int | None = None
 
     @classmethod
     def replaying(cls, rows: DataFrame, batches: int = REPLAY_BATCHES) -> Source:
@@ -34,7 +37,7 @@ class Source:
         spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "arrivals")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        return cls(folder, files_per_batch=max(round(files / batches), 1))
+        return cls(folder, max(round(files / batches), 1), partitions=max(files, spark.sparkContext.defaultParallelism))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of ``table``."""
@@ -66,4 +69,17 @@ def start(
 
     trigger = {"processingTime": source.poll_every} if source.poll_every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")
-    return writer.outputMode("update").trigger(**trigger).foreachBatch(apply_once).start()
+    with _shuffling_into(store.spark, source.partitions):
+        return writer.outputMode("update").trigger(**trigger).foreachBatch(apply_once).start()
+
+
+@contextmanager
+def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need to differ only for that moment."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -6,6 +6,7 @@ import csv
 import io
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -117,3 +118,27 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def components_by_search(nodes, edges):
+    """The connected sets of nodes, by breadth-first search."""
+    neighbours = defaultdict(set)
+    for a, b in edges:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    unseen, found = set(nodes), set()
+    while unseen:
+        frontier = members = {unseen.pop()}
+        while frontier := {other for node in frontier for other in neighbours[node]} - members:
+            members = members | frontier
+        unseen -= members
+        found.add(frozenset(members))
+    return found
+
+
+def groups_of(pairs):
+    """The sets of members that share a label."""
+    groups = defaultdict(set)
+    for member, label in pairs:
+        groups[label].add(member)
+    return set(map(frozenset, groups.values()))

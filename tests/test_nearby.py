@@ -1,7 +1,7 @@
 """Counting in circles and finding components, against brute force and with blocks small enough to split."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,29 +15,7 @@ from refrange.plans.analysis.ranges import approx_range_sizes
 from refrange.plans.analysis.rankings import approx_local_percentiles
 from refrange.schemas import RECORD
 from refrange.sources.store import read_table
-from tests.support import assert_same_rows, sql_session, values
-
-
-def components_by_search(nodes, edges):
-    neighbours = defaultdict(set)
-    for a, b in edges:
-        neighbours[a].add(b)
-        neighbours[b].add(a)
-    unseen, found = set(nodes), set()
-    while unseen:
-        frontier = members = {unseen.pop()}
-        while frontier := {other for node in frontier for other in neighbours[node]} - members:
-            members = members | frontier
-        unseen -= members
-        found.add(frozenset(members))
-    return found
-
-
-def groups_of(pairs):
-    groups = defaultdict(set)
-    for member, label in pairs:
-        groups[label].add(member)
-    return set(map(frozenset, groups.values()))
+from tests.support import assert_same_rows, components_by_search, groups_of, sql_session, values
 
 
 @pytest.mark.parametrize("sizes", [BlockSizes(), BlockSizes(points=150, probes=40)], ids=["one level", "many levels"])

@@ -14,6 +14,7 @@ from tests.support import contents, csv_rows, stopping_at_commit, values
 def test_uploads_reach_their_reports_through_a_stop_at_every_stage(spark, make_store, tmp_path):
     source = make_store(
         nights=[night(passes, 10, passes, import_guid="old", occurrence_id=passes) for passes in (1, 9)],
+        new_nights=[night(50, import_guid="typed")],
         night_uploads=[
             night_line(1),
             night_line(2, sensitivity="sensitive", species="Taxon 11"),
@@ -33,11 +34,17 @@ def test_uploads_reach_their_reports_through_a_stop_at_every_stage(spark, make_s
         ("loading", "passes", 2, 0, 0, None, 0, 0),
         ("mixed", "nights", 2, 0, 2, False, 0, 2),
         ("p", "passes", 2, 0, 1, True, 1, 1),
+        ("typed", None, 0, 0, 1, True, 1, 1),
     ]
     store = Store(spark, tmp_path)
     (folder,) = values(store.read("reported_imports").select("report_folder").dropna().distinct())
     report = [(row["import_guid"], row["species"], row["percentile"]) for row in csv_rows(tmp_path / folder)]
-    assert report == [("a", "Taxon 10", "67"), ("a", "Taxon 11", "0"), ("p", "Taxon 10", "33")]
+    assert report == [
+        ("a", "Taxon 10", "67"),
+        ("a", "Taxon 11", "0"),
+        ("p", "Taxon 10", "33"),
+        ("typed", "Taxon 15", "0"),
+    ]
 
     tables = ("nights", "passes", "published_occurrences", "reported_imports")
     finished = contents(store, *tables)
