@@ -23,9 +23,10 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 def plain_magnitude(number: Column) -> Column:
     """The absolute value of a double as a short plain decimal: ``52`` and ``0.0005``, not ``52.0`` or ``5.0E-4``."""
+    text = F.abs(number).cast("string")
     # Java pads a double's shortest digits with zeros, and no double has a digit beyond this place.
-    padded = F.format_string("%.325f", F.abs(number))
-    return F.when(number.isNotNull(), F.rtrim(F.rtrim(padded, F.lit("0")), F.lit(".")))
+    plain = F.when(text.contains("E"), F.format_string("%.325f", F.abs(number))).otherwise(text)
+    return F.rtrim(F.rtrim(plain, F.lit("0")), F.lit("."))
 
 
 def degrees_text(lat: Column, lon: Column) -> Column:

@@ -29,9 +29,12 @@ def has_one_definition() -> Column:
     return F.min("pass_definition_id") == F.max("pass_definition_id")
 
 
-def envelopes(nights: DataFrame, *key: str) -> DataFrame:
-    """The envelope of each group of nights with a complete ``key``. Generated and repeated rows count."""
-    day = F.dayofyear("date_start")
+def envelopes(nights: DataFrame, *key: str, day: Column | None = None) -> DataFrame:
+    """The envelope of each group of nights with a complete ``key``. Generated and repeated rows count.
+
+    The season spans the values of ``day``, by default the day of year of each night's date.
+    """
+    day = F.dayofyear("date_start") if day is None else day
     return (
         nights.dropna(subset=list(key))
         .groupBy(*key)

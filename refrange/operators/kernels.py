@@ -53,23 +53,26 @@ def count_block(probes: pa.Table, points: pa.Table, radius: float) -> pa.Table:
     view_x, view_y, first_day, last_day, own_value = (
         probes[name].to_numpy() for name in ("view_x", "view_y", "day_from", "day_to", "value")
     )
-    values, rank = np.unique(value, return_inverse=True)
-    column, own_column, width = rank + 1, values.searchsorted(own_value), len(values) + 1
     spans = np.stack([day.searchsorted(first_day), day.searchsorted(last_day, "right")])
     new_view = (np.diff(view_x, prepend=np.nan) != 0) | (np.diff(view_y, prepend=np.nan) != 0)
 
     # For the start and the end of each probe's span: the weight seen before it, in all and of lower value.
     seen_before, lower_before = np.zeros((2, 2, probes.num_rows), np.int64)
     for begin, end in pairwise([*np.flatnonzero(new_view).tolist(), probes.num_rows]):
-        cuts = np.array(sorted(set(spans[:, begin:end].ravel().tolist())))
-        low, high = cuts[0], cuts[-1]
+        cuts, limits = _ascending(spans[:, begin:end]), _ascending(own_value[begin:end])
+        low, high, width = cuts[0], cuts[-1], len(limits) + 1
         east, north = x[low:high] - view_x[begin], y[low:high] - view_y[begin]
         seen = (east * east + north * north < radius * radius).nonzero()[0] + low
-        table = np.bincount(cuts.searchsorted(seen, "right") * width + column[seen], weight[seen], len(cuts) * width)
-        table = table.reshape(-1, width).cumsum(1).cumsum(0)
+        bins = cuts.searchsorted(seen, "right") * width + limits.searchsorted(value[seen], "right")
+        table = np.bincount(bins, weight[seen], len(cuts) * width).reshape(-1, width).cumsum(1).cumsum(0)
         rows = cuts.searchsorted(spans[:, begin:end])
         seen_before[:, begin:end] = table[rows, -1]
-        lower_before[:, begin:end] = table[rows, own_column[begin:end]]
+        lower_before[:, begin:end] = table[rows, limits.searchsorted(own_value[begin:end])]
 
     size, below = seen_before[1] - seen_before[0], lower_before[1] - lower_before[0]
     return probes.append_column("size", pa.array(size)).append_column("below", pa.array(below)).filter(size > 0)
+
+
+def _ascending(numbers: np.ndarray) -> np.ndarray:
+    """The distinct numbers in order. There are mostly two or three, for which this beats ``np.unique``."""
+    return np.array(sorted(set(numbers.ravel().tolist())))

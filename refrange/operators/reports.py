@@ -45,7 +45,8 @@ def sample_targets(requests: DataFrame, nights: DataFrame) -> DataFrame:
 
 def _targets(requests: DataFrame, nights: DataFrame, key: Sequence[str]) -> DataFrame:
     asked = requests.selectExpr("id AS request_id", *key, *FILTERS)
-    found = envelopes(nights.join(asked, list(key), "left_semi"), *key)
+    # The season is taken from the same column that the filter tests, so no target row can fall outside it.
+    found = envelopes(nights.join(asked, list(key), "left_semi"), *key, day=F.col("day_of_year"))
     return materialize(asked.join(found, list(key)).withColumn("pass_definition_id", F.explode("pass_definition_ids")))
 
 
@@ -81,26 +82,24 @@ def score_imports(targets: DataFrame, nights: DataFrame, taxa: DataFrame, within
     Copies within an import merge, while a re-upload stays a night of its own. All taxa rank together unless
     ``within_species`` is set. Synonyms recorded side by side share a line.
     """
-    targets, upload = targets.where("analysable"), [*META, "import_guid"]
-    cohorts = _cohorts(targets)
-    own = _own_nights(_of_imports(nights, targets), targets, ["import_guid"])
-    ranked = _rank_merged(own, nights, taxa, cohorts, [*RECORD, *upload], within_species)
-    lines = ranked.groupBy("request_id", *_OBSERVATION, *upload, "species_key").agg(
+    targets, key = targets.where("analysable"), [*RECORD, *META, "import_guid"]
+    ranks, sizes = _merged_cohorts(targets, nights, taxa, key, within_species)
+    ranked = _rank_records(_own_nights(_of_imports(nights, targets), targets, ["import_guid"]), ranks, taxa, key)
+    lines = ranked.groupBy("request_id", *_OBSERVATION, *META, "species_key").agg(
         F.min("night_id").alias("night_id"), F.max("species").alias("species"), *_best_of_line()
     )
-    return _finish(lines, _distinct_range_sizes(nights, cohorts, [*RECORD, *META]))
+    return _finish(lines, sizes)
 
 
 def score_samples(targets: DataFrame, nights: DataFrame, taxa: DataFrame, within_species: bool = False) -> DataFrame:
     """Score the supplied nights of requested samples. Copies merge even across imports."""
     targets = targets.where("analysable")
-    cohorts = _cohorts(targets)
-    own = _own_nights(_samples_on_dates(nights, targets), targets, SAMPLE)
-    ranked = _rank_merged(own, nights, taxa, cohorts, RECORD, within_species)
+    ranks, sizes = _merged_cohorts(targets, nights, taxa, RECORD, within_species)
+    ranked = _rank_records(_own_nights(_samples_on_dates(nights, targets), targets, SAMPLE), ranks, taxa, RECORD)
     lines = ranked.groupBy("request_id", *_OBSERVATION, "species_key", "species").agg(
         F.min("night_id").alias("night_id"), *_best_of_line()
     )
-    return _finish(lines, _distinct_range_sizes(nights, cohorts, RECORD), "left").fillna(0, "reference_range_size")
+    return _finish(lines, sizes, "left").fillna(0, "reference_range_size")
 
 
 def score_passes(targets: DataFrame, nights: DataFrame, passes: DataFrame, taxa: DataFrame) -> DataFrame:
@@ -184,25 +183,31 @@ def _own_nights(nights: DataFrame, targets: DataFrame, key: Sequence[str]) -> Da
     return nights.join(targets, [*key, "pass_definition_id"]).where(passes_filters())
 
 
-def _rank_merged(
-    own: DataFrame, nights: DataFrame, taxa: DataFrame, cohorts: Cohorts, key: Sequence[str], within_species: bool
-) -> DataFrame:
-    """Merge the supplied ``own`` rows by ``key``, and rank them in their cohorts, merged in the same way.
+def _merged_cohorts(
+    targets: DataFrame, nights: DataFrame, taxa: DataFrame, key: Sequence[str], within_species: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Two small tables that sum up each request's cohort: the rank of each total, and the size by taxon.
 
-    Copies are alike in everything that a filter tests, so the nights are merged once for all the requests.
+    Ranks are over the rows merged by ``key``, while a size counts a re-upload only once. Copies are alike in
+    everything that a filter tests, so the nights are merged once for all the requests.
     """
-    kept = [*COHORT_COLUMNS, "taxa_taxon_list_id"] if within_species else COHORT_COLUMNS
-    merged = merge_copies(cohorts.narrow(nights), [fingerprint(*key).alias("record"), *kept])
-    by = ["request_id", "species_key"] if within_species else ["request_id"]
-    ranks = rank_table(cohorts.match(with_species(merged, taxa) if within_species else merged), by)
-    records = with_species(merge_copies(own.where(is_supplied()), ["request_id", *key]), taxa)
-    return join_null_safe(records, ranks, [*by, "passes_summed"])
+    cohorts = _cohorts(targets)
+    needed = cohorts.narrow(nights)
+    merged = merge_copies(needed, [fingerprint(*key).alias("record"), "taxa_taxon_list_id", *COHORT_COLUMNS])
+    if within_species:
+        ranks = rank_table(cohorts.match(with_species(merged, taxa)), ["request_id", "species_key"])
+    else:
+        ranks = rank_table(cohorts.match(merged), ["request_id"])
+
+    observation = fingerprint(*null_text_as_empty(name for name in key if name != "import_guid"))
+    observations = needed.select(observation.alias("record"), "external_key", *COHORT_COLUMNS).distinct()
+    return ranks, _range_sizes(cohorts.match(observations), F.count_if(is_located()))
 
 
-def _distinct_range_sizes(nights: DataFrame, cohorts: Cohorts, key: Sequence[str]) -> DataFrame:
-    keyed = cohorts.narrow(nights.dropna(subset=["external_key"]))
-    records = keyed.select(fingerprint(*null_text_as_empty(key)).alias("record"), "external_key", *COHORT_COLUMNS)
-    return _range_sizes(cohorts.match(records.distinct()), F.count_if(is_located()))
+def _rank_records(own: DataFrame, ranks: DataFrame, taxa: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The supplied ``own`` rows, merged by ``key``, with their species and their ``fraction``."""
+    records = with_species(merge_copies(own.where(is_supplied()), ["request_id", *key]), taxa)
+    return join_null_safe(records, ranks, [name for name in ranks.columns if name != "fraction"])
 
 
 def _range_sizes(matches: DataFrame, size: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrange.functions.dates import instant
-from refrange.functions.keys import context_key, has_context
+from refrange.functions.keys import context_key, fingerprint, has_context
 from refrange.operators.joins import broadcast_if_small, join_null_safe, join_salted
 from refrange.schemas import SETUP
 from refrange.sources.workspace import materialize
@@ -103,28 +103,45 @@ def with_context(nights: DataFrame) -> DataFrame:
     return nights if "context" in nights.columns else nights.withColumn("context", context_key())
 
 
-def missing_ancestors(new: DataFrame, stored: DataFrame, taxa: DataFrame, as_of: datetime) -> DataFrame:
-    """Rows, without ids, for the parent and grandparent taxa that ``new`` nights lack in ``stored``.
+def missing_ancestors(new: DataFrame, stored: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Outlines, without ids, of the parent and grandparent rows that ``new`` nights lack in ``stored``.
 
     A genus can then be ranked on nights when only its species were named. A parent is lacking unless a
-    stored row of the same detector and night has its key. ``source_id`` is the least id that calls for a row.
+    stored row of the same detector and night has its key. There is one for each distinct set of values to copy,
+    and ``source_id`` is the least id that calls for it.
     """
-    above = ancestors(taxa).where("depth > 0").withColumnRenamed("taxon_id", "taxa_taxon_list_id")
+    above = materialize(ancestors(taxa).where("depth > 0").withColumnRenamed("taxon_id", "taxa_taxon_list_id"))
+    # The parts of the point are named too, so that it matters which of them is missing.
+    copied = fingerprint(*COPIED_TO_PARENT, "geom.x", "geom.y").alias("copied")
+    same_row = ["context", "external_key"]
     wanted = (
-        new.join(materialize(above), "taxa_taxon_list_id")
-        .groupBy("ancestor_id", "ancestor_key", *COPIED_TO_PARENT)
+        with_context(new)
+        .select("id", "taxa_taxon_list_id", "context", copied)
+        .join(above, "taxa_taxon_list_id")
+        .groupBy("context", "copied", "ancestor_id", "ancestor_key")
         .agg(F.min("id").alias("source_id"))
-        .withColumnsRenamed({"ancestor_id": "taxa_taxon_list_id", "ancestor_key": "external_key"})
-        .transform(with_context)
-    )
-    present = with_context(stored.where(has_context() & F.isnotnull("external_key")))
-    same_row = ["context", "external_key"]
-    now, system = instant(as_of), F.lit(SYSTEM_USER_ID).cast("long")
-    return (
-        join_null_safe(wanted, present.select(*same_row).distinct(), same_row, "left_anti")
-        .withColumns({"passes": F.lit(0).cast("long"), "autogenerated": F.lit(True)})
-        .withColumns({"created_on": now, "updated_on": now, "created_by_id": system, "updated_by_id": system})
+        .selectExpr("source_id", "context", "ancestor_id AS taxa_taxon_list_id", "ancestor_key AS external_key")
     )
+    present = with_context(stored.where(has_context() & F.isnotnull("external_key"))).select(*same_row).distinct()
+    lacking = join_null_safe(wanted, present, same_row, "left_anti")
+    return lacking.withColumns({"passes": F.lit(0).cast("long"), "autogenerated": F.lit(True)})
+
+
+def fill_outlines(outlines: DataFrame, sources: DataFrame, as_of: datetime) -> DataFrame:
+    """Make whole nights of ``outlines``, taking each column that they lack from the row named by ``source_id``.
+
+    A generated row takes only what describes the detector and the night, and belongs to the system. Working on
+    outlines until this last step means that the wide rows are shuffled once at most.
+    """
+    lacking = [name for name in sources.columns if name not in outlines.columns]
+    now, system = instant(as_of), F.lit(SYSTEM_USER_ID)
+    own = {"created_on": now, "updated_on": now, "created_by_id": system, "updated_by_id": system}
+    not_copied = {
+        name: F.when(F.col("autogenerated"), own.get(name)).otherwise(F.col(name))
+        for name in lacking
+        if name not in COPIED_TO_PARENT
+    }
+    return sources.selectExpr("id AS source_id", *lacking).join(outlines, "source_id").withColumns(not_copied)
 
 
 def sum_hierarchy(nights: DataFrame, stored: DataFrame, taxa: DataFrame) -> DataFrame:

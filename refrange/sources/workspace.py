@@ -56,6 +56,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> tuple[DataFrame, ...]:
+    """Materialize independent tables side by side."""
+    with side_by_side(tables[0].sparkSession) as start:
+        started = [start(materialize, rows) for rows in tables]
+    return tuple(future.result() for future in started)
+
+
 @contextmanager
 def short_lived_interims() -> Iterator[None]:
     """Remove the tables that ``materialize`` makes in the block when it ends, so that a stream leaves none behind."""

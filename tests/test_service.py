@@ -1,11 +1,13 @@
 """The whole service, through its one entry point and through the command line."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from refrange import Store, cli
+from refrange.catalogue import jobs
 from refrange.plans.service import upload_to_report
 from tests.builders import RUN_TIME, TAXA, UPLOADERS, night, night_line, pass_line, single_pass, upload, write_rows
 from tests.support import contents, csv_rows, stopping_at_commit, values
@@ -97,3 +99,8 @@ def test_a_mistyped_store_is_reported_without_a_traceback(run, capsys):
     with pytest.raises(SystemExit):
         run("maintain")
     assert "There is no store" in capsys.readouterr().err
+
+
+def test_every_job_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parent.parent / "docs/jobs.md").read_text("utf-8"), re.M)
+    assert sorted(documented) == sorted(jobs())
