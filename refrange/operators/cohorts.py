@@ -104,8 +104,10 @@ class Cohorts:
         self._join_columns = ["cell", *renamed.values()]
 
         # The filters of a lone target are also given to the scan, which can then skip most of the table.
+        first = targets.take(2)
+        self.has_many_targets = len(first) > 1
         self._scan_filter = F.lit(True)
-        if len(first := targets.take(2)) == 1:
+        if len(first) == 1:
             values = {field.name: F.lit(first[0][field.name]).cast(field.dataType) for field in targets.schema}
             self._scan_filter = reduce(and_, [F.col(name) == values[name] for name in same] + applied(values.get))
 

@@ -17,7 +17,7 @@ from refrange.functions.keys import fingerprint, null_text_as_empty
 from refrange.functions.scores import ranks_below, report_scores, whole_percentile
 from refrange.functions.text import yes_no
 from refrange.operators.cohorts import COHORT_COLUMNS, Cohorts, passes_filters
-from refrange.operators.duplicates import merge_copies
+from refrange.operators.duplicates import days_follow_dates, merge_copies
 from refrange.operators.envelopes import SAMPLE, envelopes, point_envelope, sample_location, with_sample
 from refrange.operators.joins import join_null_safe, join_salted, with_values_in
 from refrange.operators.lookups import decode_labels, with_species
@@ -84,7 +84,7 @@ def score_imports(targets: DataFrame, nights: DataFrame, taxa: DataFrame, within
     """
     targets, key = targets.where("analysable"), [*RECORD, *META, "import_guid"]
     ranks, sizes = _merged_cohorts(targets, nights, taxa, key, within_species)
-    ranked = _rank_records(_own_nights(_of_imports(nights, targets), targets, ["import_guid"]), ranks, taxa, key)
+    ranked = _ranked(_own_records(_of_imports(nights, targets), targets, ["import_guid"], key), ranks, taxa)
     lines = ranked.groupBy("request_id", *_OBSERVATION, *META, "species_key").agg(
         F.min("night_id").alias("night_id"), F.max("species").alias("species"), *_best_of_line()
     )
@@ -95,7 +95,7 @@ def score_samples(targets: DataFrame, nights: DataFrame, taxa: DataFrame, within
     """Score the supplied nights of requested samples. Copies merge even across imports."""
     targets = targets.where("analysable")
     ranks, sizes = _merged_cohorts(targets, nights, taxa, RECORD, within_species)
-    ranked = _rank_records(_own_nights(_samples_on_dates(nights, targets), targets, SAMPLE), ranks, taxa, RECORD)
+    ranked = _ranked(_own_records(_samples_on_dates(nights, targets), targets, SAMPLE, RECORD), ranks, taxa)
     lines = ranked.groupBy("request_id", *_OBSERVATION, "species_key", "species").agg(
         F.min("night_id").alias("night_id"), *_best_of_line()
     )
@@ -178,9 +178,16 @@ def _cohorts(targets: DataFrame, only: Sequence[str] | None = None) -> Cohorts:
     return Cohorts(targets.drop("import_guid", *SAMPLE), same=["pass_definition_id"], only=only)
 
 
-def _own_nights(nights: DataFrame, targets: DataFrame, key: Sequence[str]) -> DataFrame:
+def _own_nights(nights: DataFrame, targets: DataFrame, named_by: Sequence[str]) -> DataFrame:
     """Each request's target rows that are in its cohort."""
-    return nights.join(targets, [*key, "pass_definition_id"]).where(passes_filters())
+    return nights.join(targets, [*named_by, "pass_definition_id"]).where(passes_filters())
+
+
+def _own_records(nights: DataFrame, targets: DataFrame, named_by: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """The same for the supplied rows merged by ``key``. They are merged once, however often they are asked for."""
+    named = nights.where(is_supplied()).join(targets, list(named_by), "left_semi")
+    records = merge_copies(named, sorted({*key, *named_by}), F.min("day_of_year").alias("day_of_year"))
+    return _own_nights(records, targets, named_by)
 
 
 def _merged_cohorts(
@@ -188,26 +195,28 @@ def _merged_cohorts(
 ) -> tuple[DataFrame, DataFrame]:
     """Two small tables that sum up each request's cohort: the rank of each total, and the size by taxon.
 
-    Ranks are over the rows merged by ``key``, while a size counts a re-upload only once. Copies are alike in
-    everything that a filter tests, so the nights are merged once for all the requests.
+    Ranks are over the rows merged by ``key``, while a size counts a re-upload only once.
     """
     cohorts = _cohorts(targets)
-    needed = cohorts.narrow(nights)
-    merged = merge_copies(needed, [fingerprint(*key).alias("record"), "taxa_taxon_list_id", *COHORT_COLUMNS])
+    # Copies that are alike in everything that a filter tests can be merged once for all the requests.
+    merge_first = cohorts.has_many_targets and days_follow_dates(nights)
+
+    def members(copy: Column, shown: str) -> DataFrame:
+        if merge_first:
+            return cohorts.match(merge_copies(cohorts.narrow(nights), [copy, shown, *COHORT_COLUMNS]))
+        return merge_copies(cohorts.match(nights), [copy, shown, "request_id", "easting", "northing"])
+
+    merged = members(fingerprint(*key).alias("copy"), "taxa_taxon_list_id")
     if within_species:
-        ranks = rank_table(cohorts.match(with_species(merged, taxa)), ["request_id", "species_key"])
+        ranks = rank_table(with_species(merged, taxa), ["request_id", "species_key"])
     else:
-        ranks = rank_table(cohorts.match(merged), ["request_id"])
-
+        ranks = rank_table(merged, ["request_id"])
     observation = fingerprint(*null_text_as_empty(name for name in key if name != "import_guid"))
-    observations = needed.select(observation.alias("record"), "external_key", *COHORT_COLUMNS).distinct()
-    return ranks, _range_sizes(cohorts.match(observations), F.count_if(is_located()))
+    return ranks, _range_sizes(members(observation.alias("copy"), "external_key"), F.count_if(is_located()))
 
 
-def _rank_records(own: DataFrame, ranks: DataFrame, taxa: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The supplied ``own`` rows, merged by ``key``, with their species and their ``fraction``."""
-    records = with_species(merge_copies(own.where(is_supplied()), ["request_id", *key]), taxa)
-    return join_null_safe(records, ranks, [name for name in ranks.columns if name != "fraction"])
+def _ranked(records: DataFrame, ranks: DataFrame, taxa: DataFrame) -> DataFrame:
+    return join_null_safe(with_species(records, taxa), ranks, [name for name in ranks.columns if name != "fraction"])
 
 
 def _range_sizes(matches: DataFrame, size: Column) -> DataFrame:

@@ -113,18 +113,25 @@ def missing_ancestors(new: DataFrame, stored: DataFrame, taxa: DataFrame) -> Dat
     above = materialize(ancestors(taxa).where("depth > 0").withColumnRenamed("taxon_id", "taxa_taxon_list_id"))
     # The parts of the point are named too, so that it matters which of them is missing.
     copied = fingerprint(*COPIED_TO_PARENT, "geom.x", "geom.y").alias("copied")
-    same_row = ["context", "external_key"]
     wanted = (
         with_context(new)
         .select("id", "taxa_taxon_list_id", "context", copied)
         .join(above, "taxa_taxon_list_id")
         .groupBy("context", "copied", "ancestor_id", "ancestor_key")
         .agg(F.min("id").alias("source_id"))
-        .selectExpr("source_id", "context", "ancestor_id AS taxa_taxon_list_id", "ancestor_key AS external_key")
+        # Rows without a context match nothing. Any key that is no context keeps them from all meeting in one task.
+        .withColumn("sought", F.coalesce("context", "copied"))
+    )
+    keyed = with_context(stored.where(has_context() & F.isnotnull("external_key")))
+    present = keyed.selectExpr("context AS sought", "external_key AS ancestor_key").distinct()
+    return join_null_safe(wanted, present, present.columns, "left_anti").selectExpr(
+        "source_id",
+        "context",
+        "ancestor_id AS taxa_taxon_list_id",
+        "ancestor_key AS external_key",
+        "0L AS passes",
+        "true AS autogenerated",
     )
-    present = with_context(stored.where(has_context() & F.isnotnull("external_key"))).select(*same_row).distinct()
-    lacking = join_null_safe(wanted, present, same_row, "left_anti")
-    return lacking.withColumns({"passes": F.lit(0).cast("long"), "autogenerated": F.lit(True)})
 
 
 def fill_outlines(outlines: DataFrame, sources: DataFrame, as_of: datetime) -> DataFrame:

@@ -1,5 +1,5 @@
 -- Select-list items: the envelope of a group of nights n.
-min(dayofyear(n.date_start))::INT AS doy_from, max(dayofyear(n.date_start))::INT AS doy_to,
+min(n.day_of_year) AS doy_from, max(n.day_of_year) AS doy_to,
 avg(n.easting) AS x_avg, avg(n.northing) AS y_avg,
 min(n.temperature_c) AS temperature_c_low, max(n.temperature_c) AS temperature_c_high,
 min(n.wind_speed_mph) AS wind_speed_mph_low, max(n.wind_speed_mph) AS wind_speed_mph_high,

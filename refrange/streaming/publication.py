@@ -19,7 +19,8 @@ _NEEDED = ("id", "taxa_taxon_list_id", "date_start", "passes", "sensitivity", *_
 def start_publication(source: Source, store: Store) -> StreamingQuery:
     """Append arriving nights to ``published_nights``, each once.
 
-    Private rows are withheld, sensitive ones blurred, and those that cannot be blurred logged.
+    Private rows are withheld, sensitive ones blurred, and those that cannot be blurred logged. This is a live
+    feed: it marks nothing on the nights, so the publication run still makes their full records later.
     """
     return start("publication", source.read(store.spark, "new_nights"), source, store, _release)
 

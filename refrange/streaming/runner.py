@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from refrange.sources.store import Change, Store
 from refrange.sources.workspace import new_folder, short_lived_interims
 
 REPLAY_BATCHES = 3
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ def start(
 
     trigger = {"processingTime": source.poll_every} if source.poll_every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")
-    with _shuffling_into(store.spark, source.partitions):
+    with _STARTING, _shuffling_into(store.spark, source.partitions):
         return writer.outputMode("update").trigger(**trigger).foreachBatch(apply_once).start()
 
 

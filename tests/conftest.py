@@ -19,9 +19,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        # The tests run many tiny queries, which end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # The tests run many tiny queries, whose time goes on building plans and generating code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time, far from UTC, would show any dependence on the session's.
@@ -48,6 +47,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def misdated_dir(tmp_path_factory) -> str:
+    """The awkward tables, with a day of year that disagrees with the date on many of the nights."""
+    tables = awkward_tables(seed=7)
+    nights = [row | {"day_of_year": row["day_of_year"] + row["id"] % 3 * 20} for row in tables["nights"]]
+    return write_tables(tmp_path_factory.mktemp("misdated"), **tables | {"nights": nights})
+
+
 @pytest.fixture(params=["typical_dir", "awkward_dir"])
 def data_dir(request) -> str:
     """Each of two complete sets of tables: a realistic one, and a small one full of odd rows."""

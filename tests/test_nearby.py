@@ -72,6 +72,7 @@ def test_estimated_percentiles_lie_between_a_smaller_and_a_larger_circle(spark,
             assert row.percentile == pytest.approx(100 * row.rows_below / max(row.range_size - 1, 1))
 
 
+@pytest.mark.parametrize("data_dir", ["typical_dir", "awkward_dir", "misdated_dir"], indirect=True)
 def test_estimated_range_sizes_are_within_two_percent(spark, data_dir):
     exact = sql_session(data_dir).execute(f"""
         SELECT external_key, pass_definition_id, day, count(*), count(DISTINCT ({", ".join(RECORD)}))

@@ -80,6 +80,11 @@ def test_each_request_gets_its_own_ordered_csv(spark, typical_dir, tmp_path, job
         assert [int(line[header[-1]]) for line in written] == [row[-1] for row in result if row[0] == request_id]
 
 
+@pytest.mark.parametrize("job", [reports.analyse_imports, reports.analyse_samples])
+def test_copies_merge_even_if_their_stored_days_differ(spark, misdated_dir, job):
+    assert_same_rows(job(spark, misdated_dir), sql_session(misdated_dir).execute(plain_sql()[job.__name__]))
+
+
 def test_listed_nights_are_scored_around_a_visit(make_store):
     far_away = night(4, passes=0, northing=900_000)
     store = make_store(nights=[night(1), night(2, passes=2, autogenerated=True), night(3, passes=3), far_away])
