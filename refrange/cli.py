@@ -144,8 +144,8 @@ def _run(store: Store, options: Namespace) -> None:
 
 
 def _stream(store: Store, options: Namespace) -> None:
-    """Keep a table current from the Parquet files that arrive in a folder."""
-    source = Source(options.source, options.files_per_batch, options.poll_every, options.partitions)
+    """Keep a table current from the files that arrive in a folder."""
+    source = Source(options.source, options.files_per_batch, options.poll_every, options.partitions, options.format)
     STREAMS[options.stream](source, store).awaitTermination()
 
 
@@ -229,6 +229,7 @@ def build_parser() -> ArgumentParser:
     add = command(_stream)
     add("stream", choices=STREAMS)
     add("--source", required=True, help="the folder in which files arrive")
+    add("--format", choices=("parquet", "csv"), default=Source.file_format)
     add("--files-per-batch", type=int, default=Source.files_per_batch)
     add("--poll-every", help="keep running, at an interval such as '1 minute'")
     add("--partitions", type=int, help="shuffle partitions for each batch and for the stream's state")

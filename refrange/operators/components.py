@@ -20,13 +20,14 @@ from refrange.sources.workspace import materialize
 EDGES_PER_BLOCK = 250_000
 
 
-def with_component(
-    nodes: DataFrame, key: str, edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def with_component(nodes: DataFrame, key: str, edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Add ``component``, a label shared exactly by those ``nodes`` that the two-column ``edges`` connect."""
     edges = _between_different_nodes(edges.toDF("a", "b"))
     relabellings: list[DataFrame] = []
     while blocks := math.ceil(edges.count() / edges_per_block):
+        if not relabellings:
+            # The whole graph is always shared among all cores. Only what is left of it may fit fewer blocks.
+            blocks = max(blocks, nodes.sparkSession.sparkContext.defaultParallelism)
         relabellings.append(materialize(_best_labels(edges, blocks, seed=len(relabellings))))
         if blocks == 1:
             break

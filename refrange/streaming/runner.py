@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from refrange.schemas import TABLES
+from refrange.sources.csv_files import reader_options
 from refrange.sources.store import Change, Store
 from refrange.sources.workspace import new_folder, short_lived_interims
 
@@ -21,17 +22,19 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class Source:
-    """A folder in which Parquet files arrive.
-
-    A query stops once it has read the files that are there, unless ``poll_every`` gives an interval such as
-    ``"1 minute"``. ``partitions`` replaces the session's shuffle partitions, which are meant for whole tables:
-    a query with state keeps the number that it first ran with, and pays for each partition in every batch.
-    """
+    """A folder in which files arrive, and how a query works through them."""
 
     folder: str
     files_per_batch: int = 1000
+    # An interval such as "1 minute". Without one, the query stops once it has read the files that are there.
     poll_every: str | None = None
+    # In place of the session's shuffle partitions, which are meant for whole tables. A query with state keeps
+    # the number that it first ran with, and pays for each partition in every batch.
     partitions: int | None = None
+    # "parquet", or "csv" with the column names as headers.
+    file_format: str = "parquet"
+    # Each batch leaves new files, so the query compacts its tables after this many.
+    batches_per_compaction: int = 500
 
     @classmethod
     def replaying(cls, rows: DataFrame, batches: int = REPLAY_BATCHES) -> Source:
@@ -44,7 +47,8 @@ class Source:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of ``table``."""
         reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(str(self.folder))
+        options = reader_options() if self.file_format == "csv" else {}
+        return reader.format(self.file_format).options(**options).load(str(self.folder))
 
 
 def start(
@@ -68,6 +72,9 @@ def start(
         with short_lived_interims(), store.commit() as change:
             apply(change, batch)
             change.note(f"{name}_batch", number)
+        if (number + 1) % source.batches_per_compaction == 0:
+            for table in change.tables:
+                store.compact(table)
 
     trigger = {"processingTime": source.poll_every} if source.poll_every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from refrange.catalogue import jobs
 from refrange.functions import filters
 from refrange.operators.candidates import score_candidates
-from refrange.operators.cohorts import Cohorts
 from refrange.operators.joins import (
     MOST_LISTED_VALUES,
     MOST_MAP_ENTRIES,
@@ -19,7 +18,6 @@ from refrange.operators.joins import (
     with_values_in,
 )
 from refrange.operators.numbering import with_new_ids, with_position
-from refrange.operators.reports import import_targets
 from refrange.operators.rollup import link_passes, night_key, roll_up, with_night
 from refrange.operators.taxonomy import sum_hierarchy
 from refrange.plain_sql import plain_sql
@@ -61,19 +59,14 @@ def test_cohort_filters_reach_the_scan(spark, typical_dir):
         assert bound in pushed
 
 
-def test_one_target_filters_the_scans_for_its_own_rows_and_for_its_cohort(make_store):
-    request = {"id": 1, "kind": "import", "import_guid": "a", "filter_spatial_km": 100}
-    store = make_store(nights=[night(1), night(2, import_guid="b")], analysis_requests=[request])
-    requests, nights = store.read_all("analysis_requests", "nights")
-
-    def pushed_to_nights(rows):
-        with settings(store.spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-            (pushed,) = set(re.findall(r"nights\.parquet.*?PushedFilters: \[(.*?)\]", executed_plan(rows)))
-        return pushed
-
-    assert "EqualTo(import_guid,a)" in pushed_to_nights(analyse_import(store, "a"))
-    cohort = Cohorts(import_targets(requests, nights).drop("import_guid"), ["pass_definition_id"]).narrow(nights)
-    assert "LessThanOrEqual(easting,512500)" in pushed_to_nights(cohort)
+def test_one_target_filters_every_scan_of_the_nights(make_store):
+    store = make_store(nights=[night(1), night(2, import_guid="b")])
+    with settings(store.spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        scans = re.findall(r"nights\.parquet.*?PushedFilters: \[(.*?)\]", executed_plan(analyse_import(store, "a")))
+    of_own_rows = {pushed for pushed in scans if "EqualTo(import_guid,a)" in pushed}
+    of_cohort = {pushed for pushed in scans if "LessThanOrEqual(easting,512500)" in pushed}
+    assert of_own_rows and of_cohort
+    assert of_own_rows | of_cohort == set(scans)
 
 
 def test_few_candidates_are_broadcast_and_many_are_shuffled(spark, typical_dir):

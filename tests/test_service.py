@@ -9,7 +9,20 @@ import pytest
 from refrange import Store, cli
 from refrange.catalogue import jobs
 from refrange.plans.service import upload_to_report
-from tests.builders import RUN_TIME, TAXA, UPLOADERS, night, night_line, pass_line, single_pass, upload, write_rows
+from refrange.sources.upload_files import PASS_CAPTIONS, land_lines
+from tests.builders import (
+    RUN_TIME,
+    TAXA,
+    TERMS,
+    UPLOADERS,
+    night,
+    night_line,
+    pass_line,
+    single_pass,
+    upload,
+    write_rows,
+    write_tables,
+)
 from tests.support import contents, csv_rows, stopping_at_commit, values
 
 
@@ -95,6 +108,24 @@ def test_from_an_empty_folder_to_published_records(spark, run, tmp_path):
     assert values(Store(spark, tmp_path / "store").read("live_nights"), "entered_sref") == ["51.5N 2.25W"]
 
 
+def test_passes_from_a_landing_folder_reach_their_report(spark, make_store, run, tmp_path):
+    write_tables(tmp_path / "store", taxa=TAXA, terms=TERMS, uploads=[upload(kind="passes")])
+    lines = make_store(pass_uploads=[pass_line(1), pass_line(2, pass_time="23:00")]).read("pass_uploads")
+    land_lines(lines, str(tmp_path / "landing"), PASS_CAPTIONS)
+
+    run("import-folder {tmp}/landing --kind passes")
+    run("run --website-id 1 --survey-id 2")
+    run("analyse-passes a --output {tmp}/report")
+    assert [(row["pass_time"], row["passes"]) for row in csv_rows(tmp_path / "report")] == [
+        ("22:00:00", "2"),
+        ("23:00:00", "2"),
+    ]
+    run("export-passes {tmp}/export --import-guid a")
+    assert len(csv_rows(tmp_path / "export")) == 2
+    (night_id,) = set(values(Store(spark, tmp_path / "store").read("passes"), "night_id"))
+    assert "Taxon 10" in run(f"analyse-nights {night_id} --date 2023-06-10 --place 51.5,-2.2 --system 4326")
+
+
 def test_a_mistyped_store_is_reported_without_a_traceback(run, capsys):
     with pytest.raises(SystemExit):
         run("maintain")

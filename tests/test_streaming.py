@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, the batch size, and the stops on the way."""
 
+import csv
 import random
 import time
 from datetime import timedelta
@@ -10,9 +11,10 @@ import pytest
 
 from refrange import Store
 from refrange.plain_sql import plain_sql
+from refrange.schemas import PASS_LINES
 from refrange.streaming import distribution, ingest, publication, scores, sessions, totals
 from refrange.streaming.runner import Source
-from tests.builders import ARRIVED, candidate, night, single_pass, write_rows
+from tests.builders import ARRIVED, candidate, night, pass_line, single_pass, upload, write_rows
 from tests.support import assert_same_rows, settings, sql_session, stopping_at_commit, values
 
 STATE_IN_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -63,6 +65,19 @@ def test_a_replay_comes_in_several_batches(spark, awkward_dir):
     assert_same_rows(totals.current_nights(store), sql_session(awkward_dir).execute(plain_sql()["stream_nights"]))
 
 
+def test_lines_can_arrive_as_csv_and_their_tables_are_compacted(make_store, tmp_path):
+    store = make_store(uploads=[upload(kind="passes")])
+    for name, lines in {"first": [pass_line(1), pass_line(2, lat="x")], "again": [pass_line(1), pass_line(3)]}.items():
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, PASS_LINES.names)
+            writer.writeheader()
+            writer.writerows(lines)
+    source = Source(str(tmp_path), files_per_batch=1, file_format="csv", batches_per_compaction=2)
+    ingest.start_pass_ingest(source, store).awaitTermination()
+    assert values(ingest.ingest_tally(store)) == [("a", 2, 1, 2, 2)]
+    assert len({Path(name).parent for name in store.read("passes").inputFiles()}) == 1
+
+
 def test_a_polling_stream_keeps_running(make_store, deliver):
     store = make_store(nights=[night(1)])
     source = Source(deliver("candidates", [candidate(1, 5)]).folder, poll_every="1 second")
