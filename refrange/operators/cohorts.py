@@ -31,10 +31,11 @@ COHORT_COLUMNS = (
 )
 
 CELL_M = 100_000
-# A target with a wider circle, or with none, is filed once under a cell that every night looks in.
+# A target with a wider circle, or with none, is filed under as many stand-in cells as the widest circle has
+# real ones. Every night also looks in one of those, so no single join key carries the whole table.
 WIDEST_FILED_KM = 200
 MOST_CELLS = (2 * WIDEST_FILED_KM * 1000 // CELL_M + 1) ** 2
-_EVERYWHERE = 1 << 40
+_FIRST_STAND_IN = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -80,9 +81,9 @@ def filter_tests(wrap_season: bool, target: Callable[[str], Column] = F.col) ->
     }
 
 
-def passes_filters(wrap_season: bool = False) -> Column:
-    """Whether a night passes every active filter of the target beside it."""
-    return reduce(and_, filter_tests(wrap_season).values())
+def passes_filters() -> Column:
+    """Whether a night passes every active filter around the envelope beside it."""
+    return reduce(and_, filter_tests(wrap_season=False).values())
 
 
 class Cohorts:
@@ -121,7 +122,8 @@ class Cohorts:
 
     def _join(self, nights: DataFrame, how: str) -> DataFrame:
         own_cell = _cell_number(cell_index("easting", CELL_M), cell_index("northing", CELL_M))
-        looking = nights.where(self._scan_filter).withColumn("cell", F.explode(F.array(F.lit(_EVERYWHERE), own_cell)))
+        stand_in = F.pmod(F.hash("easting", "northing", "day_of_year"), MOST_CELLS) + _FIRST_STAND_IN
+        looking = nights.where(self._scan_filter).withColumn("cell", F.explode(F.array(stand_in, own_cell)))
         return looking.join(self._targets, self._condition, how).drop(*self._join_columns)
 
 
@@ -137,6 +139,7 @@ def _file_under_cells(targets: DataFrame) -> DataFrame:
         first, last = (cell_index(F.col(centre) + reach * side, CELL_M) for side in (-1, 1))
         return F.explode_outer(F.sequence(first, last))
 
-    cell = F.when(reach.isNull(), _EVERYWHERE).otherwise(_cell_number(F.col("cell_column"), F.col("cell_row")))
+    stand_ins = F.sequence(F.lit(_FIRST_STAND_IN), F.lit(_FIRST_STAND_IN + MOST_CELLS - 1))
+    cells = F.when(reach.isNull(), stand_ins).otherwise(F.array(_cell_number(F.col("cell_column"), F.col("cell_row"))))
     spread = targets.withColumn("cell_column", span("x_avg")).withColumn("cell_row", span("y_avg"))
-    return spread.withColumn("cell", cell).drop("cell_column", "cell_row")
+    return spread.withColumn("cell", F.explode(cells)).drop("cell_column", "cell_row")

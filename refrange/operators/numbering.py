@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -18,11 +19,10 @@ ID_LANES = 1 << 20
 _ROWS_PER_TASK = 1 << 33
 
 
-def highest_id(first: DataFrame, *others: DataFrame) -> int:
-    """The greatest value in some one-column tables of ids, and at least 0."""
-    for other in others:
-        first = first.union(other)
-    return max(first.toDF("id").agg(F.max("id")).first()[0] or 0, 0)
+def highest_id(*tables: DataFrame, at_least: int = 0) -> int:
+    """The greatest value in some one-column tables of ids. Files with none above ``at_least`` are not read."""
+    ids = reduce(DataFrame.union, tables).toDF("id")
+    return ids.where(F.col("id") > at_least).agg(F.max("id")).first()[0] or at_least
 
 
 def with_new_ids(rows: DataFrame, key: Sequence[str], above: int, name: str = "id") -> DataFrame:

@@ -8,6 +8,7 @@ for another file. Files whose names start with an underscore are only such share
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 from refrange.schemas import META, RECORD, SERIES, SETUP
@@ -17,10 +18,19 @@ _COLUMN_GROUPS = {"SETUP": SETUP, "META": META, "RECORD": RECORD, "SERIES": SERI
 
 def plain_sql() -> dict[str, str]:
     """The SQL of each job that has any, by the job's name. It expects the tables as views of the same names."""
-    files = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}
-    parts = {**files, **{name: ", ".join(columns) for name, columns in _COLUMN_GROUPS.items()}}
+    return {name: expand(text) for name, text in _files().items() if not name.startswith("_")}
 
-    def expand(name: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda mention: expand(mention[1]), parts[name])
 
-    return {name: expand(name) for name in files if not name.startswith("_")}
+def expand(sql: str) -> str:
+    """Put column groups and other files in place of their names."""
+
+    def meaning(mention: re.Match) -> str:
+        name = mention[1]
+        return ", ".join(_COLUMN_GROUPS[name]) if name in _COLUMN_GROUPS else expand(_files()[name])
+
+    return re.sub(r"\{\{(\w+)\}\}", meaning, sql)
+
+
+@cache
+def _files() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}

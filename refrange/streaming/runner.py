@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from refrange.operators.joins import shuffle_partitions
 from refrange.schemas import TABLES
 from refrange.sources.csv_files import reader_options
 from refrange.sources.store import Change, Store
@@ -42,7 +43,8 @@ class Source:
         spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "arrivals")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        return cls(folder, max(round(files / batches), 1), partitions=max(files, spark.sparkContext.defaultParallelism))
+        partitions = min(max(files, spark.sparkContext.defaultParallelism), shuffle_partitions(rows))
+        return cls(folder, files_per_batch=max(round(files / batches), 1), partitions=partitions)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of ``table``."""

@@ -33,14 +33,15 @@ def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, cursor: duckdb.DuckDBPyConnection) -> None:
-    """The same columns and, in any order, the same rows. Doubles may differ by rounding error."""
+def assert_same_rows(actual: DataFrame | pa.Table, cursor: duckdb.DuckDBPyConnection, within: float = 1e-12) -> None:
+    """The same columns and, in any order, the same rows. Doubles may differ by rounding error, or by ``within``."""
     table = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert table.column_names == [column[0] for column in cursor.description]
     got = sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
     expected = sorted(cursor.fetchall(), key=_sort_key)
     for row, expected_row in zip(got, expected):
-        assert all(map(_same, row, expected_row)), f"{len(got)} and {len(expected)} rows:\n{row}\n{expected_row}"
+        same = all(_same(value, wanted, within) for value, wanted in zip(row, expected_row))
+        assert same, f"{len(got)} and {len(expected)} rows:\n{row}\n{expected_row}"
     assert len(got) == len(expected)
 
 
@@ -48,9 +49,9 @@ def _sort_key(row: tuple) -> tuple:
     return repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)]
 
 
-def _same(value: object, expected: object) -> bool:
+def _same(value: object, expected: object, within: float) -> bool:
     if isinstance(value, float) and isinstance(expected, float):
-        return math.isclose(value, expected, rel_tol=1e-12, abs_tol=1e-12)
+        return math.isclose(value, expected, rel_tol=1e-12, abs_tol=within)
     return value == expected
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from refrange import Store
 from refrange.operators.audits import link_problems, stale_totals
+from refrange.plain_sql import expand
 from refrange.plans.maintenance.nights import add_missing_ancestors, upsert_nights
 from refrange.plans.maintenance.passes import fold_in_late_passes, link_passes_to_nights, roll_up_ready
 from refrange.plans.maintenance.scheduled import maintain
 from refrange.plans.studies.patterns import sum_full_taxonomy
-from refrange.schemas import META, SERIES
+from refrange.schemas import META
 from tests.builders import RUN_TIME, night, single_pass, taxon
 from tests.support import assert_same_rows, contents, sql_session, stopping_at_commit, values
 
@@ -107,17 +108,11 @@ def test_an_import_waits_until_it_has_been_quiet_for_five_minutes(make_store):
 
 
 def test_links_match_a_plain_window(spark, data_dir, tmp_path):
-    expected = f"""
-        WITH keyed AS (
-            SELECT p.* REPLACE (coalesce(p.external_key, t.external_key) AS external_key),
-                   (date_start + pass_time::TIME - INTERVAL 12 HOUR)::DATE AS night,
-                   processed IS FALSE AND abs(lat) <= 90 AND abs(lon) <= 180
-                   AND max(created_on) OVER (PARTITION BY import_guid) <= '2024-10-31 23:55:00' AS taken
-            FROM passes p LEFT JOIN taxa t ON t.id = taxa_taxon_list_id)
+    expected = expand("""
         SELECT id, external_key, night,
-               if(taken, min(id) OVER (PARTITION BY taken, night, {", ".join(SERIES)}), NULL) AS first_pass_id,
+               if(taken, min(id) OVER (PARTITION BY taken, night, {{SERIES}}), NULL) AS first_pass_id,
                if(taken, NULL, night_id) AS night_id, taken OR processed AS processed
-        FROM keyed WHERE keyed.processed IS NOT TRUE"""
+        FROM ({{_nightly_passes}}) p WHERE p.processed IS NOT TRUE""")
     linked = link_passes_to_nights(spark, data_dir, tmp_path)
     without_new_ids = linked.withColumn("night_id", F.when(F.isnull("first_pass_id"), F.col("night_id")))
     assert_same_rows(without_new_ids, sql_session(data_dir).execute(expected))

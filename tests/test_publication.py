@@ -7,10 +7,11 @@ import pytest
 
 from refrange import Store
 from refrange.operators.publication import SAMPLE_KEY, PublicationSettings
+from refrange.plain_sql import expand
 from refrange.plans.publication.previews import public_distribution_atlas, publish_attributes, publish_samples
 from refrange.plans.publication.publish import PUBLIC_TABLES, publish, publish_records
 from tests.builders import night
-from tests.support import contents, stopping_at_commit, values
+from tests.support import assert_same_rows, contents, sql_session, stopping_at_commit, values
 
 SETTINGS = PublicationSettings(website_id=12, survey_id=34)
 BARN = {"entered_sref": "SU 12345 34567", "easting": 412_345, "northing": 134_567, "location_name": "Old barn"}
@@ -96,6 +97,12 @@ def test_only_pass_definitions_are_translated(make_store):
 
 def test_the_published_tables_agree_with_their_previews(spark, data_dir, tmp_path):
     published = publish_records(spark, data_dir, tmp_path)
+    expected = expand("""
+        SELECT id AS night_id, taxa_taxon_list_id, date_start, sref, sref_system, public_name AS location_name,
+               blur AS sensitivity_precision, 'C' AS record_status
+        FROM ({{_due_nights}})""")
+    assert_same_rows(published.drop("occurrence_id", "sample_id"), sql_session(data_dir).execute(expected))
+
     store, previewed = Store(spark, tmp_path), publish_samples(spark, data_dir)
     shown = previewed.columns[2:]
     assert values(store.read("published_samples"), *shown) == values(previewed, *shown)
