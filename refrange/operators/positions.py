@@ -87,6 +87,7 @@ def georeference(lines: DataFrame) -> DataFrame:
 
 
 def _with_typed_square(lines: DataFrame) -> DataFrame:
+    """Add the ``easting`` and ``northing`` of a typed grid reference, which may lie off the grid."""
     text = F.upper(F.replace(F.col("entered_sref"), F.lit(" ")))
     readable = (F.col("entered_sref_system") == grid.GRID_SYSTEM) & grid.is_reference(text)
     easting, northing = grid.reference_centre(F.col("square"))
@@ -94,6 +95,7 @@ def _with_typed_square(lines: DataFrame) -> DataFrame:
 
 
 def _with_typed_degrees(lines: DataFrame) -> DataFrame:
+    """Add ``typed_lat`` and ``typed_lon``. The compass form is first rewritten as the signed one."""
     text = F.when(F.col("entered_sref_system") == grid.DEGREES_SYSTEM, F.upper("entered_sref"))
     letters_as_signs = F.translate(F.regexp_replace(text, _COMPASS_DEGREES, "$2$1,$4$3"), "NESW", "++--")
     signed = F.when(text.rlike(_SIGNED_DEGREES), text).when(text.rlike(_COMPASS_DEGREES), letters_as_signs)

@@ -113,7 +113,7 @@ def score_passes(targets: DataFrame, nights: DataFrame, passes: DataFrame, taxa:
     counts = materialize(histogram(matches, ["request_id", "external_key"]))
     ranks = counts.select("request_id", "passes_summed", percent_rank(["request_id"]).alias("fraction")).distinct()
     ranked = join_salted(own, ranks, ["request_id", "passes_summed"], spread_by="night_id")
-    # With its size measured, the few ranked nights can be broadcast and the passes need not be shuffled.
+    # With their size measured, ranked nights that prove few are broadcast, and the passes are not shuffled.
     linked = join_salted(with_species(passes.dropna(subset=["night_id"]), taxa), materialize(ranked), ["night_id"])
     lines = linked.groupBy("request_id", *_PASS_LINE).agg(F.min("id").alias("pass_id"), *_best_of_line())
     return _finish(lines, _range_sizes(counts, F.sum("nights")))

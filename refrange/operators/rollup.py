@@ -50,7 +50,7 @@ def import_status(passes: DataFrame, as_of: datetime, quiet: timedelta = QUIET_P
         F.count_if(is_waiting()).alias("waiting"),
         F.count_if(is_waiting() & ~has_valid_position()).alias("out_of_range"),
     )
-    settled = F.col("last_created_on") <= instant(as_of - quiet)
+    settled = F.isnull("last_created_on") | (F.col("last_created_on") <= instant(as_of - quiet))
     ready = F.when(settled, F.col("waiting") - F.col("out_of_range")).otherwise(0)
     return counted.withColumns({"settled": settled, "ready": ready})
 

@@ -59,7 +59,10 @@ class Store:
         """
         origin = Folder(spark, cls.open(spark, source).folder).qualified()
         store = cls(spark, folder or new_folder(spark, "store"))
-        if store.note("origin") is None and origin != Folder(spark, store.folder).qualified():
+        own = Folder(spark, store.folder)
+        if origin not in (store.note("origin"), own.qualified()):
+            if store._state()["version"] or own.last_name("*.parquet"):
+                raise ValueError(f"{store.folder} holds another store, so it cannot become a copy of {source}.")
             with store.commit() as change:
                 change.note("origin", origin)
         return store

@@ -107,6 +107,10 @@ def test_an_import_waits_until_it_has_been_quiet_for_five_minutes(make_store):
     assert totals(store) == [(15, 1, 1), (15, 5, 5)]
 
 
+def test_passes_without_an_arrival_time_do_not_wait_for_ever(make_store):
+    assert values(roll_up_ready(make_store(passes=[single_pass(1, created_on=None)]), RUN_TIME), "passes") == [1]
+
+
 def test_links_match_a_plain_window(spark, data_dir, tmp_path):
     expected = expand("""
         SELECT id, external_key, night,

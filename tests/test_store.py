@@ -94,6 +94,12 @@ def test_a_copy_leaves_its_source_alone_and_can_be_reopened(spark, store, tmp_pa
     assert counts(Store.open(spark, tmp_path)) == {1: 10, 2: 2, 3: 3}
 
 
+def test_a_copy_cannot_take_over_another_store(spark, store, make_store):
+    with pytest.raises(ValueError, match="another store"):
+        Store.copy_of(spark, make_store().folder, store.folder)
+    assert counts(Store.copy_of(spark, store.folder, store.folder)) == {1: 1, 2: 2, 3: 3}
+
+
 def test_a_missing_table_is_empty_but_a_missing_store_is_an_error(spark, store, tmp_path):
     assert store.read("passes").isEmpty()
     with pytest.raises(FileNotFoundError):
