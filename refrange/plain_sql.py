@@ -33,4 +33,5 @@ def expand(sql: str) -> str:
 
 @cache
 def _files() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+    paths = (path for folder in ("plans", "streaming") for path in Path(__file__).with_name(folder).rglob("*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(paths)}
