@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,9 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Distances and table cells worked on at once; few enough to stay in the processor's cache.
+_CELLS_AT_ONCE = 1 << 17
+
 
 def label_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node in a block of edges with the node of least priority that the block connects it to.
@@ -46,33 +48,56 @@ def count_block(probes: pa.Table, points: pa.Table, radius: float) -> pa.Table:
 
     Probes with the same ``view_x`` and ``view_y`` see the same points. Those points are binned once into a
     cumulative table over the days and values that these probes ask about, and every answer is a lookup in it.
+    Views whose tables are of about one shape are worked on together, in the order of their seasons.
     """
     points = points.sort_by("day")
-    probes = probes.sort_by([("view_x", "ascending"), ("view_y", "ascending")])
     x, y, day, value, weight = (points[name].to_numpy() for name in ("x", "y", "day", "value", "weight"))
     view_x, view_y, first_day, last_day, own_value = (
         probes[name].to_numpy() for name in ("view_x", "view_y", "day_from", "day_to", "value")
     )
-    spans = np.stack([day.searchsorted(first_day), day.searchsorted(last_day, "right")])
-    new_view = (np.diff(view_x, prepend=np.nan) != 0) | (np.diff(view_y, prepend=np.nan) != 0)
-
+    centres, view = np.unique(view_x + 1j * view_y, return_inverse=True)
+    own_values, own_level = np.unique(own_value, return_inverse=True)
+    level = own_values.searchsorted(value, "right") - 1
+    cuts = _Marks(view, np.stack([day.searchsorted(first_day), day.searchsorted(last_day, "right")]), len(day))
+    limits = _Marks(view, own_level, len(own_values))
+
+    shape = np.ceil(np.log2(cuts.counts)) * 64 + np.ceil(np.log2(limits.counts))
+    views = np.lexsort((cuts.lowest, shape))
+    turn = np.argsort(views)[view]
+    by_turn = np.argsort(turn)
+    shapes, turns = shape[views], turn[by_turn]
     # For the start and the end of each probe's span: the weight seen before it, in all and of lower value.
     seen_before, lower_before = np.zeros((2, 2, probes.num_rows), np.int64)
-    for begin, end in pairwise([*np.flatnonzero(new_view).tolist(), probes.num_rows]):
-        cuts, limits = _ascending(spans[:, begin:end]), _ascending(own_value[begin:end])
-        low, high, width = cuts[0], cuts[-1], len(limits) + 1
-        east, north = x[low:high] - view_x[begin], y[low:high] - view_y[begin]
-        seen = (east * east + north * north < radius * radius).nonzero()[0] + low
-        bins = cuts.searchsorted(seen, "right") * width + limits.searchsorted(value[seen], "right")
-        table = np.bincount(bins, weight[seen], len(cuts) * width).reshape(-1, width).cumsum(1).cumsum(0)
-        rows = cuts.searchsorted(spans[:, begin:end])
-        seen_before[:, begin:end] = table[rows, -1]
-        lower_before[:, begin:end] = table[rows, limits.searchsorted(own_value[begin:end])]
+    end = 0
+    while (begin := end) < len(views):
+        cells = max(len(day), 4 * cuts.counts[views[begin]] * limits.counts[views[begin]])
+        end = min(shapes.searchsorted(shapes[begin], "right"), begin + max(_CELLS_AT_ONCE // cells, 1))
+        chunk, asking = views[begin:end], by_turn[slice(*turns.searchsorted([begin, end]))]
+        low, high = cuts.lowest[chunk].min(), cuts.highest[chunk].max()
+        east, north = x[low:high] - centres.real[chunk, None], y[low:high] - centres.imag[chunk, None]
+        viewer, seen = (east * east + north * north < radius * radius).nonzero()
+        seen, height, width = seen + low, cuts.counts[chunk].max() + 1, limits.counts[chunk].max() + 1
+        bins = (viewer * height + cuts.passed(chunk[viewer], seen)) * width + limits.passed(chunk[viewer], level[seen])
+        tables = np.bincount(bins, weight[seen], len(chunk) * height * width).reshape(-1, height, width)
+        tables, place, rows = tables.cumsum(2).cumsum(1), turn[asking] - begin, cuts.places[:, asking]
+        seen_before[:, asking] = tables[place, rows, -1]
+        lower_before[:, asking] = tables[place, rows, limits.places[asking]]
 
     size, below = seen_before[1] - seen_before[0], lower_before[1] - lower_before[0]
     return probes.append_column("size", pa.array(size)).append_column("below", pa.array(below)).filter(size > 0)
 
 
-def _ascending(numbers: np.ndarray) -> np.ndarray:
-    """The distinct numbers in order. There are mostly two or three, for which this beats ``np.unique``."""
-    return np.array(sorted(set(numbers.ravel().tolist())))
+class _Marks:
+    """For each view, the distinct ``marks`` of its probes, from 0 to ``most``, and each mark's place among them."""
+
+    def __init__(self, view: np.ndarray, marks: np.ndarray, most: int) -> None:
+        self._stride = most + 1
+        self._keys, places = np.unique(view * self._stride + marks, return_inverse=True)
+        self.counts = np.bincount(self._keys // self._stride)
+        self._starts = self.counts.cumsum() - self.counts
+        self.places = places.reshape(marks.shape) - self._starts[view]
+        self.lowest, self.highest = self._keys[[self._starts, self._starts + self.counts - 1]] % self._stride
+
+    def passed(self, view: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """How many marks of each view do not exceed its value."""
+        return self._keys.searchsorted(view * self._stride + values, "right") - self._starts[view]
