@@ -56,17 +56,6 @@ def within_wind(low: Column | int, high: Column | int, pad: int = WIND_MARGIN_MP
     return F.col("wind_speed_mph").between(F.lit(low).cast("long") - pad, F.lit(high).cast("long") + pad)
 
 
-def recorded_with(pass_definition_ids: Iterable[int], detector_make_id: int | None = None) -> Column:
-    """Passes counted under one of these definitions and, if one is given, by that make of detector."""
-    defined = F.col("pass_definition_id").isin(*pass_definition_ids)
-    return defined if detector_make_id is None else defined & (F.col("detector_make_id") == detector_make_id)
-
-
-def of_taxa(external_keys: Iterable[str]) -> Column:
-    """Any of these taxa. Synonyms match, because they share the key."""
-    return F.col("external_key").isin(*external_keys)
-
-
 def in_scope(uploader_id: int | None = None, square_ids: Iterable[int] | None = None) -> Column:
     """Rows sent by one uploader and in any of some 10 km squares. Either restriction may be left out."""
     by_uploader = F.lit(True) if uploader_id is None else F.col("created_by_id") == uploader_id

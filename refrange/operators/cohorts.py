@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from refrange.functions import filters
 from refrange.functions.grid import cell_index
-from refrange.operators.joins import broadcast_if_small
+from refrange.operators.joins import fits_broadcast, join_null_safe, shuffle_salted
 
 # The columns of a night that decide whether it is in a cohort.
 COHORT_COLUMNS = (
@@ -89,28 +89,18 @@ def passes_filters() -> Column:
 class Cohorts:
     """The cohorts of a table of targets. A night must also equal its target in the ``same`` columns.
 
-    ``only`` names the filters to apply, where not all of them count.
+    ``only`` names the filters to apply, where not all of them count. Targets too many to broadcast are joined by a
+    shuffle, in which the nights of a crowded cell are dealt out to all tasks by their ``id``.
     """
 
     def __init__(
         self, targets: DataFrame, same: Sequence[str], wrap_season: bool = False, only: Sequence[str] | None = None
     ) -> None:
-        def applied(target: Callable[[str], Column]) -> list[Column]:
-            return [test for name, test in filter_tests(wrap_season, target).items() if only is None or name in only]
-
-        renamed = {name: f"target_{name}" for name in (*same, "cell")}
-        equal = [F.col(name) == F.col(alias) for name, alias in renamed.items()]
-        self._targets = broadcast_if_small(_file_under_cells(targets).withColumnsRenamed(renamed), targets, MOST_CELLS)
-        self._condition = reduce(and_, equal + applied(F.col))
-        self._join_columns = ["cell", *renamed.values()]
-
-        # The filters of a lone target are also given to the scan, which can then skip most of the table.
-        first = targets.take(2)
-        self.has_many_targets = len(first) > 1
-        self._scan_filter = F.lit(True)
-        if len(first) == 1:
-            values = {field.name: F.lit(first[0][field.name]).cast(field.dataType) for field in targets.schema}
-            self._scan_filter = reduce(and_, [F.col(name) == values[name] for name in same] + applied(values.get))
+        self._wrap_season, self._same = wrap_season, list(same)
+        self._applied = [name for name in filter_tests(wrap_season) if only is None or name in only]
+        self._targets = _file_under_cells(targets).dropna(subset=[*same, "cell"])
+        self._few = fits_broadcast(targets, MOST_CELLS)
+        self._scan_filter = self._around_all(targets)
 
     def match(self, nights: DataFrame) -> DataFrame:
         """One row for each target and each night in its cohort, with the columns of both."""
@@ -124,7 +114,28 @@ class Cohorts:
         own_cell = _cell_number(cell_index("easting", CELL_M), cell_index("northing", CELL_M))
         stand_in = F.pmod(F.hash("easting", "northing", "day_of_year"), MOST_CELLS) + _FIRST_STAND_IN
         looking = nights.where(self._scan_filter).withColumn("cell", F.explode(F.array(stand_in, own_cell)))
-        return looking.join(self._targets, self._condition, how).drop(*self._join_columns)
+        tests, key = filter_tests(self._wrap_season), [*self._same, "cell"]
+        passing = reduce(and_, [tests[name] for name in self._applied], F.lit(True))
+        if self._few:
+            return join_null_safe(looking, self._targets.hint("broadcast"), key, how, passing).drop("cell")
+        keyed, targets = looking.dropna(subset=key), self._targets.hint("merge")
+        return shuffle_salted(keyed, targets, key, how, where=passing).drop("cell")
+
+    def _around_all(self, targets: DataFrame) -> Column:
+        """Bounds that hold every cohort, as plain values with which the scan can skip files."""
+        reach, in_season = F.col("filter_spatial_km") * 1000.0, F.col("filter_date")
+        first_day, last_day = F.col("doy_from") - filters.SEASON_DAYS, F.col("doy_to") + filters.SEASON_DAYS
+        if self._wrap_season:
+            in_season &= (first_day >= 0) & (last_day <= filters.DAYS_IN_YEAR)
+        spans = {name: (F.col(name), F.col(name)) for name in self._same}
+        if "season" in self._applied:
+            spans["day_of_year"] = (F.when(in_season, first_day), last_day)
+        if "radius" in self._applied:
+            for axis, centre in (("easting", F.col("x_avg")), ("northing", F.col("y_avg"))):
+                spans[axis] = (F.floor(centre - reach), F.ceil(centre + reach))
+        extents = [F.when(F.every(low.isNotNull()), F.struct(F.min(low), F.max(high))) for low, high in spans.values()]
+        found = targets.agg(*extents).first() if extents else ()
+        return reduce(and_, [F.col(name).between(*ends) for name, ends in zip(spans, found) if ends], F.lit(True))
 
 
 def _cell_number(column: Column, row: Column) -> Column:

@@ -18,32 +18,44 @@ HOT_KEY_SAMPLE, HOT_KEY_ROWS = 0.01, 10_000
 MOST_HOT_KEYS = 500
 
 
-def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns where null equals null, keeping the left side's copy of them.
+def join_null_safe(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
+    """Join on columns where null equals null, and on any further condition, keeping the left side's copy of them.
 
     Spark shuffles an aggregated side again for such keys instead of reusing the aggregation's partitions.
     That leaves adaptive execution free to split the partition of a hot key among many tasks.
     """
     renamed = {name: f"other_{name}" for name in on}
     condition = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in renamed.items()))
+    condition = condition if where is None else condition & where
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def join_salted(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str = "id"
 ) -> DataFrame:
-    """Join many ``rows`` with a ``summary`` of few rows per key, null-safely, where one key may have most rows.
+    """Join many ``rows`` with a ``summary`` of few rows per key, null-safely, where one key may have most rows."""
+    if fits_broadcast(summary):
+        return join_null_safe(rows, summary, on, how)
+    return shuffle_salted(rows, summary, on, how, spread_by)
+
+
+def shuffle_salted(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str, spread_by: str = "id", where: Column | None = None
+) -> DataFrame:
+    """The same for a ``summary`` that is too large to broadcast, and with any further condition.
 
     Adaptive execution finds hot keys by their bytes, and overlooks copies of a row because they compress so
     well. So hot keys are sought in a sample. Their rows are dealt out to all tasks by ``spread_by``, and their
     summary rows are repeated to match. The sample affects only the balance of the work, never the result.
     """
-    if fits_broadcast(summary) or not (hot_keys := _hot_key_hashes(rows, on, spread_by)):
-        return join_null_safe(rows, summary, on, how)
+    if not (hot_keys := _hot_key_hashes(rows, on, spread_by)):
+        return join_null_safe(rows, summary, on, how, where)
     salts = F.when(F.xxhash64(*on).isin(hot_keys), 4 * shuffle_partitions(rows)).otherwise(1)
     dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     repeated = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(dealt, repeated, [*on, "salt"], how).drop("salt")
+    return join_null_safe(dealt, repeated, [*on, "salt"], how, where).drop("salt")
 
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], spread_by: str) -> list[int]:
@@ -97,15 +109,19 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> Da
     return rows
 
 
-def with_values_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The ``rows`` whose value of ``column`` occurs in ``wanted``.
+def with_values_in(rows: DataFrame, wanted: DataFrame, column: str, also: Column | None = None) -> DataFrame:
+    """The ``rows`` whose value of ``column`` occurs in ``wanted``, and any that meet the condition ``also``.
 
     A list that proves short becomes a filter, with which Parquet can skip most of a large table.
     """
     listed = wanted.select(column).take(MOST_LISTED_VALUES + 1)
-    if len(listed) > MOST_LISTED_VALUES:
+    if len(listed) <= MOST_LISTED_VALUES:
+        is_listed = F.col(column).isin({value for (value,) in listed if value is not None})
+        return rows.where(is_listed if also is None else is_listed | also)
+    if also is None:
         return rows.join(wanted.select(column), column, "left_semi")
-    return rows.where(F.col(column).isin({value for (value,) in listed if value is not None}))
+    marked = rows.join(wanted.select(column, F.lit(True).alias("is_wanted")).distinct(), column, "left")
+    return marked.where(F.col("is_wanted") | also).drop("is_wanted")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -11,17 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrange.functions.filters import is_supplied
+from refrange.functions.filters import SEASON_DAYS, if_active, is_supplied
 from refrange.functions.grid import is_located
 from refrange.functions.keys import fingerprint, null_text_as_empty
 from refrange.functions.scores import ranks_below, report_scores, whole_percentile
 from refrange.functions.text import yes_no
 from refrange.operators.cohorts import COHORT_COLUMNS, Cohorts, passes_filters
-from refrange.operators.duplicates import days_follow_dates, merge_copies
+from refrange.operators.duplicates import best_by_day, merge_copies
 from refrange.operators.envelopes import SAMPLE, envelopes, point_envelope, sample_location, with_sample
 from refrange.operators.joins import join_null_safe, join_salted, with_values_in
 from refrange.operators.lookups import decode_labels, with_species
-from refrange.operators.ranking import fraction_below, histogram, percent_rank, rank_table
+from refrange.operators.ranking import fraction_below, histogram, percent_rank
 from refrange.schemas import FILTERS, META, RECORD, SETUP
 from refrange.sources.workspace import materialize
 
@@ -30,6 +30,8 @@ ALL_BUT_MAKE = ("season", "radius", "temperature", "wind")
 _OBSERVATION = tuple(name for name in RECORD if name not in ("taxa_taxon_list_id", "autogenerated"))
 # Passes alike in all of these share one line of a report.
 _PASS_LINE = ("detector_identity", "lat", "lon", "date_start", "pass_time", "species_key", "species", *SETUP, *META)
+# What is merged of a cohort. A unit with a key counts towards that taxon's range size, and one without is ranked.
+_UNIT = "struct<id: binary, external_key: string, taxa_taxon_list_id: bigint, passes_summed: bigint>"
 
 
 def import_targets(requests: DataFrame, nights: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def score_passes(targets: DataFrame, nights: DataFrame, passes: DataFrame, taxa:
 
     ``passes`` repeats the night's total on each of its lines, so that column must not be summed.
     """
-    matches = _cohorts(targets).match(nights.select(*COHORT_COLUMNS, "external_key", "passes_summed"))
+    matches = _cohorts(targets).match(nights.select("id", *COHORT_COLUMNS, "external_key", "passes_summed"))
     own = _own_nights(_of_imports(nights, targets), targets, ["import_guid"])
     own = own.selectExpr("request_id", "id AS night_id", "passes_summed")
     counts = materialize(histogram(matches, ["request_id", "external_key"]))
@@ -116,7 +118,7 @@ def score_passes(targets: DataFrame, nights: DataFrame, passes: DataFrame, taxa:
     # With their size measured, ranked nights that prove few are broadcast, and the passes are not shuffled.
     linked = join_salted(with_species(passes.dropna(subset=["night_id"]), taxa), materialize(ranked), ["night_id"])
     lines = linked.groupBy("request_id", *_PASS_LINE).agg(F.min("id").alias("pass_id"), *_best_of_line())
-    return _finish(lines, _range_sizes(counts, F.sum("nights")))
+    return _finish(lines, _range_sizes(counts, "nights"))
 
 
 def score_listed_nights(requests: DataFrame, nights: DataFrame, taxa: DataFrame) -> DataFrame:
@@ -150,7 +152,7 @@ def score_listed_nights(requests: DataFrame, nights: DataFrame, taxa: DataFrame)
 
 def count_by_taxon(targets: DataFrame, nights: DataFrame, taxa: DataFrame) -> DataFrame:
     """For each requested import, the cohort rows of the taxa that it recorded, under their current keys."""
-    named = with_species(nights, taxa).select(*COHORT_COLUMNS, "external_key", "species_key")
+    named = with_species(nights, taxa).select("id", *COHORT_COLUMNS, "external_key", "species_key")
     return (
         _cohorts(targets, only=ALL_BUT_MAKE)
         .match(named)
@@ -195,33 +197,39 @@ def _merged_cohorts(
 ) -> tuple[DataFrame, DataFrame]:
     """Two small tables that sum up each request's cohort: the rank of each total, and the size by taxon.
 
-    Ranks are over the rows merged by ``key``, while a size counts a re-upload only once.
+    Ranks are over the rows merged by ``key``, while a size counts a re-upload only once. Each night therefore enters
+    as two units, and the copies of both kinds are merged in one shuffle, once for all the requests.
     """
     cohorts = _cohorts(targets)
-    # Copies that are alike in everything that a filter tests can be merged once for all the requests.
-    merge_first = cohorts.has_many_targets and days_follow_dates(nights)
-
-    def members(copy: Column, shown: str) -> DataFrame:
-        if merge_first:
-            return cohorts.match(merge_copies(cohorts.narrow(nights), [copy, shown, *COHORT_COLUMNS]))
-        return merge_copies(cohorts.match(nights), [copy, shown, "request_id", "easting", "northing"])
+    observation = fingerprint(*null_text_as_empty(name for name in key if name != "import_guid"))
+    taxon = F.col("taxa_taxon_list_id") if within_species else F.lit(None)
+    to_rank = F.struct(fingerprint(*key), F.lit(None), taxon, "passes_summed")
+    to_count = F.struct(observation, "external_key", F.lit(None), F.lit(None))
+    both = F.array(to_rank.cast(_UNIT), F.when(F.isnotnull("external_key"), to_count.cast(_UNIT)))
+    units = cohorts.narrow(nights).select(*COHORT_COLUMNS, F.inline(both)).where("id IS NOT NULL")
+    season = (F.col("doy_from") - SEASON_DAYS, F.col("doy_to") + SEASON_DAYS)
+    earlier, later = (
+        F.isnotnull(day) & if_active(F.col("filter_date"), F.col(day).between(*season))
+        for day in ("outdone_before", "outdone_after")
+    )
+    members = cohorts.match(best_by_day(units)).where(~earlier & ~later)
+    located = F.count_if(is_located()).alias("located")
+    counts = materialize(histogram(members, ["request_id", "external_key", "taxa_taxon_list_id"], located))
 
-    merged = members(fingerprint(*key).alias("copy"), "taxa_taxon_list_id")
+    ranked, by = counts.where("external_key IS NULL"), ["request_id"]
     if within_species:
-        ranks = rank_table(with_species(merged, taxa), ["request_id", "species_key"])
-    else:
-        ranks = rank_table(merged, ["request_id"])
-    observation = fingerprint(*null_text_as_empty(name for name in key if name != "import_guid"))
-    return ranks, _range_sizes(members(observation.alias("copy"), "external_key"), F.count_if(is_located()))
+        ranked, by = with_species(ranked, taxa), [*by, "species_key"]
+    ranks = ranked.select(*by, "passes_summed", percent_rank(by).alias("fraction")).distinct()
+    return ranks, _range_sizes(counts, "located")
 
 
 def _ranked(records: DataFrame, ranks: DataFrame, taxa: DataFrame) -> DataFrame:
     return join_null_safe(with_species(records, taxa), ranks, [name for name in ranks.columns if name != "fraction"])
 
 
-def _range_sizes(matches: DataFrame, size: Column) -> DataFrame:
-    by_taxon = matches.groupBy("request_id", F.col("external_key").alias("species_key"))
-    return by_taxon.agg(size.alias("reference_range_size")).where("species_key IS NOT NULL")
+def _range_sizes(counts: DataFrame, counted: str) -> DataFrame:
+    by_taxon = counts.groupBy("request_id", F.col("external_key").alias("species_key"))
+    return by_taxon.agg(F.sum(counted).alias("reference_range_size")).where("species_key IS NOT NULL")
 
 
 def _finish(lines: DataFrame, sizes: DataFrame, how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ from refrange.functions.filters import DEFAULT_RADIUS_KM, within_radius
 from refrange.functions.grid import cell_index, is_located
 from refrange.functions.scores import RELIABLE_RANGE
 from refrange.operators.components import with_component
-from refrange.operators.joins import broadcast_if_small, join_null_safe, spread_out
+from refrange.operators.joins import broadcast_if_small, join_salted, spread_out
 from refrange.operators.positions import SQUARE_SIZE_M
 from refrange.operators.ranking import TAXON_RANGE
 from refrange.sources.workspace import materialize
@@ -31,9 +31,9 @@ def cluster_positions(nights: DataFrame, link_m: int = SITE_LINK_M) -> DataFrame
     positions = nights.where(is_located()).groupBy("easting", "northing")
     positions = positions.agg(F.min("id").alias("first_id"), F.count("*").alias("nights"))
     positions = materialize(positions.withColumn("cell", _cell_number("easting", "northing", side)))
-    members = with_component(positions, "cell", _touching_cells(positions, side, link_m))
+    members = materialize(with_component(positions, "cell", _touching_cells(positions, side, link_m)))
     sites = members.groupBy("component").agg(F.min("first_id").alias("site_id"), F.count("*").alias("site_positions"))
-    return join_null_safe(members, sites, ["component"]).select(
+    return join_salted(members, sites, ["component"], spread_by="first_id").select(
         "easting", "northing", "site_id", "site_positions", "nights"
     )
 

@@ -126,15 +126,12 @@ def test_season_around_a_span_does_not_wrap(spark):
     assert values(kept) == list(range(1, 41))
 
 
-def test_weather_method_and_taxon_filters(make_store):
+def test_weather_filters(make_store):
     rows = [
         night(1, 10, temperature_c=12, wind_speed_mph=0),
         night(2, 20, temperature_c=12.01, wind_speed_mph=7, detector_make_id=202),
-        night(3, 11, pass_definition_id=102),
+        night(3, 11),
     ]
     nights = make_store(nights=rows).read("nights")
     assert values(nights.where(filters.within_temperature(5, 10)), "id") == [1]
     assert values(nights.where(filters.within_wind(3, 5)), "id") == [2]
-    assert values(nights.where(filters.recorded_with([101])), "id") == [1, 2]
-    assert values(nights.where(filters.recorded_with([101, 102], 201)), "id") == [1, 3]
-    assert values(nights.where(filters.of_taxa(["K10"])), "id") == [1, 2]
