@@ -6,7 +6,7 @@ import inspect
 import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -15,23 +15,28 @@ from refrange.functions.filters import DEFAULT_RADIUS_KM
 from refrange.functions.grid import DEGREES_SYSTEM, GRID_SYSTEM
 from refrange.operators.cohorts import Filters
 from refrange.operators.publication import OCCURRENCE_ATTRIBUTES, SAMPLE_ATTRIBUTES, PublicationSettings
-from refrange.plans import service
+from refrange.operators.receiving import PUBLIC_TABLES
+from refrange.plans import run_time, service
 from refrange.plans.analysis import single
 from refrange.plans.ingest import imports
 from refrange.plans.ingest.migration import migrate_archive
 from refrange.plans.listings import exports
+from refrange.plans.maintenance.checklist import revise_checklist
+from refrange.plans.maintenance.nights import save_nights
 from refrange.plans.maintenance.scheduled import maintain
 from refrange.plans.publication.publish import export_published, publish
+from refrange.plans.publication.upkeep import synchronise, withdraw
 from refrange.schemas import BLURRED, PRIVATE, PUBLIC, TABLES
 from refrange.session import build_session
 from refrange.sources.csv_files import write_csv
 from refrange.sources.literals import standard_terms
 from refrange.sources.store import Store
-from refrange.streaming import distribution, ingest, publication, scores, sessions, totals
+from refrange.streaming import distribution, ingest, publication, reference_set, scores, sessions, totals
 from refrange.streaming.runner import Source
 
 STREAMS = {
     "pass-ingest": ingest.start_pass_ingest,
+    "reference-set": reference_set.start_reference_set,
     "nights": totals.start_nights,
     "taxon-totals": totals.start_taxon_totals,
     "upload-sessions": sessions.start_upload_sessions,
@@ -83,6 +88,16 @@ def _import_folder(store: Store, options: Namespace) -> None:
     run(store.spark, options.folder, store.folder, imports.Lookups.read(store.spark, store.folder))
 
 
+def _save_nights(store: Store, options: Namespace) -> None:
+    """Check, place and store a Parquet table of new and edited nights."""
+    save_nights(store, store.spark.read.parquet(options.table)).groupBy("reasons").count().show(truncate=False)
+
+
+def _revise_checklist(store: Store, options: Namespace) -> None:
+    """Re-key all nights to a new Parquet table of taxa, and renew their parents and totals."""
+    revise_checklist(store, store.spark.read.parquet(options.taxa), options.as_of)
+
+
 def _maintain(store: Store, options: Namespace) -> None:
     """Rebuild the imports that have new nights or settled passes."""
     print("The store was brought up to date." if maintain(store, options.as_of) else "There was nothing to do.")
@@ -138,6 +153,21 @@ def _export_published(store: Store, options: Namespace) -> None:
     export_published(store, options.output)
 
 
+def _sync(store: Store, options: Namespace) -> None:
+    """Add to the receiving database what it lacks, and correct records that no longer match their night."""
+    synchronise(store, _receiver(store, options), _settings(options)).groupBy("action").count().show()
+
+
+def _withdraw(store: Store, options: Namespace) -> None:
+    """Take private and generated nights out of the published tables and the receiving database."""
+    withdraw(store, _receiver(store, options), options.also_listed)
+
+
+def _export_receiver(store: Store, options: Namespace) -> None:
+    """Write the receiving database's samples, occurrences and values as plain Parquet."""
+    export_published(store, options.output, PUBLIC_TABLES)
+
+
 def _run(store: Store, options: Namespace) -> None:
     """Import the waiting uploads, maintain, report and publish."""
     service.run_service(store, options.as_of, _settings(options))
@@ -150,7 +180,7 @@ def _stream(store: Store, options: Namespace) -> None:
 
 
 def _compact(store: Store, options: Namespace) -> None:
-    """Rewrite a table that has gathered many changes."""
+    """Rewrite a table that has gathered many small files, or that is not in buckets yet."""
     store.compact(options.table)
 
 
@@ -183,7 +213,11 @@ def _visit(options: Namespace) -> single.Visit:
 
 def _settings(options: Namespace) -> PublicationSettings:
     attributes = (options.sample_attributes, options.occurrence_attributes)
-    return PublicationSettings(options.website_id, options.survey_id, *attributes)
+    return PublicationSettings(options.website_id, options.survey_id, *attributes, dict(options.definition_id))
+
+
+def _receiver(store: Store, options: Namespace) -> Store:
+    return Store.open(store.spark, options.receiver) if options.receiver else store
 
 
 def build_parser() -> ArgumentParser:
@@ -207,6 +241,8 @@ def build_parser() -> ArgumentParser:
     command(_migrate, creates=True)("archive", help="folder with <table>/layout_<number> subfolders")
     command(_import_file, _time_option, _kind_option, _upload_options)("file")
     command(_import_folder, _kind_option)("folder")
+    command(_save_nights)("table")
+    command(_revise_checklist, _time_option)("taxa")
     command(_maintain, _time_option)
     command(_analyse_import, _filter_options, _report_option, _species_option)("import_guid")
     command(_analyse_passes, _filter_options, _report_option)("import_guid")
@@ -225,6 +261,10 @@ def build_parser() -> ArgumentParser:
     add("--import-guid")
     command(_publish, _publication_options)("--limit", type=int, help="publish at most this many nights")
     command(_export_published)("output", help="new folder")
+    command(_sync, _publication_options, _receiver_option)
+    add = command(_withdraw, _receiver_option)
+    add("--also-listed", action="store_true", help="also take out the occurrences listed in the withdrawals table")
+    command(_export_receiver)("output", help="new folder")
     command(_run, _time_option, _publication_options)
     add = command(_stream)
     add("stream", choices=STREAMS)
@@ -232,7 +272,7 @@ def build_parser() -> ArgumentParser:
     add("--format", choices=("parquet", "csv"), default=Source.file_format)
     add("--files-per-batch", type=int, default=Source.files_per_batch)
     add("--poll-every", help="keep running, at an interval such as '1 minute'")
-    add("--partitions", type=int, help="shuffle partitions for each batch and for the stream's state")
+    add("--partitions", type=int, help="shuffle partitions for each batch")
     command(_compact)("table", choices=TABLES, metavar="table")
     add = command(_job, _time_option)
     add("job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s")
@@ -241,8 +281,11 @@ def build_parser() -> ArgumentParser:
 
 
 def _time_option(add: Callable) -> None:
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    add("--as-of", type=datetime.fromisoformat, default=now, help="the run time; default: now, in UTC")
+    add("--as-of", type=datetime.fromisoformat, default=run_time(), help="the run time; default: now, in UTC")
+
+
+def _receiver_option(add: Callable) -> None:
+    add("--receiver", help="the store with the public_* tables, attribute ids included; default: this one")
 
 
 def _kind_option(add: Callable) -> None:
@@ -288,3 +331,4 @@ def _publication_options(add: Callable) -> None:
     add("--survey-id", type=int, required=True)
     add("--sample-attributes", nargs="*", default=SAMPLE_ATTRIBUTES, metavar="COLUMN")
     add("--occurrence-attributes", nargs="*", default=OCCURRENCE_ATTRIBUTES, metavar="COLUMN")
+    add("--definition-id", nargs=2, type=int, action="append", default=[], metavar=("OURS", "THEIRS"))

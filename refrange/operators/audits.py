@@ -12,6 +12,7 @@ from refrange.functions.filters import is_supplied
 from refrange.functions.grid import is_located
 from refrange.operators.joins import join_salted, look_up
 from refrange.operators.taxonomy import sum_hierarchy
+from refrange.operators.withdrawals import must_withdraw
 from refrange.schemas import BLURRED, LONG, PRIVATE, PUBLIC, TERMLIST_OF_LABEL, conform, layout
 
 # The list in which each column's value must occur as an id.
@@ -59,7 +60,7 @@ def privacy_findings(nights: DataFrame) -> DataFrame:
     Blurring is in vain if a public row shows a detector at the very same place on the same night.
     """
     sensitivity, visit = F.col("sensitivity"), ["easting", "northing", "date_start"]
-    withdrawn = nights.where(F.isnotnull("occurrence_id") & (~is_supplied() | (sensitivity == PRIVATE)))
+    withdrawn = nights.where(must_withdraw())
     placed = nights.where(is_supplied() & is_located())
     public = placed.where(sensitivity == PUBLIC).groupBy(*visit).agg(F.min("id").alias("exposed_by_id"))
     exposed = join_salted(placed.where(sensitivity.isin(BLURRED, PRIVATE)), public, visit)

@@ -103,14 +103,41 @@ def _with_typed_degrees(lines: DataFrame) -> DataFrame:
     return lines.withColumn("degrees", signed).withColumns({"typed_lat": lat, "typed_lon": lon})
 
 
+def lacks_point() -> Column:
+    return F.isnull("geom.x") | F.isnull("geom.y")
+
+
+def place_nights(nights: DataFrame) -> DataFrame:
+    """Complete the positions of submitted nights, and add the ``status`` of the reference where it was needed.
+
+    A night without a whole ``geom`` takes that and its coordinates from its typed reference, or has none if this
+    cannot be located. Any other keeps its ``geom``, and takes its coordinates from it unless it has both.
+    """
+    typed = nights.where(lacks_point()).select(F.struct("*").alias("night"), *_tidy_reference())
+    position = {name: F.when(grid.is_located(), F.col(name)) for name in ("geom", "easting", "northing")}
+    columns = [position.get(name, F.col("night")[name]).alias(name) for name in nights.columns]
+    projected = _with_projection(nights.where(~lacks_point()), ~grid.is_located()).select(*nights.columns)
+    return georeference(typed).select(*columns, "status").unionByName(projected, allowMissingColumns=True)
+
+
+def _tidy_reference() -> list[Column]:
+    system = F.upper(tidy("entered_sref_system"))
+    return [tidy("entered_sref").alias("entered_sref"), system.alias("entered_sref_system")]
+
+
+def _with_projection(nights: DataFrame, wanted: Column) -> DataFrame:
+    """Set both coordinates from ``geom`` where that is ``wanted``."""
+    lat, lon = geodesy.mercator_degrees(F.when(wanted, F.col("geom")))
+    in_degrees = nights.withColumns({"geom_lat": lat, "geom_lon": lon})
+    return project_to_grid(in_degrees, F.col("geom_lat"), F.col("geom_lon")).withColumns(
+        {axis: F.when(wanted, F.col(f"grid_{axis}")).otherwise(F.col(axis)) for axis in ("easting", "northing")}
+    )
+
+
 def recover_positions(nights: DataFrame) -> DataFrame:
     """The nights that lack a whole ``geom``, placed from their typed reference. Given coordinates are kept."""
-    lacking = nights.where("geom.x IS NULL OR geom.y IS NULL").select(
-        "id",
-        tidy("entered_sref").alias("entered_sref"),
-        F.upper(tidy("entered_sref_system")).alias("entered_sref_system"),
-        F.when(grid.is_located(), F.struct("easting", "northing")).alias("given"),
-    )
+    given = F.when(grid.is_located(), F.struct("easting", "northing"))
+    lacking = nights.where(lacks_point()).select("id", *_tidy_reference(), given.alias("given"))
     coordinates = {axis: F.coalesce(f"given.{axis}", axis) for axis in ("easting", "northing")}
     return georeference(lacking).withColumns(coordinates).drop("given")
 
@@ -125,16 +152,8 @@ def backfill_nights(nights: DataFrame, taxa: DataFrame) -> DataFrame:
     flagged = nights.join(keys, "taxa_taxon_list_id", "left").withColumn(
         "refilled", F.isnotnull("known_taxon") & incomplete
     )
-    unplaced = F.col("refilled") & ~grid.is_located()
-    lat, lon = geodesy.mercator_degrees(F.when(unplaced, F.col("geom")))
-    in_degrees = flagged.withColumns({"geom_lat": lat, "geom_lon": lon})
-    filled = project_to_grid(in_degrees, F.col("geom_lat"), F.col("geom_lon")).withColumns(
-        {
-            "external_key": F.when(F.col("refilled"), F.col("taxon_key")).otherwise(F.col("external_key")),
-            "easting": F.when(unplaced, F.col("grid_easting")).otherwise(F.col("easting")),
-            "northing": F.when(unplaced, F.col("grid_northing")).otherwise(F.col("northing")),
-        }
-    )
+    key = F.when(F.col("refilled"), F.col("taxon_key")).otherwise(F.col("external_key"))
+    filled = _with_projection(flagged, F.col("refilled") & ~grid.is_located()).withColumn("external_key", key)
     return filled.select(*nights.columns, "refilled")
 
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from refrange.functions.dates import instant, pass_night
 from refrange.functions.geodesy import is_valid_position
 from refrange.functions.keys import fingerprint
-from refrange.operators.joins import join_null_safe, join_salted, relevant_to
+from refrange.operators.joins import join_null_safe, join_salted
 from refrange.operators.positions import locate_passes
 from refrange.operators.taxonomy import fill_taxon_key
-from refrange.schemas import SERIES
-from refrange.sources.workspace import materialize
+from refrange.schemas import PUBLIC, SERIES
 
 # An import has finished loading once it has had no new row for this long.
 QUIET_PERIOD = timedelta(minutes=5)
@@ -46,6 +45,7 @@ def import_status(passes: DataFrame, as_of: datetime, quiet: timedelta = QUIET_P
     """
     counted = passes.groupBy("import_guid").agg(
         F.max("created_on").alias("last_created_on"),
+        F.max("night_id").alias("last_night_id"),
         F.count_if("processed").alias("done"),
         F.count_if(is_waiting()).alias("waiting"),
         F.count_if(is_waiting() & ~has_valid_position()).alias("out_of_range"),
@@ -60,21 +60,11 @@ def with_night(passes: DataFrame, taxa: DataFrame) -> DataFrame:
     return fill_taxon_key(passes, taxa).withColumn("night", pass_night())
 
 
-def countable_passes(passes: DataFrame, imports: DataFrame, taxa: DataFrame) -> DataFrame:
-    """The passes of ``imports`` that belong in a count: those processed, and those waiting if it has ``settled``."""
-    return with_night(_by_countability(passes, imports, "left_semi"), taxa)
-
-
-def newly_keyed_passes(passes: DataFrame, imports: DataFrame, taxa: DataFrame) -> DataFrame:
-    """The passes that are not countable but gain a taxon key, with that key filled in."""
-    keyless = _by_countability(passes.where("external_key IS NULL"), imports, "left_anti")
-    return fill_taxon_key(keyless, taxa).where("external_key IS NOT NULL")
-
-
-def _by_countability(passes: DataFrame, imports: DataFrame, how: str) -> DataFrame:
-    countable = has_valid_position() & (F.col("processed") | (is_waiting() & F.col("settled")))
-    chosen = imports.selectExpr("import_guid AS chosen_import", "settled")
-    return passes.join(chosen, F.expr("import_guid <=> chosen_import") & countable, how)
+def with_countable(passes: DataFrame, imports: DataFrame) -> DataFrame:
+    """Add ``countable``: for passes of ``imports`` that are processed, or waiting if it has ``settled``."""
+    chosen = join_salted(passes, imports.select("import_guid", "settled"), ["import_guid"], "left")
+    counts = F.isnotnull("settled") & has_valid_position() & (F.col("processed") | (is_waiting() & F.col("settled")))
+    return chosen.withColumn("countable", counts.eqNullSafe(True)).drop("settled")
 
 
 def night_totals() -> list[Column]:
@@ -106,42 +96,48 @@ def as_nights(groups: DataFrame, made_at: Column) -> DataFrame:
     )
 
 
-def link_passes(passes: DataFrame, nights: DataFrame) -> DataFrame:
-    """Mark passes processed and point them at the night with their ``night_key``. Returns those that change."""
+def link_passes(passes: DataFrame, nights: DataFrame, chosen: Column) -> DataFrame:
+    """All ``passes``, with the ``chosen`` ones processed and pointing at the night that has their ``night_key``."""
     links = nights.where("night_key IS NOT NULL").selectExpr("night_key", "id AS new_night_id")
+    linked = chosen & F.isnotnull("new_night_id")
+    changes = {"night_id": F.col("new_night_id"), "processed": F.lit(True)}
     return (
-        join_salted(passes.withColumn("night_key", night_key()), links, ["night_key"])
-        .where("NOT (processed AND night_id <=> new_night_id)")
-        .withColumns({"night_id": F.col("new_night_id"), "processed": F.lit(True)})
-        .drop("night", "night_key", "new_night_id")
+        join_salted(passes.withColumn("night_key", night_key()), links, ["night_key"], "left")
+        .withColumns({name: F.when(linked, value).otherwise(F.col(name)) for name, value in changes.items()})
+        .select(*passes.columns)
     )
 
 
-def rebuild_groups(parts: DataFrame, replaced: DataFrame) -> DataFrame:
+def rebuild_groups(parts: DataFrame, replaced: DataFrame, named: DataFrame) -> DataFrame:
     """Join up ``parts``, which are passes rolled up by ``night_id`` too, into one row per night and series.
 
     ``former`` holds the id, publication and arrival time of the row of ``replaced`` that a group succeeds, if
     any. A row whose passes now fall into several groups is succeeded by the group with its first pass. A group
-    that gathers several rows succeeds a published one if it can.
+    that gathers several rows succeeds a published one if it can. ``named_sensitivity`` is the greatest among the
+    sensitive rows of ``named`` at which its passes point.
     """
     first_parts = parts.groupBy(F.col("night_id").alias("id")).agg(F.min("first_pass_id").alias("first_pass_id"))
     former = F.struct(F.isnull("occurrence_id").alias("unpublished"), "id", "occurrence_id", "created_on")
     heirs = first_parts.join(replaced, "id").select("first_pass_id", former.alias("former"))
+    sensitive = named.where(F.col("sensitivity") > PUBLIC).groupBy(F.col("id").alias("night_id"))
+    marks = parts.join(sensitive.agg(F.max("sensitivity").alias("mark")), "night_id").select("first_pass_id", "mark")
     return (
         parts.join(heirs, "first_pass_id", "left")
+        .join(marks, "first_pass_id", "left")
         .groupBy("night", *SERIES)
         .agg(
             F.min("first_pass_id").alias("first_pass_id"),
             F.sum("passes").alias("passes"),
             F.min("former").alias("former"),
+            F.max("mark").alias("named_sensitivity"),
         )
     )
 
 
-def late_groups(parts: DataFrame, nights: DataFrame) -> DataFrame:
+def late_groups(parts: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """The nights that gain passes, from ``parts``: passes rolled up by ``processed`` and ``night_id`` too.
 
-    ``night_id`` is the least stored night that the group's processed passes point at, or null if it is new.
+    ``night_id`` is the least of the ``stored_ids`` that the group's processed passes point at, or null if it is new.
     ``added`` counts the late bats and ``passes`` all of them.
     """
     groups = (
@@ -154,26 +150,13 @@ def late_groups(parts: DataFrame, nights: DataFrame) -> DataFrame:
         .where("added IS NOT NULL")
     )
     linked = parts.where("processed").select(night_key().alias("night_key"), "night_id")
-    stored = linked.join(relevant_to(nights.selectExpr("id AS night_id"), parts, "night_id"), "night_id", "left_semi")
+    stored = linked.join(stored_ids, "night_id", "left_semi")
     least = stored.groupBy("night_key").agg(F.min("night_id").alias("night_id"))
     return join_null_safe(groups.withColumn("night_key", night_key()), least, ["night_key"], "left")
 
 
-def recount_nights(nights: DataFrame, parts: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``nights`` that gain or lose passes when the ``parts`` of ``groups`` move to their ``id``, recounted.
-
-    ``passes`` is null for a night that is left without any.
-    """
-    moves = groups.selectExpr("night_key", "id AS moves_to")
-    counts = (
-        join_null_safe(parts.withColumn("night_key", night_key()), moves, ["night_key"], "left")
-        .withColumn("id", F.explode(F.array_distinct(F.array("night_id", "moves_to"))))
-        .groupBy("id")
-        .agg(
-            F.sum(F.when(F.col("id") == F.coalesce("moves_to", "night_id"), F.col("passes"))).alias("recount"),
-            F.count("moves_to").alias("moves"),
-        )
-        .where("moves > 0")
-    )
+def recount_nights(nights: DataFrame, passes: DataFrame) -> DataFrame:
+    """The ``nights`` that ``passes`` point at, with the sum of those as their count and their total moved to match."""
+    counts = passes.groupBy(F.col("night_id").alias("id")).agg(F.sum("number_of_bats").alias("recount"))
     changes = {"passes": F.col("recount"), "passes_summed": F.expr("passes_summed + recount - passes")}
-    return nights.join(materialize(counts), "id").withColumns(changes).select(*nights.columns)
+    return nights.join(counts, "id").withColumns(changes).select(*nights.columns)

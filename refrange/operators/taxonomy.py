@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrange.functions.dates import instant
 from refrange.functions.keys import context_key, fingerprint, has_context
 from refrange.operators.joins import broadcast_if_small, join_null_safe, join_salted
-from refrange.schemas import SETUP
+from refrange.operators.numbering import with_new_ids
+from refrange.schemas import NIGHTS, SETUP, conform
 from refrange.sources.workspace import materialize
 
 # A night's total covers its child and grandchild taxa.
@@ -34,6 +35,8 @@ COPIED_TO_PARENT = (
     "notes",
     "import_guid",
 )
+# What a parent that is generated again takes over from its former self.
+_INHERITED = ("id", "occurrence_id", "created_on", "updated_on")
 
 
 def fill_taxon_key(rows: DataFrame, taxa: DataFrame) -> DataFrame:
@@ -43,6 +46,13 @@ def fill_taxon_key(rows: DataFrame, taxa: DataFrame) -> DataFrame:
     return joined.withColumn("external_key", F.coalesce("external_key", "taxon_key")).drop("taxon_key")
 
 
+def with_current_key(rows: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Give rows the ``external_key`` that their taxon has now, even if null. Those of unknown taxa keep theirs."""
+    keys = taxa.selectExpr("id AS taxa_taxon_list_id", "struct(external_key) AS listed")
+    joined = rows.join(keys, "taxa_taxon_list_id", "left")
+    return joined.withColumn("external_key", F.nvl2("listed", "listed.external_key", "external_key")).drop("listed")
+
+
 def preferred_names(taxa: DataFrame) -> DataFrame:
     """Each name as ``taxon_id``, with each preferred name of its meaning and checklist as ``ancestor_id``."""
     meaning = ["taxon_meaning_id", "taxon_list_id"]
@@ -103,6 +113,11 @@ def with_context(nights: DataFrame) -> DataFrame:
     return nights if "context" in nights.columns else nights.withColumn("context", context_key())
 
 
+def copied_key() -> Column:
+    """Stands for the values that a parent copies. The parts of the point are named, as it matters which is missing."""
+    return fingerprint(*COPIED_TO_PARENT, "geom.x", "geom.y")
+
+
 def missing_ancestors(new: DataFrame, stored: DataFrame, taxa: DataFrame) -> DataFrame:
     """Outlines, without ids, of the parent and grandparent rows that ``new`` nights lack in ``stored``.
 
@@ -111,11 +126,9 @@ def missing_ancestors(new: DataFrame, stored: DataFrame, taxa: DataFrame) -> Dat
     and ``source_id`` is the least id that calls for it.
     """
     above = materialize(ancestors(taxa).where("depth > 0").withColumnRenamed("taxon_id", "taxa_taxon_list_id"))
-    # The parts of the point are named too, so that it matters which of them is missing.
-    copied = fingerprint(*COPIED_TO_PARENT, "geom.x", "geom.y").alias("copied")
     wanted = (
         with_context(new)
-        .select("id", "taxa_taxon_list_id", "context", copied)
+        .select("id", "taxa_taxon_list_id", "context", copied_key().alias("copied"))
         .join(above, "taxa_taxon_list_id")
         .groupBy("context", "copied", "ancestor_id", "ancestor_key")
         .agg(F.min("id").alias("source_id"))
@@ -127,6 +140,7 @@ def missing_ancestors(new: DataFrame, stored: DataFrame, taxa: DataFrame) -> Dat
     return join_null_safe(wanted, present, present.columns, "left_anti").selectExpr(
         "source_id",
         "context",
+        "copied",
         "ancestor_id AS taxa_taxon_list_id",
         "ancestor_key AS external_key",
         "0L AS passes",
@@ -134,6 +148,31 @@ def missing_ancestors(new: DataFrame, stored: DataFrame, taxa: DataFrame) -> Dat
     )
 
 
+def legacies(nights: DataFrame, *more: str) -> DataFrame:
+    """What a generated night is recognised by when it is made again, and what it then takes over."""
+    return nights.select(copied_key().alias("copied"), "taxa_taxon_list_id", *_INHERITED, *more)
+
+
+def renewed_parents(supplied: DataFrame, former: DataFrame, taxa: DataFrame, above: int, as_of: datetime) -> DataFrame:
+    """Outlines of all parents that ``supplied`` nights call for, with ids greater than ``above``.
+
+    One that matches some of the ``former`` legacies takes over from the first, or from the first published one.
+    """
+    same = ["copied", "taxa_taxon_list_id"]
+    first = former.groupBy(*same).agg(F.min(F.struct(F.isnull("occurrence_id"), *_INHERITED)).alias("former"))
+    fresh = with_new_ids(missing_ancestors(supplied, supplied, taxa), PARENT_KEY, above)
+    now = instant(as_of)
+    own = {"id": F.col("id"), "occurrence_id": F.lit(None), "created_on": now, "updated_on": now}
+    inherited = {name: F.coalesce(f"former.{name}", value) for name, value in own.items()}
+    return fresh.join(first, same, "left").withColumns(inherited).drop("former", "copied")
+
+
+def with_parents(supplied: DataFrame, parents: DataFrame, taxa: DataFrame, as_of: datetime) -> DataFrame:
+    """Whole rows, with their totals, for ``supplied`` nights and for the outlines of their ``parents``."""
+    outlines = supplied.withColumn("source_id", F.col("id")).select(*parents.columns).union(parents)
+    return fill_outlines(sum_hierarchy(outlines, supplied, taxa), conform(supplied, NIGHTS), as_of)
+
+
 def fill_outlines(outlines: DataFrame, sources: DataFrame, as_of: datetime) -> DataFrame:
     """Make whole nights of ``outlines``, taking each column that they lack from the row named by ``source_id``.
 
@@ -146,7 +185,7 @@ def fill_outlines(outlines: DataFrame, sources: DataFrame, as_of: datetime) -> D
     not_copied = {
         name: F.when(F.col("autogenerated"), own.get(name)).otherwise(F.col(name))
         for name in lacking
-        if name not in COPIED_TO_PARENT
+        if name not in (*COPIED_TO_PARENT, "map_sq_10km_id")
     }
     return sources.selectExpr("id AS source_id", *lacking).join(outlines, "source_id").withColumns(not_copied)
 

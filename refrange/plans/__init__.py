@@ -7,7 +7,27 @@ Both default to a new folder under ``spark.checkpoint.dir``. A function that tak
 A ``.sql`` file beside a job states the same result in plain SQL, and the tests hold the job to it.
 """
 
-from datetime import datetime
+from __future__ import annotations
 
-# The run time of jobs that are given none. No job reads the clock, so every run can be repeated.
-DEFAULT_RUN_TIME = datetime(2024, 11, 1)
+import os
+from datetime import datetime, timezone
+
+from refrange.operators.refresh import highest_night_id
+from refrange.sources.store import Snapshot
+
+HIGHEST_NIGHT_ID = "highest_night_id"
+
+
+def run_time(as_of: datetime | None = None) -> datetime:
+    """The time given; else the one in ``REFRANGE_AS_OF``, with which a past run is repeated; else now, in UTC."""
+    if as_of:
+        return as_of
+    if pinned := os.environ.get("REFRANGE_AS_OF"):
+        return datetime.fromisoformat(pinned)
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def last_night_id(tables: Snapshot) -> int:
+    """The greatest night id in use. Only files written since the last maintenance run are read for it."""
+    noted = tables.store.note(HIGHEST_NIGHT_ID) or 0
+    return highest_night_id(*tables.read_all("nights", "new_nights", "passes"), at_least=noted)

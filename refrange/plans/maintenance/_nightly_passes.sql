@@ -1,4 +1,4 @@
--- All passes with their night, their key filled, and whether a run at the default time takes them.
+-- All passes with their night, their key filled, and whether a run on 1 November 2024 takes them.
 SELECT p.* REPLACE (coalesce(p.external_key, t.external_key) AS external_key),
        (p.date_start + p.pass_time::TIME - INTERVAL 12 HOUR)::DATE AS night,
        abs(lat) <= 90 AND abs(lon) <= 180 AS in_range,

@@ -13,19 +13,18 @@ from pyspark.sql import functions as F
 from refrange.functions.dates import instant, pass_night
 from refrange.functions.geodesy import is_near_grid
 from refrange.operators import rollup
-from refrange.operators.joins import join_salted
+from refrange.operators.joins import join_salted, with_values_in
 from refrange.operators.numbering import with_new_ids
 from refrange.operators.positions import locate_passes, project_to_grid
-from refrange.operators.refresh import highest_night_id
-from refrange.plans import DEFAULT_RUN_TIME
+from refrange.plans import last_night_id, run_time
 from refrange.schemas import NIGHTS, conform
 from refrange.sources.store import Store, read_table
 from refrange.sources.workspace import materialize
 
 
-def settled_imports(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def settled_imports(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The imports with passes waiting, and whether each has been quiet for long enough to be rolled up."""
-    status = rollup.import_status(read_table(spark, data_dir, "passes"), as_of).where("waiting > 0")
+    status = rollup.import_status(read_table(spark, data_dir, "passes"), run_time(as_of)).where("waiting > 0")
     return status.select("import_guid", "last_created_on", "settled", "waiting", "out_of_range", "ready")
 
 
@@ -47,24 +46,24 @@ def roll_up_ready(store: Store, as_of: datetime) -> DataFrame:
     nights, so none is ever counted twice.
     """
     with store.commit() as change:
-        nights, new_nights, passes, taxa = store.read_all("nights", "new_nights", "passes", "taxa")
+        buckets = change.buckets_of("passes", change.read("passes").where(rollup.is_unprocessed()))
+        passes = change.read("passes", buckets)
         imports = materialize(rollup.import_status(passes, as_of).where("ready > 0").select("import_guid", "settled"))
-        unprocessed = passes.where(rollup.is_unprocessed())
-        taken = rollup.countable_passes(unprocessed, imports, taxa)
-        groups = with_new_ids(rollup.roll_up(taken), ["first_pass_id"], highest_night_id(nights, new_nights, passes))
+        passes = rollup.with_night(rollup.with_countable(passes, imports), change.read("taxa"))
+        taken = F.col("countable") & rollup.is_waiting()
+        groups = with_new_ids(rollup.roll_up(passes.where(taken)), ["first_pass_id"], last_night_id(change))
         rolled = materialize(rollup.as_nights(groups, instant(as_of)))
-        keyed = rollup.newly_keyed_passes(unprocessed, imports, taxa)
         change.append("nights", rolled)
         change.append("pending_imports", imports)
-        change.update("passes", rollup.link_passes(taken, rolled).unionByName(keyed))
+        change.replace("passes", rollup.link_passes(passes, rolled, taken), buckets)
     return rolled
 
 
 def rollup_passes(
-    spark: SparkSession, data_dir: str, store_folder: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, store_folder: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Roll the waiting passes of settled imports up into noon-to-noon counts. Returns the nights added."""
-    return roll_up_ready(Store.copy_of(spark, data_dir, store_folder), as_of).select(
+    return roll_up_ready(Store.copy_of(spark, data_dir, store_folder), run_time(as_of)).select(
         "first_pass_id",
         "import_guid",
         "taxa_taxon_list_id",
@@ -82,11 +81,11 @@ def rollup_passes(
 
 
 def link_passes_to_nights(
-    spark: SparkSession, data_dir: str, store_folder: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, store_folder: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Roll up, and show every pass that was unprocessed as the passes table now has it."""
     store = Store.copy_of(spark, data_dir, store_folder)
-    added = roll_up_ready(store, as_of).selectExpr("id AS night_id", "first_pass_id")
+    added = roll_up_ready(store, run_time(as_of)).selectExpr("id AS night_id", "first_pass_id")
     return (
         join_salted(store.read("passes"), added, ["night_id"], "left")
         .where(F.isnotnull("first_pass_id") | rollup.is_unprocessed())
@@ -97,34 +96,42 @@ def link_passes_to_nights(
 def fold_in_late_passes(store: Store, as_of: datetime) -> DataFrame:
     """Add the waiting passes of imports that were rolled up before to their nights, without making second rows.
 
-    Returns one row for each night updated or inserted. An updated night keeps its id and its publication.
+    Returns a row for each group of passes that gained some. Its night keeps its id and publication, and counts all
+    passes that then point at it. No night is deleted, and processed passes leave only nights that do not exist.
     """
     with store.commit() as change:
-        nights, new_nights, passes, taxa = store.read_all("nights", "new_nights", "passes", "taxa")
-        late = rollup.import_status(passes, as_of).where("ready > 0 AND done > 0")
+        nights, all_passes, taxa = change.read_all("nights", "passes", "taxa")
+        buckets = change.buckets_of("passes", all_passes.where(rollup.is_waiting()))
+        late = rollup.import_status(change.read("passes", buckets), as_of).where("ready > 0 AND done > 0")
         imports = materialize(late.select("import_guid", "settled"))
-        countable = rollup.countable_passes(passes, imports, taxa)
-        parts = materialize(rollup.roll_up(countable, "processed", "night_id"))
-        last_id = highest_night_id(nights, new_nights, passes)
-        numbered = with_new_ids(rollup.late_groups(parts, nights), ["first_pass_id"], last_id)
+        buckets = change.buckets_of("passes", imports)
+        passes = rollup.with_night(rollup.with_countable(change.read("passes", buckets), imports), taxa)
+        parts = materialize(rollup.roll_up(passes.where("countable"), "processed", "night_id"))
+        named = materialize(with_values_in(nights, parts.selectExpr("night_id AS id"), "id"))
+        stored_ids = named.selectExpr("id AS night_id", "true AS is_stored")
+        numbered = with_new_ids(rollup.late_groups(parts, stored_ids), ["first_pass_id"], last_night_id(change))
         groups = materialize(numbered.withColumn("id", F.coalesce("night_id", "id")))
-        recounted = materialize(rollup.recount_nights(nights, parts, groups).withColumn("updated_on", instant(as_of)))
-        inserted = conform(rollup.as_nights(groups.where("night_id IS NULL"), instant(as_of)), NIGHTS)
 
-        if not imports.isEmpty():
-            change.delete("nights", recounted.where("passes IS NULL"))
-            change.upsert("nights", recounted.where("passes IS NOT NULL").unionByName(inserted))
-            change.append("pending_imports", imports)
-            change.update("passes", rollup.link_passes(countable, groups))
+        moving = F.col("countable") & (rollup.is_waiting() | F.isnull("is_stored"))
+        linked = rollup.link_passes(join_salted(passes, stored_ids, ["night_id"], "left"), groups, moving)
+        everywhere = linked.select(*all_passes.columns).union(change.read("passes", change.other_buckets(buckets)))
+        updated = rollup.recount_nights(named.join(groups, "id", "left_semi"), everywhere)
+        inserted = conform(rollup.as_nights(groups.where("night_id IS NULL"), instant(as_of)), NIGHTS)
+        written = materialize(updated.withColumn("updated_on", instant(as_of)).unionByName(inserted))
+        if buckets:
+            change.upsert("nights", written)
+            change.replace("passes", linked, buckets)
+            change.append("pending_imports", imports.select("import_guid").union(written.select("import_guid")))
     action = F.when(F.isnull("night_id"), "insert").otherwise("update")
-    return groups.join(recounted.select("id", "occurrence_id"), "id", "left").withColumn("action", action)
+    stored = written.selectExpr("id", "occurrence_id", "passes AS stored_passes")
+    return groups.join(stored, "id").withColumn("action", action)
 
 
 def merge_late_passes(
-    spark: SparkSession, data_dir: str, store_folder: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, store_folder: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Fold late passes into their imports' nights, and show what was added to each."""
-    return fold_in_late_passes(Store.copy_of(spark, data_dir, store_folder), as_of).select(
+    return fold_in_late_passes(Store.copy_of(spark, data_dir, store_folder), run_time(as_of)).select(
         "first_pass_id",
         "import_guid",
         "night",
@@ -134,4 +141,5 @@ def merge_late_passes(
         "added",
         "passes",
         "occurrence_id",
+        "stored_passes",
     )

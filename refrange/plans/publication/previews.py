@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refrange.operators import publication
 from refrange.operators.publication import PublicationSettings, as_samples, attribute_values, publishable
-from refrange.plans import DEFAULT_RUN_TIME
+from refrange.plans import run_time
 from refrange.sources.store import read_table, read_tables
 
 
@@ -39,9 +39,9 @@ def publish_attributes(
     return of_samples.union(of_occurrences).withColumnRenamed("owner_id", "night_id")
 
 
-def publication_schedule(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def publication_schedule(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The day on which each due night goes out if 2,000 are published daily."""
-    return publication.schedule(read_table(spark, data_dir, "nights"), as_of.date())
+    return publication.schedule(read_table(spark, data_dir, "nights"), run_time(as_of).date())
 
 
 def public_distribution_atlas(spark: SparkSession, data_dir: str) -> DataFrame:

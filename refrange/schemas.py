@@ -221,11 +221,22 @@ CANDIDATES = layout(
 )
 
 _PUBLIC_PLACE = dict(sref=TEXT, sref_system=TEXT, location_name=TEXT)
+_PUBLIC_SAMPLE = layout(
+    id=LONG,
+    website_id=LONG,
+    survey_id=LONG,
+    date_start=DATE,
+    date_end=DATE,
+    date_type=TEXT,
+    **_PUBLIC_PLACE,
+    privacy_precision=INT,
+    record_status=TEXT,
+)
 _SESSION = layout(
     session_key=FINGERPRINT, import_guid=TEXT, started_on=TIME, ended_on=TIME, settled_on=TIME, pass_rows=LONG
 )
 
-# Every table that a store can hold. Where rows are replaced or deleted, the first column is the key.
+# Every table that a store can hold. Where rows are replaced, the first column is the key.
 TABLES = {
     # Records, and the lists that they point at.
     "passes": PASSES,
@@ -253,26 +264,19 @@ TABLES = {
     "accepted_pass_lines": layout(id=LONG, import_guid=TEXT, line_no=INT),
     "rejected_night_lines": layout(**columns_of(NIGHT_LINES), reasons=T.ArrayType(TEXT)),
     "rejected_pass_lines": layout(**columns_of(PASS_LINES), reasons=T.ArrayType(TEXT)),
+    "rejected_nights": layout(**columns_of(NEW_NIGHTS), reasons=T.ArrayType(TEXT)),
     # Imports that await maintenance, and those that it has rebuilt since they were last reported on.
     "pending_imports": layout(import_guid=TEXT),
     "rebuilt_imports": layout(import_guid=TEXT),
+    # Sensitive nights that a rebuild dropped. Passes that still name one are never rolled up into a more open row.
+    "privacy_marks": layout(id=LONG, sensitivity=INT),
     # Questions and their answers.
     "analysis_requests": ANALYSIS_REQUESTS,
     "candidates": CANDIDATES,
     "candidate_scores": layout(candidate_id=LONG, filtercount=LONG, percentile=INT, activity_level=TEXT),
     "reported_imports": layout(import_guid=TEXT, analysable=FLAG, scored=LONG, report_folder=TEXT),
-    # The only tables meant for the public.
-    "published_samples": layout(
-        id=LONG,
-        website_id=LONG,
-        survey_id=LONG,
-        date_start=DATE,
-        date_end=DATE,
-        date_type=TEXT,
-        **_PUBLIC_PLACE,
-        privacy_precision=INT,
-        record_status=TEXT,
-    ),
+    # What the publication run and the live feed release.
+    "published_samples": _PUBLIC_SAMPLE,
     "published_occurrences": layout(
         id=LONG,
         sample_id=LONG,
@@ -293,12 +297,28 @@ TABLES = {
         **_PUBLIC_PLACE,
         sensitivity_precision=INT,
     ),
+    # A receiving database, which knows attributes by ids of its own.
+    "public_samples": _PUBLIC_SAMPLE,
+    "public_occurrences": layout(
+        id=LONG,
+        sample_id=LONG,
+        website_id=LONG,
+        survey_id=LONG,
+        taxa_taxon_list_id=LONG,
+        sensitivity_precision=INT,
+        record_status=TEXT,
+    ),
+    "public_values": layout(id=LONG, attribute_id=LONG, owner_id=LONG, term_id=LONG, value=TEXT),
+    "public_attributes": layout(id=LONG, owner_type=TEXT, column_name=TEXT),
     # Private bookkeeping of publication.
+    "withdrawals": layout(occurrence_id=LONG, night_id=LONG, reason=TEXT),
+    "withdrawn_occurrences": layout(occurrence_id=LONG, night_id=LONG),
+    "withdrawn_rows": layout(source_table=TEXT, id=LONG, night_id=LONG),
     "sample_keys": layout(sample_key=FINGERPRINT, sample_id=LONG),
     "publication_failures": layout(night_id=LONG, reason=TEXT),
     # Tables that streams keep current.
     "live_nights": layout(
-        night_key=FINGERPRINT, first_pass_id=LONG, pass_rows=LONG, **columns_of(NEW_NIGHTS, without=("id",))
+        first_pass_id=LONG, night=DATE, **{name: PASSES[name].dataType for name in SERIES}, pass_rows=LONG, passes=LONG
     ),
     "taxon_totals": layout(
         total_key=FINGERPRINT,
@@ -315,9 +335,23 @@ TABLES = {
     "count_distribution": layout(taxa_taxon_list_id=LONG, pass_definition_id=LONG, passes=LONG, nights=LONG),
     "counted_nights": layout(id=LONG, taxa_taxon_list_id=LONG, pass_definition_id=LONG, passes=LONG),
 }
-# The columns of a table that can be set without writing the rest of the row again.
-UPDATABLE = {"passes": ("external_key", "night_id", "processed")}
-# The order in which compaction leaves a table, so that its usual filters skip most of its files.
+# What decides the bucket of a row, in the tables that jobs change piecemeal. Rows that arrive together have close ids.
+BUCKETED_BY = {
+    "nights": "import_guid",
+    "passes": "import_guid",
+    "accepted_night_lines": "import_guid",
+    "accepted_pass_lines": "import_guid",
+    "rejected_night_lines": "import_guid",
+    "rejected_pass_lines": "import_guid",
+    "live_nights": "import_guid",
+    "taxon_totals": "import_guid",
+    "finished_sessions": "import_guid",
+    "counted_nights": "id DIV 4096",
+    "published_nights": "night_id DIV 4096",
+}
+# The ids that maintenance looks up across all buckets. Parquet's Bloom filters let it skip the files without them.
+LOOKED_UP_BY = {"nights": "id", "passes": "night_id"}
+# The order of the rows within a bucket, so that a table's usual filters skip most of its files.
 STORED_ORDER = {
     "nights": ("pass_definition_id", "northing DIV 100000", "easting DIV 100000", "day_of_year", "id"),
     "passes": ("processed", "import_guid", "id"),

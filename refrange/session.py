@@ -14,10 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM interprets any longer method, and the tables are wide enough to come near that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Running totals never expire, so their state belongs on disk and not in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

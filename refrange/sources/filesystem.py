@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +26,13 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob pattern."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
-        matches = self._system.globStatus(self._path_class(self._path, pattern))
+        matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
@@ -58,3 +63,6 @@ class Folder:
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._path_class(self._path, pattern)) or []

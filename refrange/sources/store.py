@@ -1,25 +1,29 @@
-"""A folder of Parquet tables that jobs can change safely.
+"""A folder of plain Parquet tables, with one small pointer file that says which of their folders are current.
 
-Plain Parquet has no transactions, and overwriting a table loses it if the job stops halfway. So files are
-never changed. A job writes only the rows that it adds, changes or deletes, each to a new folder, and then
-lists those folders in one small commit file. Until that file exists, readers see none of the job's work.
+Large tables are partitioned into buckets, most of them by import. A job writes the buckets that it touches to new
+folders and then switches the pointer, so readers see all of its work or none, and reading is only ever a scan.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from refrange.schemas import INT, STORED_ORDER, TABLES, UPDATABLE, columns_of, conform, layout
+from refrange.schemas import BUCKETED_BY, LOOKED_UP_BY, STORED_ORDER, TABLES, conform
 from refrange.sources.filesystem import Folder
 from refrange.sources.workspace import new_folder, side_by_side, unique_name
 
+# The number of buckets of a new store. Without it, there is one for every 16 shuffle partitions, and at least 8.
+BUCKETS_SETTING = "spark.refrange.buckets"
+
+_UNCHANGED = {"folders": {}, "replaced": []}
+
 
 class ConcurrentChange(RuntimeError):
     """A commit was based on tables that have changed since. Nothing was committed, so the job can be run again."""
@@ -34,15 +38,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Store:
-    """The tables in ``folder``: each ``<name>.parquet`` there, plus the changes committed since.
-
-    Jobs may run at the same time if they write different tables. Otherwise the later commit is refused.
-    """
+    """The tables in ``folder``: each ``<name>.parquet`` there, as far as no commit has replaced its buckets."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._commits = Folder(spark, f"{self.folder}/_commits")
+        self._pointers = Folder(spark, f"{self.folder}/_pointers")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Store:
@@ -53,169 +54,145 @@ class Store:
 
     @classmethod
     def copy_of(cls, spark: SparkSession, source: str, folder: str | None = None) -> Store:
-        """A writable copy of the store in ``source``, or that copy as an earlier run left it.
-
-        The copy shares the source's files instead of duplicating them, so the source must stay as it is.
-        """
-        origin = Folder(spark, cls.open(spark, source).folder).qualified()
-        store = cls(spark, folder or new_folder(spark, "store"))
-        own = Folder(spark, store.folder)
+        """A writable copy of a store, or that copy as an earlier run left it. It shares the source's files."""
+        original, store = cls.open(spark, source), cls(spark, folder or new_folder(spark, "store"))
+        origin, own = Folder(spark, original.folder).qualified(), Folder(spark, store.folder)
         if origin not in (store.note("origin"), own.qualified()):
-            if store._state()["version"] or own.last_name("*.parquet"):
+            if store._pointers.exists() or own.last_name("*.parquet"):
                 raise ValueError(f"{store.folder} holds another store, so it cannot become a copy of {source}.")
             with store.commit() as change:
-                change.note("origin", origin)
+                change.notes = {"origin": origin, "buckets": original.note("buckets")}
         return store
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of the last commit, with its declared schema. One never written is empty."""
-        return self._read(name, self._state())
+    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """A table, or some of its buckets, with its declared schema. One never written is empty."""
+        return Snapshot(self).read(name, buckets)
 
     def read_all(self, *names: str) -> list[DataFrame]:
-        """Several tables, all as of the same commit."""
-        state = self._state()
-        return [self._read(name, state) for name in names]
+        return Snapshot(self).read_all(*names)
 
     def note(self, name: str) -> str | int | None:
         """A value that an earlier commit recorded, such as how far a stream has got."""
-        return self._state()["notes"].get(name)
+        return self.pointer()["notes"].get(name)
+
+    def pointer(self) -> dict:
+        if latest := self._pointers.last_name("*.json"):
+            return json.loads(self._pointers.read_text(latest))
+        usual = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 16, 8)
+        return {"version": 0, "tables": {}, "notes": {"buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(usual)))}}
 
     @contextmanager
     def commit(self) -> Iterator[Change]:
-        """Collect changes to any tables, and make all of them visible together when the block ends.
-
-        Read the tables inside the block, so that a change made by another job in the meantime is noticed.
-        """
-        before = self._state()
+        """Make the writes of a block visible together, unless another job has changed the same tables meanwhile."""
         with side_by_side(self.spark) as start:
-            change = Change(self, before["tables"], start)
+            change = Change(self, start)
             yield change
-        while change.tables or change.notes:
-            now = self._state()
-            if clashes := [name for name in change.tables if now["tables"].get(name) != before["tables"].get(name)]:
+        before, tables = change.pointer["tables"], change.entries()
+        while tables or change.notes:
+            now = self.pointer()
+            if clashes := [name for name in tables if now["tables"].get(name) != before.get(name)]:
                 raise ConcurrentChange(f"Another job has changed {', '.join(clashes)} meanwhile.")
-            state = {
-                "version": now["version"] + 1,
-                "tables": now["tables"] | change.tables,
-                "notes": now["notes"] | change.notes,
-            }
-            if self._commits.create_text(f"{state['version']:012d}.json", json.dumps(state)):
+            notes = now["notes"] | {"buckets": change.pointer["notes"]["buckets"]} | change.notes
+            pointer = {"version": now["version"] + 1, "tables": now["tables"] | tables, "notes": notes}
+            if self._pointers.create_text(f"{pointer['version']:012d}.json", json.dumps(pointer)):
                 return
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table in one piece and in its stored order, so that readers have no changes to apply."""
+    def compact(self, name: str, most_folders: int = 0) -> None:
+        """Rewrite the buckets that lie in more than ``most_folders``, or with 0 the whole table."""
         with self.commit() as change:
-            change.replace(name, self.read(name).orderBy(*map(F.expr, STORED_ORDER.get(name, TABLES[name].names[:1]))))
-
-    def _state(self) -> dict:
-        latest = self._commits.last_name("*.json")
-        if latest is None:
-            return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(self._commits.read_text(latest))
-
-    def _read(self, name: str, state: dict) -> DataFrame:
-        changes = state["tables"].get(name, [])
-
-        def of_kinds(*kinds: str) -> list[dict]:
-            return [change for change in changes if change["kind"] in kinds]
-
-        written, removals = of_kinds("replace", "append", "upsert"), of_kinds("upsert", "delete")
-        last_removal = removals[-1]["step"] if removals else 0
-        rows = _empty(self.spark, name) if of_kinds("replace") else self._original(name, state)
-        if not changes:
-            return rows
-        rows = rows.withColumn("_step", F.lit(0))
-        if older := [change for change in written if change["step"] < last_removal]:
-            rows = rows.union(self._scan(name, older))
-        if removals:
-            rows = _without_removed(rows, self._scan(name, removals))
-        if newer := [change for change in written if change["step"] >= last_removal]:
-            rows = rows.union(self._scan(name, newer))
-        if updates := of_kinds("update"):
-            rows = _with_updates(rows, self._scan(name, updates), UPDATABLE[name], repeated=len(updates) > 1)
-        return rows.drop("_step")
-
-    def _original(self, name: str, state: dict) -> DataFrame:
-        if origin := state["notes"].get("origin"):
-            return Store(self.spark, origin).read(name)
-        path = f"{self.folder}/{name}.parquet"
-        if Folder(self.spark, path).exists():
-            return self.spark.read.schema(TABLES[name]).parquet(path).to(TABLES[name])
-        return _empty(self.spark, name)
-
-    def _scan(self, name: str, changes: list[dict]) -> DataFrame:
-        schema = layout(**columns_of(TABLES[name]), _step=INT)
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{change['path']}" for change in changes])
-
-
-def _empty(spark: SparkSession, name: str) -> DataFrame:
-    return conform(spark.range(0), TABLES[name]).where(F.lit(False))
-
-
-def _without_removed(rows: DataFrame, removals: DataFrame) -> DataFrame:
-    key = rows.columns[0]
-    gone = removals.selectExpr(f"{key} AS gone_key", "_step AS gone_at")
-    return rows.join(gone, F.expr(f"{key} = gone_key AND _step < gone_at"), "left_anti")
-
-
-def _with_updates(rows: DataFrame, updates: DataFrame, columns: Sequence[str], repeated: bool) -> DataFrame:
-    key = rows.columns[0]
-    latest = updates.select(F.col(key).alias("updated_key"), F.struct("_step", *columns).alias("updated"))
-    if repeated:
-        latest = latest.groupBy("updated_key").agg(F.max("updated").alias("updated"))
-    return (
-        rows.join(latest, F.expr(f"{key} = updated_key AND _step < updated._step"), "left")
-        .withColumns({name: F.nvl2("updated_key", f"updated.{name}", name) for name in columns})
-        .drop("updated_key", "updated")
-    )
-
-
-class Change:
-    """The writes of one commit. They run side by side, and take effect in the order in which they are made.
-
-    Each returns a future of its rows as read back, so that a later step need not compute them again.
-    """
-
-    def __init__(self, store: Store, committed: dict[str, list[dict]], start: Callable[..., Future]) -> None:
-        self.store = store
-        self.tables: dict[str, list[dict]] = {}
-        self.notes: dict[str, str | int] = {}
-        self._committed = committed
-        self._start = start
+            folders = change.pointer["tables"].get(name, _UNCHANGED)["folders"]
+            buckets = [int(each) for each in folders if len(folders[each]) > most_folders] if most_folders else None
+            if buckets != []:
+                change.replace(name, change.read(name, buckets), buckets)
+
+
+class Snapshot:
+    """A store's tables as they stand now, whatever is committed later."""
+
+    def __init__(self, store: Store) -> None:
+        self.store, self.pointer = store, store.pointer()
+
+    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        spark, root, entry = self.store.spark, self.store.folder, self.pointer["tables"].get(name, _UNCHANGED)
+        wanted = self._all_buckets(name) if buckets is None else buckets
+        folders = [f"{root}/{folder}" for bucket in wanted for folder in entry["folders"].get(str(bucket), [])]
+        parts = [spark.read.schema(TABLES[name]).parquet(*folders)] if folders else []
+        inherited = sorted(set(wanted) - set(entry["replaced"]))
+        if inherited and (origin := self.pointer["notes"].get("origin")):
+            parts.append(Store(spark, origin).read(name, inherited))
+        elif inherited and Folder(spark, f"{root}/{name}.parquet").exists():
+            rows = spark.read.schema(TABLES[name]).parquet(f"{root}/{name}.parquet").to(TABLES[name])
+            whole = len(inherited) == len(self._all_buckets(name))
+            parts.append(rows if whole else rows.where(self._bucket(name).isin(inherited)))
+        return reduce(DataFrame.union, parts) if parts else conform(spark.range(0), TABLES[name]).where(F.lit(False))
 
-    def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        return self._record(name, rows, "append")
+    def read_all(self, *names: str) -> list[DataFrame]:
+        return [self.read(name) for name in names]
+
+    def buckets_of(self, name: str, rows: DataFrame) -> list[int]:
+        """The buckets of a table in which ``rows`` belong. Tables bucketed by import agree in these."""
+        return sorted(row[0] for row in rows.select(self._bucket(name)).distinct().collect())
+
+    def other_buckets(self, buckets: Collection[int]) -> list[int]:
+        return sorted(set(range(self.pointer["notes"]["buckets"])).difference(buckets))
+
+    def _all_buckets(self, name: str) -> range:
+        return range(self.pointer["notes"]["buckets"] if name in BUCKETED_BY else 1)
 
-    def upsert(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        """Add ``rows``, in place of any stored rows with the same keys."""
-        return self._record(name, rows, "upsert")
+    def _bucket(self, name: str) -> Column:
+        return F.expr(f"pmod(xxhash64({BUCKETED_BY.get(name, 0)}), {len(self._all_buckets(name))})")
 
-    def update(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        """Set the table's updatable columns on the stored rows with the same keys."""
-        return self._record(name, rows.select(TABLES[name].names[0], *UPDATABLE[name]), "update")
 
-    def delete(self, name: str, keys: DataFrame) -> Future[DataFrame]:
-        return self._record(name, keys.select(TABLES[name].names[0]), "delete")
+class Change(Snapshot):
+    """The writes of one commit. They run side by side; its reads see the tables as they were before it."""
+
+    def __init__(self, store: Store, start: Callable[..., Future]) -> None:
+        super().__init__(store)
+        self.notes: dict[str, str | int] = {}
+        self._start, self._writes = start, []
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self.replace(name, rows, buckets=[])
 
-    def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        """Make ``rows`` the whole table."""
-        return self._record(name, rows, "replace")
+    def replace(self, name: str, rows: DataFrame | None, buckets: Collection[int] | None = None) -> None:
+        """Empty these buckets, by default the whole table, and add the ``rows``, if any, to their own."""
+        path = f"{name}/{unique_name('rows')}"
+        self._writes.append((name, self._all_buckets(name) if buckets is None else buckets, path))
+        if rows is not None:
+            self._start(self._write, name, conform(rows, TABLES[name]), f"{self.store.folder}/{path}")
 
-    def clear(self, name: str) -> Future[DataFrame]:
-        return self.replace(name, _empty(self.store.spark, name))
+    def upsert(self, name: str, rows: DataFrame, buckets: Collection[int] | None = None) -> None:
+        """Rewrite the buckets of ``rows``, or those given, with them in place of any rows that have their keys."""
+        buckets = self.buckets_of(name, rows) if buckets is None else buckets
+        kept = self.read(name, buckets).join(rows, TABLES[name].names[0], "left_anti")
+        if buckets:
+            self.replace(name, kept.union(conform(rows, TABLES[name])), buckets)
 
     def note(self, name: str, value: str | int) -> None:
         self.notes[name] = value
 
-    def _record(self, name: str, rows: DataFrame, kind: str) -> Future[DataFrame]:
-        earlier = [] if kind == "replace" else self.tables.get(name) or self._committed.get(name, [])
-        entry = {"kind": kind, "step": len(earlier) + 1, "path": f"{name}/{unique_name(kind)}"}
-        self.tables[name] = [*earlier, entry]
-        return self._start(self._write, name, rows, entry)
-
-    def _write(self, name: str, rows: DataFrame, entry: dict) -> DataFrame:
-        path = f"{self.store.folder}/{entry['path']}"
-        columns = rows.columns if entry["kind"] in ("update", "delete") else TABLES[name].names
-        schema = StructType([TABLES[name][column] for column in columns])
-        conform(rows, schema).withColumn("_step", F.lit(entry["step"])).write.parquet(path)
-        return self.store.spark.read.schema(schema).parquet(path)
+    def tables(self) -> set[str]:
+        return {name for name, _, _ in self._writes}
+
+    def entries(self) -> dict[str, dict]:
+        """What the pointer must say of each written table, once the writes have ended."""
+        entries: dict[str, dict] = {}
+        for name, buckets, path in self._writes:
+            before, replaced = entries.get(name) or self.pointer["tables"].get(name, _UNCHANGED), set(buckets)
+            folders = {bucket: kept for bucket, kept in before["folders"].items() if int(bucket) not in replaced}
+            for written in Folder(self.store.spark, f"{self.store.folder}/{path}").names("bucket=*"):
+                bucket = written.removeprefix("bucket=")
+                folders[bucket] = [*folders.get(bucket, []), f"{path}/{written}"]
+            entries[name] = {"folders": folders, "replaced": sorted(replaced.union(before["replaced"]))}
+        return entries
+
+    def _write(self, name: str, rows: DataFrame, path: str) -> None:
+        rows = rows.withColumn("bucket", self._bucket(name))
+        if name in BUCKETED_BY:
+            # Unlike a plain repartition, this shares the bucket of a very large import among many tasks.
+            rows = rows.hint("rebalance", "bucket")
+            rows = rows.sortWithinPartitions("bucket", *map(F.expr, STORED_ORDER.get(name, ())))
+        writer = rows.write.partitionBy("bucket").option("parquet.bloom.filter.adaptive.enabled", True)
+        if name in LOOKED_UP_BY:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{LOOKED_UP_BY[name]}", True)
+        writer.parquet(path)

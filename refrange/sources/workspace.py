@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -20,15 +20,17 @@ _short_lived: ContextVar[list[Folder]] = ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    A local session without one uses the folder in ``REFRANGE_WORK_DIR``, or else one in its SQL warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="refrange-"))
-    return context.getCheckpointDir()
+    return os.environ.get("REFRANGE_WORK_DIR") or spark.conf.get("spark.sql.warehouse.dir") + "/refrange-work"
 
 
 def unique_name(label: str) -> str:

@@ -10,6 +10,7 @@ from refrange.functions.filters import is_supplied
 from refrange.operators.ranking import nights_below
 from refrange.operators.refresh import latest_edits
 from refrange.sources.store import Change, Store
+from refrange.sources.workspace import materialize
 from refrange.streaming.runner import Source, start
 
 _GROUP = ("taxa_taxon_list_id", "pass_definition_id")
@@ -23,7 +24,8 @@ def start_distribution(source: Source, store: Store) -> StreamingQuery:
     """
     if store.note("distribution_started") is None:
         with store.commit() as change:
-            counted = change.replace("counted_nights", store.read("nights").where(is_supplied())).result()
+            counted = change.read("nights").where(is_supplied())
+            change.replace("counted_nights", counted)
             change.replace("count_distribution", _add_up(_weighted(counted, 1)))
             change.note("distribution_started", 1)
     return start("distribution", source.read(store.spark, "new_nights"), source, store, _apply_changes)
@@ -42,11 +44,12 @@ def stream_reference_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _apply_changes(change: Change, arrived: DataFrame) -> None:
-    counted, distribution = change.store.read_all("counted_nights", "count_distribution")
-    added = change.upsert("counted_nights", latest_edits(arrived)).result()
-    replaced = counted.join(added, "id", "left_semi")
+    added = materialize(latest_edits(arrived).select("id", *_BIN))
+    buckets = change.buckets_of("counted_nights", added)
+    replaced = change.read("counted_nights", buckets).join(added, "id", "left_semi")
     difference = _weighted(added, 1).union(_weighted(replaced, -1))
-    change.replace("count_distribution", _add_up(distribution.union(difference)))
+    change.upsert("counted_nights", added, buckets)
+    change.replace("count_distribution", _add_up(change.read("count_distribution").union(difference)))
 
 
 def _weighted(nights: DataFrame, weight: int) -> DataFrame:

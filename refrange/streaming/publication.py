@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from refrange.operators.joins import relevant_to
+from refrange.operators.joins import with_values_in
 from refrange.operators.publication import as_occurrences, cannot_be_blurred, failures, may_be_released
 from refrange.operators.refresh import latest_edits
 from refrange.sources.store import Change, Store
@@ -26,10 +27,13 @@ def start_publication(source: Source, store: Store) -> StreamingQuery:
 
 
 def _release(change: Change, arrived: DataFrame) -> None:
-    nights, published = change.store.read_all("nights", "published_nights")
-    already_out = nights.where("occurrence_id IS NOT NULL").select("id").union(published.select("night_id"))
-    edits = latest_edits(arrived).select(*_NEEDED)
-    due = materialize(edits.where(may_be_released()).join(relevant_to(already_out, arrived, "id"), "id", "left_anti"))
+    edits = materialize(latest_edits(arrived).select(*_NEEDED).where(may_be_released()))
+    buckets = change.buckets_of("published_nights", edits.withColumnRenamed("id", "night_id"))
+    marked = change.read("nights").where("occurrence_id IS NOT NULL").select("id")
+    already_out = marked.union(change.read("published_nights", buckets).select("night_id"))
+    # New nights have the highest ids, so these bounds let the scans skip most of the history.
+    in_range = F.col("id").between(*map(F.lit, edits.agg(F.min("id"), F.max("id")).first()))
+    due = materialize(edits.join(with_values_in(already_out.where(in_range), edits, "id"), "id", "left_anti"))
     released = as_occurrences(due.where(~cannot_be_blurred()))
     change.append("published_nights", released.withColumnRenamed("id", "night_id"))
     change.upsert("publication_failures", failures(due))

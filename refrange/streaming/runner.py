@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from refrange.operators.joins import shuffle_partitions
-from refrange.schemas import TABLES
+from refrange.schemas import TABLES, conform
 from refrange.sources.csv_files import reader_options
+from refrange.sources.filesystem import Folder
 from refrange.sources.store import Change, Store
 from refrange.sources.workspace import new_folder, short_lived_interims
 
@@ -29,19 +30,19 @@ class Source:
     files_per_batch: int = 1000
     # An interval such as "1 minute". Without one, the query stops once it has read the files that are there.
     poll_every: str | None = None
-    # In place of the session's shuffle partitions, which are meant for whole tables. A query with state keeps
-    # the number that it first ran with, and pays for each partition in every batch.
+    # In place of the session's shuffle partitions, which are meant for whole tables.
     partitions: int | None = None
     # "parquet", or "csv" with the column names as headers.
     file_format: str = "parquet"
-    # Each batch leaves new files, so the query compacts its tables after this many.
-    batches_per_compaction: int = 500
+    # Each batch leaves new files, so a bucket is compacted once it lies in more folders than this.
+    most_folders: int = 100
 
     @classmethod
     def replaying(cls, rows: DataFrame, batches: int = REPLAY_BATCHES) -> Source:
         """A new source that delivers ``rows``, unchanged, in about this many batches."""
         spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "arrivals")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        Folder(spark, folder).remove_at_exit()
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
         partitions = min(max(files, spark.sparkContext.defaultParallelism), shuffle_partitions(rows))
         return cls(folder, files_per_batch=max(round(files / batches), 1), partitions=partitions)
@@ -59,29 +60,42 @@ def start(
     source: Source,
     store: Store,
     apply: Callable[[Change, DataFrame], object],
+    after_batch: Callable[[], object] | None = None,
+    when_idle: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Start a query that hands the new and changed rows of each batch to ``apply``.
+    """Start a query that hands the rows of each batch to ``apply``, and then calls ``after_batch``.
 
     The batch's number is committed together with its changes. If the query stops after that commit but
-    before its own checkpoint, Spark offers the batch again, and it is recognised and left alone.
+    before its own checkpoint, Spark offers the batch again, and it is recognised and left alone. A polling query
+    calls ``when_idle`` each time that it finds nothing new.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if store.note(f"{name}_batch") == number:
-            # A stateful query saves its state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
             return
-        with short_lived_interims(), store.commit() as change:
+        with store.commit() as change:
             apply(change, batch)
             change.note(f"{name}_batch", number)
-        if (number + 1) % source.batches_per_compaction == 0:
-            for table in change.tables:
-                store.compact(table)
-
+        for table in change.tables():
+            store.compact(table, source.most_folders)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with short_lived_interims():
+            if when_idle and source.poll_every and batch.isEmpty():
+                when_idle()
+                return
+            apply_once(batch, number)
+            if after_batch:
+                after_batch()
+
+    if when_idle:
+        # Spark starts a batch only if some source has moved on. This one always has, and yields no row.
+        ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        stream = stream.union(conform(ticks.where("value < 0").select(), stream.schema))
     trigger = {"processingTime": source.poll_every} if source.poll_every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")
     with _STARTING, _shuffling_into(store.spark, source.partitions):
-        return writer.outputMode("update").trigger(**trigger).foreachBatch(apply_once).start()
+        return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
 @contextmanager

@@ -7,6 +7,7 @@ instead, so a late row extends or joins the sessions that it belongs to, and the
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,25 +18,38 @@ from refrange.functions.dates import instant
 from refrange.functions.keys import fingerprint
 from refrange.operators.joins import join_null_safe
 from refrange.operators.rollup import QUIET_PERIOD
+from refrange.plans import run_time
 from refrange.sources.store import Change, Store
 from refrange.sources.workspace import materialize
 from refrange.streaming.runner import Source, start
 
-_CLOCK = "upload_sessions_clock"
+_LATEST_ARRIVAL = "upload_sessions_latest_arrival"
 
 
-def start_upload_sessions(source: Source, store: Store) -> StreamingQuery:
-    """Keep one signal in ``finished_sessions`` for each session that later arrivals show to be over."""
-    return start("upload_sessions", source.read(store.spark, "passes"), source, store, _absorb)
+def start_upload_sessions(source: Source, store: Store, clock: Callable[[], datetime] = run_time) -> StreamingQuery:
+    """Keep one signal in ``finished_sessions`` for each session that is over.
+
+    While files keep coming, that takes a later arrival, not dated beyond the ``clock``, as the rest of a session may
+    still be in the backlog. Whenever a polling query finds nothing new, the clock alone decides.
+    """
+
+    def absorb(change: Change, passes: DataFrame) -> None:
+        _absorb(change, passes, clock())
+
+    def close() -> None:
+        close_quiet_sessions(store, clock())
+
+    return start("upload_sessions", source.read(store.spark, "passes"), source, store, absorb, when_idle=close)
 
 
 def close_quiet_sessions(store: Store, as_of: datetime) -> None:
     """Signal the sessions that are over at ``as_of``, for when no later row has arrived to show it."""
     over = F.col("settled_on") <= instant(as_of)
     with store.commit() as change:
-        still_open = store.read("open_sessions")
-        change.append("finished_sessions", still_open.where(over))
-        change.replace("open_sessions", still_open.where(~over))
+        still_open = change.read("open_sessions")
+        if not still_open.where(over).isEmpty():
+            change.append("finished_sessions", still_open.where(over))
+            change.replace("open_sessions", still_open.where(~over))
 
 
 def all_sessions(store: Store) -> DataFrame:
@@ -51,20 +65,22 @@ def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_sessions(store)
 
 
-def _absorb(change: Change, passes: DataFrame) -> None:
-    spans = materialize(_spans_to_merge(passes, *change.store.read_all("open_sessions", "finished_sessions")))
-    latest = spans.agg(F.max("ended_on")).first()[0]
-    if latest is None:
+def _absorb(change: Change, passes: DataFrame, now: datetime) -> None:
+    buckets = change.buckets_of("finished_sessions", passes)
+    if not buckets:
         return
-    clock = max(latest, datetime.fromisoformat(change.store.note(_CLOCK) or latest.isoformat()))
+    finished = change.read("finished_sessions", buckets)
+    spans = materialize(_spans_to_merge(passes, change.read("open_sessions"), finished))
+    latest = spans.where(F.col("ended_on") <= instant(now)).agg(F.max("ended_on")).first()[0] or datetime.min
+    latest = max(latest, datetime.fromisoformat(change.store.note(_LATEST_ARRIVAL) or latest.isoformat()))
     sessions = _extent(spans, "import_guid", "session").withColumns(
         {"session_key": fingerprint("import_guid", "started_on"), "settled_on": F.col("ended_on") + QUIET_PERIOD}
     )
-    over = F.col("settled_on") < instant(clock)
-    change.delete("finished_sessions", spans.where("signalled"))
-    change.append("finished_sessions", sessions.where(over))
+    over = F.col("settled_on") < instant(latest)
+    standing = finished.join(spans.where("signalled"), "session_key", "left_anti")
+    change.replace("finished_sessions", standing.unionByName(sessions.where(over).drop("session")), buckets)
     change.replace("open_sessions", sessions.where(~over))
-    change.note(_CLOCK, clock.isoformat())
+    change.note(_LATEST_ARRIVAL, latest.isoformat())
 
 
 def _spans_to_merge(passes: DataFrame, still_open: DataFrame, finished: DataFrame) -> DataFrame:

@@ -1,40 +1,46 @@
 """Running totals: passes into nights, and species into genera and groups.
 
-Both are streaming aggregations, so a batch costs in proportion to its own size and writes only the rows that
-it changes. Their state has one entry per row kept; on a cluster, hold it in the RocksDB state store.
+The queries hold no state. Each batch is summed on its own and added to the buckets of the imports that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from refrange.functions.keys import context_key, fingerprint, has_context
 from refrange.operators import rollup
 from refrange.operators.taxonomy import lineage
-from refrange.schemas import SERIES
-from refrange.sources.store import Store
+from refrange.schemas import TABLES, conform
+from refrange.sources.store import Change, Store
 from refrange.sources.workspace import materialize
+from refrange.streaming.reference_set import store_with_lists
 from refrange.streaming.runner import Source, start
 
 
 def start_nights(source: Source, store: Store) -> StreamingQuery:
-    """Keep ``live_nights`` current as passes arrive. A night that comes in many batches is still one row."""
-    waiting = source.read(store.spark, "passes").where(rollup.is_waiting() & rollup.has_valid_position())
-    groups = (
-        rollup.with_night(waiting, store.read("taxa"))
-        .groupBy("night", *SERIES)
-        .agg(*rollup.night_totals(), F.max("created_on").alias("last_arrival"))
-    )
-    nights = rollup.as_nights(groups, F.col("last_arrival"))
-    return start("nights", nights, source, store, lambda change, rows: change.upsert("live_nights", rows))
+    """Count unprocessed passes in ``live_nights`` the moment they arrive; a night in many batches is still one row.
+
+    The passes are stored too, so the next maintenance run brings them into the nights that reports read.
+    """
+
+    def count(change: Change, passes: DataFrame) -> None:
+        waiting = passes.where(rollup.is_waiting())
+        change.append("passes", waiting)
+        nightly = rollup.with_night(waiting.where(rollup.has_valid_position()), change.read("taxa"))
+        rows = nightly.selectExpr("*", "id AS first_pass_id", "1 AS pass_rows", "number_of_bats AS passes")
+        totals = {"first_pass_id": F.min("first_pass_id"), "pass_rows": F.sum("pass_rows"), "passes": F.sum("passes")}
+        _add_to(change, "live_nights", rows, change.buckets_of("live_nights", waiting), totals)
+
+    return start("nights", source.read(store.spark, "passes"), source, store, count)
 
 
 def stream_nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored passes, and return the nightly counts kept from those that were waiting."""
-    store = Store.copy_of(spark, data_dir)
-    start_nights(Source.replaying(store.read("passes")), store).awaitTermination()
+    """Stream the stored passes into an empty store, and return the nightly counts of those that were waiting."""
+    source = Store.open(spark, data_dir)
+    store = store_with_lists(source)
+    start_nights(Source.replaying(source.read("passes")), store).awaitTermination()
     return current_nights(store)
 
 
@@ -44,8 +50,8 @@ def current_nights(store: Store) -> DataFrame:
         "import_guid",
         "taxa_taxon_list_id",
         "external_key",
-        "date_start AS night",
-        "location_name",
+        "night",
+        "detector_identity AS location_name",
         "pass_rows",
         "passes",
     )
@@ -53,23 +59,30 @@ def current_nights(store: Store) -> DataFrame:
 
 def start_taxon_totals(source: Source, store: Store) -> StreamingQuery:
     """Keep ``taxon_totals`` current: per detector and night, each taxon's passes with two levels below it."""
-    counts_towards = lineage(store.read("taxa")).selectExpr(
-        "taxon_id AS taxa_taxon_list_id", "ancestor_id AS taxon_id", "depth = 0 AS is_own"
-    )
-    totals = (
-        source.read(store.spark, "new_nights")
-        .where(has_context())
-        .withColumn("context", context_key())
-        .join(materialize(counts_towards), "taxa_taxon_list_id")
-        .groupBy(fingerprint("context", "taxon_id").alias("total_key"), "taxon_id", "import_guid", "date_start")
-        .agg(
-            F.min("id").alias("first_night_id"),
-            F.sum(F.when(F.col("is_own"), F.col("passes")).otherwise(0)).alias("own_passes"),
-            F.sum("passes").alias("passes_summed"),
-            (~F.bool_or("is_own")).alias("autogenerated"),
+    counts_towards = materialize(
+        lineage(store.read("taxa")).selectExpr(
+            "taxon_id AS taxa_taxon_list_id", "ancestor_id AS taxon_id", "depth > 0 AS autogenerated"
         )
     )
-    return start("taxon_totals", totals, source, store, lambda change, rows: change.upsert("taxon_totals", rows))
+
+    def add(change: Change, nights: DataFrame) -> None:
+        placed = nights.where(has_context()).withColumn("context", context_key())
+        shares = {
+            "total_key": fingerprint("context", "taxon_id"),
+            "first_night_id": F.col("id"),
+            "own_passes": F.expr("if(autogenerated, 0, passes)"),
+            "passes_summed": F.col("passes"),
+        }
+        totals = {
+            "first_night_id": F.min("first_night_id"),
+            "own_passes": F.sum("own_passes"),
+            "passes_summed": F.sum("passes_summed"),
+            "autogenerated": F.bool_and("autogenerated"),
+        }
+        rows = placed.join(counts_towards, "taxa_taxon_list_id").withColumns(shares)
+        _add_to(change, "taxon_totals", rows, change.buckets_of("taxon_totals", placed), totals)
+
+    return start("taxon_totals", source.read(store.spark, "new_nights"), source, store, add)
 
 
 def stream_taxon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +94,10 @@ def stream_taxon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_taxon_totals(store: Store) -> DataFrame:
     return store.read("taxon_totals").drop("total_key")
+
+
+def _add_to(change: Change, table: str, rows: DataFrame, buckets: list[int], totals: dict[str, Column]) -> None:
+    """Combine ``rows`` with the stored ones that equal them in every column but the ``totals``."""
+    both = change.read(table, buckets).union(conform(rows, TABLES[table]))
+    groups = both.groupBy(*[name for name in both.columns if name not in totals])
+    change.replace(table, groups.agg(*[total.alias(name) for name, total in totals.items()]), buckets)

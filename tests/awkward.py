@@ -209,4 +209,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "night_uploads": lines(builders.night_line, NIGHT_CELL_CHOICES, "mmnnoy"),
         "pass_uploads": lines(builders.pass_line, PASS_CELL_CHOICES, "pppqz"),
+        **_receiving_database(chance),
+    }
+
+
+def _receiving_database(chance: random.Random) -> dict[str, list[dict]]:
+    """Samples and occurrences share their numbers, and many links lead nowhere."""
+    ids = range(9001, 9701)
+    values = [{"attribute_id": chance.choice([1, 2, 3, 4, 5, 99]), "owner_id": chance.choice(ids)} for _ in range(2000)]
+    return {
+        "public_attributes": builders.PUBLIC_ATTRIBUTES,
+        "public_samples": [builders.public_sample(id) for id in chance.sample(ids, 500)],
+        "public_occurrences": [builders.public_occurrence(id, chance.choice(ids)) for id in chance.sample(ids, 600)],
+        "public_values": [row | {"id": id, "value": "1"} for id, row in enumerate(values)],
     }

@@ -56,6 +56,13 @@ TERMS = [
     ]
 ]
 UPLOADERS = [{"id": 1, "surname": "System"}, {"id": 7, "surname": "Quill", "first_name": "Ash"}]
+PUBLIC_ATTRIBUTES = [
+    {"id": 1, "owner_type": "sample", "column_name": "detector_model"},
+    {"id": 2, "owner_type": "sample", "column_name": "rainfall_id"},
+    {"id": 3, "owner_type": "occurrence", "column_name": "passes"},
+    {"id": 4, "owner_type": "sample"},
+    {"id": 5, "owner_type": "occurrence"},
+]
 
 _SHARED = {
     "sensitivity": 1,
@@ -128,6 +135,17 @@ def candidate(id, passes, **others):
     }
 
 
+def public_sample(id, **others):
+    place = {"sref": "SU 12 34", "sref_system": "OSGB"}
+    dates = {"date_start": EVENING, "date_end": EVENING, "date_type": "D"}
+    return {"id": id, "website_id": 1, "survey_id": 1, **place, **dates, "record_status": "C", **others}
+
+
+def public_occurrence(id, sample_id, **others):
+    destination = {"website_id": 1, "survey_id": 1, "record_status": "C"}
+    return {"id": id, "sample_id": sample_id, "taxa_taxon_list_id": 15, **destination, **others}
+
+
 def upload(import_guid="a", kind="nights", **others):
     return {"import_guid": import_guid, "kind": kind, "created_on": ARRIVED, "created_by_id": 7, **others}
 

@@ -9,7 +9,14 @@ import pytest
 
 from refrange import Store, build_session
 from tests.awkward import awkward_tables
-from tests.builders import TAXA, TERMS, UPLOADERS, write_tables
+from tests.builders import RUN_TIME, TAXA, TERMS, UPLOADERS, write_tables
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pinned_run_time():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("REFRANGE_AS_OF", RUN_TIME.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +30,9 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Tests look at the plans of all that a job has run, which Spark keeps even though no page shows them.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "2000",
         # A zone with summer time, far from UTC, would show any dependence on the session's.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -34,6 +44,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

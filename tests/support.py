@@ -6,6 +6,8 @@ import csv
 import io
 import itertools
 import math
+import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -68,6 +70,49 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Recording:
+    """The final plans of the queries that a block ran, writes included, and the rows that their scans returned."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.plans: list[str] = []
+        self._spark, self._name, self._executions = spark, uuid.uuid4().hex, []
+        self._history = spark._jsparkSession.sharedState().statusStore()
+
+    def __enter__(self) -> Recording:
+        self._first = self._latest_execution() + 1
+        self._spark.sparkContext.setJobDescription(self._name)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.sparkContext.setJobDescription(None)
+        for number in range(self._first, self._latest_execution() + 1):
+            found = self._history.execution(number)
+            # A stream describes its batches itself.
+            if found.isDefined() and re.search(f"{self._name}|runId = ", found.get().description()):
+                self._executions.append(number)
+                self.plans.append(found.get().physicalPlanDescription().split("== Initial Plan ==")[0])
+
+    def scans(self, table: str) -> list[int]:
+        """The number of rows from each scan of a store's table."""
+        counts = []
+        for number in self._executions:
+            measured = dict(re.findall(r"(\d+) -> ([\d,]+)", self._history.executionMetrics(number).mkString(";")))
+            for node in _items(self._history.planGraph(number).allNodes()):
+                if node.name().startswith("Scan parquet") and re.search(rf"/{table}(\.parquet|/rows-)", node.desc()):
+                    (rows,) = [each for each in _items(node.metrics()) if each.name() == "number of output rows"]
+                    counts.append(int(measured.get(str(rows.accumulatorId()), "0").replace(",", "")))
+        return counts
+
+    def _latest_execution(self) -> int:
+        self._spark._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        known = self._history.executionsList()
+        return -1 if known.isEmpty() else known.last().executionId()
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(place) for place in range(sequence.size())]
+
+
 def evaluate(spark: SparkSession, schema: str, inputs: list, *expressions: Column) -> list:
     """The expressions' values for each input row, in order. Single values need not be wrapped in tuples."""
     rows = [value if isinstance(value, tuple) else (value,) for value in inputs]

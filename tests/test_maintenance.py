@@ -1,6 +1,6 @@
 """Rolling up, summing the taxonomy, and keeping the store current."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from refrange import Store
 from refrange.operators.audits import link_problems, stale_totals
 from refrange.plain_sql import expand
-from refrange.plans.maintenance.nights import add_missing_ancestors, upsert_nights
+from refrange.plans import run_time
+from refrange.plans.maintenance.checklist import revise_checklist
+from refrange.plans.maintenance.nights import add_missing_ancestors, merge_nights, save_submitted_nights, upsert_nights
 from refrange.plans.maintenance.passes import fold_in_late_passes, link_passes_to_nights, roll_up_ready
 from refrange.plans.maintenance.scheduled import maintain
 from refrange.plans.studies.patterns import sum_full_taxonomy
 from refrange.schemas import META
-from tests.builders import RUN_TIME, night, single_pass, taxon
+from tests.builders import RUN_TIME, TAXA, night, single_pass, taxon
 from tests.support import assert_same_rows, contents, sql_session, stopping_at_commit, values
 
 MAINTAINED_TABLES = ("nights", "new_nights", "passes", "map_squares")
@@ -67,6 +69,87 @@ def test_two_rows_for_one_night_merge_into_the_published_one(make_store):
     assert values(store.read("passes"), "night_id") == [2, 2, 2]
 
 
+def test_a_regenerated_parent_keeps_its_link_and_a_merged_one_is_listed_for_withdrawal(make_store):
+    typed = [night(1, 13), night(2, 4, 0, autogenerated=True, occurrence_id=800)]
+    rolled = [night(7, occurrence_id=900), night(8, occurrence_id=901)]
+    passes = [single_pass(id, processed=id < 9, night_id=id) for id in (7, 8, 9)]
+    store = make_store(nights=typed + rolled, passes=passes)
+    maintain(store, RUN_TIME)
+    assert values(store.read("nights"), "id", "occurrence_id") == [(1, None), (2, 800), (7, 900)]
+    assert values(store.read("withdrawals"), "occurrence_id", "night_id") == [(901, 8)]
+
+
+def test_a_private_mark_outlives_its_night_until_the_passes_that_name_it_are_rebuilt(make_store):
+    named_from_elsewhere = single_pass(1, processed=True, night_id=7, import_guid="b")
+    store = make_store(nights=[night(7)], new_nights=[night(7, sensitivity=3)], passes=[named_from_elsewhere])
+    maintain(store, RUN_TIME)
+    with store.commit() as change:
+        change.append("passes", make_store(passes=[single_pass(2, import_guid="b")]).read("passes"))
+    maintain(store, RUN_TIME)
+    assert values(store.read("nights"), "import_guid", "passes", "sensitivity") == [("b", 2, 3)]
+
+
+def test_merged_edits_are_summed_again_in_their_old_and_their_new_import(make_store):
+    parent = night(3, 4, 0, autogenerated=True, passes_summed=2)
+    store = make_store(nights=[night(1, 13), night(2, 14), parent])
+    merge_nights(store, make_store(new_nights=[night(1, 13, 500, import_guid="b")]).read("new_nights"))
+    assert maintain(store, RUN_TIME)
+    assert totals(store) == [(4, 0, 1), (4, 0, 500), (13, 500, 500), (14, 1, 1)]
+
+
+def test_submitted_nights_are_placed_or_refused_and_saved_once(spark, make_store, tmp_path):
+    greenwich, unplaced = {"x": 0.0, "y": 6_706_000.0}, {"easting": None, "northing": None}
+    submitted = [
+        night(1, import_guid="b", easting=1, day_of_year=9),
+        night(2, temperature_c=45.01),
+        night(3, entered_sref="SU123", detector_model=" \t"),
+        night(4, entered_sref="0, 0", entered_sref_system="4326"),
+        night(5, 777, entered_sref="by the gate", geom=greenwich, **unplaced),
+        night(6, geom=greenwich),
+    ]
+    source = make_store(nights=[night(1, occurrence_id=900, import_guid="old"), night(2)], new_nights=submitted)
+    saved = save_submitted_nights(spark, source.folder, tmp_path)
+    assert values(saved.selectExpr("id", "action", "day_of_year", "easting DIV 1000", "CAST(x / 1000 AS int)")) == [
+        (1, "updated", 152, 412, -202),
+        (2, "rejected", None, None, None),
+        (3, "rejected", None, None, None),
+        (4, "inserted", 152, None, None),
+        (5, "inserted", 152, 538, 0),
+        (6, "inserted", 152, 412, 0),
+    ]
+    store, tables = Store(spark, tmp_path), ("nights", "new_nights", "rejected_nights", "pending_imports")
+    assert values(store.read("rejected_nights"), "id", "reasons") == [
+        (2, ["invalid temperature_c"]),
+        (3, ["empty detector_model", "unreadable entered_sref"]),
+    ]
+    assert values(store.read("pending_imports")) == ["a", "b", "old"]
+    assert values(store.read("nights"), "id", "occurrence_id", "temperature_c")[:2] == [(1, 900, None), (2, None, None)]
+    first_run = contents(store, *tables)
+    save_submitted_nights(spark, source.folder, tmp_path)
+    assert contents(store, *tables) == first_run
+
+
+def test_a_species_moved_to_another_genus_takes_its_passes_along(make_store):
+    old_parent = night(2, 4, 0, autogenerated=True, occurrence_id=800)
+    store = make_store(nights=[night(1, 13, 6, occurrence_id=900), old_parent, night(3, 777, external_key="KEPT")])
+    revised = [taxon(13, 15, external_key="NEW") if row["id"] == 13 else row for row in TAXA]
+    checklist = make_store(taxa=revised).read("taxa")
+    revise_checklist(store, checklist, RUN_TIME)
+    shown = values(store.read("nights"), "external_key", "passes_summed", "occurrence_id")
+    assert shown == [("K15", 6, None), ("KEPT", None, None), ("NEW", 6, 900)]
+    assert values(store.read("withdrawals"), "occurrence_id") == [800]
+    first_run = contents(store, "nights", "withdrawals")
+    revise_checklist(store, checklist, RUN_TIME + timedelta(days=1))
+    assert contents(store, "nights", "withdrawals") == first_run
+
+
+def test_jobs_run_at_the_present_time_unless_they_are_given_one(monkeypatch):
+    assert run_time() == RUN_TIME
+    monkeypatch.delenv("REFRANGE_AS_OF")
+    assert abs(run_time().replace(tzinfo=timezone.utc) - datetime.now(timezone.utc)) < timedelta(minutes=1)
+    assert run_time(RUN_TIME) == RUN_TIME
+
+
 def test_a_stopped_run_ends_as_an_unbroken_one_and_a_second_changes_nothing(spark, awkward_dir):
     unbroken, stopped = Store.copy_of(spark, awkward_dir), Store.copy_of(spark, awkward_dir)
     assert maintain(unbroken, RUN_TIME)
@@ -78,6 +161,9 @@ def test_a_stopped_run_ends_as_an_unbroken_one_and_a_second_changes_nothing(spar
     assert contents(stopped, *MAINTAINED_TABLES) == contents(unbroken, *MAINTAINED_TABLES)
     for table in stopped.read_all("nights", "passes", "map_squares"):
         assert table.count() == table.select("id").dropna().distinct().count()
+    kept, listed = (set(values(table, "occurrence_id")) for table in stopped.read_all("nights", "withdrawals"))
+    assert listed and not kept & listed
+    assert kept | listed == set(values(Store(spark, awkward_dir).read("nights"), "occurrence_id"))
 
 
 def test_rebuilt_imports_pass_the_audits(spark, typical_dir):
@@ -134,11 +220,11 @@ def test_late_passes_update_their_night_once(make_store):
     store = make_store(passes=done + late, nights=[night(7, passes=2, occurrence_id=900), night(8), night(9)])
 
     merged = fold_in_late_passes(store, RUN_TIME)
-    shown = values(merged, "action", "added", "passes", "occurrence_id")
-    assert shown == [("insert", 1, 1, None), ("update", 4, 7, 900)]
+    shown = values(merged, "action", "added", "passes", "stored_passes", "occurrence_id")
+    assert shown == [("insert", 1, 1, 1, None), ("update", 4, 7, 6, 900)]
     stored = values(store.read("nights"), "id", "passes", "occurrence_id")
-    assert stored[:2] == [(7, 7, 900), (9, 1, None)]
-    assert values(store.read("passes"), "night_id") == [7, 7, 7, stored[2][0]]
+    assert stored[:3] == [(7, 6, 900), (8, 1, None), (9, 1, None)]
+    assert values(store.read("passes"), "night_id") == [7, 7, 8, stored[3][0]]
 
     first_run = contents(store, "nights", "passes")
     assert fold_in_late_passes(store, RUN_TIME).isEmpty()

@@ -8,9 +8,11 @@ import pytest
 from refrange import Store
 from refrange.operators.publication import SAMPLE_KEY, PublicationSettings
 from refrange.plain_sql import expand
+from refrange.plans.maintenance.passes import fold_in_late_passes
+from refrange.plans.maintenance.scheduled import maintain
 from refrange.plans.publication.previews import public_distribution_atlas, publish_attributes, publish_samples
 from refrange.plans.publication.publish import PUBLIC_TABLES, publish, publish_records
-from tests.builders import night
+from tests.builders import RUN_TIME, night, single_pass
 from tests.support import assert_same_rows, contents, sql_session, stopping_at_commit, values
 
 SETTINGS = PublicationSettings(website_id=12, survey_id=34)
@@ -66,6 +68,17 @@ def test_nothing_is_published_twice(make_store):
     assert contents(store, "nights", "publication_failures", *PUBLIC_TABLES) == first_run
 
 
+def test_late_passes_do_not_send_a_published_night_out_again(make_store):
+    passes = [single_pass(7, processed=True, night_id=7), single_pass(8, processed=True, night_id=8), single_pass(9)]
+    store = make_store(nights=[night(7), night(8, occurrence_id=900)], passes=passes)
+    fold_in_late_passes(store, RUN_TIME)
+    publish(store, SETTINGS)
+    maintain(store, RUN_TIME)
+    publish(store, SETTINGS)
+    assert values(store.read("nights"), "id", "passes", "occurrence_id") == [(8, 3, 900)]
+    assert store.read("published_occurrences").isEmpty()
+
+
 def test_a_later_batch_joins_the_sample_published_before(make_store):
     store = make_store(nights=NIGHTS)
     for batch in (1, 2):

@@ -1,6 +1,7 @@
 """The shape of the plans: what is pushed down, broadcast and shuffled, and what happens to a hot key."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from refrange.catalogue import jobs
 from refrange.functions import filters
 from refrange.operators.candidates import score_candidates
+from refrange.operators.cohorts import Cohorts
+from refrange.operators.envelopes import point_envelope
 from refrange.operators.joins import (
     MOST_LISTED_VALUES,
     MOST_MAP_ENTRIES,
@@ -18,14 +21,17 @@ from refrange.operators.joins import (
     with_values_in,
 )
 from refrange.operators.numbering import with_new_ids, with_position
-from refrange.operators.rollup import link_passes, night_key, roll_up, with_night
+from refrange.operators.publication import PublicationSettings
+from refrange.operators.rollup import import_status, link_passes, night_key, roll_up, with_countable, with_night
 from refrange.operators.taxonomy import sum_hierarchy
 from refrange.plain_sql import plain_sql
-from refrange.plans.analysis.single import analyse_import
+from refrange.plans.maintenance.scheduled import maintain
+from refrange.plans.publication.publish import publish
+from refrange.schemas import FILTERS
 from refrange.sources.store import read_table, read_tables
 from refrange.sources.workspace import materialize
-from tests.builders import night
-from tests.support import assert_same_rows, executed_plan, settings, sql_session, values
+from tests.builders import EVENING, RUN_TIME, candidate, night, single_pass
+from tests.support import Recording, assert_same_rows, executed_plan, settings, sql_session, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Thresholds scaled down so that a few thousand rows count as a hot key.
@@ -59,14 +65,66 @@ def test_cohort_filters_reach_the_scan(spark, typical_dir):
         assert bound in pushed
 
 
-def test_one_target_filters_every_scan_of_the_nights(make_store):
-    store = make_store(nights=[night(1), night(2, import_guid="b")])
-    with settings(store.spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        scans = re.findall(r"nights\.parquet.*?PushedFilters: \[(.*?)\]", executed_plan(analyse_import(store, "a")))
-    of_own_rows = {pushed for pushed in scans if "EqualTo(import_guid,a)" in pushed}
-    of_cohort = {pushed for pushed in scans if "LessThanOrEqual(easting,512500)" in pushed}
-    assert of_own_rows and of_cohort
-    assert of_own_rows | of_cohort == set(scans)
+def test_the_bounds_of_all_requests_reach_the_scan_of_their_cohorts(spark, make_store):
+    asked = {"kind": "import", "filter_spatial_km": 100}
+    requests = [asked | {"id": id, "import_guid": name} for id, name in enumerate("ab")]
+    store = make_store(nights=[night(1), night(2, import_guid="b", easting=500_000)], analysis_requests=requests)
+    with Recording(spark) as ran:
+        jobs()["analyse_imports"](spark, store.folder)
+    scans = re.findall(r"nights\.parquet.*?PushedFilters: \[(.*)\], ReadSchema", "\n".join(ran.plans))
+    bounds = ("GreaterThanOrEqual(easting,312500)", "LessThanOrEqual(easting,600000)", "(pass_definition_id,101)")
+    assert sorted("In(import_guid" in pushed for pushed in scans) == [False, True, True]
+    assert any(all(bound in pushed for bound in bounds) for pushed in scans)
+
+
+@pytest.mark.parametrize("name", ["analyse_imports", "analyse_samples"])
+def test_a_report_scans_the_nights_three_times_even_if_some_are_misdated(spark, misdated_dir, name):
+    with Recording(spark) as ran:
+        jobs()[name](spark, misdated_dir)
+    assert len(ran.scans("nights")) == 3
+
+
+def test_a_misdated_night_does_not_change_the_estimates_of_other_taxa(spark, make_store):
+    nights = [night(id, easting=id, date_start=EVENING + timedelta(id % 3)) for id in range(20_000)]
+    misdated = [night(-1, 10, day_of_year=1)]
+    stores = [make_store(nights=nights + more) for more in ([], misdated)]
+    sizes = [jobs()["approx_range_sizes"](spark, store.folder).where("external_key = 'K15'") for store in stores]
+    assert values(sizes[0]) == values(sizes[1])
+
+
+def test_one_changed_import_costs_a_small_share_and_leaves_plain_scans(spark, make_store):
+    imports = [f"import {number}" for number in range(200)]
+    passes = [single_pass(id, import_guid=imports[id // 10], detector_identity=str(id)) for id in range(2000)]
+    store = make_store(passes=passes)
+    maintain(store, RUN_TIME)
+    with store.commit() as change:
+        change.append("passes", make_store(passes=[single_pass(-1, import_guid=imports[0])]).read("passes"))
+    with Recording(spark) as ran:
+        assert maintain(store, RUN_TIME)
+    for table in ("nights", "passes"):
+        scans = ran.scans(table)
+        assert len(scans) <= 3 and 0 < sum(scans) < 0.35 * len(passes), scans
+
+    publish(store, PublicationSettings())
+    with settings(spark, NO_BROADCASTS):
+        for table in store.read_all("nights", "passes"):
+            assert not re.search("Join|Exchange", executed_plan(table))
+
+
+def test_an_import_with_most_of_the_passes_is_picked_out_by_many_tasks(spark, awkward_dir):
+    passes = with_hot_copies(read_table(spark, awkward_dir, "passes"), "NOT processed")
+    with settings(spark, WITHOUT_ADAPTIVE_HELP):
+        assert largest_task_share(with_countable(passes, import_status(passes, RUN_TIME))) < 0.3
+
+
+def test_a_cell_with_most_of_the_nights_is_matched_by_many_tasks(spark, make_store):
+    store = make_store(nights=[night(1)], candidates=[candidate(1, 5, filter_spatial_km=100)])
+    nights, candidates = store.read_all("nights", "candidates")
+    targets = candidates.select("pass_definition_id", *FILTERS, *point_envelope())
+    with settings(spark, WITHOUT_ADAPTIVE_HELP):
+        matches = Cohorts(targets, ["pass_definition_id"]).match(with_hot_copies(nights, "true"))
+        assert largest_task_share(matches) < 0.3
+        assert matches.count() == 200_001
 
 
 def test_few_candidates_are_broadcast_and_many_are_shuffled(spark, typical_dir):
@@ -105,7 +163,7 @@ def test_a_night_with_most_of_the_passes_is_linked_by_many_tasks(spark, awkward_
     nightly = materialize(with_night(with_hot_copies(passes, "NOT processed"), taxa))
     groups = roll_up(nightly).select(night_key().alias("night_key"), F.col("first_pass_id").alias("id"))
     with settings(spark, WITHOUT_ADAPTIVE_HELP):
-        assert largest_task_share(link_passes(nightly, groups)) < 0.3
+        assert largest_task_share(link_passes(nightly, groups, F.lit(True))) < 0.3
 
 
 def test_a_detector_night_with_most_of_the_rows_is_summed_by_many_tasks(spark, awkward_dir):

@@ -69,6 +69,29 @@ def test_uploads_reach_their_reports_through_a_stop_at_every_stage(spark, make_s
     assert values(next_day)[1] == ("loading", "passes", 2, 0, 1, True, 1, 1)
 
 
+def test_rolled_up_nights_edited_to_private_or_blurred_stay_so_after_late_passes(spark, make_store, tmp_path):
+    series = {7: {"detector_identity": "D1"}, 8: {"detector_identity": "D2", "lat": 52.5}}
+    source = make_store(
+        nights=[night(7), night(8)],
+        new_nights=[night(7, sensitivity=3), night(8, sensitivity=2)],
+        passes=[single_pass(id, processed=True, night_id=id, **cells) for id, cells in series.items()],
+    )
+    upload_to_report(spark, source.folder, tmp_path)
+    store, late = Store(spark, tmp_path), [single_pass(id + 10, **cells) for id, cells in series.items()]
+    with store.commit() as change:
+        change.append("passes", make_store(passes=late).read("passes"))
+    upload_to_report(spark, source.folder, tmp_path)
+    assert values(store.read("nights"), "id", "passes", "sensitivity") == [(7, 2, 3), (8, 2, 2)]
+    assert values(store.read("published_occurrences"), "sref", "location_name") == [("SO88", None)]
+
+
+def test_nights_with_only_a_typed_reference_are_placed_and_ranked(spark, make_store, tmp_path):
+    unplaced = {"easting": None, "northing": None}
+    source = make_store(nights=[night(1, **unplaced)], new_nights=[night(2, import_guid="b", **unplaced)])
+    assert values(upload_to_report(spark, source.folder, tmp_path), "import_guid", "scored") == [("a", 1), ("b", 1)]
+    assert values(Store(spark, tmp_path).read("nights"), "easting", "northing") == [(412_500, 134_500)] * 2
+
+
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch, capsys):
     """Runs a command line on a store in the test's folder and session, and returns what it prints."""
@@ -105,7 +128,9 @@ def test_from_an_empty_folder_to_published_records(spark, run, tmp_path):
     run("export-nights {tmp}/export")
     assert len([row for row in csv_rows(tmp_path / "export") if row["occurrence_id"]]) == 2
     run("stream nights --source {tmp}/arrivals")
-    assert values(Store(spark, tmp_path / "store").read("live_nights"), "entered_sref") == ["51.5N 2.25W"]
+    assert values(Store(spark, tmp_path / "store").read("live_nights"), "passes") == [1]
+    run("maintain")
+    assert "51.5N 2.25W" in run("analyse-import a")
 
 
 def test_passes_from_a_landing_folder_reach_their_report(spark, make_store, run, tmp_path):

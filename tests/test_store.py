@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from refrange import Store
 from refrange.plans.listings.exports import export_nights, export_within_night_passes
 from refrange.sources.csv_files import read_csv
-from refrange.sources.store import ConcurrentChange
+from refrange.sources.store import BUCKETS_SETTING, ConcurrentChange
 from refrange.sources.workspace import materialize, shared_folder, short_lived_interims, side_by_side
 from tests.builders import night, single_pass
 from tests.support import csv_rows, settings, stopping_at_commit, values
@@ -21,51 +21,56 @@ def store(make_store):
     return make_store(nights=[night(id, passes=id) for id in (1, 2, 3)])
 
 
-def rows(spark, **passes_by_id):
-    return spark.createDataFrame([(int(id[1:]), n) for id, n in passes_by_id.items()], "id long, passes long")
+def rows(spark, import_guid="a", **passes_by_id):
+    given = [(int(id[1:]), passes, import_guid) for id, passes in passes_by_id.items()]
+    return spark.createDataFrame(given, "id long, passes long, import_guid string").coalesce(1)
 
 
 def counts(store):
     return dict(values(store.read("nights"), "id", "passes"))
 
 
-def test_changes_apply_in_order(spark, store):
+def test_rows_are_replaced_by_key_and_appended(spark, store):
     with store.commit() as change:
         change.upsert("nights", rows(spark, n1=10, n4=40))
-        change.delete("nights", rows(spark, n2=0, n4=0, n5=0))
-        change.append("nights", rows(spark, n5=50))
-    assert counts(store) == {1: 10, 3: 3, 5: 50}
+        change.append("nights", rows(spark, "b", n5=50))
+    assert counts(store) == {1: 10, 2: 2, 3: 3, 4: 40, 5: 50}
     with store.commit() as change:
-        change.upsert("nights", rows(spark, n2=20, n5=55))
-    assert values(store.read("nights"), "id", "passes") == [(1, 10), (2, 20), (3, 3), (5, 55)]
+        change.replace("nights", None, change.buckets_of("nights", rows(spark, n1=0)))
+    assert counts(store) == {5: 50}
 
 
-def test_updates_set_some_columns_until_the_row_is_replaced(make_store):
-    store = make_store(passes=[single_pass(id, bats=id, night_id=5) for id in (1, 2, 3, 4)])
-    original = store.read("passes")
-    with store.commit() as change:
-        change.update("passes", original.where("id < 4").withColumn("night_id", F.lit(6)).drop("number_of_bats"))
-        change.update("passes", original.where("id = 2").withColumn("night_id", F.lit(None)))
-        change.upsert("passes", original.where("id = 3"))
-    assert values(store.read("passes"), "number_of_bats", "night_id") == [(1, 6), (2, None), (3, 5), (4, 5)]
-
-
-def test_compaction_keeps_the_rows_and_drops_the_join(spark, store):
+def test_only_the_touched_buckets_are_written_and_compacted(spark, store):
+    for id in ("n4", "n5"):
+        with store.commit() as change:
+            change.append("nights", rows(spark, "b", **{id: 0}))
+    others = {name for name in store.read("nights").inputFiles() if "bucket=" in name}
     with store.commit() as change:
         change.upsert("nights", rows(spark, n1=10))
-    store.compact("nights")
-    assert counts(store) == {1: 10, 2: 2, 3: 3}
-    assert len({Path(name).parent for name in store.read("nights").inputFiles()}) == 1
-    with store.commit() as change:
-        change.delete("nights", rows(spark, n3=0))
-    assert counts(store) == {1: 10, 2: 2}
+    own = {name for name in store.read("nights").inputFiles() if "bucket=" in name} - others
+    store.compact("nights", most_folders=1)
+    compacted = {name for name in store.read("nights").inputFiles() if "bucket=" in name}
+    assert (len(others), len(own), len(compacted), own < compacted) == (2, 1, 2, True)
+    assert counts(store) == {1: 10, 2: 2, 3: 3, 4: 0, 5: 0}
+
+
+def test_a_store_and_its_copies_keep_their_number_of_buckets(spark, store, tmp_path):
+    spark.conf.set(BUCKETS_SETTING, "3")
+    try:
+        store.compact("nights")
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    copy = Store.copy_of(spark, store.folder, tmp_path)
+    with copy.commit() as change:
+        change.upsert("nights", rows(spark, n1=10))
+    assert (copy.note("buckets"), values(copy.read("nights"), "passes")) == (3, [2, 3, 10])
 
 
 def test_a_commit_that_does_not_finish_changes_nothing(spark, store):
     with stopping_at_commit(), store.commit() as change:
         change.replace("nights", rows(spark, n9=9))
     with pytest.raises(Exception, match="disk full"), store.commit() as change:
-        change.delete("nights", rows(spark, n1=0))
+        change.replace("nights", None)
         change.append("passes", spark.range(1).selectExpr("CAST(raise_error('disk full') AS bigint) AS id"))
     assert counts(store) == {1: 1, 2: 2, 3: 3}
 
@@ -124,6 +129,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_local_session_works_in_the_folder_that_its_caller_names(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "warehouse"}, sparkContext=context)
+    monkeypatch.setenv("REFRANGE_WORK_DIR", "chosen")
+    assert shared_folder(session) == "chosen"
+    monkeypatch.delenv("REFRANGE_WORK_DIR")
+    assert shared_folder(session) == "warehouse/refrange-work"
+
+
 def test_exported_nights_read_back_exactly(spark, make_store, tmp_path):
     # Text made up to trip a CSV writer.
     notes = [None, "", " ", " a ", '"', '""', 'a,"b"\\', "\\", "a\r\nb", "a\rb", "\n", "#x", "null", "é😀", "\x00"]

@@ -11,13 +11,14 @@ import pytest
 
 from refrange import Store
 from refrange.plain_sql import plain_sql
+from refrange.plans.analysis.single import analyse_import
+from refrange.plans.maintenance.scheduled import maintain
 from refrange.schemas import PASS_LINES
-from refrange.streaming import distribution, ingest, publication, scores, sessions, totals
+from refrange.streaming import distribution, ingest, publication, reference_set, scores, sessions, totals
 from refrange.streaming.runner import Source
-from tests.builders import ARRIVED, candidate, night, pass_line, single_pass, upload, write_rows
-from tests.support import assert_same_rows, settings, sql_session, stopping_at_commit, values
+from tests.builders import ARRIVED, RUN_TIME, candidate, night, pass_line, single_pass, upload, write_rows
+from tests.support import assert_same_rows, sql_session, stopping_at_commit, values
 
-STATE_IN_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 # For each stream: the table that arrives, how to start it, and how to read its outcome.
 STREAMS = {
     "stream_pass_ingest": ("pass_uploads", ingest.start_pass_ingest, ingest.ingest_tally),
@@ -56,13 +57,56 @@ def test_shuffled_arrivals_and_two_crashes_change_nothing(spark, awkward_dir, de
     assert_same_rows(outcome(store), sql_session(awkward_dir).execute(plain_sql()[name]))
 
 
-def test_a_replay_comes_in_several_batches(spark, awkward_dir):
-    store = Store.copy_of(spark, awkward_dir)
-    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": STATE_IN_HEAP}):
-        query = totals.start_nights(Source.replaying(store.read("passes")), store)
-        query.awaitTermination()
-    assert len([batch for batch in query.recentProgress if batch.numInputRows]) == 3
-    assert_same_rows(totals.current_nights(store), sql_session(awkward_dir).execute(plain_sql()["stream_nights"]))
+@pytest.mark.parametrize("name", ["stream_nights", "stream_taxon_totals"])
+def test_a_replay_comes_in_several_batches_and_leaves_no_state(spark, awkward_dir, name):
+    (table, start, outcome), store = STREAMS[name], Store.copy_of(spark, awkward_dir)
+    query = start(Source.replaying(store.read(table)), store)
+    query.awaitTermination()
+    assert [batch.stateOperators for batch in query.recentProgress if batch.numInputRows] == [[], [], []]
+    assert_same_rows(outcome(store), sql_session(awkward_dir).execute(plain_sql()[name]))
+
+
+def test_streamed_passes_reach_their_report_through_a_crash_as_in_one_batch(make_store, deliver):
+    early, late = [single_pass(3, 13, 2), single_pass(2, 14, 4)], [single_pass(1, 13, 5, processed=True, night_id=9)]
+    loading = single_pass(4, import_guid="loading", created_on=RUN_TIME)
+    future_dated = single_pass(5, import_guid="future", created_on=RUN_TIME + timedelta(days=400))
+    store, batch = make_store(), make_store(passes=[row | {"processed": False} for row in early + late])
+    with stopping_at_commit(2, after=True):
+        reference_set.start_reference_set(deliver("passes", [*early, loading]), store).awaitTermination()
+    with stopping_at_commit(after=True):
+        reference_set.start_reference_set(deliver("passes", [*late, future_dated]), store).awaitTermination()
+    reference_set.start_reference_set(deliver("passes", []), store).awaitTermination()
+
+    maintain(batch, RUN_TIME)
+    streamed = reference_set.nights_by_first_pass(store)
+    assert values(streamed.drop("id")) == values(reference_set.nights_by_first_pass(batch).drop("id"))
+    summed = values(streamed, "first_pass_id", "taxa_taxon_list_id", "passes_summed")
+    assert summed == [(1, 4, 11), (1, 13, 7), (2, 14, 4)]
+    assert store.read("nights").dropna(subset=["easting", "map_sq_10km_id"]).count() == 3
+    assert values(analyse_import(store, "a"), "species", "percentile") == [("Taxon 13", 50), ("Taxon 14", 0)]
+
+
+def test_a_lone_upload_is_signalled_once_when_the_clock_says_so(make_store, deliver):
+    store, now = make_store(), [ARRIVED]
+    future_dated = single_pass(1, import_guid="future", created_on=ARRIVED + timedelta(days=400))
+    for arrival in (future_dated, single_pass(2), single_pass(3)):
+        folder = deliver("passes", [arrival]).folder
+    query = sessions.start_upload_sessions(Source(folder, 1, poll_every="200 milliseconds"), store, lambda: now[0])
+
+    def wait_for_batches(count):
+        last = (query.lastProgress.batchId if query.lastProgress else -1) + count
+        while query.isActive and not (query.lastProgress and query.lastProgress.batchId >= last):
+            time.sleep(0.1)
+
+    try:
+        wait_for_batches(5)
+        assert store.read("finished_sessions").isEmpty()
+        now[0] += timedelta(minutes=6)
+        wait_for_batches(4)
+        assert query.isActive
+    finally:
+        query.stop()
+    assert values(store.read("finished_sessions"), "import_guid", "pass_rows") == [("a", 2)]
 
 
 def test_lines_can_arrive_as_csv_and_their_tables_are_compacted(make_store, tmp_path):
@@ -72,7 +116,7 @@ def test_lines_can_arrive_as_csv_and_their_tables_are_compacted(make_store, tmp_
             writer = csv.DictWriter(file, PASS_LINES.names)
             writer.writeheader()
             writer.writerows(lines)
-    source = Source(str(tmp_path), files_per_batch=1, file_format="csv", batches_per_compaction=2)
+    source = Source(str(tmp_path), files_per_batch=1, file_format="csv", most_folders=1)
     ingest.start_pass_ingest(source, store).awaitTermination()
     assert values(ingest.ingest_tally(store)) == [("a", 2, 1, 2, 2)]
     assert len({Path(name).parent for name in store.read("passes").inputFiles()}) == 1
