@@ -1,8 +1,9 @@
-"""The arithmetic of the small models: an optimiser, a two-layer network and a chain of binary tags."""
+"""The arithmetic of the small models: two optimisers, a two-layer network and a chain of binary tags."""
 
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,6 +25,29 @@ def descend(weights: list[np.ndarray], gradients: Callable[[], list[np.ndarray]]
             weight -= pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
 
+def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
+    """Approach the minimum of a convex function, given as its value and gradient, by L-BFGS with backtracking."""
+    (value, gradient), history = objective(point), deque(maxlen=8)
+    for _ in range(steps):
+        if np.abs(gradient).max() < 1e-3:
+            break
+        direction, shares = -gradient, []
+        for moved, turned in reversed(history):
+            shares.append(moved @ direction / (moved @ turned))
+            direction -= shares[-1] * turned
+        moved, turned = history[-1] if history else (gradient / np.linalg.norm(gradient), gradient)
+        direction *= moved @ turned / (turned @ turned)
+        for moved, turned in history:
+            direction += (shares.pop() - turned @ direction / (moved @ turned)) * moved
+        while (reached := objective(point + direction))[0] > value + 1e-4 * (gradient @ direction):
+            direction /= 3
+        if reached[0] >= value:
+            break
+        history.append((direction, reached[1] - gradient))
+        point, (value, gradient) = point + direction, reached
+    return point
+
+
 @dataclass
 class Network:
     """A layer of rectified units and a logistic output, whose logit is divided by a temperature."""
@@ -92,9 +116,10 @@ class Network:
         return standard, hidden, (hidden * second).sum(axis=1) + second_bias
 
 
-def chain_marginals(scores: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward on a chain of binary tags: the chance that each tag is 1, and that it and the next both are.
+def chain_marginals(scores: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """Forward-backward on a chain of binary tags.
 
+    Returns the chance that each tag is 1, that it and the next both are, and the log of the weight of all taggings.
     A tagging weighs exp(the sum of the ``scores`` of its ones + ``coupling`` times its pairs of adjacent ones).
     With two tags, every table of transition weights reduces to this form.
     """
@@ -103,7 +128,7 @@ def chain_marginals(scores: np.ndarray, coupling: float) -> tuple[np.ndarray, np
     posterior = from_left * odds * from_right
     ones = posterior / (1 + posterior)
     next_given_one = bond * odds[1:] * from_right[1:]
-    return ones, ones[:-1] * next_given_one / (1 + next_given_one)
+    return ones, ones[:-1] * next_given_one / (1 + next_given_one), np.log1p(from_left * odds).sum()
 
 
 def _messages(odds: np.ndarray, bond: float) -> np.ndarray:

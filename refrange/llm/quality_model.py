@@ -101,27 +101,21 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text")
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """For each text: the mean and spread of its word vectors, the mean likeness of neighbours, and its log length."""
+    """For each text: the mean of its word vectors, the mean product of neighbouring ones, and its log length."""
     words = Words(texts, WORDS_AND_MARKS)
     buckets = (words.hashes() % len(vectors)).astype(np.int64)
-    sums, squares = (np.zeros((len(texts), vectors.shape[1])) for _ in range(2))
-    likeness = np.zeros(len(texts))
+    sums, products = (np.zeros((len(texts), vectors.shape[1])) for _ in range(2))
     for number, (first, last) in enumerate(pairwise(words.bounds.tolist())):
         for start in range(first, last, _WORDS_AT_ONCE):
             with_next = vectors.take(buckets[start : min(start + _WORDS_AT_ONCE + 1, last)], axis=0)
-            block = with_next[:_WORDS_AT_ONCE]
-            sums[number] += np.einsum("wd->d", block)
-            squares[number] += np.einsum("wd,wd->d", block, block)
-            likeness[number] += np.einsum("wd,wd->", with_next[1:], with_next[:-1])
-    counts = np.diff(words.bounds)
-    divisor = np.maximum(counts, 1)
-    means = sums / divisor[:, None]
-    spreads = np.sqrt(np.maximum(squares / divisor[:, None] - means**2, 0))
-    return np.column_stack([means, spreads, likeness / divisor, np.log1p(counts)])
+            sums[number] += np.einsum("wd->d", with_next[:_WORDS_AT_ONCE])
+            products[number] += np.einsum("wd,wd->d", with_next[1:], with_next[:-1])
+    counts = np.diff(words.bounds)[:, None]
+    return np.hstack([sums / np.maximum(counts, 1), products / np.maximum(counts, 1), np.log1p(counts)])
 
 
 def _pooled_width(vectors: np.ndarray) -> int:
-    return 2 * vectors.shape[1] + 2
+    return 2 * vectors.shape[1] + 1
 
 
 def _add_contexts(sums: np.ndarray, words: Words, window: int) -> None:

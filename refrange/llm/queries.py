@@ -23,7 +23,7 @@ from refrange.llm.quality_model import fit_quality_model, score_quality
 from refrange.llm.quality_rules import apply_quality_rules
 from refrange.llm.sampling import in_fold
 from refrange.llm.sharding import assign_shards
-from refrange.llm.toxicity import fit_tagger, mark_spans, score_toxicity
+from refrange.llm.toxicity import fit_tagger_to_documents, score_toxicity
 from refrange.llm.vocabularies import vocabulary_path
 from refrange.sources.workspace import new_folder
 
@@ -103,7 +103,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending offsets. The labels of a third of the documents are held out."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = in_fold("doc_id", 3, 1)
-    scored = score_toxicity(documents, fit_tagger(mark_spans(documents, labels.where(~held_out))))
+    scored = score_toxicity(documents, fit_tagger_to_documents(documents, labels.where(~held_out)))
     spans = F.array_join(F.transform("spans", lambda span: F.concat_ws("-", span.start, span.end)), ",")
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, spans.alias("spans"))

@@ -2,12 +2,12 @@
 
 Each word is tagged toxic or not. Its evidence is its spelling, its first and last bytes, and the words on either
 side; a transition weight lets a tag carry over to the next word. No word list is built in: the tagger learns from
-marked spans, and ``mark_spans`` infers those where only whole documents are labelled.
+marked spans, which ``fit_tagger_to_documents`` infers where only whole documents are labelled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refrange.llm.frames import column, text_column, with_text_results
-from refrange.llm.learning import chain_marginals, descend
+from refrange.llm.learning import chain_marginals, minimise, sigmoid
 from refrange.llm.sampling import labelled_sample
 from refrange.llm.texts import ALPHANUMERIC, Words, bounds_of, numbered, per_run, scrambled, shingle_hashes
 
@@ -33,9 +33,15 @@ _SPANS = "array<struct<start long, end long>>"
 
 @dataclass(frozen=True)
 class Tagger:
+    """The weights of the CRF, and those that turn the expected number of toxic words into a document's score.
+
+    By default one word that is surely toxic makes a document of any length so.
+    """
+
     weights: np.ndarray
     bias: float
     coupling: float
+    aggregation: tuple[float, ...] = (2.0, 2.5, 0.0)
 
 
 class _Chain:
@@ -64,7 +70,7 @@ class _Chain:
     def __len__(self) -> int:
         return len(self._links)
 
-    def marginals(self, tagger: Tagger) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(self, tagger: Tagger) -> tuple[np.ndarray, np.ndarray, float]:
         own = sum(tagger.weights[slots].astype(float) for slots in self._own) + tagger.bias
         scores = np.append(own, -np.inf)[self._links]
         scores[1:] += np.append(tagger.weights[self._as_previous], 0.0)[self._links[:-1]]
@@ -103,7 +109,7 @@ class _Chain:
         return pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds).astype(np.int32), spans)
 
 
-def mark_spans(
+def fit_tagger_to_documents(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
@@ -111,8 +117,8 @@ def mark_spans(
     text: str = "text",
     rows_per_class: int = 5_000,
     bytes_per_class: int = 4 << 20,
-) -> DataFrame:
-    """Turn labels of whole documents into ``text`` and ``spans``, for a sample within both bounds on each class.
+) -> Tagger:
+    """Fit the CRF and the scores to labels of whole documents, on a sample within both bounds for each class.
 
     A word is marked if it or one of its prefixes is a *cue*: found almost only in toxic documents, and more often
     than chance would allow any of the words that are as frequent. Near copies of a toxic document count once.
@@ -122,20 +128,17 @@ def mark_spans(
     examples = _collect_within(sample, bytes_per_class, "label")
     texts, toxic = _texts_of(examples), examples["label"].to_numpy() == 1
     chain = _Chain(texts)
-    marked = _cues(chain, toxic)[chain.spelling] & toxic[chain.words.owners]
-    explained = ~toxic | per_run(marked, chain.words.bounds, np.logical_or)
-    table = pa.table({"text": texts.cast(pa.string()), "spans": chain.spans(marked)}).filter(explained)
-    return documents.sparkSession.createDataFrame(table, f"text string, spans {_SPANS}")
+    cued, bounds = _cues(chain, toxic)[chain.spelling], chain.words.bounds
+    counts = per_run(cued.astype(float), bounds)
+    explained = ~toxic | (counts > 0)
+    tagger = _fit(texts.filter(explained), chain.spans(cued & toxic[chain.words.owners]).filter(explained))
+    # The CRF has learned these very texts, so the cues show better what it will find in others.
+    evidence = _evidence(counts, np.diff(bounds))[explained]
+    return replace(tagger, aggregation=_fit_aggregation(evidence, toxic[explained], np.array(tagger.aggregation)))
 
 
 def fit_tagger(
-    marked: DataFrame,
-    text: str = "text",
-    spans: str = "spans",
-    most_rows: int = 10_000,
-    most_bytes: int = 8 << 20,
-    steps: int = 30,
-    shrinkage: float = 0.5,
+    marked: DataFrame, text: str = "text", spans: str = "spans", most_rows: int = 10_000, most_bytes: int = 8 << 20
 ) -> Tagger:
     """Fit the CRF to a sample of at most ``most_rows`` and ``most_bytes`` by its penalised likelihood.
 
@@ -145,52 +148,73 @@ def fit_tagger(
     rows = marked.select(text_column(text).alias("text"), column(spans).cast(_SPANS).alias("spans"))
     sample = rows.withColumn("turn", F.xxhash64("text", "spans")).orderBy("turn").limit(most_rows)
     examples = _collect_within(sample, most_bytes)
-    chain = _Chain(_texts_of(examples))
+    return _fit(_texts_of(examples), examples["spans"].combine_chunks())
+
+
+def score_toxicity(documents: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
+    """Add ``score``, ``toxic_share`` (the expected share of toxic words) and the offending ``spans``.
+
+    The score is logistic in the logs of the text's length and of its expected number of toxic words: the sum of the
+    marginals above ``NOISE_FLOOR``, or else the highest. Spans are the runs of words more likely toxic than not, as
+    ``start`` and ``end`` in code points from 0, end excluded. A text without words, or null, scores 0 and has none.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(tagger)
+    schema = f"score double, toxic_share double, spans {_SPANS}"
+    return with_text_results(documents, text, lambda texts: _score(texts, shared.value), schema)
+
+
+def _fit(texts: pa.Array, spans: pa.Array, steps: int = 25, shrinkage: float = 0.1) -> Tagger:
+    chain = _Chain(texts)
     tags = np.zeros(len(chain))
-    tags[chain.places] = _inside_spans(chain, examples["spans"].combine_chunks())
+    tags[chain.places] = _inside_spans(chain, spans)
     if not tags.any():
         return Tagger(np.zeros(WEIGHTS, np.float32), -np.inf, 0.0)
 
     slots = chain.renumber_slots()
-    weights, bias, coupling = np.zeros(len(slots)), np.log([tags.mean()]), np.zeros(1)
-    tagged_pairs = (tags[1:] * tags[:-1]).sum()
-
-    def gradients() -> list[np.ndarray]:
-        ones, pairs = chain.marginals(Tagger(weights, bias[0], coupling[0]))
-        errors = ones - tags
-        return [
-            chain.feature_sums(errors, len(slots)) + shrinkage * weights,
-            errors.sum(keepdims=True),
-            pairs.sum() - tagged_pairs + shrinkage * coupling,
-        ]
 
-    descend([weights, bias, coupling], gradients, steps, rate=0.3)
-    table = np.zeros(WEIGHTS, np.float32)
-    table[slots] = weights
-    return Tagger(table, float(bias[0]), float(coupling[0]))
+    def features(ones: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        return np.append(chain.feature_sums(ones, len(slots)), [ones.sum(), pairs.sum()])
 
+    observed = features(tags, tags[1:] * tags[:-1])
+    # Without evidence, a word is toxic at the overall rate.
+    neutral = np.append(np.zeros(len(slots)), [np.log(tags.mean()), 0])
 
-def score_toxicity(documents: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
-    """Add ``score``, ``toxic_share`` (the expected share of toxic words) and the offending ``spans``.
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        ones, pairs, log_total = chain.marginals(Tagger(point[:-2], *point[-2:]))
+        away = point - neutral
+        loss = log_total - point @ observed + shrinkage / 2 * (away @ away)
+        return loss, features(ones, pairs) - observed + shrinkage * away
 
-    The score is the chance that some word is toxic, taking the marginals above ``NOISE_FLOOR`` as independent, or
-    else the highest marginal. Spans are the runs of words more likely toxic than not, as ``start`` and ``end`` in
-    code points from 0, end excluded. A text without words, or null, scores 0 and has no spans.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(tagger)
+    best, weights = minimise(objective, neutral, steps), np.zeros(WEIGHTS, np.float32)
+    weights[slots] = best[:-2]
+    return Tagger(weights, *best[-2:].tolist())
+
+
+def _score(texts: pa.Array, tagger: Tagger) -> dict[str, object]:
+    chain = _Chain(texts)
+    marginals, bounds = chain.marginals(tagger)[0][chain.places], chain.words.bounds
+    counts = per_run(marginals * (marginals > NOISE_FLOOR), bounds)
+    counts, words = np.maximum(counts, per_run(marginals, bounds, np.maximum)), np.diff(bounds)
+    return {
+        "score": sigmoid((_evidence(counts, words) * tagger.aggregation).sum(axis=1)) * (words > 0),
+        "toxic_share": per_run(marginals, bounds) / np.maximum(words, 1),
+        "spans": chain.spans(marginals > 0.5),
+    }
+
+
+def _evidence(toxic_words: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(words)), np.log(toxic_words + 0.1), np.log1p(words)])
+
+
+def _fit_aggregation(evidence: np.ndarray, toxic: np.ndarray, default: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression, drawn towards the ``default`` weights."""
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        logits, away = evidence @ point, point - default
+        loss = (np.logaddexp(0, logits) - toxic * logits).sum() + away @ away / 2
+        return loss, (sigmoid(logits) - toxic) @ evidence + away
 
-    def score(texts: pa.Array) -> dict[str, object]:
-        chain = _Chain(texts)
-        marginals, bounds = chain.marginals(shared.value)[0][chain.places], chain.words.bounds
-        harmless = per_run(1 - marginals * (marginals > NOISE_FLOOR), bounds, np.multiply)
-        highest = per_run(marginals, bounds, np.maximum)
-        return {
-            "score": np.where(highest > NOISE_FLOOR, 1 - harmless, highest),
-            "toxic_share": per_run(marginals, bounds) / np.maximum(np.diff(bounds), 1),
-            "spans": chain.spans(marginals > 0.5),
-        }
-
-    return with_text_results(documents, text, score, f"score double, toxic_share double, spans {_SPANS}")
+    return tuple(minimise(objective, default, steps=50).tolist())
 
 
 def _collect_within(sample: DataFrame, most_bytes: int, *classes: str) -> pa.Table:
