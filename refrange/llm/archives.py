@@ -64,17 +64,24 @@ def archive_pages(
     records.write.format("warc").mode("append").save(folder)
 
 
-def read_archives(spark: SparkSession, location: str, columns: Sequence[str] = tuple(SCHEMA.names)) -> DataFrame:
-    """Some ``columns`` of the records in a file or folder. Payloads are decoded only if one of those needs them."""
+def read_archives(
+    spark: SparkSession, location: str, columns: Sequence[str] = tuple(SCHEMA.names), where: Column | str = "true"
+) -> DataFrame:
+    """Some ``columns`` of those records in a file or folder that meet a condition on them.
+
+    The condition is pushed down, and payloads are decoded only if it holds and a column needs them. Later filters
+    are kept from the source (see ``warc_source``), so the result can be used in any number of ways.
+    """
     register_warc(spark)
     fields = from_arrow_schema(SCHEMA)
-    return spark.read.load(
+    records = spark.read.load(
         location,
         "warc",
         StructType([fields[name] for name in columns]),
         payloads=not {"payload", "http_line", "http_headers"}.isdisjoint(columns),
         partitionBytes=spark._jconf.filesMaxPartitionBytes(),
     )
+    return records.where(where).select(F.inline(F.array(F.struct(*columns))))
 
 
 def read_pages(spark: SparkSession, folder: str, **of_payload: Column) -> DataFrame:
@@ -88,7 +95,7 @@ def read_pages(spark: SparkSession, folder: str, **of_payload: Column) -> DataFr
 
     def records(record_type: str, *columns: str) -> DataFrame:
         wanted = ["headers", "target_uri", "record_type", *columns]
-        return read_archives(spark, folder, wanted).where(F.col("record_type") == record_type)
+        return read_archives(spark, folder, wanted, F.col("record_type") == record_type)
 
     responses = records("response", "record_id", "payload").withColumns(derived)
     responses = materialize(responses.select(*named, "record_id", *derived))

@@ -2,6 +2,8 @@
 
 Reading plans its partitions from the sizes of the files. Filters on the columns that come from WARC headers are
 pushed down: a record's headers are parsed first, and its payload is inflated and decoded only if they pass.
+Spark 4.1 keeps the filters last pushed into a Python source for all uses of one loaded table, so load the archives
+anew for each set of filters, as ``archives.read_archives`` does.
 
 Options for reading: ``payloads`` (false returns headers only) and ``partitionBytes``.
 Options for writing: ``compressionLevel`` (0 writes plain files) and ``fileBytes``.
