@@ -65,6 +65,8 @@ def with_text_results(
     @F.arrow_udf(results)
     def compute_batch(texts: pa.Array) -> pa.Array:
         parts = [as_struct(compute(chunk)) for chunk in chunks(texts, chunk_bytes)]
+        # A worker outlives its tasks, and Arrow would hold on to the most that any of them needed.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
     # Behind a generator, the function is not evaluated a second time for a later filter on its results.
