@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from refrange import Store
 from refrange.plans.listings.exports import export_nights, export_within_night_passes
