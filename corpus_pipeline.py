@@ -26,7 +26,7 @@ MOST_BITS_PER_BYTE = 7.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop the texts that are not clearly in one of them."""
+    """Learn the languages that ``lang`` names, and drop the texts not clearly in one of them; all, if it names none."""
     identified = identify_languages(wrapped(docs, text=F.col("text")), fit_language_model(docs))
     clear = (F.col("score") >= LEAST_LANGUAGE_SCORE) & (F.col("bits_per_byte") <= MOST_BITS_PER_BYTE)
     return unwrapped(identified.where(clear))
