@@ -1,7 +1,8 @@
 """Cutting documents' shingle sets along the global order of their hashes, and finding the shingles that they share.
 
-A *fragment* is a range of that order, and a *segment* is what one document has in one fragment. For the shuffle,
-all segments that a chunk of documents has in a fragment travel as one packed row, at about nine bytes a shingle.
+A *fragment* is a range of that order, and a *segment* is what one document has in one fragment. All segments that
+one task sends to one fragment travel as one packed row, at about nine bytes a shingle, and so does what is left of
+them on the way back to a block of documents.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrange.llm.frames import ship_library, with_text_results
-from refrange.llm.texts import NON_SPACE, Words, chunks, run_bounds, scrambled, shingle_hashes
+from refrange.llm.texts import NON_SPACE, Words, bounds_of, chunks, per_run, run_bounds, scrambled, shingle_hashes
 from refrange.operators.joins import shuffle_partitions
 
 HASH_BITS = 56
@@ -29,7 +30,8 @@ MOST_HOT_SHINGLES = 1_000_000
 _HOT_SIGHTINGS = 16
 _COMMONEST = 127
 _CHUNK_BYTES = 4 << 20
-# A document's size stands in its first segment, and 0 in the others.
+_PACKED = "target int, segments binary, hashes binary"
+# The sizes in a document's segments add up to that of its whole set.
 _SEGMENT = np.dtype([("doc", "<i8"), ("shingles", "<i4"), ("size", "<i4")])
 
 
@@ -50,22 +52,18 @@ def shared_shingles(texts: DataFrame, width: int, hot_documents: int) -> DataFra
         for batch in batches:
             docs = batch["doc"].to_numpy()
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
-                yield _packed_segments(docs[: len(chunk)], *_shingle_sets(chunk, width), fragments, hot.value)
+                yield _cut_into_segments(docs[: len(chunk)], *_shingle_sets(chunk, width), fragments, hot.value)
                 docs = docs[len(chunk) :]
 
     def keep_shared(fragment: pa.Table) -> pa.Table:
-        segments, hashes = (b"".join(fragment[name].to_pylist()) for name in ("segments", "hashes"))
-        return _shared_in_fragment(np.frombuffer(segments, _SEGMENT), np.frombuffer(hashes, np.int64), hot.value)
-
-    return (
-        texts.mapInArrow(cut, "fragment int, segments binary, hashes binary")
-        .repartitionById(tasks, "fragment")
-        .groupBy("fragment")
-        .applyInArrow(keep_shared, "doc long, size long, shared array<long>")
-        .repartition("doc")
-        .groupBy("doc")
-        .agg(F.sum("size").alias("size"), F.sort_array(F.flatten(F.collect_list("shared"))).alias("shared"))
-    )
+        return pa.table(_shared_in_fragment(*_unpacked(fragment), fragments, hot.value))
+
+    def reunite(block: pa.Table) -> pa.Table:
+        return _reunited(*_unpacked(block))
+
+    by_fragment = texts.mapInArrow(cut, _PACKED).repartitionById(tasks, "target").groupBy("target")
+    by_block = by_fragment.applyInArrow(keep_shared, _PACKED).repartitionById(tasks, "target").groupBy("target")
+    return by_block.applyInArrow(reunite, "doc long, size long, shared array<long>")
 
 
 def _hot_shingles(texts: DataFrame, width: int, hot_documents: int) -> np.ndarray:
@@ -91,32 +89,23 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[firsts], hashes[firsts]
 
 
-def _packed_segments(
+def _cut_into_segments(
     docs: np.ndarray, owners: np.ndarray, hashes: np.ndarray, fragments: int, hot: np.ndarray
 ) -> pa.RecordBatch:
-    fragment = hashes // -(-(1 << HASH_BITS) // fragments)
+    docs, fragment = docs[owners], hashes // -(-(1 << HASH_BITS) // fragments)
     dealt = np.flatnonzero(_among(hashes, hot))
-    fragment[dealt] = scrambled((hashes[dealt] + docs[owners[dealt]]).view(np.uint64)) % fragments
+    fragment[dealt] = scrambled((hashes[dealt] + docs[dealt]).view(np.uint64)) % fragments
     order = np.argsort(fragment.astype(np.min_scalar_type(fragments)), kind="stable")
-    fragment, owners, hashes = fragment[order], owners[order], hashes[order]
-
-    bounds = run_bounds(fragment, owners)
-    segments = np.zeros(len(bounds) - 1, _SEGMENT)
-    segments["doc"], segments["shingles"] = docs[owners[bounds[:-1]]], np.diff(bounds)
-    present, first_segments = np.unique(owners[bounds[:-1]], return_index=True)
-    segments["size"][first_segments] = np.bincount(owners)[present]
-    rows = run_bounds(fragment[bounds[:-1]])
-    return pa.record_batch(
-        {
-            "fragment": fragment[bounds[rows[:-1]]].astype(np.int32),
-            "segments": _as_binary(segments, rows),
-            "hashes": _as_binary(hashes, bounds[rows]),
-        }
-    )
+    bounds = run_bounds(fragment[order], owners[order])
+    firsts, whole = order[bounds[:-1]], run_bounds(owners)
+    # A document's whole size goes with its first shingle, so its other segments can vanish with their shingles.
+    sizes = np.zeros(len(hashes), np.int32)
+    sizes[whole[:-1]] = np.diff(whole)
+    return _packed(fragment[firsts], _segments(docs[firsts], np.diff(bounds), sizes[firsts]), hashes[order])
 
 
-def _shared_in_fragment(segments: np.ndarray, hashes: np.ndarray, hot: np.ndarray) -> pa.Table:
-    """Rows of ``doc``, ``size`` and ``shared`` that add up, over all fragments, to those of ``shared_shingles``."""
+def _shared_in_fragment(segments: np.ndarray, hashes: np.ndarray, blocks: int, hot: np.ndarray) -> pa.RecordBatch:
+    """The segments, with their shingles graded and without those that only one document holds, packed by block."""
     order = np.argsort(hashes)
     occurrences = np.diff(run_bounds(hashes[order]))
     order = order[np.repeat(occurrences > 1, occurrences) | _among(hashes, hot)[order]]
@@ -126,17 +115,49 @@ def _shared_in_fragment(segments: np.ndarray, hashes: np.ndarray, hot: np.ndarra
     bounds = run_bounds(docs[order], hashes[order])
     docs, hashes = docs[order[bounds[:-1]]], hashes[order[bounds[:-1]]]
     # Rows that share a key may bring the same shingle, which their sizes then count too often.
-    surplus = np.diff(bounds) - 1
-    sized = segments[segments["size"] > 0]
-    sizes = {"doc": np.append(sized["doc"], docs[surplus > 0]), "size": np.append(sized["size"], -surplus[surplus > 0])}
+    surplus, sized = np.diff(bounds) - 1, segments[segments["size"] > 0]
+    sizes = [_segments(sized["doc"], 0, sized["size"]), _segments(docs[surplus > 0], 0, -surplus[surplus > 0])]
 
     _, places, holders = np.unique(hashes, return_inverse=True, return_counts=True)
     grades = np.minimum(np.ceil(4 * np.log2(holders)), _COMMONEST).astype(np.int64)[places]
     grades[_among(hashes, hot)] = _COMMONEST
     docs, graded = docs[grades > 0], (grades << HASH_BITS | hashes)[grades > 0]
     bounds = run_bounds(docs)
-    shared = {"doc": docs[bounds[:-1]], "shared": pa.ListArray.from_arrays(bounds, graded)}
-    return pa.concat_tables([pa.table(sizes), pa.table(shared)], promote_options="default")
+    segments = np.concatenate([_segments(docs[bounds[:-1]], np.diff(bounds), 0), *sizes])
+    block = scrambled(segments["doc"].astype(np.uint64)) % blocks
+    order, graded_order = (np.argsort(each, kind="stable") for each in (block, np.repeat(block, segments["shingles"])))
+    return _packed(block[order], segments[order], graded[graded_order])
+
+
+def _reunited(segments: np.ndarray, graded: np.ndarray) -> pa.Table:
+    graded = graded[np.lexsort((graded, np.repeat(segments["doc"], segments["shingles"])))]
+    segments = segments[np.argsort(segments["doc"])]
+    bounds = run_bounds(segments["doc"])
+    shared = pa.ListArray.from_arrays(bounds_of(segments["shingles"])[bounds], graded)
+    return pa.table({"doc": segments["doc"][bounds[:-1]], "size": per_run(segments["size"], bounds), "shared": shared})
+
+
+def _segments(docs: np.ndarray, shingles: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray:
+    segments = np.empty(len(docs), _SEGMENT)
+    segments["doc"], segments["shingles"], segments["size"] = docs, shingles, sizes
+    return segments
+
+
+def _packed(targets: np.ndarray, segments: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """A row for each run of segments that have the same target."""
+    rows = run_bounds(targets)
+    return pa.record_batch(
+        {
+            "target": targets[rows[:-1]].astype(np.int32),
+            "segments": _as_binary(segments, rows),
+            "hashes": _as_binary(hashes, bounds_of(segments["shingles"])[rows]),
+        }
+    )
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    segments, hashes = (b"".join(rows[name].to_pylist()) for name in ("segments", "hashes"))
+    return np.frombuffer(segments, _SEGMENT), np.frombuffer(hashes, np.int64)
 
 
 def _among(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
