@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refrange.operators.joins import join_salted
 from refrange.operators.kernels import label_block
 from refrange.schemas import LONG, layout
 from refrange.sources.workspace import materialize
@@ -31,7 +32,10 @@ def with_component(nodes: DataFrame, key: str, edges: DataFrame, edges_per_block
         relabellings.append(materialize(_best_labels(edges, blocks, seed=len(relabellings))))
         if blocks == 1:
             break
-        edges = _between_different_nodes(_relabel(_relabel(edges, "a", relabellings[-1]), "b", relabellings[-1]))
+        edges = edges.withColumn("edge", F.xxhash64("a", "b"))
+        for side in ("a", "b"):
+            edges = _relabel(edges, side, relabellings[-1], "edge")
+        edges = _between_different_nodes(edges)
 
     labelled = nodes.withColumn("component", F.col(key))
     if not relabellings:
@@ -39,8 +43,8 @@ def with_component(nodes: DataFrame, key: str, edges: DataFrame, edges_per_block
     # Composing from the last and smallest relabelling backwards joins the largest ones only once.
     final = relabellings.pop()
     while relabellings:
-        final = _relabel(relabellings.pop(), "label", final)
-    return _relabel(labelled, "component", final)
+        final = materialize(_relabel(relabellings.pop(), "label", final, "node"))
+    return _relabel(labelled, "component", final, key)
 
 
 def _between_different_nodes(edges: DataFrame) -> DataFrame:
@@ -49,15 +53,16 @@ def _between_different_nodes(edges: DataFrame) -> DataFrame:
 
 def _best_labels(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     node = edges.schema["a"].dataType
+    in_blocks = edges.coalesce(1) if blocks == 1 else edges.repartitionByRange(blocks, "a", "b")
     return (
-        edges.repartitionByRange(blocks, "a", "b")
-        .withColumns({f"{side}_priority": F.xxhash64(F.lit(seed), side) for side in ("a", "b")})
+        in_blocks.withColumns({f"{side}_priority": F.xxhash64(F.lit(seed), side) for side in ("a", "b")})
         .mapInArrow(label_block, layout(node=node, label=node, priority=LONG))
         .groupBy("node")
         .agg(F.min_by("label", "priority").alias("label"))
     )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
     lookup = labels.selectExpr(f"node AS {column}", "label AS new_label")
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("new_label", column)).drop("new_label")
+    joined = join_salted(rows, lookup, [column], "left", spread_by)
+    return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
