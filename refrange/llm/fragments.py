@@ -22,6 +22,7 @@ from refrange.llm.texts import NON_SPACE, Words, bounds_of, chunks, per_run, run
 from refrange.operators.joins import shuffle_partitions
 
 HASH_BITS = 56
+PARITY_WORDS = 4
 # One task holds a fragment at a time, and needs about ten bytes of memory for each byte of text behind it.
 TEXT_BYTES_PER_FRAGMENT = 20 << 20
 # Beyond the hottest million shingles, none can make up a millionth of the corpus.
@@ -39,7 +40,8 @@ def shared_shingles(texts: DataFrame, width: int, hot_documents: int) -> DataFra
     """For each ``doc`` with words in its ``text``: the ``size`` of its set, and the part of it that is ``shared``.
 
     That part is sorted from rare to common, because the bits above each shingle's hash grade the number of documents
-    that hold it. A shingle that about ``hot_documents`` or more hold is dealt to all fragments instead of its own.
+    that hold it. Each of its shingles flips one bit of ``parity``, so two sets differ in at least as many shingles as
+    bits. A shingle that about ``hot_documents`` or more hold is dealt to all fragments instead of its own.
     """
     context = texts.sparkSession.sparkContext
     ship_library(context)
@@ -63,7 +65,7 @@ def shared_shingles(texts: DataFrame, width: int, hot_documents: int) -> DataFra
 
     by_fragment = texts.mapInArrow(cut, _PACKED).repartitionById(tasks, "target").groupBy("target")
     by_block = by_fragment.applyInArrow(keep_shared, _PACKED).repartitionById(tasks, "target").groupBy("target")
-    return by_block.applyInArrow(reunite, "doc long, size long, shared array<long>")
+    return by_block.applyInArrow(reunite, "doc long, size long, shared array<long>, parity array<long>")
 
 
 def _hot_shingles(texts: DataFrame, width: int, hot_documents: int) -> np.ndarray:
@@ -133,8 +135,16 @@ def _reunited(segments: np.ndarray, graded: np.ndarray) -> pa.Table:
     graded = graded[np.lexsort((graded, np.repeat(segments["doc"], segments["shingles"])))]
     segments = segments[np.argsort(segments["doc"])]
     bounds = run_bounds(segments["doc"])
-    shared = pa.ListArray.from_arrays(bounds_of(segments["shingles"])[bounds], graded)
-    return pa.table({"doc": segments["doc"][bounds[:-1]], "size": per_run(segments["size"], bounds), "shared": shared})
+    sets, words, bits = bounds_of(segments["shingles"])[bounds], (graded >> 6) % PARITY_WORDS, 1 << (graded & 63)
+    parity = np.column_stack([per_run(bits * (words == word), sets, np.bitwise_xor) for word in range(PARITY_WORDS)])
+    return pa.table(
+        {
+            "doc": segments["doc"][bounds[:-1]],
+            "size": per_run(segments["size"], bounds),
+            "shared": pa.ListArray.from_arrays(sets, graded),
+            "parity": pa.ListArray.from_arrays(np.arange(len(sets)) * PARITY_WORDS, parity.ravel()),
+        }
+    )
 
 
 def _segments(docs: np.ndarray, shingles: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray:

@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrange.llm.fragments import HASH_BITS, shared_shingles
+from refrange.llm.fragments import HASH_BITS, PARITY_WORDS, shared_shingles
 from refrange.llm.frames import column, text_column, unwrapped, wrapped
 from refrange.operators.components import with_component
 from refrange.operators.joins import join_salted
@@ -31,6 +31,9 @@ from refrange.sources.workspace import materialize
 # Once the unique shingles are gone, neighbouring fragments are merged into this many, so that segments stay long.
 OVERLAP_FRAGMENTS = 4
 
+# What bounds a member's overlap with another.
+_OUTLINE = ("doc", "size", "reach", "n_shared", "parity")
+
 
 class JaccardJoin:
     """The links between ``documents`` whose sets of ``width``-word shingles are at least ``threshold`` alike.
@@ -80,8 +83,8 @@ class JaccardJoin:
     def _components(self) -> DataFrame:
         """``doc``, ``size`` and ``component_id``, found without comparing documents already known to be connected.
 
-        A bucket's members are first compared with its most typical one only, so a group of near copies costs work in
-        proportion to its size. Every candidate that then still spans two components is compared too.
+        A bucket's members are first compared only with its most typical one and its most easily linked one, so a group
+        of near copies costs work in proportion to its size. Any candidate that then spans two components follows.
         """
         links = self._verified(self._with_leaders(self._buckets))
         members = join_salted(self._buckets, self._labelled(links), ["doc"], spread_by="bucket")
@@ -100,13 +103,13 @@ class JaccardJoin:
         content = ("shared", F.when(F.size("shared") < F.col("size"), F.col("doc")))
         fingerprint = F.struct(F.xxhash64(*content).alias("high"), F.xxhash64("size", *content).alias("low"))
         sets = shared_shingles(texts, self._width, self._hot_documents)
-        kept = {"shared": F.when(enough, F.col("shared")), "fingerprint": F.when(enough, fingerprint)}
-        return materialize(sets.withColumns(kept))
+        kept = {"shared": F.col("shared"), "parity": F.col("parity"), "fingerprint": fingerprint}
+        return materialize(sets.withColumns({name: F.when(enough, value) for name, value in kept.items()}))
 
     @cached_property
     def _distinct_sets(self) -> DataFrame:
         copies = self._sets.where("shared IS NOT NULL").groupBy("fingerprint")
-        alike = (F.first(name).alias(name) for name in ("size", "shared"))
+        alike = (F.first(name).alias(name) for name in ("size", "shared", "parity"))
         return materialize(copies.agg(F.min("doc").alias("doc"), *alike))
 
     @cached_property
@@ -116,9 +119,10 @@ class JaccardJoin:
         prefix = F.slice("shared", F.lit(1), (F.size("shared") - least_overlap + 1).cast("int"))
         commonness = F.aggregate("shared", F.lit(0.0), lambda total, shingle: total + F.shiftright(shingle, HASH_BITS))
         members = (
-            self._distinct_sets.withColumns({"typicality": commonness / F.col("size"), "reach": F.size("shared")})
-            .select("doc", "size", "typicality", "reach", F.posexplode(prefix).alias("place", "bucket"))
-            .selectExpr("bucket", "doc", "size", "typicality", "reach - place AS reach")
+            self._distinct_sets.withColumns({"typicality": commonness / F.col("size"), "n_shared": F.size("shared")})
+            .select("doc", "size", "n_shared", "parity", "typicality", F.posexplode(prefix).alias("place", "bucket"))
+            .withColumn("reach", F.col("n_shared") - F.col("place"))
+            .drop("place")
         )
         # Most buckets of a group of copies have the same members. The rarest of them allows all that the others do.
         roll = F.struct(F.count("*").alias("members"), F.min("doc"), F.max("doc"), F.bit_xor(F.xxhash64("doc")))
@@ -127,7 +131,10 @@ class JaccardJoin:
         return materialize(join_salted(members, distinct, ["bucket"], spread_by="doc"))
 
     def _with_leaders(self, members: DataFrame) -> DataFrame:
-        leaders = members.groupBy("bucket").agg(_of_leader(F.struct("doc", "size", "reach")).alias("other"))
+        margin = F.col("reach") - F.col("size") * self._part / (self._part + self._whole)
+        outline = F.struct(*_OUTLINE)
+        both = F.array(_of_leader(outline), F.max_by(outline, F.struct(margin, "typicality", "doc")))
+        leaders = members.groupBy("bucket").agg(F.explode(F.array_distinct(both)).alias("other"))
         return self._candidates(join_salted(members, materialize(leaders), ["bucket"], spread_by="doc"))
 
     def _across_components(self, members: DataFrame) -> DataFrame:
@@ -141,14 +148,16 @@ class JaccardJoin:
         is_core = self._suffices(F.col("reach"), 2 * F.col("size"))
         offered = mixed.withColumn("core", F.explode(F.array_distinct(F.array(F.lit(False), is_core))))
         outsiders = mixed.where("component != leading").select(
-            "bucket", (~is_core).alias("core"), F.struct("doc", "size", "reach", "component").alias("other")
+            "bucket", (~is_core).alias("core"), F.struct(*_OUTLINE, "component").alias("other")
         )
         paired = join_salted(offered, outsiders, ["bucket", "core"], spread_by="doc")
         return self._candidates(paired.where("component != other.component"))
 
     def _candidates(self, paired: DataFrame) -> DataFrame:
         """Of members paired with an ``other``, those that could link if the bucket's shingle were their rarest."""
-        possible = self._suffices(F.least("reach", "other.reach"), F.col("size") + F.col("other.size"))
+        differing = sum(F.expr(f"bit_count(parity[{word}] ^ other.parity[{word}])") for word in range(PARITY_WORDS))
+        by_parity = F.floor((F.col("n_shared") + F.col("other.n_shared") - differing) / 2)
+        possible = self._suffices(F.least("reach", "other.reach", by_parity), F.col("size") + F.col("other.size"))
         pair = ("least(doc, other.doc) AS first", "greatest(doc, other.doc) AS second", "size + other.size AS sizes")
         return paired.where("doc != other.doc").where(possible).selectExpr(*pair).distinct()
 
@@ -171,7 +180,7 @@ class JaccardJoin:
         partial = pairs.select(*candidates.columns, F.size(F.array_intersect("of_first", "of_second")).alias("overlap"))
         summed = partial.groupBy(*candidates.columns).agg(F.sum("overlap").alias("overlap"))
         linked = summed.where(self._suffices(F.col("overlap"), F.col("sizes")))
-        return materialize(linked.select("first", "second", "overlap", (F.col("sizes") - F.col("overlap")).alias("union")))
+        return materialize(linked.selectExpr("first", "second", "overlap", "sizes - overlap AS union"))
 
     def _labelled(self, links: DataFrame) -> DataFrame:
         return materialize(with_component(self._distinct_sets.select("doc"), "doc", links.select("first", "second")))
