@@ -28,6 +28,11 @@ def is_unprocessed() -> Column:
     return is_waiting() | F.isnull("processed")
 
 
+def is_fresh(as_of: datetime) -> Column:
+    """Passes that arrived so lately that their import may still be loading."""
+    return F.col("created_on") > instant(as_of - QUIET_PERIOD)
+
+
 def has_valid_position() -> Column:
     return is_valid_position(F.col("lat"), F.col("lon"))
 

@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM interprets any longer method, and the tables are wide enough to come near that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream runs the same few hundred steps in every batch, and should compile each only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column expression was written costs several calls into the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -26,9 +26,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        # The tests run many tiny queries, whose time goes on building plans and generating code.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Tests look at the plans of all that a job has run, which Spark keeps even though no page shows them.
         "spark.sql.ui.explainMode": "simple",
