@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -69,6 +70,8 @@ def register_warc(spark: SparkSession) -> None:
     """Make ``format("warc")`` available. This turns on the session's filter pushdown for Python data sources."""
     ship_library(spark.sparkContext)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark seeks Python sources in the session that is active in the calling thread, and a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 
@@ -192,7 +195,10 @@ def _absolute(location: str) -> str:
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location) if ":/" in location else (fs.LocalFileSystem(), location)
+    if ":/" not in location:
+        return fs.LocalFileSystem(), location
+    # Spark's paths are not percent-encoded.
+    return fs.FileSystem.from_uri(quote(location, safe=":/@"))
 
 
 def _is_on_header(condition: datasource.Filter) -> bool:

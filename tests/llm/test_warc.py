@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,8 +60,9 @@ def test_filters_on_headers_are_pushed_down_and_keep_their_meaning(spark, tmp_pa
 
 
 def test_one_table_can_be_filtered_in_several_ways(spark, tmp_path):
-    (tmp_path / "one.warc").write_bytes(record("request", level=0) + record("response", level=0))
-    records = read_archives(spark, str(tmp_path / "one.warc"), ["record_type"])
+    (tmp_path / "a é.warc").write_bytes(record("request", level=0) + record("response", level=0))
+    with ThreadPoolExecutor(1) as other_thread:
+        records = other_thread.submit(read_archives, spark, f"file:{tmp_path}/a é.warc", ["record_type"]).result()
     assert values(records.where("record_type = 'request'")) == ["request"]
     assert values(records) == ["request", "response"]
 
