@@ -26,6 +26,8 @@ def cut_into_pieces(
     document's ids before it), ``length`` and ``token_ids`` (little-endian unsigned 32-bit numbers). A null or
     empty text is one piece that holds only ``end_id``.
     """
+    if not tokenizer_path.endswith(".json"):
+        raise ValueError("Packing needs a .json file of the tokenizers library.")
 
     def cut(texts: pa.Array) -> dict[str, pa.Array]:
         ids, bounds = load_vocabulary(tokenizer_path).encode_texts(texts)

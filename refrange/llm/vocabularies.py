@@ -29,6 +29,8 @@ TOKENISING_CHUNK_BYTES = 4 << 20
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ID_LISTS = pa.list_(pa.int32())
+# tiktoken overflows its stack on a word of a million characters, so it gets longer words in parts.
+_LONGEST_MERGED = 4096
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -111,7 +113,12 @@ def _from_ranks(path: str) -> Vocabulary:
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding(Path(path).stem, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
     byte_ids = {ranks[bytes([byte])] for byte in range(128, 256)}
-    return Vocabulary(
-        lambda words: [encoding.encode_ordinary(" " + word) for word in words],
-        [number in byte_ids for number in range(encoding.n_vocab)],
-    )
+
+    def encode(word: str) -> list[int]:
+        if len(word) <= _LONGEST_MERGED:
+            return encoding.encode_ordinary(word)
+        parts = (word[start : start + _LONGEST_MERGED] for start in range(0, len(word), _LONGEST_MERGED))
+        return [number for part in parts for number in encoding.encode_ordinary(part)]
+
+    is_byte = [number in byte_ids for number in range(encoding.n_vocab)]
+    return Vocabulary(lambda words: [encode(" " + word) for word in words], is_byte)

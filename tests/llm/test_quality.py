@@ -67,6 +67,7 @@ def test_prose_is_kept_and_each_kind_of_junk_has_its_reason(spark):
         (ENGLISH.replace("s", "s"), "en", ["fallback_share", "token_entropy"]),
         (ENGLISH.replace(" ", " | "), "en", ["token_entropy"]),
         (f"{ENGLISH} {ENGLISH}", "en", ["repetitive"]),
+        ("xy" * 1_000_000, "en", ["too_short", "token_entropy"]),
         (None, None, ["too_short", "no_band"]),
     ]
     rows = table(spark, "doc_id long, text string, lang string", [(n, *case[:2]) for n, case in enumerate(cases)])
