@@ -77,7 +77,17 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between representatives: ``first`` and the greater ``second``, their ``overlap`` and ``union``."""
-        return self._verified(self._across_components(self._buckets.withColumn("component", F.col("doc"))))
+        return self._all_links
+
+    def link_counts(self) -> DataFrame:
+        """Each ``doc`` that has shingles with ``n_links``: the other documents, copies included, that it links with."""
+        members = materialize(self.memberships())
+        copies = materialize(members.groupBy("representative").agg(F.count("*").alias("documents")))
+        both_ways = F.inline(F.array(F.struct("first", "second"), F.expr("struct(second AS first, first AS second)")))
+        partners = self.links().select(both_ways).toDF("own", "representative")
+        linked = join_salted(partners, copies, ["representative"], spread_by="own").select("own", "documents")
+        counts = copies.union(linked).groupBy("representative").agg((F.sum("documents") - 1).alias("n_links"))
+        return join_salted(members, counts, ["representative"], spread_by="doc").select("doc", "n_links")
 
     @cached_property
     def _components(self) -> DataFrame:
@@ -95,6 +105,10 @@ class JaccardJoin:
         found = join_salted(materialize(self.memberships()), named, ["representative"], "left", spread_by="doc")
         return found.select("doc", "size", F.coalesce("least", "doc").alias("component_id"))
 
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        return self._verified(self._across_components(self._buckets.withColumn("component", F.col("doc"))))
+
     @cached_property
     def _sets(self) -> DataFrame:
         """``shared`` is null where it is too small for any link. Equal sets, and only those, share a fingerprint."""

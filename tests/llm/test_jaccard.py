@@ -1,7 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -52,6 +52,8 @@ def test_links_and_components_are_exact(spark, threshold, width, hot_documents,
         assert values(join.links()) == [link for link in links if {*link[:2]} <= set(firsts)]
         members = values(join.memberships(), "doc", "representative")
         assert members == [(doc, first) for doc, first in enumerate(firsts) if sets[doc]]
+        degrees = Counter(doc for link in links for doc in link[:2])
+        assert values(join.link_counts()) == [(doc, degrees[doc]) for doc, _ in members]
 
 
 def test_work_on_near_copies_and_on_a_shared_passage_grows_with_the_documents(spark, monkeypatch):
