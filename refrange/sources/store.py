@@ -118,10 +118,7 @@ class Snapshot:
         folders = [f"{root}/{folder}" for bucket in wanted for folder in entry["folders"].get(str(bucket), [])]
         parts = [spark.read.schema(TABLES[name]).parquet(*folders)] if folders else []
         inherited = sorted(set(wanted) - set(entry["replaced"]))
-        if inherited and (origin := self.pointer["notes"].get("origin")):
-            parts.append(Store(spark, origin).read(name, inherited))
-        elif inherited and Folder(spark, f"{root}/{name}.parquet").exists():
-            rows = spark.read.schema(TABLES[name]).parquet(f"{root}/{name}.parquet").to(TABLES[name])
+        if inherited and (rows := self._original(name, inherited)) is not None:
             whole = len(inherited) == len(self._all_buckets(name))
             parts.append(rows if whole else rows.where(self._bucket(name).isin(inherited)))
         return reduce(DataFrame.union, parts) if parts else conform(spark.range(0), TABLES[name]).where(F.lit(False))
@@ -136,6 +133,14 @@ class Snapshot:
     def other_buckets(self, buckets: Collection[int]) -> list[int]:
         return sorted(set(range(self.pointer["notes"]["buckets"])).difference(buckets))
 
+    def _original(self, name: str, buckets: list[int]) -> DataFrame | None:
+        """At least these buckets of the table with which the store began."""
+        spark, path = self.store.spark, f"{self.store.folder}/{name}.parquet"
+        if origin := self.pointer["notes"].get("origin"):
+            source = Snapshot(Store(spark, origin))
+            return source.read(name, buckets if source._all_buckets(name) == self._all_buckets(name) else None)
+        return spark.read.schema(TABLES[name]).parquet(path).to(TABLES[name]) if Folder(spark, path).exists() else None
+
     def _all_buckets(self, name: str) -> range:
         return range(self.pointer["notes"]["buckets"] if name in BUCKETED_BY else 1)
 

@@ -53,16 +53,19 @@ def test_only_the_touched_buckets_are_written_and_compacted(spark, store):
     assert counts(store) == {1: 10, 2: 2, 3: 3, 4: 0, 5: 0}
 
 
-def test_a_store_and_its_copies_keep_their_number_of_buckets(spark, store, tmp_path):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_copy_keeps_its_number_of_buckets_when_the_setting_changes(spark, make_store, tmp_path, bucketed):
+    source = make_store(nights=[night(id, passes=id, import_guid=name) for id, name in enumerate("abcdefgh", 1)])
     spark.conf.set(BUCKETS_SETTING, "3")
     try:
-        store.compact("nights")
+        if bucketed:
+            source.compact("nights")
+        copy = Store.copy_of(spark, source.folder, tmp_path)
     finally:
         spark.conf.unset(BUCKETS_SETTING)
-    copy = Store.copy_of(spark, store.folder, tmp_path)
     with copy.commit() as change:
-        change.upsert("nights", rows(spark, n1=10))
-    assert (copy.note("buckets"), values(copy.read("nights"), "passes")) == (3, [2, 3, 10])
+        change.upsert("nights", rows(spark, n1=9))
+    assert (copy.note("buckets"), values(copy.read("nights"), "passes")) == (3, list(range(2, 10)))
 
 
 def test_a_commit_that_does_not_finish_changes_nothing(spark, store):
