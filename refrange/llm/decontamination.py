@@ -22,7 +22,8 @@ from refrange.sources.workspace import materialize
 WIDTH = 10
 MOST_BROADCAST_BYTES = 64 << 20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests listed characters by table, but ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _IDENTITY = ["key", "text_hash"]
 
@@ -85,41 +86,57 @@ def _with_findings(
 ) -> DataFrame:
     identity = {"key": column(key), "text_hash": F.xxhash64(text_column(text))}
     windows = materialize(_windows(benchmark, width))
-    window_bytes = F.octet_length(F.concat_ws("", "window", "item_id")) + 16 * F.size("window") + 128
+    window_bytes = 2 * F.octet_length(F.concat_ws("", "window", "item_id")) + 128
     parts = math.ceil((windows.agg(F.sum(window_bytes)).first()[0] or 1) / most_broadcast_bytes)
     scanned = wrapped(documents, **identity, words=_words(text_column(text))).drop("row")
     hits = [materialize(_hits(scanned, windows.where(F.pmod("hash", parts) == part))) for part in range(parts)]
     findings = materialize(_findings(reduce(DataFrame.union, hits)))
-    n_words = F.regexp_count(text_column(text), F.lit(_WORD)).cast("long")
+    n_words = F.size(_words(text_column(text))).cast("long")
     return join_null_safe(wrapped(documents, **identity, n_words=n_words), findings, _IDENTITY, "left")
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]"), "")
+
+
+def _passage() -> Column:
+    """``length`` of the ``words`` from ``start`` on, normalised."""
+    words = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
+    return F.translate(words, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _shape(length: int) -> Column:
+    """A hash of the sizes of ``length`` of the ``words`` from ``start`` on. Normalising them would not change it."""
+    sizes = (F.octet_length(F.get("words", F.col("start") + step)) for step in range(length))
+    return F.xxhash64(F.lit(length), *sizes)
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), _words(text_column("text")).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
+    shape = F.element_at(F.array(*map(_shape, range(1, width + 1))), F.col("length"))
     return (
         items.where("size(words) > 0")
-        .withColumn("start", F.explode(starts))
-        .select("item_id", F.slice("words", F.col("start"), F.lit(width)).alias("window"))
+        .withColumn("length", F.least(F.size("words"), F.lit(width)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
+        .select("item_id", "length", shape.alias("shape"), _passage().alias("window"))
         .distinct()
         .withColumn("hash", F.xxhash64("window"))
     )
 
 
 def _hits(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """A row for each occurrence of a window and each item that has it."""
-    # The first word says which lengths of window can start at a place, and for most places that none can.
-    openings = windows.select(F.xxhash64(F.col("window")[0]).alias("opening"), F.size("window").alias("length"))
-    passage = F.slice("words", F.col("start") + 1, F.col("length"))
+    """A row for each occurrence of a window and each item that has it.
+
+    Normalising is the costly step, so it is left to the few places whose words have the sizes of some window's.
+    """
+    shapes = [_shape(length) for (length,) in windows.select("length").distinct().collect()] or [_shape(1)]
     return (
         documents.select("*", F.posexplode_outer("words").alias("start", "word"))
-        .join(F.broadcast(openings.distinct()), F.xxhash64("word") == F.col("opening"))
-        .join(F.broadcast(windows), F.xxhash64(passage) == F.col("hash"))
-        .where(F.array_contains(F.array("window"), passage))
+        .withColumn("shape", F.explode(F.array(*shapes)))
+        .join(F.broadcast(windows.select("shape", "length").distinct()), "shape")
+        .withColumn("passage", _passage())
+        .join(F.broadcast(windows.select("hash", "window", "item_id")), F.xxhash64("passage") == F.col("hash"))
+        .where("passage = window")
         .select(*_IDENTITY, "start", "length", "item_id")
     )
 
