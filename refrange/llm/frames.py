@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zipfile
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from refrange.llm.texts import CHUNK_BYTES, chunks
+from refrange.llm.texts import chunks
 from refrange.sources.workspace import unique_name
 
 
@@ -45,11 +45,7 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
 
 
 def with_text_results(
-    rows: DataFrame,
-    text: str,
-    compute: Callable[[pa.Array], Mapping[str, object]],
-    schema: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, text: str, compute: Callable[[pa.Array], Mapping[str, object]], schema: str
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for a chunk of texts, without a shuffle.
 
@@ -63,14 +59,15 @@ def with_text_results(
         return pa.StructArray.from_arrays([pa.array(values[each.name], each.type) for each in fields], fields=fields)
 
     @F.arrow_udf(results)
-    def compute_batch(texts: pa.Array) -> pa.Array:
-        parts = [as_struct(compute(chunk)) for chunk in chunks(texts, chunk_bytes)]
-        # A worker outlives its tasks, and Arrow would hold on to the most that any of them needed.
-        pa.default_memory_pool().release_unused()
-        return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+    def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(as_struct, map(compute, chunks(texts)))
+            # A worker outlives its tasks, and its allocators would hold on to the most that any of them needed.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     # Behind a generator, the function is not evaluated a second time for a later filter on its results.
-    computed = F.inline(F.array(compute_batch(text_column(text))))
+    computed = F.inline(F.array(compute_all(text_column(text))))
     return rows.select(*map(column, names_except(rows, results.names)), computed)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from refrange.llm.frames import column, names_except, unwrapped, with_text_results, wrapped
 from refrange.llm.packing_plan import Run, plan_packing
 from refrange.llm.texts import bounds_of, owners_of
-from refrange.llm.vocabularies import TOKENISING_CHUNK_BYTES, load_vocabulary
+from refrange.llm.vocabularies import load_vocabulary
 from refrange.operators.joins import shuffle_partitions
 from refrange.sources.workspace import materialize
 
@@ -45,7 +45,7 @@ def cut_into_pieces(
     schema = "pieces array<struct<piece int, start long, length long, token_ids binary>>"
     kept = names_except(documents, {text.lower(), "piece", "start", "length", "token_ids"})
     texts = documents.select(F.struct(*map(column, kept)).alias("row"), column(text).alias("text"))
-    return with_text_results(texts, "text", cut, schema, TOKENISING_CHUNK_BYTES).select("row.*", F.inline("pieces"))
+    return with_text_results(texts, "text", cut, schema).select("row.*", F.inline("pieces"))
 
 
 def pack_pieces(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from refrange.llm.frames import column, with_text_results
 from refrange.llm.texts import NON_SPACE, Words, numbered, owners_of, per_run, run_bounds
-from refrange.llm.vocabularies import TOKENISING_CHUNK_BYTES, Vocabulary, load_vocabulary
+from refrange.llm.vocabularies import Vocabulary, load_vocabulary
 
 
 class Band(NamedTuple):
@@ -98,7 +98,7 @@ def measure_texts(documents: DataFrame, vocabulary_paths: Sequence[str], text: s
             "token_entropy": np.min(entropy, axis=0),
         }
 
-    return with_text_results(documents, text, measure, _MEASURES, TOKENISING_CHUNK_BYTES)
+    return with_text_results(documents, text, measure, _MEASURES)
 
 
 def apply_quality_rules(

@@ -22,9 +22,7 @@ import tokenizers
 from refrange.llm.texts import NON_SPACE, Words
 
 # About 35 bytes each.
-MOST_REMEMBERED_WORDS = 1_500_000
-# Every chunk is compared with all remembered words, which pays only for larger chunks.
-TOKENISING_CHUNK_BYTES = 4 << 20
+MOST_REMEMBERED_WORDS = 1_000_000
 # How byte-level BPE vocabularies cut a text before they merge its bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
