@@ -57,7 +57,7 @@ def count_block(probes: pa.Table, points: pa.Table, radius: float) -> pa.Table:
     )
     centres, view = np.unique(view_x + 1j * view_y, return_inverse=True)
     own_values, own_level = np.unique(own_value, return_inverse=True)
-    level = own_values.searchsorted(value, "right") - 1
+    level = own_values.searchsorted(value, "right")
     cuts = _Marks(view, np.stack([day.searchsorted(first_day), day.searchsorted(last_day, "right")]), len(day))
     limits = _Marks(view, own_level, len(own_values))
 
@@ -70,14 +70,18 @@ def count_block(probes: pa.Table, points: pa.Table, radius: float) -> pa.Table:
     seen_before, lower_before = np.zeros((2, 2, probes.num_rows), np.int64)
     end = 0
     while (begin := end) < len(views):
-        cells = max(len(day), 4 * cuts.counts[views[begin]] * limits.counts[views[begin]])
+        cells = max(len(day), len(own_values), 4 * cuts.counts[views[begin]] * limits.counts[views[begin]])
         end = min(shapes.searchsorted(shapes[begin], "right"), begin + max(_CELLS_AT_ONCE // cells, 1))
         chunk, asking = views[begin:end], by_turn[slice(*turns.searchsorted([begin, end]))]
         low, high = cuts.lowest[chunk].min(), cuts.highest[chunk].max()
         east, north = x[low:high] - centres.real[chunk, None], y[low:high] - centres.imag[chunk, None]
-        viewer, seen = (east * east + north * north < radius * radius).nonzero()
-        seen, height, width = seen + low, cuts.counts[chunk].max() + 1, limits.counts[chunk].max() + 1
-        bins = (viewer * height + cuts.passed(chunk[viewer], seen)) * width + limits.passed(chunk[viewer], level[seen])
+        inside = np.flatnonzero(np.square(east, east) + np.square(north, north) < radius * radius)
+        viewer = inside // max(high - low, 1)
+        seen = inside - viewer * (high - low) + low
+        height, width = cuts.counts[chunk].max() + 1, limits.counts[chunk].max() + 1
+        row = cuts.passed(chunk, low, high).take(inside + viewer)
+        column = limits.passed(chunk, -1, len(own_values) - 1).take(viewer * (len(own_values) + 1) + level[seen])
+        bins = (viewer * height + row) * width + column
         tables = np.bincount(bins, weight[seen], len(chunk) * height * width).reshape(-1, height, width)
         tables, place, rows = tables.cumsum(2).cumsum(1), turn[asking] - begin, cuts.places[:, asking]
         seen_before[:, asking] = tables[place, rows, -1]
@@ -98,6 +102,11 @@ class _Marks:
         self.places = places.reshape(marks.shape) - self._starts[view]
         self.lowest, self.highest = self._keys[[self._starts, self._starts + self.counts - 1]] % self._stride
 
-    def passed(self, view: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """How many marks of each view do not exceed its value."""
-        return self._keys.searchsorted(view * self._stride + values, "right") - self._starts[view]
+    def passed(self, views: np.ndarray, low: int, high: int) -> np.ndarray:
+        """For each of the ``views`` and each number from ``low`` to ``high``: how many marks do not exceed it."""
+        counts = self.counts[views]
+        owner = np.repeat(np.arange(len(views)), counts)
+        place = np.arange(len(owner)) - (counts.cumsum() - counts)[owner]
+        table = np.zeros((len(views), high - low + 1), np.int32)
+        table[owner, self._keys[self._starts[views][owner] + place] % self._stride - low] = 1
+        return table.cumsum(1, np.int32)
