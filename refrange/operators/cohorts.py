@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from refrange.functions import filters
 from refrange.functions.grid import cell_index
-from refrange.operators.joins import fits_broadcast, join_null_safe, shuffle_salted
+from refrange.operators.joins import fits_broadcast, shuffle_salted
 
 # The columns of a night that decide whether it is in a cohort.
 COHORT_COLUMNS = (
@@ -117,7 +117,10 @@ class Cohorts:
         tests, key = filter_tests(self._wrap_season), [*self._same, "cell"]
         passing = reduce(and_, [tests[name] for name in self._applied], F.lit(True))
         if self._few:
-            return join_null_safe(looking, self._targets.hint("broadcast"), key, how, passing).drop("cell")
+            renamed = {name: f"target_{name}" for name in key}
+            equal = reduce(and_, [F.col(name) == F.col(alias) for name, alias in renamed.items()])
+            targets = self._targets.withColumnsRenamed(renamed).hint("broadcast")
+            return looking.join(targets, equal & passing, how).drop("cell", *renamed.values())
         keyed, targets = looking.dropna(subset=key), self._targets.hint("merge")
         return shuffle_salted(keyed, targets, key, how, where=passing).drop("cell")
 

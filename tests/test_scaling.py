@@ -129,7 +129,7 @@ def test_a_cell_with_most_of_the_nights_is_matched_by_many_tasks(spark, make_sto
 
 def test_few_candidates_are_broadcast_and_many_are_shuffled(spark, typical_dir):
     candidates, nights = read_tables(spark, typical_dir, "candidates", "nights")
-    on_cells = r"Join \[coalesce\(external_key.*cell"
+    on_cells = r"Join \[(coalesce\()?external_key.*cell"
     assert re.search(f"BroadcastHash{on_cells}", executed_plan(score_candidates(candidates, nights)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert re.search(f"SortMerge{on_cells}", executed_plan(score_candidates(candidates, nights)))
