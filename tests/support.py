@@ -22,16 +22,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from refrange import Store
-from refrange.schemas import TABLES
 from refrange.sources.filesystem import Folder
 
 
 def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table in the folder as a view."""
     connection = duckdb.connect()
-    for name in TABLES:
-        if (path := Path(data_dir) / f"{name}.parquet").exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 
