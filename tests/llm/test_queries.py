@@ -1,9 +1,7 @@
 """The reports and the pipeline on whole tables: against plain SQL, and by held-out accuracy."""
 
 import random
-from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,15 +9,12 @@ import corpus_pipeline
 from refrange.llm import queries
 from refrange.sources.workspace import materialize
 from tests.llm.corpora import ODD_TEXTS, table
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, sql_session, values
 
 
 @pytest.fixture
 def database(typical_dir):
-    connection = duckdb.connect()
-    for name in ("documents", "labels", "benchmark", "pages"):
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{Path(typical_dir, name)}.parquet'")
-    return connection
+    return sql_session(typical_dir)
 
 
 @pytest.mark.parametrize(
