@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from refrange import Store
 from refrange.plain_sql import plain_sql
@@ -86,6 +87,21 @@ def test_streamed_passes_reach_their_report_through_a_crash_as_in_one_batch(make
     assert values(analyse_import(store, "a"), "species", "percentile") == [("Taxon 13", 50), ("Taxon 14", 0)]
 
 
+def test_a_streamed_reference_set_equals_one_maintenance_run_over_all_passes(spark, awkward_dir):
+    database = sql_session(awkward_dir)
+    unprocessed = "false AS processed, NULL::BIGINT AS night_id, TIMESTAMP '2020-01-01' AS created_on"
+    passes = f"SELECT * REPLACE ({unprocessed}) FROM '{awkward_dir}/passes.parquet'"
+    database.execute(f"CREATE OR REPLACE VIEW passes AS {passes}")
+    for name in ("nights", "new_nights"):
+        database.execute(f"CREATE OR REPLACE VIEW {name} AS FROM '{awkward_dir}/{name}.parquet' LIMIT 0")
+    nights = reference_set.stream_passes_to_reference_set(spark, awkward_dir)
+    totalled = nights.groupBy("import_guid", "date_start", "taxa_taxon_list_id", "autogenerated").agg(
+        F.count_distinct("id", "first_pass_id").alias("records"),
+        *(F.sum(name).alias(name) for name in ("passes", "passes_summed")),
+    )
+    assert_same_rows(totalled, database.execute(plain_sql()["scheduled_maintenance"]))
+
+
 def test_a_lone_upload_is_signalled_once_when_the_clock_says_so(make_store, deliver):
     store, now = make_store(), [ARRIVED]
     future_dated = single_pass(1, import_guid="future", created_on=ARRIVED + timedelta(days=400))
