@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrange.llm.frames import ship_library, with_text_results
+from refrange.llm.frames import prepare_workers, with_text_results
 from refrange.llm.texts import NON_SPACE, Words, bounds_of, chunks, per_run, run_bounds, scrambled, shingle_hashes
 from refrange.operators.joins import shuffle_partitions
 
@@ -30,7 +30,6 @@ MOST_HOT_SHINGLES = 1_000_000
 
 _HOT_SIGHTINGS = 16
 _COMMONEST = 127
-_CHUNK_BYTES = 4 << 20
 _PACKED = "target int, segments binary, hashes binary"
 # The sizes in a document's segments add up to that of its whole set.
 _SEGMENT = np.dtype([("doc", "<i8"), ("shingles", "<i4"), ("size", "<i4")])
@@ -43,17 +42,16 @@ def shared_shingles(texts: DataFrame, width: int, hot_documents: int) -> DataFra
     that hold it. Each of its shingles flips one bit of ``parity``, so two sets differ in at least as many shingles as
     bits. A shingle that about ``hot_documents`` or more hold is dealt to all fragments instead of its own.
     """
-    context = texts.sparkSession.sparkContext
-    ship_library(context)
+    prepare_workers(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     tasks = shuffle_partitions(texts)
     fragments = tasks * math.ceil(text_bytes / TEXT_BYTES_PER_FRAGMENT / tasks)
-    hot = context.broadcast(_hot_shingles(texts, width, hot_documents))
+    hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(texts, width, hot_documents))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch["doc"].to_numpy()
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
+            for chunk in chunks(batch["text"]):
                 yield _cut_into_segments(docs[: len(chunk)], *_shingle_sets(chunk, width), fragments, hot.value)
                 docs = docs[len(chunk) :]
 

@@ -9,12 +9,12 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext, SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from refrange.llm.texts import chunks
+from refrange.llm.texts import CHUNK_BYTES, chunks
 from refrange.sources.workspace import unique_name
 
 
@@ -51,7 +51,7 @@ def with_text_results(
 
     Only the text goes to Python, and null arrives there as the empty text.
     """
-    ship_library(rows.sparkSession.sparkContext)
+    prepare_workers(rows.sparkSession)
     results = StructType.fromDDL(schema)
     fields = list(to_arrow_type(results))
 
@@ -71,6 +71,16 @@ def with_text_results(
     return rows.select(*map(column, names_except(rows, results.names)), computed)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and lower the session's limit on Arrow batches to about the size of a chunk.
+
+    An executor holds several copies of each batch outside its heap, and Spark's own limit is 32 times as high.
+    """
+    ship_library(spark.sparkContext)
+    most_bytes = min(spark._jconf.arrowMaxBytesPerBatch(), CHUNK_BYTES * 15 // 16)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+
+
 @lru_cache(maxsize=1)
 def ship_library(context: SparkContext) -> None:
     """Send this library's code to the executors, once, so that it need not be installed on them."""

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refrange.llm.frames import column, ship_library, text_column, with_text_results
+from refrange.llm.frames import column, prepare_workers, text_column, with_text_results
 from refrange.llm.texts import chunks, numbered, per_run, run_bounds, utf8
 from refrange.sources.workspace import materialize
 
@@ -100,7 +100,7 @@ def fit_language_model(
                     grams, counts = pc.value_counts(byte_grams(texts, order)[0]).flatten()
                     yield pa.record_batch({"language": pa.repeat(name, len(grams)), "gram": grams, "count": counts})
 
-    ship_library(documents.sparkSession.sparkContext)
+    prepare_workers(documents.sparkSession)
     counts = materialize(
         documents.select(column(language).cast("string").alias("language"), text_column(text).alias("text"))
         .where("language IS NOT NULL")

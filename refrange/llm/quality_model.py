@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrange.llm.frames import column, ship_library, text_column, with_text_results
+from refrange.llm.frames import column, prepare_workers, text_column, with_text_results
 from refrange.llm.learning import Network
 from refrange.llm.sampling import labelled_sample
 from refrange.llm.texts import WORDS_AND_MARKS, Words, chunks, scrambled
@@ -49,7 +49,7 @@ def learn_word_vectors(
         used = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([used, *sums[used].T], names=["bucket", *names])
 
-    ship_library(documents.sparkSession.sparkContext)
+    prepare_workers(documents.sparkSession)
     schema = ", ".join(f"{name} long" for name in ["bucket", *names])
     partial_sums = documents.select(text_column(text)).mapInArrow(sum_contexts, schema)
     totals = partial_sums.groupBy("bucket").sum(*names).toArrow()
