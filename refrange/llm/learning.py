@@ -27,7 +27,7 @@ def descend(weights: list[np.ndarray], gradients: Callable[[], list[np.ndarray]]
 
 def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
     """Approach the minimum of a convex function, given as its value and gradient, by L-BFGS with backtracking."""
-    (value, gradient), history = objective(point), deque(maxlen=8)
+    (value, gradient), history = objective(point), deque(maxlen=5)
     for _ in range(steps):
         if np.abs(gradient).max() < 1e-3:
             break

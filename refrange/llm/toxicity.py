@@ -7,18 +7,20 @@ marked spans, which ``fit_tagger_to_documents`` infers where only whole document
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrange.llm.frames import column, text_column, with_text_results
 from refrange.llm.learning import chain_marginals, minimise, sigmoid
 from refrange.llm.sampling import labelled_sample
-from refrange.llm.texts import ALPHANUMERIC, Words, bounds_of, numbered, per_run, scrambled, shingle_hashes
+from refrange.llm.texts import ALPHANUMERIC, Words, bounds_of, numbered, per_run, run_bounds, scrambled, shingle_hashes
+from refrange.sources.workspace import materialize
 
 PREFIX_BYTES, SUFFIX_BYTES = (4, 5, 6, 7), (4,)
 # Features are hashed into a table of this many weights, so the model's size is fixed.
@@ -125,15 +127,13 @@ def fit_tagger_to_documents(
     Toxic documents without a cue are left out, as it is unknown where they offend.
     """
     sample = labelled_sample(documents, labels, label, rows_per_class, key, text)
-    examples = _collect_within(sample, bytes_per_class, "label")
+    examples = _collect_within(sample, bytes_per_class)
     texts, toxic = _texts_of(examples), examples["label"].to_numpy() == 1
-    chain = _Chain(texts)
-    cued, bounds = _cues(chain, toxic)[chain.spelling], chain.words.bounds
-    counts = per_run(cued.astype(float), bounds)
+    counts, words, spans = _weak_labels(texts, toxic)
     explained = ~toxic | (counts > 0)
-    tagger = _fit(texts.filter(explained), chain.spans(cued & toxic[chain.words.owners]).filter(explained))
+    tagger = _fit(texts.filter(explained), spans.filter(explained))
     # The CRF has learned these very texts, so the cues show better what it will find in others.
-    evidence = _evidence(counts, np.diff(bounds))[explained]
+    evidence = _evidence(counts, words)[explained]
     return replace(tagger, aggregation=_fit_aggregation(evidence, toxic[explained], np.array(tagger.aggregation)))
 
 
@@ -147,7 +147,7 @@ def fit_tagger(
     """
     rows = marked.select(text_column(text).alias("text"), column(spans).cast(_SPANS).alias("spans"))
     sample = rows.withColumn("turn", F.xxhash64("text", "spans")).orderBy("turn").limit(most_rows)
-    examples = _collect_within(sample, most_bytes)
+    examples = _collect_within(sample.withColumn("label", F.lit(0)), most_bytes)
     return _fit(_texts_of(examples), examples["spans"].combine_chunks())
 
 
@@ -171,6 +171,7 @@ def _fit(texts: pa.Array, spans: pa.Array, steps: int = 25, shrinkage: float = 0
         return Tagger(np.zeros(WEIGHTS, np.float32), -np.inf, 0.0)
 
     slots = chain.renumber_slots()
+    pa.default_memory_pool().release_unused()
 
     def features(ones: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         return np.append(chain.feature_sums(ones, len(slots)), [ones.sum(), pairs.sum()])
@@ -217,12 +218,17 @@ def _fit_aggregation(evidence: np.ndarray, toxic: np.ndarray, default: np.ndarra
     return tuple(minimise(objective, default, steps=50).tolist())
 
 
-def _collect_within(sample: DataFrame, most_bytes: int, *classes: str) -> pa.Table:
-    """The first rows by ``turn`` of a sample of bounded rows, as far as each class stays within ``most_bytes``."""
-    size = F.octet_length("text")
-    earlier = Window.partitionBy(*classes).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    fitting = sample.where(size <= most_bytes).withColumn("fits", F.sum(size).over(earlier) <= most_bytes)
-    return fitting.where("fits").toArrow().sort_by([(name, "ascending") for name in ("turn", *classes)])
+def _collect_within(sample: DataFrame, most_bytes: int) -> pa.Table:
+    """The first rows by ``turn`` of a sample of bounded rows, as far as each ``label`` stays within ``most_bytes``."""
+    sample = materialize(sample.withColumn("size", F.octet_length("text")).where(F.col("size") <= most_bytes))
+    taken, first_beyond = Counter(), {}
+    for turn, label, size in sorted(sample.select("turn", "label", "size").collect()):
+        taken[label] += size
+        if taken[label] > most_bytes:
+            first_beyond.setdefault(label, turn)
+    for label, turn in first_beyond.items():
+        sample = sample.where((F.col("label") != label) | (F.col("turn") < turn))
+    return sample.toArrow().sort_by([("turn", "ascending"), ("label", "ascending")])
 
 
 def _texts_of(examples: pa.Table) -> pa.Array:
@@ -241,12 +247,20 @@ def _inside_spans(chain: _Chain, spans: pa.Array) -> np.ndarray:
     return np.searchsorted(starts, places, "right") > np.searchsorted(ends, places, "right")
 
 
-def _cues(chain: _Chain, toxic: np.ndarray) -> np.ndarray:
-    """Whether each distinct spelling has a stem that marks toxic texts."""
+def _weak_labels(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's numbers of cued words and of all words, and the spans of the cued ones if it is toxic."""
+    counted = ~toxic
+    counted[toxic] = _mostly_new(Words(texts.filter(toxic), ALPHANUMERIC))
+    chain = _Chain(texts)
+    cued, words = _cues(chain, toxic, counted)[chain.spelling], chain.words
+    return per_run(cued.astype(float), words.bounds), np.diff(words.bounds), chain.spans(cued & toxic[words.owners])
+
+
+def _cues(chain: _Chain, toxic: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Whether each distinct spelling has a stem that marks the toxic ones among the ``counted`` texts."""
     spellings = len(chain.stems[0])
-    counted = (~toxic | _mostly_new(chain.words))[chain.words.owners]
-    uses, _ = numbered((chain.words.owners * spellings + chain.spelling)[counted])
-    owners, used = np.divmod(uses.to_numpy(), max(spellings, 1))
+    uses = np.sort((chain.words.owners * spellings + chain.spelling)[counted[chain.words.owners]])
+    owners, used = np.divmod(uses[run_bounds(uses)[:-1]], max(spellings, 1))
     cues, in_toxic = np.zeros(spellings, bool), toxic[owners]
     if in_toxic.all() or not in_toxic.any():
         return cues
@@ -266,6 +280,6 @@ def _mostly_new(words: Words) -> np.ndarray:
     owners, shingles = shingle_hashes(words, 3)
     texts = len(words.bounds) - 1
     _, first, numbers = np.unique(shingles, return_index=True, return_inverse=True)
-    distinct, _ = numbered(numbers * texts + owners)
-    sizes = np.bincount(distinct.to_numpy() % max(texts, 1), minlength=texts)
+    pairs = np.sort(numbers * texts + owners)
+    sizes = np.bincount(pairs[run_bounds(pairs)[:-1]] % max(texts, 1), minlength=texts)
     return 2 * np.bincount(owners[first], minlength=texts) > sizes
