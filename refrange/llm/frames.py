@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zipfile
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -71,6 +71,22 @@ def with_text_results(
     return rows.select(*map(column, names_except(rows, results.names)), computed)
 
 
+def with_batch_results(
+    rows: DataFrame, inputs: Sequence[Column], compute: Callable[..., Mapping[str, object]], schema: str
+) -> DataFrame:
+    """The same for any ``inputs``, of which ``compute`` gets one Arrow array each."""
+    prepare_workers(rows.sparkSession)
+    results = StructType.fromDDL(schema)
+    fields = list(to_arrow_type(results))
+
+    @F.arrow_udf(results)
+    def compute_batch(*batch: pa.Array) -> pa.Array:
+        values = compute(*batch)
+        return pa.StructArray.from_arrays([pa.array(values[each.name], each.type) for each in fields], fields=fields)
+
+    return rows.select(*map(column, names_except(rows, results.names)), F.inline(F.array(compute_batch(*inputs))))
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Ship this library, and lower the session's limit on Arrow batches to about the size of a chunk.
 
