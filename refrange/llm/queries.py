@@ -1,7 +1,8 @@
 """Each operator applied with production settings to the whole tables in a folder, as a compact report per row.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
-and ``pages`` (page_id, url, html). A ``.sql`` file here states in DuckDB SQL what plain SQL can of a report.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label). A ``.sql`` file here states in DuckDB SQL
+what plain SQL can of a report.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrange.llm.archives import archive_pages, base32_digest, read_pages
+from refrange.llm.concatenation import concatenate_and_cut
 from refrange.llm.decontamination import find_contamination
+from refrange.llm.fill_in_middle import fill_in_middle, restored_text
 from refrange.llm.frames import text_column
 from refrange.llm.jaccard import JaccardJoin
 from refrange.llm.language import fit_language_model, identify_languages
@@ -24,10 +27,14 @@ from refrange.llm.quality_rules import apply_quality_rules
 from refrange.llm.sampling import in_fold
 from refrange.llm.sharding import assign_shards
 from refrange.llm.toxicity import fit_tagger_to_documents, score_toxicity
+from refrange.llm.vector_codes import encode_vectors, fit_codebooks
 from refrange.llm.vocabularies import vocabulary_path
-from refrange.sources.workspace import new_folder
+from refrange.operators.joins import join_salted
+from refrange.sources.workspace import materialize, new_folder
 
 PACKING_VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+# Ends each document where sequences run on from one to the next.
+DOCUMENT_SEPARATOR = 2
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 # The patterns of the rules that are reported wherever they match, even if a stronger rule suppresses them.
 BASE_PHRASES = ("mit license", "apache license", "general public license")
@@ -144,3 +151,39 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of eight parts with 16 entries each, its error, and that of all with the same label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    coded = materialize(encode_vectors(embeddings, codebooks).select("vec_id", "label", "code", "error"))
+    by_label = materialize(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    return join_salted(coded, by_label, ["label"], spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in the middle, with digests of the output and of the restored text."""
+    return fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def concatenated_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece lies when all documents are joined and cut every 4,096 tokens, with a checksum of its ids."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return concatenate_and_cut(documents, vocabulary_path(PACKING_VOCABULARY), DOCUMENT_SEPARATOR).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

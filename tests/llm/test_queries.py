@@ -25,6 +25,7 @@ def database(typical_dir):
         (queries.near_duplicate_components, "near_duplicate_components"),
         (queries.archived_pages, "archived_pages"),
         (queries.contaminated_documents, "contaminated_documents"),
+        (queries.rearranged_documents, "rearranged_documents"),
     ],
 )
 def test_report_matches_its_sql(spark, typical_dir, database, report, statement):
