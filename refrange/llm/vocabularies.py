@@ -9,12 +9,13 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -27,8 +28,8 @@ MOST_REMEMBERED_WORDS = 1_000_000
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ID_LISTS = pa.list_(pa.int32())
-# tiktoken overflows its stack on a word of a million characters, so it gets longer words in parts.
-_LONGEST_MERGED = 4096
+# tiktoken's own pattern matcher overflows its stack on very long words, so those are cut by the same pattern here.
+_LONGEST_MATCHED = 4096
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -107,16 +108,20 @@ def _from_sentencepiece(path: str) -> Vocabulary:
 
 
 def _from_ranks(path: str) -> Vocabulary:
-    lines = (line.split() for line in Path(path).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(Path(path).stem, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    byte_ids = {ranks[bytes([byte])] for byte in range(128, 256)}
+    @cache
+    def cutting_by(pattern: str) -> tiktoken.Encoding:
+        lines = (line.split() for line in Path(path).read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return tiktoken.Encoding(Path(path).stem, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    encoding = cutting_by(BYTE_LEVEL_PATTERN)
+    byte_ids = {encoding.encode_single_token(bytes([byte])) for byte in range(128, 256)}
 
     def encode(word: str) -> list[int]:
-        if len(word) <= _LONGEST_MERGED:
+        if len(word) <= _LONGEST_MATCHED:
             return encoding.encode_ordinary(word)
-        parts = (word[start : start + _LONGEST_MERGED] for start in range(0, len(word), _LONGEST_MERGED))
-        return [number for part in parts for number in encoding.encode_ordinary(part)]
+        pieces = regex.findall(BYTE_LEVEL_PATTERN, word)
+        return [number for piece in pieces for number in cutting_by("(?s).+").encode_ordinary(piece)]
 
     is_byte = [number in byte_ids for number in range(encoding.n_vocab)]
     return Vocabulary(lambda words: [encode(" " + word) for word in words], is_byte)
