@@ -20,8 +20,6 @@ from typing import NamedTuple
 import numpy as np
 
 _TOLERANCE = 1e-9
-# Every basis is a valid packing, so stopping early can cost space but never a piece.
-_MOST_PRICING_ROUNDS = 60
 
 
 class Run(NamedTuple):
@@ -77,15 +75,18 @@ def linear_groups(counts: Mapping[int, int], groups: int) -> dict[int, deque[tup
 def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
     """Configurations, as a count for each size, and how many sequences get each; never more than the demands.
 
-    This is the simplex method with column generation (Gilmore and Gomory, 1961), rounded down.
+    This is the simplex method with column generation (Gilmore and Gomory, 1961), rounded down. It ends when no
+    configuration would improve the solution, or when Farley's bound shows that all together could not save a sequence.
     """
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
     # Equal demands would make most steps degenerate.
     uneven = demands * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes)))
-    for _ in range(_MOST_PRICING_ROUNDS):
-        offered = _most_valuable(sizes, inverse.sum(axis=0), capacity)
-        if (offered @ inverse.sum(axis=0)).max() <= 1 + _TOLERANCE:
+    while True:
+        prices = inverse.sum(axis=0)
+        offered = _most_valuable(sizes, prices, capacity)
+        best = (offered @ prices).max()
+        if best <= 1 + _TOLERANCE or (prices @ uneven) * (1 - 1 / best) < 1:
             break
         for _ in sizes:
             values = offered @ inverse.sum(axis=0)
