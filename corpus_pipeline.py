@@ -26,8 +26,13 @@ MOST_BITS_PER_BYTE = 7.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop the texts not clearly in one of them; all, if it names none."""
-    identified = identify_languages(wrapped(docs, text=F.col("text")), fit_language_model(docs))
+    """Learn the languages that ``lang`` names, and drop the texts not clearly in one of them.
+
+    If it names none, there is nothing to judge by, and only the texts without a letter go.
+    """
+    if not (model := fit_language_model(docs)).trees:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(wrapped(docs, text=F.col("text")), model)
     clear = (F.col("score") >= LEAST_LANGUAGE_SCORE) & (F.col("bits_per_byte") <= MOST_BITS_PER_BYTE)
     return unwrapped(identified.where(clear))
 
@@ -50,7 +55,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of each document, with its token ids and its place in a sequence of 4,096."""
+    """A row for each piece of each document, with its token ids and its place in a sequence of 4,096.
+
+    Of the documents' columns, only ``doc_id`` remains.
+    """
     pieces = cut_into_pieces(docs.select("doc_id", "text"), vocabulary_path(PACKING_VOCABULARY), END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
 

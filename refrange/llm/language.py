@@ -9,6 +9,7 @@ A *gram* is a byte together with the bytes before it, packed into one number wit
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrange.llm.frames import column, prepare_workers, text_column, with_text_results
@@ -83,12 +84,12 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, language: str = "lang", text: str = "text", order: int = 3, most_grams: int = 2_000_000
+    documents: DataFrame, language: str = "lang", text: str = "text", order: int = 3, bytes_per_language: int = 8 << 20
 ) -> LanguageModel:
-    """Count the contexts of up to ``order`` bytes in every document that has a language and some text.
+    """Count the contexts of up to ``order`` bytes in the documents that have a language and some text.
 
-    The model is broadcast, so it holds at most ``most_grams``. A language with more than its share of them keeps its
-    commonest, and codes the others through escapes.
+    A language with more than ``bytes_per_language`` is learned from a sample of whole documents within that bound,
+    which depends neither on their order nor on the other languages. Every count in the sample is kept.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must lie between 0 and 6.")
@@ -101,26 +102,17 @@ def fit_language_model(
                     yield pa.record_batch({"language": pa.repeat(name, len(grams)), "gram": grams, "count": counts})
 
     prepare_workers(documents.sparkSession)
-    counts = materialize(
-        documents.select(column(language).cast("string").alias("language"), text_column(text).alias("text"))
-        .where("language IS NOT NULL")
+    labelled = documents.select(column(language).cast("string").alias("language"), text_column(text).alias("text"))
+    counts = (
+        _sample_within(labelled.where("language IS NOT NULL"), bytes_per_language)
         .mapInArrow(count_grams, "language string, gram long, count long")
         .groupBy("language", "gram")
         .agg(F.sum("count").alias("count"))
+        .toArrow()
     )
-    names = sorted(row.language for row in counts.select("language").distinct().take(MOST_LANGUAGES + 1))
-    if len(names) > MOST_LANGUAGES:
-        raise ValueError(f"{language} has more than {MOST_LANGUAGES} values, which cannot all be languages.")
-    kept = _commonest(counts, most_grams // max(len(names), 1)).toArrow()
-    parts = {name: kept.filter(pc.field("language") == name) for name in names}
-    return LanguageModel(
-        order,
-        {
-            name: ContextTree(part["gram"].to_numpy(), part["count"].to_numpy(), order)
-            for name, part in parts.items()
-            if part.num_rows
-        },
-    )
+    parts = {name: counts.filter(pc.field("language") == name) for name in counts["language"].unique().to_pylist()}
+    trees = {name: ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order) for name, own in parts.items()}
+    return LanguageModel(order, dict(sorted(trees.items())))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -156,12 +148,19 @@ def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, bounds
 
 
-def _commonest(counts: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` grams of each language, cut off by a histogram of at most 500 classes of counts."""
-    classed = counts.withColumn("class", F.floor(8 * F.log2("count")))
-    as_common = F.sum("grams").over(Window.partitionBy("language").orderBy(F.desc("class")))
-    classes = classed.groupBy("language", "class").agg(F.count("*").alias("grams")).withColumn("as_common", as_common)
-    return classed.join(F.broadcast(classes.where(F.col("as_common") <= most)), ["language", "class"], "left_semi")
+def _sample_within(labelled: DataFrame, most_bytes: int) -> DataFrame:
+    """Texts are hashed into some 500 lots of growing sizes, and each language takes all the lots that still fit."""
+    lot = F.floor(8 * F.log2(F.shiftrightunsigned(F.xxhash64("text"), 1) + 1.0))
+    drawn = labelled.where(F.octet_length("text").between(1, most_bytes)).withColumn("lot", lot)
+    lots = materialize(drawn.groupBy("language", "lot").agg(F.sum(F.octet_length("text")).alias("size")))
+    if lots.select("language").distinct().count() > MOST_LANGUAGES:
+        raise ValueError(f"There are more than {MOST_LANGUAGES} labels, which cannot all be languages.")
+    listed, taken, fitting = lots.toArrow().sort_by("lot"), Counter(), []
+    for name, size in zip(listed["language"].to_pylist(), listed["size"].to_pylist()):
+        fitting.append(taken[name] + size <= most_bytes)
+        taken[name] += size * fitting[-1]
+    chosen = labelled.sparkSession.createDataFrame(listed.filter(pa.array(fitting, pa.bool_())), lots.schema)
+    return drawn.join(F.broadcast(chosen), ["language", "lot"], "left_semi").select("language", "text")
 
 
 def _last_bytes(count: int) -> int:

@@ -49,18 +49,28 @@ def test_code_lengths_are_exact_and_complete(training, texts, order):
     assert np.exp2(-tree.code_lengths(after_ab)).sum() == pytest.approx(1)
 
 
-@pytest.mark.parametrize("most_grams", [2_000_000, 200])
-def test_held_out_texts_get_their_language(spark, most_grams):
+@pytest.mark.parametrize("most_bytes", [8 << 20, 1500])
+def test_held_out_texts_get_their_language(spark, most_bytes):
     chance, names = random.Random(1), ["aa", "bb"] * 20
     examples = [*[(" ".join(prose(chance, 50, name)), name) for name in names], ("unnamed", None), (None, "cc")]
-    model = fit_language_model(table(spark, "text string, lang string", examples), most_grams=most_grams)
+    model = fit_language_model(table(spark, "text string, lang string", examples), bytes_per_language=most_bytes)
     assert list(model.trees) == ["aa", "bb"]
-    assert sum(len(tree.levels[-1].grams) for tree in model.trees.values()) <= most_grams
+    for name, tree in model.trees.items():
+        offered = sum(len(text.encode()) for text, language in examples if language == name)
+        assert tree.levels[-1].counts.sum() in ([offered] if offered <= most_bytes else range(500, most_bytes + 1))
     mostly_at_the_end = " ".join(prose(chance, 3000, "aa") + prose(chance, 9000, "bb"))
     texts = [*(" ".join(prose(chance, 5, name)) for name in names), mostly_at_the_end]
     assert by_id(identify_languages(documents(spark, texts), model), "lang_pred") == [*names, "bb"]
 
 
+def test_further_languages_leave_a_tree_as_it_is(spark):
+    chance = random.Random(2)
+    own = [(" ".join(prose(chance, 50)), "aa") for _ in range(40)]
+    corpora = (table(spark, "text string, lang string", own + [("x", str(n)) for n in range(more)]) for more in (0, 96))
+    alone, among = (fit_language_model(rows, bytes_per_language=5000).trees["aa"].levels[-1] for rows in corpora)
+    assert all(map(np.array_equal, alone, among))
+
+
 def test_ties_go_to_the_first_language_and_texts_without_letters_to_none(spark):
     model = fit_language_model(table(spark, "text string, lang string", [("same", "second"), ("same", "first")]))
     found = by_id(identify_languages(documents(spark, ODD_TEXTS), model), "lang_pred", "score")
