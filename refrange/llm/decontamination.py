@@ -21,6 +21,8 @@ from refrange.sources.workspace import materialize
 
 WIDTH = 10
 MOST_BROADCAST_BYTES = 64 << 20
+# Each place in a text becomes a row, which carries along only the words of its own block.
+BLOCK_WORDS = 64
 
 # Java tests listed characters by table, but ranges one after another.
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
@@ -129,15 +131,19 @@ def _hits(documents: DataFrame, windows: DataFrame) -> DataFrame:
 
     Normalising is the costly step, so it is left to the few places whose words have the sizes of some window's.
     """
-    shapes = [_shape(length) for (length,) in windows.select("length").distinct().collect()] or [_shape(1)]
+    lengths = [length for (length,) in windows.select("length").distinct().collect()] or [1]
+    shapes, firsts = map(_shape, lengths), F.sequence(F.lit(1), F.size("words") + 1, F.lit(BLOCK_WORDS))
+    blocks = F.transform(firsts, lambda first: F.slice("words", first, BLOCK_WORDS + max(lengths) - 1))
     return (
-        documents.select("*", F.posexplode_outer("words").alias("start", "word"))
+        documents.select(*_IDENTITY, F.posexplode_outer(blocks).alias("block", "words"))
+        .withColumn("start", F.explode_outer(F.lit(list(range(BLOCK_WORDS)))))
+        .where(F.col("start") + min(lengths) <= F.size("words"))
         .withColumn("shape", F.explode(F.array(*shapes)))
         .join(F.broadcast(windows.select("shape", "length").distinct()), "shape")
         .withColumn("passage", _passage())
         .join(F.broadcast(windows.select("hash", "window", "item_id")), F.xxhash64("passage") == F.col("hash"))
         .where("passage = window")
-        .select(*_IDENTITY, "start", "length", "item_id")
+        .select(*_IDENTITY, (F.col("block") * BLOCK_WORDS + F.col("start")).alias("start"), "length", "item_id")
     )
 
 

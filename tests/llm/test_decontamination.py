@@ -5,9 +5,9 @@ import re
 
 import pytest
 
-from refrange.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_contamination
+from refrange.llm.decontamination import BLOCK_WORDS, cut_contaminated_spans, drop_contaminated, find_contamination
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, table
-from tests.support import Recording, values
+from tests.support import Recording, settings, values
 
 ITEMS = "item_id long, text string"
 
@@ -46,6 +46,19 @@ def test_every_occurrence_is_found_without_python(spark, most_broadcast_bytes):
     assert ran.plans and not re.search("Python|Pandas|Arrow", "".join(ran.plans))
 
 
+@pytest.mark.parametrize("generated", ["true", "false"])
+def test_a_very_long_text_is_searched_for_items_of_every_length_across_all_blocks(spark, generated):
+    items = [(length, " ".join(f"w{length}x{place}" for place in range(length))) for length in range(1, 11)]
+    words, hit = ["filler"] * 200_000, []
+    for turn, start in enumerate(range(0, len(words) - 10, 131)):
+        length, item = items[turn // BLOCK_WORDS % 10]
+        words[start : start + length] = item.split()
+        hit.append((start, start + length))
+    with settings(spark, {"spark.sql.codegen.wholeStage": generated}):
+        (found,) = find_contamination(documents(spark, [" ".join(words)]), table(spark, ITEMS, items)).collect()
+    assert (found.n_words, list(map(tuple, found.spans)), len(found.item_ids)) == (len(words), hit, 10)
+
+
 def test_spans_or_documents_are_removed_and_each_row_is_judged_by_its_own_text(spark):
     rows = [(1, "(Keep: ONE two, three! this) one two three"), (1, "one two"), (None, "one two three"), (None, None)]
     corpus, benchmark = table(spark, "doc_id long, text string", rows), table(spark, ITEMS, [(1, "One two three.")])
