@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from refrange.llm.frames import column, text_column
 from refrange.llm.warc_source import SCHEMA, register_warc
 from refrange.operators.joins import join_salted
+from refrange.sources.filesystem import Folder
 from refrange.sources.workspace import materialize
 
 PAGE_ID_HEADER = "WARC-Page-ID"
@@ -61,7 +62,7 @@ def archive_pages(
         _header_map(http_headers).alias("http_headers"),
         F.when(~is_revisit, F.col("payload")).alias("payload"),
     )
-    records.write.format("warc").mode("append").save(folder)
+    records.write.format("warc").mode("append").save(Folder(pages.sparkSession, folder).qualified())
 
 
 def read_archives(
@@ -70,12 +71,13 @@ def read_archives(
     """Some ``columns`` of those records in a file or folder that meet a condition on them.
 
     The condition is pushed down, and payloads are decoded only if it holds and a column needs them. Later filters
-    are kept from the source (see ``warc_source``), so the result can be used in any number of ways.
+    are kept from the source (see ``warc_source``), so the result can be used in any number of ways. A path without a
+    scheme is on Spark's default file system.
     """
     register_warc(spark)
     fields = from_arrow_schema(SCHEMA)
     records = spark.read.load(
-        location,
+        Folder(spark, location).qualified(),
         "warc",
         StructType([fields[name] for name in columns]),
         payloads=not {"payload", "http_line", "http_headers"}.isdisjoint(columns),
