@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +41,7 @@ class _Bucket(NamedTuple):
 class _Splitter(NamedTuple):
     sort_key: int
     rows_before: int
+    bytes_before: int
 
 
 def assign_shards(
@@ -54,10 +55,10 @@ def assign_shards(
     """Add ``size`` (the text's UTF-8 bytes, none if null, plus 8), ``shard`` and ``slot``, both from 0.
 
     Shards and slots follow ``order``, a whole number with null first. By default it is a hash of the text, which
-    shuffles the corpus and keeps copies side by side. Each boundary misses its share of the bytes by at most
-    ``tolerance`` of a shard or half a document, whichever is more. Rows of equal order are parted only where that
-    demands it, and then by their ``key``; rows equal in both stay together, in adjacent slots. With fewer rows
-    than shards, some shards are empty.
+    shuffles the corpus and keeps copies side by side. Rows of equal order share a shard, unless they outweigh one; then
+    they are parted by their ``key``, and rows equal in both stay together. Each boundary misses its share of the bytes
+    by at most ``tolerance`` of a shard, or half of what must stay together there. With fewer rows than shards, some
+    shards are empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -87,29 +88,45 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def _find_splitters(keys: DataFrame, shards: int, ranges_per_shard: int, tolerance: float) -> list[_Splitter]:
     """The first sort key of each range but the first."""
-    ranges = shards * ranges_per_shard
     buckets = _count_between(keys, [])
-    total = sum(bucket.size for bucket in buckets)
-    while buckets:
+    if not (total := sum(bucket.size for bucket in buckets)):
+        return []
+    shares = [total * number // shards for number in range(1, shards)]
+    outer, buckets = _refine(keys, buckets, shares, tolerance * total / shards, heaviest_whole=total / shards)
+    # Boundaries inside a shard only balance the tasks. They may be rough, and may part any group.
+    ends = pairwise([0, *(splitter.bytes_before for splitter in outer), total])
+    steps = [low + (high - low) * step // ranges_per_shard for low, high in ends for step in range(ranges_per_shard)]
+    return _refine(keys, buckets, steps[1:], total / shards / ranges_per_shard / 2, heaviest_whole=0)[0]
+
+
+def _refine(
+    keys: DataFrame, buckets: list[_Bucket], targets: Sequence[int], allowed: float, heaviest_whole: float
+) -> tuple[list[_Splitter], list[_Bucket]]:
+    """A splitter near each of some numbers of bytes, and the last buckets counted, which have them as edges."""
+    parted: set[int] = set()
+
+    def may_part(bucket: _Bucket) -> bool:
+        first, last = bucket.least // _TIES, bucket.greatest // _TIES
+        if first == last and bucket.size > heaviest_whole:
+            parted.add(first)
+        return first < last or (first in parted and bucket.least < bucket.greatest)
+
+    while True:
         bytes_before = list(accumulate((bucket.size for bucket in buckets), initial=0))
         rows_before = list(accumulate((bucket.rows for bucket in buckets), initial=0))
         edges = [*(bucket.least for bucket in buckets), buckets[-1].greatest + 1]
         splitters, probes, settled = [], set(), True
-        for number in range(1, ranges):
-            target = total * number // ranges
-            # Boundaries inside a shard only balance the tasks, and may be rough.
-            allowed = total / ranges / 2 if number % ranges_per_shard else tolerance * total / shards
-            inside = bisect_right(bytes_before, target) - 1
+        for target in targets:
+            inside = min(bisect_right(bytes_before, target), len(buckets)) - 1
             nearest = min(inside, inside + 1, key=lambda edge: abs(bytes_before[edge] - target))
-            splitters.append(_Splitter(edges[nearest], rows_before[nearest]))
+            splitters.append(_Splitter(edges[nearest], rows_before[nearest], bytes_before[nearest]))
             probes.update(edges[inside : inside + 2])
-            if abs(bytes_before[nearest] - target) > allowed and buckets[inside].least < buckets[inside].greatest:
+            if abs(bytes_before[nearest] - target) > allowed and may_part(buckets[inside]):
                 probes.update(_probes_within(buckets[inside]))
                 settled = False
         if settled:
-            return splitters
+            return splitters, buckets
         buckets = _count_between(keys, sorted(probes))
-    return []
 
 
 def _probes_within(bucket: _Bucket) -> list[int]:

@@ -2,11 +2,16 @@
 
 import random
 import re
+import zlib
+from bisect import bisect_right
 from collections import defaultdict
+from itertools import accumulate, groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from refrange.llm.queries import shard_assignments
 from refrange.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import executed_plan, values
@@ -33,6 +38,25 @@ def test_bytes_are_balanced_even_if_most_rows_are_copies(spark):
     assert values(sharded) == values(assign_shards(documents(spark, texts).repartition(5), 7))
 
 
+def test_shards_equal_a_sort_and_cut_between_the_groups_of_equal_texts(spark):
+    chance = random.Random(2)
+    texts = [text for group in range(60) for text in [f"text {group}" * chance.randint(1, 3)] * chance.randint(1, 40)]
+    sharded = assign_shards(documents(spark, texts), 5, tolerance=0)
+    rows = values(sharded.withColumn("hash", F.xxhash64("text")), "hash", "size", "shard")
+    groups = [list(group) for _, group in groupby(rows, key=lambda row: row[0])]
+    edges = [0, *accumulate(sum(size for _, size, _ in group) for group in groups)]
+    cuts = [min(edges, key=lambda edge: abs(edge - edges[-1] * shard // 5)) for shard in range(1, 5)]
+    assert [{row[2] for row in group} for group in groups] == [{bisect_right(cuts, edge)} for edge in edges[:-1]]
+
+
+def test_the_report_has_the_size_and_checksum_of_each_text_and_keeps_copies_together(spark, typical_dir):
+    stored = pq.read_table(f"{typical_dir}/documents.parquet").to_pydict()
+    texts = sorted((doc_id, (text or "").encode()) for doc_id, text in zip(stored["doc_id"], stored["text"]))
+    rows = values(shard_assignments(spark, typical_dir), "doc_id", "size", "text_crc32", "shard")
+    assert [row[:3] for row in rows] == [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts]
+    assert len({row[1:] for row in rows}) == len({text for _, text in texts})
+
+
 def test_shards_follow_any_order_however_its_values_are_spread(spark, tmp_path):
     rows = spark.range(600).selectExpr("id AS doc_id", "'same size' AS text")
     order = F.expr("if(doc_id = 0, NULL, if(doc_id < 590, doc_id - 300, shiftleft(1L, int(doc_id) - 537)))")
