@@ -30,6 +30,8 @@ from refrange.sources.workspace import materialize
 
 # Once the unique shingles are gone, neighbouring fragments are merged into this many, so that segments stay long.
 OVERLAP_FRAGMENTS = 4
+# Two components that each have this many members in a bucket are compared through their pivots.
+LARGE_GROUP = 16
 
 # What bounds a member's overlap with another.
 _OUTLINE = ("doc", "size", "reach", "n_shared", "parity")
@@ -152,16 +154,60 @@ class JaccardJoin:
         return self._candidates(join_salted(members, materialize(leaders), ["bucket"], spread_by="doc"))
 
     def _across_components(self, members: DataFrame) -> DataFrame:
-        """All candidates in different components. One of the two must lie outside that of the bucket's leader."""
-        buckets = members.groupBy("bucket").agg(
-            _of_leader(F.col("component")).alias("leading"), (F.min("component") < F.max("component")).alias("mixed")
+        """All candidates in different components. One of the two must lie outside the bucket's largest."""
+        groups = members.groupBy("bucket", "component").count()
+        is_large = F.col("count") >= LARGE_GROUP
+        buckets = groups.groupBy("bucket").agg(
+            F.max_by("component", F.struct("count", "component")).alias("leading"),
+            F.count("*").alias("groups"),
+            F.count_if(is_large).alias("large_groups"),
         )
-        mixed = materialize(join_salted(members, materialize(buckets.where("mixed")), ["bucket"], spread_by="doc"))
+        buckets = materialize(buckets.where("groups > 1").drop("groups"))
+        mixed = materialize(join_salted(members, buckets, ["bucket"], spread_by="doc"))
+        contested = buckets.where("large_groups > 1")
+        if contested.isEmpty():
+            return self._paired(mixed, mixed)
+        large = materialize(groups.where(is_large).join(contested, "bucket", "left_semi").drop("count"))
+        crowds, others = (join_salted(mixed, large, large.columns, how, "doc") for how in ("left_semi", "left_anti"))
+        few = self._paired(mixed, others).union(self._paired(others, crowds))
+        return few.union(self._between_large_groups(crowds, large)).distinct()
+
+    def _between_large_groups(self, members: DataFrame, groups: DataFrame) -> DataFrame:
+        """Candidates among ``members``, of which the triangle inequality rules most out without their being paired.
+
+        Jaccard distance is a metric. Two documents can link only if their distances from the pivots of their
+        components make up for what those two lack, the *shortfall*. One of them must make up half of it.
+        """
+        pivots = materialize(members.groupBy("component").agg(_of_leader(F.struct("doc", "size")).alias("pivot")))
+        meeting = groups.join(groups.toDF("bucket", "rival"), "bucket").where("component != rival")
+        rivals = meeting.drop("bucket").distinct().join(pivots.selectExpr("component AS rival", "pivot.*"), "rival")
+        own = members.select("component", "doc", "size").distinct()
+        measured = self._from_pivots(own.unionByName(rivals, allowMissingColumns=True), pivots)
+        # The margin leaves every close call to the exact count.
+        shortfall = F.col("distance") - (1 - self._part / self._whole) - 1e-9
+        shortfalls = measured.where("rival IS NOT NULL").select("component", "rival", shortfall.alias("shortfall"))
+        placed = members.join(measured.where("rival IS NULL").select("doc", "distance"), "doc")
+        far = join_salted(placed, meeting.join(shortfalls, ["component", "rival"]), groups.columns, spread_by="doc")
+        far = far.where("2 * distance >= shortfall").withColumn("other", F.struct(*_OUTLINE, "distance"))
+        far = materialize(far.selectExpr("bucket", "rival AS component", "shortfall", "other"))
+        paired = join_salted(placed, far, groups.columns, spread_by="doc")
+        return self._candidates(paired.where("distance + other.distance >= shortfall"))
+
+    def _from_pivots(self, rows: DataFrame, pivots: DataFrame) -> DataFrame:
+        """Add the ``distance`` of each row's ``doc`` from the pivot of the row's ``component``."""
+        ends = ("least(doc, pivot.doc) AS first", "greatest(doc, pivot.doc) AS second", "size + pivot.size AS sizes")
+        pairs = materialize(join_salted(rows, pivots, ["component"], spread_by="doc").selectExpr("*", *ends))
+        overlaps = self._overlaps(pairs.select("first", "second", "sizes").distinct())
+        distance = F.expr("1 - overlap / (sizes - overlap) AS distance")
+        return materialize(pairs.join(overlaps, ["first", "second", "sizes"]).select(*rows.columns, distance))
+
+    def _paired(self, members: DataFrame, others: DataFrame) -> DataFrame:
+        """Candidates between ``members`` and those of the ``others`` that lie outside their bucket's largest group."""
         # The smaller of two linked documents could link with one of its own size: it is a core member. Others need
         # meet only those, which spares the many documents that have no more than a long passage in common.
         is_core = self._suffices(F.col("reach"), 2 * F.col("size"))
-        offered = mixed.withColumn("core", F.explode(F.array_distinct(F.array(F.lit(False), is_core))))
-        outsiders = mixed.where("component != leading").select(
+        offered = members.withColumn("core", F.explode(F.array_distinct(F.array(F.lit(False), is_core))))
+        outsiders = others.where("component != leading").select(
             "bucket", (~is_core).alias("core"), F.struct(*_OUTLINE, "component").alias("other")
         )
         paired = join_salted(offered, outsiders, ["bucket", "core"], spread_by="doc")
@@ -176,7 +222,11 @@ class JaccardJoin:
         return paired.where("doc != other.doc").where(possible).selectExpr(*pair).distinct()
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """Count each candidate's partial overlap in each fragment, and keep those whose sum suffices."""
+        linked = self._overlaps(candidates).where(self._suffices(F.col("overlap"), F.col("sizes")))
+        return materialize(linked.selectExpr("first", "second", "overlap", "sizes - overlap AS union"))
+
+    def _overlaps(self, candidates: DataFrame) -> DataFrame:
+        """Count each candidate's partial overlap in each fragment, and sum them."""
         span = (1 << HASH_BITS) // OVERLAP_FRAGMENTS
         numbers = F.sequence(F.lit(0), F.lit(OVERLAP_FRAGMENTS - 1))
 
@@ -192,9 +242,7 @@ class JaccardJoin:
             segments = segments.toDF(side, "fragment", f"of_{side}")
             pairs = join_salted(pairs, segments, [side, "fragment"], spread_by=other)
         partial = pairs.select(*candidates.columns, F.size(F.array_intersect("of_first", "of_second")).alias("overlap"))
-        summed = partial.groupBy(*candidates.columns).agg(F.sum("overlap").alias("overlap"))
-        linked = summed.where(self._suffices(F.col("overlap"), F.col("sizes")))
-        return materialize(linked.selectExpr("first", "second", "overlap", "sizes - overlap AS union"))
+        return partial.groupBy(*candidates.columns).agg(F.sum("overlap").alias("overlap"))
 
     def _labelled(self, links: DataFrame) -> DataFrame:
         return materialize(with_component(self._distinct_sets.select("doc"), "doc", links.select("first", "second")))

@@ -6,7 +6,9 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from refrange.llm import jaccard
 from refrange.llm.jaccard import JaccardJoin
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table
 from tests.support import components_by_search, settings, values
@@ -56,17 +58,48 @@ def test_links_and_components_are_exact(spark, threshold, width, hot_documents,
         assert values(join.link_counts()) == [(doc, degrees[doc]) for doc, _ in members]
 
 
-def test_work_on_near_copies_and_on_a_shared_passage_grows_with_the_documents(spark, monkeypatch):
-    chance, compared = random.Random(1), []
+def test_no_link_between_any_two_groups_is_lost_to_the_triangle_inequality(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "LARGE_GROUP", 2)
+    texts = mutated_corpus(random.Random(9))
+    sets = {doc: shingles(text) for doc, text in enumerate(texts)}
+    join = JaccardJoin(documents(spark, texts))
+    members = join._buckets.withColumn("component", F.col("size") % 7)
+    docs = values(members.select("doc").distinct())
+    apart = [(a, b) for a, b in combinations(docs, 2) if len(sets[a]) % 7 != len(sets[b]) % 7]
+    links = [(a, b) for a, b in apart if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert len(links) > 100 and values(join._verified(join._across_components(members)), "first", "second") == links
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each count of overlaps."""
+    counts = []
+
+    def count_and_compare(join, candidates, overlaps=JaccardJoin._overlaps):
+        counts.append(candidates.count())
+        return overlaps(join, candidates)
+
+    monkeypatch.setattr(JaccardJoin, "_overlaps", count_and_compare)
+    return counts
+
+
+def test_large_families_that_nearly_link_are_not_compared_member_by_member(spark, compared):
+    def words(stem, count):
+        return [f"{stem}{number}" for number in range(count)]
+
+    def member(family, number):
+        return [*words("body", 800), *words(f"footer{family}x", 200), f"own{family}x{number}"]
+
+    texts = [" ".join(member(family, number)) for family in range(2) for number in range(200)]
+    assert by_id(JaccardJoin(documents(spark, texts)).with_components(), "component_id") == [0] * 200 + [200] * 200
+    assert sum(compared) < 4 * len(texts)
+
+
+def test_work_on_near_copies_and_on_a_shared_passage_grows_with_the_documents(spark, compared):
+    chance = random.Random(1)
     original, passage = prose(chance, 200), prose(chance, 160)
     copies = [[*original[: number % 200], f"edit{number}", *original[number % 200 + 1 :]] for number in range(600)]
     quoting = [[*passage, *(f"own{number}-{word}" for word in range(40))] for number in range(600)]
-
-    def count_and_verify(join, candidates, verify=JaccardJoin._verified):
-        compared.append(candidates.count())
-        return verify(join, candidates)
-
-    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
     found = JaccardJoin(documents(spark, [" ".join(words) for words in copies + quoting])).with_components()
     assert by_id(found, "component_id") == [0] * 600 + list(range(600, 1200))
     assert sum(compared) < 2 * 1200
