@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrange.llm.content_chunks import UNITS, ChunkedTexts, ChunkMemo
-from refrange.llm.frames import column, text_column, unwrapped, with_batch_results, wrapped
+from refrange.llm.frames import text_column, unwrapped, with_batch_results, wrapped
 
 _CUTS = "n_units long, prefix_units long, middle_units long, prefix_bytes int, middle_bytes int"
 

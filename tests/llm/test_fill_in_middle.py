@@ -44,7 +44,7 @@ def test_outputs_equal_plain_slicing_and_restore_their_texts(spark, unit):
     assert {row[0] for row in results} == {"plain", "psm", "spm"}
 
 
-@pytest.mark.parametrize("rows", [[(None, None), (None, "no key"), *[(-1, "twice over")] * 2], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[(None, None), (None, "no key"), *[(-1, "twice")] * 2], []], ids=["odd", "empty"])
 def test_null_keys_and_repeated_rows_keep_their_other_columns(spark, rows):
     mine = dict.fromkeys(["row", "digest", "prefix_bytes", "a.b`c", "FORM", "output"], F.lit("mine"))
     rearranged = fill_in_middle(table(spark, "doc_id long, text string", rows).withColumns(mine))

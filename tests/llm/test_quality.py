@@ -9,21 +9,18 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from tokenizers import Tokenizer
 
 from refrange.llm.learning import Network, sigmoid
 from refrange.llm.quality_model import fit_quality_model, learn_word_vectors, score_quality
 from refrange.llm.quality_rules import Band, apply_quality_rules, measure_texts
 from refrange.llm.queries import FERTILITY_VOCABULARIES
 from refrange.llm.sampling import labelled_sample
-from refrange.llm.vocabularies import vocabulary_path
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table
+from refrange.llm.texts import NON_SPACE, Words
+from refrange.llm.vocabularies import load_vocabulary, vocabulary_path
+from tests.llm.corpora import ENGLISH, ODD_TEXTS, by_id, documents, prose, strings, table
 from tests.support import values
 
-ENGLISH = (
-    "Bats leave their roosts soon after sunset and follow hedges, streams and the edges of woods to reach the places "
-    "where they feed. A detector set beside such a route records each call, and a night of these recordings shows "
-    "which species passed by and how often. Counts vary with weather and season, so surveyors compare like with like."
-)
 RUSSIAN = (
     "Летучие мыши покидают убежища вскоре после заката и летят вдоль рек, опушек и живых изгородей к местам охоты. "
     "Прибор, поставленный у такого пути, записывает каждый сигнал, и по записям за ночь можно узнать, какие виды "
@@ -55,6 +52,14 @@ def test_measures_match_a_plain_count(spark):
     assert by_id(measured, *measured.columns[1:]) == expected
 
 
+def test_a_very_long_word_gets_the_tokens_of_the_whole_word():
+    chance = random.Random(4)
+    words = ["".join(chance.choices(letters, k=10_000)) for letters in ("etaoinsh", "the's12,é")]
+    ids, _ = load_vocabulary(vocabulary_path("byte_bpe_50k.tiktoken")).encode_words(Words(strings(words), NON_SPACE))
+    same_vocabulary = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    assert ids.tolist() == same_vocabulary.encode(" " + " ".join(words), add_special_tokens=False).ids
+
+
 def test_prose_is_kept_and_each_kind_of_junk_has_its_reason(spark):
     # Encoded data, a broken encoding and a table, all made up for the test.
     chance = random.Random(2)

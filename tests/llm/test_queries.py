@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from refrange.llm import queries
 from refrange.sources.workspace import materialize
-from tests.llm.corpora import ODD_TEXTS, table
+from tests.llm.corpora import ENGLISH, ODD_TEXTS, table
 from tests.support import assert_same_rows, sql_session, values
 
 
@@ -73,6 +73,20 @@ def test_each_stage_of_the_pipeline_removes_what_it_should_and_nothing_else(spar
         assert set(values(docs, "doc_id")) == set(range(len(clean) + survivors))
 
 
+def test_long_repeated_tied_and_unlabelled_rows_pass_through_every_stage(spark, typical_dir):
+    chance = random.Random(1)
+    # Prose made up from random words, of which no run of three occurs often.
+    words = [first + second for first in ENGLISH.split() for second in ("", "s", "ed", "ing")]
+    short, long = (" ".join(chance.choices(words, k=size)) for size in (200, 100_000))
+    rows = [(1, short, None), (1, short, None), (2, short, None), (3, long, None), (4, None, None)]
+    docs = table(spark, "doc_id long, text string, lang string", rows)
+    for (_, stage), kept in zip(corpus_pipeline.STAGES, [[1, 1, 2, 3]] * 2 + [[1, 1, 3]] * 2):
+        docs = materialize(stage(spark, docs, typical_dir))
+        assert values(docs, "doc_id") == kept
+    pieces = values(corpus_pipeline.pack_sequences(spark, docs, typical_dir), "doc_id", "piece")
+    assert len(pieces) > 25 and pieces == [(1, 0), (1, 0), *((3, piece) for piece in range(len(pieces) - 2))]
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, typical_dir, tmp_path):
     for name in ("documents", "benchmark"):
         queries.read_table(spark, typical_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
