@@ -12,8 +12,11 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from refrange.operators.refresh import highest_night_id
-from refrange.sources.store import Snapshot
+from pyspark.sql import DataFrame
+
+from refrange.operators.numbering import highest_id
+from refrange.sources.arrivals import pass_tallies
+from refrange.sources.store import Change, Store
 
 HIGHEST_NIGHT_ID = "highest_night_id"
 
@@ -27,7 +30,20 @@ def run_time(as_of: datetime | None = None) -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def last_night_id(tables: Snapshot) -> int:
-    """The greatest night id in use. Only files written since the last maintenance run are read for it."""
-    noted = tables.store.note(HIGHEST_NIGHT_ID) or 0
-    return highest_night_id(*tables.read_all("nights", "new_nights", "passes"), at_least=noted)
+def newest_nights(store: Store) -> DataFrame:
+    """At least the nights added since maintenance last noted the highest id. Their imports are all pending."""
+    if store.note(HIGHEST_NIGHT_ID) is None:
+        return store.read("nights")
+    return store.read_near("nights", store.read("pending_imports"))
+
+
+def last_night_id(store: Store) -> int:
+    """The greatest night id that is stored, queued, or merely pointed at."""
+    ids = newest_nights(store).select("id"), store.read("new_nights").select("id")
+    return highest_id(*ids, pass_tallies(store).select("last_night_id"), at_least=store.note(HIGHEST_NIGHT_ID) or 0)
+
+
+def highest_so_far(change: Change, note: str, *ids: DataFrame) -> int:
+    """The greatest of some ids. Each search starts where the last one ended, and so skips the older files."""
+    change.notes[note] = highest_id(*ids, at_least=change.notes.get(note, 0))
+    return change.notes[note]

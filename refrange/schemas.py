@@ -27,12 +27,12 @@ def columns_of(schema: T.StructType, without: tuple[str, ...] = ()) -> dict[str,
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``: absent ones become null and extra ones go."""
     present = set(rows.columns)
-    return rows.selectExpr(
-        *[
-            f"CAST({name if name in present else 'NULL'} AS {kind.simpleString()}) AS {name}"
-            for name, kind in columns_of(schema).items()
-        ]
+    casts = (
+        f"CAST({name if name in present else 'NULL'} AS {kind.simpleString()}) AS {name}"
+        for name, kind in columns_of(schema).items()
     )
+    # One expression takes one call into the JVM, however wide the table is.
+    return rows.selectExpr(f"struct({', '.join(casts)}) AS conformed").select("conformed.*")
 
 
 POINT = layout(x=REAL, y=REAL)
@@ -94,6 +94,16 @@ RECORD = (
     "taxa_taxon_list_id",
     "autogenerated",
 )
+# The columns of a night that decide whether it is in a cohort.
+COHORT_COLUMNS = (
+    "pass_definition_id",
+    "easting",
+    "northing",
+    "day_of_year",
+    "detector_make_id",
+    "temperature_c",
+    "wind_speed_mph",
+)
 # The vocabulary of each label; the stored column is the label's name followed by "_id".
 TERMLIST_OF_LABEL = {
     "pass_definition": "pass_definition",
@@ -235,6 +245,20 @@ _PUBLIC_SAMPLE = layout(
 _SESSION = layout(
     session_key=FINGERPRINT, import_guid=TEXT, started_on=TIME, ended_on=TIME, settled_on=TIME, pass_rows=LONG
 )
+_COMPARED = (*COHORT_COLUMNS, "taxa_taxon_list_id", "external_key", "passes_summed", "import_guid")
+_LIVE_NIGHT = layout(
+    first_pass_id=LONG, night=DATE, **{name: PASSES[name].dataType for name in SERIES}, pass_rows=LONG, passes=LONG
+)
+_TAXON_TOTAL = layout(
+    total_key=FINGERPRINT,
+    first_night_id=LONG,
+    taxon_id=LONG,
+    import_guid=TEXT,
+    date_start=DATE,
+    own_passes=LONG,
+    passes_summed=LONG,
+    autogenerated=FLAG,
+)
 
 # Every table that a store can hold. Where rows are replaced, the first column is the key.
 TABLES = {
@@ -268,8 +292,26 @@ TABLES = {
     # Imports that await maintenance, and those that it has rebuilt since they were last reported on.
     "pending_imports": layout(import_guid=TEXT),
     "rebuilt_imports": layout(import_guid=TEXT),
+    # Where each import is stored, what it has waiting, when its nights changed, and which nights it shares with others.
+    "import_parts": layout(import_hash=LONG, part=LONG),
+    "import_status": layout(
+        import_guid=TEXT, last_created_on=TIME, last_night_id=LONG, waiting=LONG, out_of_range=LONG
+    ),
+    "changed_imports": layout(import_guid=TEXT, number=LONG),
+    "shared_nights": layout(night_id=LONG, import_guid=TEXT),
+    "retracted_imports": layout(
+        import_guid=TEXT, superseded_by=TEXT, nights_removed=LONG, passes_removed=LONG, occurrences_removed=LONG
+    ),
     # Sensitive nights that a rebuild dropped. Passes that still name one are never rolled up into a more open row.
     "privacy_marks": layout(id=LONG, sensitivity=INT),
+    # The nights with their copies merged as each kind of report does it.
+    "merged_records": layout(
+        record=LONG,
+        report=TEXT,
+        **{name: NIGHTS[name].dataType for name in _COMPARED},
+        outdone_before=INT,
+        outdone_after=INT,
+    ),
     # Questions and their answers.
     "analysis_requests": ANALYSIS_REQUESTS,
     "candidates": CANDIDATES,
@@ -315,44 +357,68 @@ TABLES = {
     "withdrawn_occurrences": layout(occurrence_id=LONG, night_id=LONG),
     "withdrawn_rows": layout(source_table=TEXT, id=LONG, night_id=LONG),
     "sample_keys": layout(sample_key=FINGERPRINT, sample_id=LONG),
+    "published_states": layout(occurrence_id=LONG, state=FINGERPRINT),
+    "publication_log": layout(run_at=TIME, night_id=LONG, action=TEXT, occurrence_id=LONG),
     "publication_failures": layout(night_id=LONG, reason=TEXT),
     # Tables that streams keep current.
-    "live_nights": layout(
-        first_pass_id=LONG, night=DATE, **{name: PASSES[name].dataType for name in SERIES}, pass_rows=LONG, passes=LONG
-    ),
-    "taxon_totals": layout(
-        total_key=FINGERPRINT,
-        first_night_id=LONG,
-        taxon_id=LONG,
-        import_guid=TEXT,
-        date_start=DATE,
-        own_passes=LONG,
-        passes_summed=LONG,
-        autogenerated=FLAG,
-    ),
+    "live_nights": _LIVE_NIGHT,
+    "partial_live_nights": layout(**columns_of(_LIVE_NIGHT), arrived_at=TIME),
+    "taxon_totals": _TAXON_TOTAL,
+    "partial_taxon_totals": layout(**columns_of(_TAXON_TOTAL), arrived_at=TIME),
     "open_sessions": _SESSION,
     "finished_sessions": _SESSION,
     "count_distribution": layout(taxa_taxon_list_id=LONG, pass_definition_id=LONG, passes=LONG, nights=LONG),
-    "counted_nights": layout(id=LONG, taxa_taxon_list_id=LONG, pass_definition_id=LONG, passes=LONG),
+    "counted_nights": layout(id=LONG, taxa_taxon_list_id=LONG, pass_definition_id=LONG, passes=LONG, version=LONG),
+}
+# The tables of the receiving database, which may lie in a public folder of their own.
+RECEIVER_TABLES = ("public_samples", "public_occurrences", "public_values", "public_attributes")
+
+# What decides the partition of a row, in the tables that jobs change piecemeal.
+PARTED_BY_IMPORT = (
+    "nights",
+    "passes",
+    "merged_records",
+    "accepted_night_lines",
+    "accepted_pass_lines",
+    "rejected_night_lines",
+    "rejected_pass_lines",
+    "live_nights",
+    "taxon_totals",
+    "finished_sessions",
+)
+PARTED_BY_ID = {
+    "public_samples": "id",
+    "public_occurrences": "id",
+    "public_values": "owner_id",
+    "published_samples": "id",
+    "published_occurrences": "id",
+    "published_attributes": "owner_id",
+    "published_states": "occurrence_id",
+    "sample_keys": "sample_id",
+    "published_nights": "night_id",
+    "counted_nights": "id",
 }
-# What decides the bucket of a row, in the tables that jobs change piecemeal. Rows that arrive together have close ids.
-BUCKETED_BY = {
-    "nights": "import_guid",
-    "passes": "import_guid",
-    "accepted_night_lines": "import_guid",
-    "accepted_pass_lines": "import_guid",
-    "rejected_night_lines": "import_guid",
-    "rejected_pass_lines": "import_guid",
-    "live_nights": "import_guid",
-    "taxon_totals": "import_guid",
-    "finished_sessions": "import_guid",
-    "counted_nights": "id DIV 4096",
-    "published_nights": "night_id DIV 4096",
+# The ids that are sought across all partitions. Parquet's Bloom filters let a reader skip the files without them.
+LOOKED_UP_BY = {
+    "nights": "id",
+    "merged_records": "record",
+    "import_parts": "import_hash",
+    "public_occurrences": "sample_id",
+    "published_occurrences": "sample_id",
 }
-# The ids that maintenance looks up across all buckets. Parquet's Bloom filters let it skip the files without them.
-LOOKED_UP_BY = {"nights": "id", "passes": "night_id"}
-# The order of the rows within a bucket, so that a table's usual filters skip most of its files.
+# The order of the rows within a partition, so that a table's usual filters skip most of them. Public rows go by id,
+# as any other order could tell of private values.
 STORED_ORDER = {
-    "nights": ("pass_definition_id", "northing DIV 100000", "easting DIV 100000", "day_of_year", "id"),
-    "passes": ("processed", "import_guid", "id"),
+    "nights": ("pass_definition_id", "external_key", "northing DIV 100000", "easting DIV 100000", "day_of_year", "id"),
+    "merged_records": ("report", "pass_definition_id", "northing DIV 100000", "easting DIV 100000", "day_of_year"),
+    "passes": ("import_guid", "id"),
+    "import_parts": ("import_hash",),
+    **{name: (column,) for name, column in PARTED_BY_ID.items()},
 }
+
+
+def partition_columns(table: str) -> tuple[str, ...]:
+    """Waiting passes lie apart from finished ones, so that they can be rolled up without touching those."""
+    if table == "passes":
+        return "part", "processed"
+    return ("part",) if table in PARTED_BY_IMPORT or table in PARTED_BY_ID else ()

@@ -16,6 +16,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A stream runs the same few hundred steps in every batch, and should compile each only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, each batch of a stream gets its own class loader, and compiles all those steps again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan each time that it adapts it, and the long form takes longer than many a step.
+    "spark.sql.ui.explainMode": "simple",
+    # Listing a few hundred partition folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording where each column expression was written costs several calls into the JVM apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

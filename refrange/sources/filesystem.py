@@ -5,7 +5,9 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Sequence
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _RENAMING = threading.Lock()
@@ -15,20 +17,30 @@ class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class, configuration = _hadoop(spark.sparkContext)
         self._path = self._path_class(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path.getFileSystem(configuration)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def shares_file_system(self, other: Folder) -> bool:
+        return self._system.getUri().equals(other._system.getUri())
+
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
     def names(self, pattern: str) -> list[str]:
-        """The names in the folder that match a glob pattern."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
+        """The paths that match a glob pattern, relative to the folder."""
+        levels = pattern.count("/") + 1
+        return ["/".join(match.getPath().toString().split("/")[-levels:]) for match in self._matches(pattern)]
+
+    def sizes(self, pattern: str) -> list[int]:
+        return [match.getLen() for match in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
@@ -42,14 +54,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole or not at all, by renaming a draft. Returns false if the name is taken."""
-        draft, final = (self._path_class(self._path, each) for each in (f"draft-{uuid.uuid4().hex}", name))
-        stream = self._system.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._system.create(self._path_class(self._path, name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole or not at all, by renaming a draft. Returns false if the name is taken."""
+        draft, final = (self._path_class(self._path, each) for each in (f"draft-{uuid.uuid4().hex}", name))
+        self.write_text(draft.getName(), text)
         # HDFS refuses to rename onto an existing file. A local disk does not, hence the check and the lock.
         with _RENAMING:
             if not self._system.exists(final) and self._system.rename(draft, final):
@@ -58,6 +73,15 @@ class Folder:
             raise OSError(f"Could not create {final.toString()}.")
         return False
 
+    def move(self, source: str, target: str) -> None:
+        """Give something on this file system another path, unless it has left its old one already."""
+        old, new = self._path_class(source), self._path_class(target)
+        with _RENAMING:
+            if self._system.exists(old) and not self._system.exists(new):
+                self._system.mkdirs(new.getParent())
+                if not self._system.rename(old, new) and self._system.exists(old):
+                    raise OSError(f"Could not move {source} to {target}.")
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
@@ -66,3 +90,8 @@ class Folder:
 
     def _matches(self, pattern: str) -> Sequence:
         return self._system.globStatus(self._path_class(self._path, pattern)) or []
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

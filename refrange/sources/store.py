@@ -1,32 +1,23 @@
-"""A folder of plain Parquet tables, with one small pointer file that says which of their folders are current.
+"""A folder of plain, partitioned Parquet tables, which any reader can open without this library.
 
-Large tables are partitioned into buckets, most of them by import. A job writes the buckets that it touches to new
-folders and then switches the pointer, so readers see all of its work or none, and reading is only ever a scan.
+A job writes the partitions that it touches to a staging folder, and ``journal`` then moves them into place.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Collection, Iterator
-from concurrent.futures import Future
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from refrange.schemas import BUCKETED_BY, LOOKED_UP_BY, STORED_ORDER, TABLES, conform
+from refrange.operators.joins import fits_broadcast
+from refrange.schemas import RECEIVER_TABLES, TABLES, conform
+from refrange.sources import partitions
+from refrange.sources.arrivals import record_arrival
 from refrange.sources.filesystem import Folder
-from refrange.sources.workspace import new_folder, side_by_side, unique_name
-
-# The number of buckets of a new store. Without it, there is one for every 16 shuffle partitions, and at least 8.
-BUCKETS_SETTING = "spark.refrange.buckets"
-
-_UNCHANGED = {"folders": {}, "replaced": []}
-
-
-class ConcurrentChange(RuntimeError):
-    """A commit was based on tables that have changed since. Nothing was committed, so the job can be run again."""
+from refrange.sources.journal import Journal, Staging
+from refrange.sources.partitions import Parts
+from refrange.sources.workspace import new_folder, side_by_side
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -38,12 +29,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Store:
-    """The tables in ``folder``: each ``<name>.parquet`` there, as far as no commit has replaced its buckets."""
+    """The tables in ``folder``. Until a job first writes ``<name>/``, a supplied ``<name>.parquet`` stands for it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._pointers = Folder(spark, f"{self.folder}/_pointers")
+        self.spark, self.folder = spark, str(folder).rstrip("/")
+        self.journal = Journal(spark, self.folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Store:
@@ -54,150 +44,123 @@ class Store:
 
     @classmethod
     def copy_of(cls, spark: SparkSession, source: str, folder: str | None = None) -> Store:
-        """A writable copy of a store, or that copy as an earlier run left it. It shares the source's files."""
-        original, store = cls.open(spark, source), cls(spark, folder or new_folder(spark, "store"))
-        origin, own = Folder(spark, original.folder).qualified(), Folder(spark, store.folder)
+        """A store whose tables are supplied by ``source``, or that store as an earlier run left it."""
+        store = cls(spark, folder or new_folder(spark, "store"))
+        origin, own = Folder(spark, cls.open(spark, source).folder).qualified(), Folder(spark, store.folder)
         if origin not in (store.note("origin"), own.qualified()):
-            if store._pointers.exists() or own.last_name("*.parquet"):
+            if any(name.removesuffix(".parquet") in (*TABLES, "_journal") for name in own.names("*")):
                 raise ValueError(f"{store.folder} holds another store, so it cannot become a copy of {source}.")
             with store.commit() as change:
-                change.notes = {"origin": origin, "buckets": original.note("buckets")}
+                change.notes["origin"] = origin
         return store
 
-    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
-        """A table, or some of its buckets, with its declared schema. One never written is empty."""
-        return Snapshot(self).read(name, buckets)
+    def read(self, name: str, parts: Parts = None) -> DataFrame:
+        """A table, or at least some ``parts`` of it, with its declared schema. One that is nowhere is empty."""
+        origin, supplied = self.note("origin"), f"{self.folder}/{name}.parquet"
+        if self.has_written(name):
+            return partitions.scan(self, name, parts).to(TABLES[name])
+        if Folder(self.spark, supplied).exists():
+            return self.spark.read.schema(TABLES[name]).parquet(supplied).to(TABLES[name])
+        return Store(self.spark, origin).read(name) if origin else conform(self.spark.range(0), TABLES[name]).limit(0)
 
     def read_all(self, *names: str) -> list[DataFrame]:
-        return Snapshot(self).read_all(*names)
+        return [self.read(name) for name in names]
+
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.read(name, self.parts_of(name, rows))
 
-    def note(self, name: str) -> str | int | None:
-        """A value that an earlier commit recorded, such as how far a stream has got."""
-        return self.pointer()["notes"].get(name)
+    def parts_of(self, name: str, rows: DataFrame) -> Parts:
+        """The parts of a table that hold the imports or ids of ``rows``. Tables parted by import agree in these."""
+        return partitions.parts_of(self, name, rows)
 
-    def pointer(self) -> dict:
-        if latest := self._pointers.last_name("*.json"):
-            return json.loads(self._pointers.read_text(latest))
-        usual = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 16, 8)
-        return {"version": 0, "tables": {}, "notes": {"buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(usual)))}}
+    def has_written(self, name: str) -> bool:
+        return Folder(self.spark, f"{self.folder}/{name}").exists()
+
+    def note(self, name: str) -> str | float | None:
+        """A value that an earlier job recorded, such as how far a stream has got."""
+        return self.journal.notes().get(name)
 
     @contextmanager
-    def commit(self) -> Iterator[Change]:
-        """Make the writes of a block visible together, unless another job has changed the same tables meanwhile."""
+    def commit(self, public: Store | None = None) -> Iterator[Change]:
+        """Put all writes of a block into place, or none. The receiving database's tables lie in ``public``."""
         with side_by_side(self.spark) as start:
-            change = Change(self, start)
+            change = Change(self, public or self, start)
             yield change
-        before, tables = change.pointer["tables"], change.entries()
-        while tables or change.notes:
-            now = self.pointer()
-            if clashes := [name for name in tables if now["tables"].get(name) != before.get(name)]:
-                raise ConcurrentChange(f"Another job has changed {', '.join(clashes)} meanwhile.")
-            notes = now["notes"] | {"buckets": change.pointer["notes"]["buckets"]} | change.notes
-            pointer = {"version": now["version"] + 1, "tables": now["tables"] | tables, "notes": notes}
-            if self._pointers.create_text(f"{pointer['version']:012d}.json", json.dumps(pointer)):
-                return
-
-    def compact(self, name: str, most_folders: int = 0) -> None:
-        """Rewrite the buckets that lie in more than ``most_folders``, or with 0 the whole table."""
-        with self.commit() as change:
-            folders = change.pointer["tables"].get(name, _UNCHANGED)["folders"]
-            buckets = [int(each) for each in folders if len(folders[each]) > most_folders] if most_folders else None
-            if buckets != []:
-                change.replace(name, change.read(name, buckets), buckets)
-
-
-class Snapshot:
-    """A store's tables as they stand now, whatever is committed later."""
-
-    def __init__(self, store: Store) -> None:
-        self.store, self.pointer = store, store.pointer()
-
-    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
-        spark, root, entry = self.store.spark, self.store.folder, self.pointer["tables"].get(name, _UNCHANGED)
-        wanted = self._all_buckets(name) if buckets is None else buckets
-        folders = [f"{root}/{folder}" for bucket in wanted for folder in entry["folders"].get(str(bucket), [])]
-        parts = [spark.read.schema(TABLES[name]).parquet(*folders)] if folders else []
-        inherited = sorted(set(wanted) - set(entry["replaced"]))
-        if inherited and (rows := self._original(name, inherited)) is not None:
-            whole = len(inherited) == len(self._all_buckets(name))
-            parts.append(rows if whole else rows.where(self._bucket(name).isin(inherited)))
-        return reduce(DataFrame.union, parts) if parts else conform(spark.range(0), TABLES[name]).where(F.lit(False))
+            for name in change.staging.only_appended():
+                if not change.home(name).has_written(name) and (supplied := change.read(name)).inputFiles():
+                    change.rewrite(name, supplied)
+        self.journal.record(change.staging, change.notes)
+
+
+class Change:
+    """The writes of one commit, which run side by side. Its reads see the tables as they were before it."""
+
+    def __init__(self, store: Store, public: Store, start: Callable) -> None:
+        self.store, self.public, self._start = store, public, start
+        self.staging = Staging(store.journal, public.folder)
+        self.notes = dict(self.staging.notes_before)
+        self._dealer = partitions.Partitioner(self)
+
+    def home(self, name: str) -> Store:
+        return self.public if name in RECEIVER_TABLES else self.store
+
+    def read(self, name: str, parts: Parts = None) -> DataFrame:
+        return self.home(name).read(name, parts)
 
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
-    def buckets_of(self, name: str, rows: DataFrame) -> list[int]:
-        """The buckets of a table in which ``rows`` belong. Tables bucketed by import agree in these."""
-        return sorted(row[0] for row in rows.select(self._bucket(name)).distinct().collect())
-
-    def other_buckets(self, buckets: Collection[int]) -> list[int]:
-        return sorted(set(range(self.pointer["notes"]["buckets"])).difference(buckets))
-
-    def _original(self, name: str, buckets: list[int]) -> DataFrame | None:
-        """At least these buckets of the table with which the store began."""
-        spark, path = self.store.spark, f"{self.store.folder}/{name}.parquet"
-        if origin := self.pointer["notes"].get("origin"):
-            source = Snapshot(Store(spark, origin))
-            return source.read(name, buckets if source._all_buckets(name) == self._all_buckets(name) else None)
-        return spark.read.schema(TABLES[name]).parquet(path).to(TABLES[name]) if Folder(spark, path).exists() else None
-
-    def _all_buckets(self, name: str) -> range:
-        return range(self.pointer["notes"]["buckets"] if name in BUCKETED_BY else 1)
-
-    def _bucket(self, name: str) -> Column:
-        return F.expr(f"pmod(xxhash64({BUCKETED_BY.get(name, 0)}), {len(self._all_buckets(name))})")
-
-
-class Change(Snapshot):
-    """The writes of one commit. They run side by side; its reads see the tables as they were before it."""
-
-    def __init__(self, store: Store, start: Callable[..., Future]) -> None:
-        super().__init__(store)
-        self.notes: dict[str, str | int] = {}
-        self._start, self._writes = start, []
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        self.replace(name, rows, buckets=[])
-
-    def replace(self, name: str, rows: DataFrame | None, buckets: Collection[int] | None = None) -> None:
-        """Empty these buckets, by default the whole table, and add the ``rows``, if any, to their own."""
-        path = f"{name}/{unique_name('rows')}"
-        self._writes.append((name, self._all_buckets(name) if buckets is None else buckets, path))
-        if rows is not None:
-            self._start(self._write, name, conform(rows, TABLES[name]), f"{self.store.folder}/{path}")
-
-    def upsert(self, name: str, rows: DataFrame, buckets: Collection[int] | None = None) -> None:
-        """Rewrite the buckets of ``rows``, or those given, with them in place of any rows that have their keys."""
-        buckets = self.buckets_of(name, rows) if buckets is None else buckets
-        kept = self.read(name, buckets).join(rows, TABLES[name].names[0], "left_anti")
-        if buckets:
-            self.replace(name, kept.union(conform(rows, TABLES[name])), buckets)
-
-    def note(self, name: str, value: str | int) -> None:
-        self.notes[name] = value
-
-    def tables(self) -> set[str]:
-        return {name for name, _, _ in self._writes}
-
-    def entries(self) -> dict[str, dict]:
-        """What the pointer must say of each written table, once the writes have ended."""
-        entries: dict[str, dict] = {}
-        for name, buckets, path in self._writes:
-            before, replaced = entries.get(name) or self.pointer["tables"].get(name, _UNCHANGED), set(buckets)
-            folders = {bucket: kept for bucket, kept in before["folders"].items() if int(bucket) not in replaced}
-            for written in Folder(self.store.spark, f"{self.store.folder}/{path}").names("bucket=*"):
-                bucket = written.removeprefix("bucket=")
-                folders[bucket] = [*folders.get(bucket, []), f"{path}/{written}"]
-            entries[name] = {"folders": folders, "replaced": sorted(replaced.union(before["replaced"]))}
-        return entries
-
-    def _write(self, name: str, rows: DataFrame, path: str) -> None:
-        rows = rows.withColumn("bucket", self._bucket(name))
-        if name in BUCKETED_BY:
-            # Unlike a plain repartition, this shares the bucket of a very large import among many tasks.
-            rows = rows.hint("rebalance", "bucket")
-            rows = rows.sortWithinPartitions("bucket", *map(F.expr, STORED_ORDER.get(name, ())))
-        writer = rows.write.partitionBy("bucket").option("parquet.bloom.filter.adaptive.enabled", True)
-        if name in LOOKED_UP_BY:
-            writer = writer.option(f"parquet.bloom.filter.enabled#{LOOKED_UP_BY[name]}", True)
-        writer.parquet(path)
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.home(name).read_near(name, rows)
+
+    def append(self, name: str, rows: DataFrame, new: DataFrame | None = None) -> None:
+        rows = conform(rows, TABLES[name])
+        record_arrival(self, name, rows)
+        self._write(name, [], lambda: self._dealer.dealt_out(name, rows, [], new))
+
+    def replace(self, name: str, rows: DataFrame | None) -> None:
+        """Give a table new contents, or none."""
+        if rows is None:
+            Folder(self.store.spark, self.staging.add(self.home(name).folder, name, None)).create()
+        else:
+            record_arrival(self, name, conform(rows, TABLES[name]), alone=True)
+            self.rewrite(name, rows)
+
+    def upsert(self, name: str, rows: DataFrame, near: DataFrame | None = None) -> None:
+        """Store ``rows`` in place of any with their keys in their own parts, or in the parts of ``near``."""
+        if not rows.isEmpty():
+            rows, parts = conform(rows, TABLES[name]), self.home(name).parts_of(name, near or rows)
+            record_arrival(self, name, rows)
+            kept = self.read(name, parts).join(rows, TABLES[name].names[0], "left_anti")
+            self.rewrite(name, kept.union(rows), parts, new=rows)
+
+    def remove(self, name: str, gone: DataFrame, *key: str) -> None:
+        self.amend(name, gone, lambda rows, listed: rows.join(listed, list(key), "left_anti"))
+
+    def amend(self, name: str, changes: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the parts of ``changes`` by a ``join`` with them. If they fit a broadcast, no row is shuffled."""
+        home = self.home(name)
+        parts = home.parts_of(name, changes)
+        if not (home.has_written(name) and fits_broadcast(changes)):
+            self.rewrite(name, join(home.read(name, parts), changes), parts, new=changes)
+        elif parts != []:
+            rows = join(partitions.scan(home, name, parts), changes.hint("broadcast"))
+            self._write(name, partitions.folders(parts), lambda: rows)
+
+    def rewrite(
+        self, name: str, rows: DataFrame, parts: Parts = None, new: DataFrame | None = None, within: str = ""
+    ) -> None:
+        """Store ``rows`` in place of what ``read`` gives for ``parts``, or of that ``within`` a subfolder of theirs.
+
+        ``new`` spares computing the rows twice, if it has all their imports that the parts did not hold before.
+        """
+        rows = conform(rows, TABLES[name])
+        if not self.home(name).has_written(name):
+            rest = self.read(name).where(f"({within}) IS NOT TRUE") if within else None
+            rows, parts, within = rows.union(rest) if rest else rows, None, ""
+        self._write(name, partitions.folders(parts, within), lambda: self._dealer.dealt_out(name, rows, parts, new))
+
+    def _write(self, name: str, replaced: list[str] | None, placed_rows: Callable[[], DataFrame]) -> None:
+        home = self.home(name)
+        staged = self.staging.add(home.folder, name, replaced)
+        self._start(lambda: partitions.write(home, name, placed_rows(), staged))

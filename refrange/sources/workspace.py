@@ -92,5 +92,6 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
             return started[-1]
 
         yield start
-    for future in started:
-        future.result()
+        # An action may start others, which lengthens the list.
+        for future in started:
+            future.result()

@@ -16,6 +16,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -92,11 +93,24 @@ class Recording:
 
     def scans(self, table: str) -> list[int]:
         """The number of rows from each scan of a store's table."""
+        return self._row_counts("Scan parquet", rf"/{table}(\.parquet)?\]")
+
+    def written(self, table: str = r"\w+") -> int:
+        """The number of rows written to a store's table, or to all of them."""
+        return sum(self._row_counts("Execute InsertIntoHadoopFsRelationCommand", rf"/_staged/[^/]+/{table}-"))
+
+    def joined(self) -> list[int]:
+        """The number of rows from each join."""
+        return self._row_counts(r"\w+Join", "")
+
+    def _row_counts(self, step: str, path: str) -> list[int]:
         counts = []
-        for number in self._executions:
+        for number, plan in zip(self._executions, self.plans):
+            if not re.search(path, plan):
+                continue
             measured = dict(re.findall(r"(\d+) -> ([\d,]+)", self._history.executionMetrics(number).mkString(";")))
             for node in _items(self._history.planGraph(number).allNodes()):
-                if node.name().startswith("Scan parquet") and re.search(rf"/{table}(\.parquet|/rows-)", node.desc()):
+                if re.match(step, node.name()) and re.search(path, node.desc()):
                     (rows,) = [each for each in _items(node.metrics()) if each.name() == "number of output rows"]
                     counts.append(int(measured.get(str(rows.accumulatorId()), "0").replace(",", "")))
         return counts
@@ -124,6 +138,12 @@ def contents(store: Store, *names: str) -> dict[str, list[str]]:
     return {name: sorted(map(repr, store.read(name).toArrow().to_pylist())) for name in names}
 
 
+def rows_on_disk(folder: Path | str) -> list[dict]:
+    """The rows of every Parquet file anywhere below a folder, read without Spark."""
+    files = [path for path in Path(folder).rglob("*.parquet") if path.is_file()]
+    return [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
+
+
 def csv_rows(folder: Path) -> list[dict[str, str]]:
     """The rows of a folder's CSV files, taken in name order and read without Spark."""
     texts = [path.read_bytes().decode() for path in sorted(folder.glob("*.csv"))]
@@ -154,14 +174,17 @@ def stopping_at_commit(number: int = 1, after: bool = False) -> Iterator[None]:
 
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     try:
         for name, value in changed.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def components_by_search(nodes, edges):

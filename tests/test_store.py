@@ -1,18 +1,24 @@
 """The store, the shared working folder and CSV files."""
 
+import itertools
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from refrange import Store
 from refrange.plans.listings.exports import export_nights, export_within_night_passes
+from refrange.plans.maintenance.layout import lay_out, merge_files
 from refrange.sources.csv_files import read_csv
-from refrange.sources.store import BUCKETS_SETTING, ConcurrentChange
+from refrange.sources.filesystem import Folder
+from refrange.sources.journal import ConcurrentChange
+from refrange.sources.partitions import ROWS_SETTING, rows_per_part
 from refrange.sources.workspace import materialize, shared_folder, short_lived_interims, side_by_side
 from tests.builders import night, single_pass
-from tests.support import csv_rows, settings, stopping_at_commit, values
+from tests.support import Stopped, csv_rows, rows_on_disk, settings, stopping_at_commit, values
 
 
 @pytest.fixture
@@ -35,37 +41,58 @@ def test_rows_are_replaced_by_key_and_appended(spark, store):
         change.append("nights", rows(spark, "b", n5=50))
     assert counts(store) == {1: 10, 2: 2, 3: 3, 4: 40, 5: 50}
     with store.commit() as change:
-        change.replace("nights", None, change.buckets_of("nights", rows(spark, n1=0)))
+        change.remove("nights", rows(spark, n1=0), "import_guid")
     assert counts(store) == {5: 50}
 
 
-def test_only_the_touched_buckets_are_written_and_compacted(spark, store):
-    for id in ("n4", "n5"):
+def files(store):
+    return set(store.read("nights").inputFiles())
+
+
+def test_only_the_touched_partitions_are_written_and_merged(spark, make_store):
+    store = make_store()
+    for name, id in (("b", "n4"), ("b", "n5")):
+        with settings(spark, {ROWS_SETTING: "1"}), store.commit() as change:
+            change.append("nights", rows(spark, name, **{id: 0}))
+    others = files(store)
+    for passes in (9, 10):
         with store.commit() as change:
-            change.append("nights", rows(spark, "b", **{id: 0}))
-    others = {name for name in store.read("nights").inputFiles() if "bucket=" in name}
-    with store.commit() as change:
-        change.upsert("nights", rows(spark, n1=10))
-    own = {name for name in store.read("nights").inputFiles() if "bucket=" in name} - others
-    store.compact("nights", most_folders=1)
-    compacted = {name for name in store.read("nights").inputFiles() if "bucket=" in name}
-    assert (len(others), len(own), len(compacted), own < compacted) == (2, 1, 2, True)
-    assert counts(store) == {1: 10, 2: 2, 3: 3, 4: 0, 5: 0}
+            change.upsert("nights", rows(spark, n1=passes))
+    own = files(store) - others
+    assert others < files(store)
+    merge_files(store, "nights", store.parts_of("nights", rows(spark, "b", n4=0)))
+    assert (len(others), len(own), len(files(store)), own < files(store)) == (2, 1, 2, True)
+    assert counts(store) == {1: 10, 4: 0, 5: 0}
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_a_copy_keeps_its_number_of_buckets_when_the_setting_changes(spark, make_store, tmp_path, bucketed):
+@pytest.mark.parametrize("laid_out", [False, True])
+def test_a_copy_is_plain_parquet_and_keeps_the_size_of_its_parts(spark, make_store, tmp_path, laid_out):
     source = make_store(nights=[night(id, passes=id, import_guid=name) for id, name in enumerate("abcdefgh", 1)])
-    spark.conf.set(BUCKETS_SETTING, "3")
-    try:
-        if bucketed:
-            source.compact("nights")
-        copy = Store.copy_of(spark, source.folder, tmp_path)
-    finally:
-        spark.conf.unset(BUCKETS_SETTING)
+    if laid_out:
+        lay_out(source)
+    copy = Store.copy_of(spark, source.folder, tmp_path)
+    with settings(spark, {ROWS_SETTING: "3"}):
+        lay_out(copy)
     with copy.commit() as change:
         change.upsert("nights", rows(spark, n1=9))
-    assert (copy.note("buckets"), values(copy.read("nights"), "passes")) == (3, list(range(2, 10)))
+    assert (rows_per_part(copy), values(copy.read("nights"), "passes")) == (3, list(range(2, 10)))
+    assert sorted(pq.read_table(tmp_path / "nights")["passes"].to_pylist()) == list(range(2, 10))
+
+
+@pytest.mark.parametrize("moved", [0, 1, 2])
+def test_a_stop_while_files_are_moved_is_made_good_by_the_next_reader(spark, store, moved):
+    lay_out(store)
+    move, turns = Folder.move, itertools.count()
+
+    def move_or_stop(*arguments):
+        if next(turns) == moved:
+            raise Stopped
+        move(*arguments)
+
+    with mock.patch.object(Folder, "move", move_or_stop), pytest.raises(Stopped), store.commit() as change:
+        change.upsert("nights", rows(spark, n1=10))
+    assert values(store.read("nights"), "id", "passes") == [(1, 10), (2, 2), (3, 3)]
+    assert sorted(row["passes"] for row in rows_on_disk(Path(store.folder, "_replaced"))) == [1, 2, 3]
 
 
 def test_a_commit_that_does_not_finish_changes_nothing(spark, store):
@@ -86,6 +113,7 @@ def test_the_second_of_two_writers_is_refused(spark, store):
 
 
 def test_writers_of_different_tables_both_succeed(spark, store):
+    lay_out(store)
     with store.commit() as slower:
         slower.upsert("nights", rows(spark, n1=10))
         with store.commit() as faster:
