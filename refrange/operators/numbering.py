@@ -25,15 +25,15 @@ def highest_id(*tables: DataFrame, at_least: int = 0) -> int:
     return ids.where(F.col("id") > at_least).agg(F.max("id")).first()[0] or at_least
 
 
-def with_new_ids(rows: DataFrame, key: Sequence[str], above: int, name: str = "id") -> DataFrame:
+def with_new_ids(rows: DataFrame, key: Sequence[str], above: int, name: str = "id", lanes: int = ID_LANES) -> DataFrame:
     """Give each row its own id greater than ``above``. The ``key`` columns must tell the rows apart.
 
-    Rows are hashed into lanes, and each lane hands out every ``ID_LANES``-th number in key order. Unlike
+    Rows are hashed into ``lanes``, which take turns to hand out the numbers; fewer lanes leave fewer gaps. Unlike
     hashes, these ids cannot collide; unlike partition counters, they are the same when a task is retried.
     """
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy(*key)).cast("long") - 1
-    laned = rows.withColumn("lane", F.pmod(F.xxhash64(*key), ID_LANES))
-    return laned.withColumn(name, turn * ID_LANES + F.col("lane") + (above + 1)).drop("lane")
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy(F.xxhash64(*key), *key)).cast("long") - 1
+    laned = rows.withColumn("lane", F.pmod(F.xxhash64(*key), lanes))
+    return laned.withColumn(name, turn * lanes + F.col("lane") + (above + 1)).drop("lane")
 
 
 def materialize_with_ids(rows: DataFrame, above: int) -> DataFrame:

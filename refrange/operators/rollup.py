@@ -28,11 +28,6 @@ def is_unprocessed() -> Column:
     return is_waiting() | F.isnull("processed")
 
 
-def is_fresh(as_of: datetime) -> Column:
-    """Passes that arrived so lately that their import may still be loading."""
-    return F.col("created_on") > instant(as_of - QUIET_PERIOD)
-
-
 def has_valid_position() -> Column:
     return is_valid_position(F.col("lat"), F.col("lon"))
 
@@ -42,19 +37,39 @@ def night_key() -> Column:
     return fingerprint("night", *SERIES)
 
 
+def pass_tallies(passes: DataFrame) -> DataFrame:
+    """Per import: its last arrival and highest link, the passes ``waiting``, and those of them ``out_of_range``."""
+    return passes.groupBy("import_guid").agg(
+        F.max("created_on").alias("last_created_on"),
+        F.max("night_id").alias("last_night_id"),
+        F.count_if(is_waiting()).alias("waiting"),
+        F.count_if(is_waiting() & ~has_valid_position().eqNullSafe(True)).alias("out_of_range"),
+    )
+
+
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """Combine the tallies of several batches of passes."""
+    latest = (F.max(name).alias(name) for name in ("last_created_on", "last_night_id"))
+    summed = (F.sum(name).alias(name) for name in ("waiting", "out_of_range"))
+    return tallies.groupBy("import_guid").agg(*latest, *summed)
+
+
 def import_status(passes: DataFrame, as_of: datetime, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
-    """Per import: whether it has ``settled``, and how many passes are ``done``, ``waiting`` and ``ready``.
+    return with_readiness(pass_tallies(passes), as_of, quiet)
+
+
+def after_roll_up(status: DataFrame, imports: DataFrame) -> DataFrame:
+    """The ``status`` once the ready passes of ``imports`` wait no longer."""
+    marked = join_null_safe(status, imports.selectExpr("import_guid", "true AS rolled_up"), ["import_guid"], "left")
+    return marked.withColumn("waiting", F.expr("if(rolled_up, out_of_range, waiting)"))
+
+
+def with_readiness(counted: DataFrame, as_of: datetime, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
+    """Add to each import's tally whether it has ``settled``, and how many of its passes are ``ready``.
 
     A half-loaded file would give half a night's count, so no pass is ready until its import has gone quiet.
     Passes without an import count as one import, and hold up no other.
     """
-    counted = passes.groupBy("import_guid").agg(
-        F.max("created_on").alias("last_created_on"),
-        F.max("night_id").alias("last_night_id"),
-        F.count_if("processed").alias("done"),
-        F.count_if(is_waiting()).alias("waiting"),
-        F.count_if(is_waiting() & ~has_valid_position()).alias("out_of_range"),
-    )
     settled = F.isnull("last_created_on") | (F.col("last_created_on") <= instant(as_of - quiet))
     ready = F.when(settled, F.col("waiting") - F.col("out_of_range")).otherwise(0)
     return counted.withColumns({"settled": settled, "ready": ready})

@@ -6,6 +6,10 @@ WITH filled AS (
 ), summable AS (
     SELECT * FROM filled UNION ALL BY NAME SELECT * FROM ({{_missing_parents}})
 )
-SELECT source_id, taxa_taxon_list_id, autogenerated, import_guid, old_key, external_key, passes, old_total,
-       total AS passes_summed
+SELECT 'nights' AS source_table, source_id, taxa_taxon_list_id, autogenerated, import_guid, old_key, external_key,
+       passes, old_total, total AS passes_summed
 FROM ({{_hierarchy_totals}})
+UNION ALL
+SELECT 'passes', p.id, taxa_taxon_list_id, false, import_guid, p.external_key,
+       if(t.id IS NULL, p.external_key, t.external_key), number_of_bats, NULL, NULL
+FROM passes p LEFT JOIN taxa t ON t.id = p.taxa_taxon_list_id

@@ -9,41 +9,52 @@ from pyspark.sql import functions as F
 
 from refrange.functions.filters import is_supplied
 from refrange.operators import taxonomy
+from refrange.operators.numbering import highest_id
 from refrange.operators.withdrawals import lost_links
-from refrange.plans import last_night_id, run_time
+from refrange.plans import HIGHEST_NIGHT_ID, last_night_id, run_time
+from refrange.sources.arrivals import record_changes
 from refrange.sources.store import Store
-from refrange.sources.workspace import materialize
+from refrange.sources.workspace import materialize, materialize_all
 
 
 def revise_checklist(store: Store, taxa: DataFrame, as_of: datetime) -> DataFrame:
-    """Make ``taxa`` the store's checklist, give every supplied night its taxon's key, and renew parents and totals.
+    """Make ``taxa`` the checklist, give each pass and supplied night its taxon's key, and renew parents and totals.
 
-    Nights of unknown taxa keep their key. A parent that is made again keeps its id and its publication; that of one
+    Rows of unknown taxa keep their key. A parent that is made again keeps its id and its publication; that of one
     which is not goes to ``withdrawals``. Returns the ``id`` of each parent and the least ``source_id`` calling for it.
     """
     with store.commit() as change:
-        nights = change.read("nights")
-        supplied = materialize(taxonomy.with_context(taxonomy.with_current_key(nights.where(is_supplied()), taxa)))
-        former = taxonomy.legacies(nights.where(~is_supplied()))
-        parents = materialize(taxonomy.renewed_parents(supplied, former, taxa, last_night_id(change), as_of))
-        change.replace("nights", taxonomy.with_parents(supplied, parents, taxa, as_of))
+        nights, passes = change.read_all("nights", "passes")
+        rekeyed = taxonomy.with_current_key(passes.withColumn("old_key", F.col("external_key")), taxa)
+        outdated, supplied = materialize_all(
+            rekeyed.where("NOT old_key <=> external_key").select("import_guid").distinct(),
+            taxonomy.with_context(taxonomy.with_current_key(nights.where(is_supplied()), taxa)),
+        )
+        change.amend("passes", outdated, lambda stored, _: taxonomy.with_current_key(stored, taxa))
+
+        former, last_id = taxonomy.legacies(nights.where(~is_supplied())), last_night_id(store)
+        parents = materialize(taxonomy.renewed_parents(supplied, former, taxa, last_id, as_of))
+        record_changes(change, supplied)
         change.replace("taxa", taxa)
         change.append("withdrawals", lost_links(former, supplied, parents))
+        change.rewrite("nights", taxonomy.with_parents(supplied, parents, taxa, as_of), new=outdated)
+        change.notes[HIGHEST_NIGHT_ID] = highest_id(parents.select("id"), at_least=last_id)
     return parents.select("id", "source_id")
 
 
 def apply_checklist_revision(
     spark: SparkSession, data_dir: str, store_folder: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """Re-key all nights to the store's present checklist, and show each row's key and total before and after."""
+    """Re-key all nights and passes to the store's checklist, and show each row's key and total before and after."""
     store = Store.copy_of(spark, data_dir, store_folder)
-    before, taxa = store.read_all("nights", "taxa")
-    old = before.where(is_supplied()).selectExpr("id", "external_key AS old_key", "passes_summed AS old_total")
-    sources = revise_checklist(store, taxa, run_time(as_of))
+    remembered = ("source_table", "id", "id AS source_id", "external_key AS old_key", "passes_summed AS old_total")
+    old = materialize(_nights_and_passes(store).where(is_supplied()).selectExpr(*remembered))
+    parents = revise_checklist(store, store.read("taxa"), run_time(as_of)).withColumn("source_table", F.lit("nights"))
     return (
-        store.read("nights")
-        .join(old.withColumn("source_id", F.col("id")).unionByName(sources, allowMissingColumns=True), "id")
+        _nights_and_passes(store)
+        .join(old.unionByName(parents, allowMissingColumns=True), ["source_table", "id"])
         .select(
+            "source_table",
             "source_id",
             "taxa_taxon_list_id",
             "autogenerated",
@@ -55,3 +66,10 @@ def apply_checklist_revision(
             "passes_summed",
         )
     )
+
+
+def _nights_and_passes(store: Store) -> DataFrame:
+    nights, passes = store.read_all("nights", "passes")
+    shared = ("id", "taxa_taxon_list_id", "import_guid", "external_key")
+    nights = nights.selectExpr("'nights' AS source_table", *shared, "autogenerated", "passes", "passes_summed")
+    return nights.union(passes.selectExpr("'passes'", *shared, "false", "number_of_bats", "NULL"))

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from refrange.functions.dates import instant, pass_night
 from refrange.functions.geodesy import is_near_grid
 from refrange.operators import rollup
-from refrange.operators.joins import join_salted, with_values_in
+from refrange.operators.joins import join_null_safe, join_salted, with_values_in
 from refrange.operators.numbering import with_new_ids
 from refrange.operators.positions import locate_passes, project_to_grid
+from refrange.operators.taxonomy import fill_taxon_key
 from refrange.plans import last_night_id, run_time
-from refrange.schemas import NIGHTS, conform
+from refrange.plans.maintenance.links import related_parts, shared_by_arrivals
+from refrange.schemas import NIGHTS, PASSES, conform
+from refrange.sources.arrivals import open_imports
 from refrange.sources.store import Store, read_table
 from refrange.sources.workspace import materialize
 
@@ -43,19 +46,21 @@ def roll_up_ready(store: Store, as_of: datetime) -> DataFrame:
     """Add a night for each group of ready passes, and link the passes to it. Returns the new nights.
 
     Passes of imports still loading stay waiting. The others are marked in the same commit that adds their
-    nights, so none is ever counted twice.
+    nights, so none is ever counted twice. No finished pass is read or written again.
     """
     with store.commit() as change:
-        buckets = change.buckets_of("passes", change.read("passes").where(rollup.is_unprocessed()))
-        passes = change.read("passes", buckets)
-        imports = materialize(rollup.import_status(passes, as_of).where("ready > 0").select("import_guid", "settled"))
-        passes = rollup.with_night(rollup.with_countable(passes, imports), change.read("taxa"))
-        taken = F.col("countable") & rollup.is_waiting()
-        groups = with_new_ids(rollup.roll_up(passes.where(taken)), ["first_pass_id"], last_night_id(change))
+        status = materialize(open_imports(store, as_of))
+        imports = status.where("ready > 0")
+        parts = store.parts_of("passes", imports)
+        waiting = change.read("passes", parts).where(rollup.is_waiting())
+        passes = rollup.with_night(rollup.with_countable(waiting, imports), change.read("taxa"))
+        groups = with_new_ids(rollup.roll_up(passes.where("countable")), ["first_pass_id"], last_night_id(store))
         rolled = materialize(rollup.as_nights(groups, instant(as_of)))
-        change.append("nights", rolled)
+        change.replace("import_status", rollup.after_roll_up(status, imports))
         change.append("pending_imports", imports)
-        change.replace("passes", rollup.link_passes(passes, rolled, taken), buckets)
+        linked = rollup.link_passes(passes, rolled, F.col("countable"))
+        change.rewrite("passes", linked, parts, new=imports, within="processed=false")
+        change.append("nights", rolled)
     return rolled
 
 
@@ -87,7 +92,7 @@ def link_passes_to_nights(
     store = Store.copy_of(spark, data_dir, store_folder)
     added = roll_up_ready(store, run_time(as_of)).selectExpr("id AS night_id", "first_pass_id")
     return (
-        join_salted(store.read("passes"), added, ["night_id"], "left")
+        join_salted(fill_taxon_key(*store.read_all("passes", "taxa")), added, ["night_id"], "left")
         .where(F.isnotnull("first_pass_id") | rollup.is_unprocessed())
         .select("id", "external_key", pass_night().alias("night"), "first_pass_id", "night_id", "processed")
     )
@@ -100,27 +105,32 @@ def fold_in_late_passes(store: Store, as_of: datetime) -> DataFrame:
     passes that then point at it. No night is deleted, and processed passes leave only nights that do not exist.
     """
     with store.commit() as change:
-        nights, all_passes, taxa = change.read_all("nights", "passes", "taxa")
-        buckets = change.buckets_of("passes", all_passes.where(rollup.is_waiting()))
-        late = rollup.import_status(change.read("passes", buckets), as_of).where("ready > 0 AND done > 0")
-        imports = materialize(late.select("import_guid", "settled"))
-        buckets = change.buckets_of("passes", imports)
-        passes = rollup.with_night(rollup.with_countable(change.read("passes", buckets), imports), taxa)
+        status = materialize(open_imports(store, as_of))
+        ready = status.where("ready > 0").select("import_guid", "settled")
+        done_before = change.read_near("passes", ready).where("processed").select("import_guid").distinct()
+        imports = materialize(join_null_safe(ready, done_before, ["import_guid"], "left_semi"))
+        own = store.parts_of("passes", imports)
+        related = related_parts(store, imports, change.read("shared_nights").union(shared_by_arrivals(store, status)))
+        nights = change.read("nights", own and sorted({*own, *related}))
+        passes = rollup.with_night(rollup.with_countable(change.read("passes", own), imports), change.read("taxa"))
         parts = materialize(rollup.roll_up(passes.where("countable"), "processed", "night_id"))
         named = materialize(with_values_in(nights, parts.selectExpr("night_id AS id"), "id"))
         stored_ids = named.selectExpr("id AS night_id", "true AS is_stored")
-        numbered = with_new_ids(rollup.late_groups(parts, stored_ids), ["first_pass_id"], last_night_id(change))
+        numbered = with_new_ids(rollup.late_groups(parts, stored_ids), ["first_pass_id"], last_night_id(store))
         groups = materialize(numbered.withColumn("id", F.coalesce("night_id", "id")))
 
         moving = F.col("countable") & (rollup.is_waiting() | F.isnull("is_stored"))
         linked = rollup.link_passes(join_salted(passes, stored_ids, ["night_id"], "left"), groups, moving)
-        everywhere = linked.select(*all_passes.columns).union(change.read("passes", change.other_buckets(buckets)))
-        updated = rollup.recount_nights(named.join(groups, "id", "left_semi"), everywhere)
+        naming = conform(linked, PASSES)
+        if own and store.has_written("passes"):
+            naming = naming.union(change.read("passes", sorted(set(related) - set(own))))
+        updated = rollup.recount_nights(named.join(groups, "id", "left_semi"), naming)
         inserted = conform(rollup.as_nights(groups.where("night_id IS NULL"), instant(as_of)), NIGHTS)
         written = materialize(updated.withColumn("updated_on", instant(as_of)).unionByName(inserted))
-        if buckets:
+        if not imports.isEmpty():
+            change.replace("import_status", rollup.after_roll_up(status, imports))
+            change.rewrite("passes", linked, own, new=imports)
             change.upsert("nights", written)
-            change.replace("passes", linked, buckets)
             change.append("pending_imports", imports.select("import_guid").union(written.select("import_guid")))
     action = F.when(F.isnull("night_id"), "insert").otherwise("update")
     stored = written.selectExpr("id", "occurrence_id", "passes AS stored_passes")

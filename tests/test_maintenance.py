@@ -15,6 +15,7 @@ from refrange.plans.maintenance.passes import fold_in_late_passes, link_passes_t
 from refrange.plans.maintenance.scheduled import maintain
 from refrange.plans.studies.patterns import sum_full_taxonomy
 from refrange.schemas import META
+from refrange.sources.workspace import materialize
 from tests.builders import RUN_TIME, TAXA, night, single_pass, taxon
 from tests.support import assert_same_rows, contents, sql_session, stopping_at_commit, values
 
@@ -48,7 +49,7 @@ def test_parents_are_generated_and_summed(make_store, recorded, import_guid, exp
 def test_late_passes_and_late_children_reach_their_rows(spark, make_store):
     store = make_store(passes=[single_pass(1, 10, 2)], nights=[night(1, 10, import_guid="other", passes_summed=None)])
     maintain(store, RUN_TIME)
-    rolled = store.read("nights").where("import_guid = 'a' AND NOT autogenerated")
+    rolled = materialize(store.read("nights").where("import_guid = 'a' AND NOT autogenerated"))
     late = make_store(passes=[single_pass(2, 10, 3, **NEXT_MORNING), single_pass(3, 11, 4)])
     with store.commit() as change:
         change.upsert("nights", rolled.withColumn("occurrence_id", F.lit(900)))
@@ -143,6 +144,17 @@ def test_a_species_moved_to_another_genus_takes_its_passes_along(make_store):
     assert contents(store, "nights", "withdrawals") == first_run
 
 
+def test_a_late_pass_joins_its_night_after_the_checklist_has_changed(make_store):
+    store = make_store(passes=[single_pass(1)])
+    maintain(store, RUN_TIME)
+    revised = [taxon(15, external_key="NEW") if row["id"] == 15 else row for row in TAXA]
+    revise_checklist(store, make_store(taxa=revised).read("taxa"), RUN_TIME)
+    with store.commit() as change:
+        change.append("passes", make_store(passes=[single_pass(2)]).read("passes"))
+    maintain(store, RUN_TIME)
+    assert values(store.read("nights"), "external_key", "passes") == [("NEW", 2)]
+
+
 def test_jobs_run_at_the_present_time_unless_they_are_given_one(monkeypatch):
     assert run_time() == RUN_TIME
     monkeypatch.delenv("REFRANGE_AS_OF")
