@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from refrange.functions.filters import is_supplied
+from refrange.operators.joins import with_values_in
 from refrange.operators.ranking import nights_below
 from refrange.operators.refresh import latest_edits
 from refrange.sources.store import Change, Store
@@ -15,19 +16,21 @@ from refrange.streaming.runner import Source, start
 
 _GROUP = ("taxa_taxon_list_id", "pass_definition_id")
 _BIN = (*_GROUP, "passes")
+_VERSION = "distribution_version"
 
 
 def start_distribution(source: Source, store: Store) -> StreamingQuery:
     """Keep ``count_distribution`` current. On its first run it starts from the store's supplied nights.
 
-    ``counted_nights`` remembers under which value each night is counted, so that a correction can take it out.
+    ``counted_nights`` remembers under which value each night is counted, so that a correction can take it out. It is
+    only ever appended to, and the latest ``version`` of a night is the one in force.
     """
-    if store.note("distribution_started") is None:
+    if store.note(_VERSION) is None:
         with store.commit() as change:
             counted = change.read("nights").where(is_supplied())
-            change.replace("counted_nights", counted)
+            change.replace("counted_nights", counted.withColumn("version", F.lit(0)))
             change.replace("count_distribution", _add_up(_weighted(counted, 1)))
-            change.note("distribution_started", 1)
+            change.notes[_VERSION] = 0
     return start("distribution", source.read(store.spark, "new_nights"), source, store, _apply_changes)
 
 
@@ -45,10 +48,11 @@ def stream_reference_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _apply_changes(change: Change, arrived: DataFrame) -> None:
     added = materialize(latest_edits(arrived).select("id", *_BIN))
-    buckets = change.buckets_of("counted_nights", added)
-    replaced = change.read("counted_nights", buckets).join(added, "id", "left_semi")
+    versions = with_values_in(change.read_near("counted_nights", added), added, "id")
+    replaced = versions.groupBy("id").agg(*(F.max_by(name, "version").alias(name) for name in _BIN))
     difference = _weighted(added, 1).union(_weighted(replaced, -1))
-    change.upsert("counted_nights", added, buckets)
+    change.notes[_VERSION] += 1
+    change.append("counted_nights", added.withColumn("version", F.lit(change.notes[_VERSION])))
     change.replace("count_distribution", _add_up(change.read("count_distribution").union(difference)))
 
 

@@ -28,9 +28,9 @@ def start_publication(source: Source, store: Store) -> StreamingQuery:
 
 def _release(change: Change, arrived: DataFrame) -> None:
     edits = materialize(latest_edits(arrived).select(*_NEEDED).where(may_be_released()))
-    buckets = change.buckets_of("published_nights", edits.withColumnRenamed("id", "night_id"))
+    nearby = change.read_near("published_nights", edits.withColumnRenamed("id", "night_id"))
     marked = change.read("nights").where("occurrence_id IS NOT NULL").select("id")
-    already_out = marked.union(change.read("published_nights", buckets).select("night_id"))
+    already_out = marked.union(nearby.select("night_id"))
     # New nights have the highest ids, so these bounds let the scans skip most of the history.
     in_range = F.col("id").between(*map(F.lit, edits.agg(F.min("id"), F.max("id")).first()))
     due = materialize(edits.join(with_values_in(already_out.where(in_range), edits, "id"), "id", "left_anti"))

@@ -23,7 +23,7 @@ def start_reference_set(source: Source, store: Store, clock: Callable[[], dateti
     """Store arriving passes as unprocessed, and run maintenance on each import once it has settled by the ``clock``.
 
     Its nights are then rolled up, located and summed, and late passes join them. The query holds no state, and
-    works only on the buckets of the imports that settle. While it polls, they do so even if nothing arrives.
+    works only on the partitions of the imports that settle. While it polls, they do so even if nothing arrives.
     """
 
     def keep(change: Change, passes: DataFrame) -> None:

@@ -66,10 +66,7 @@ def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _absorb(change: Change, passes: DataFrame, now: datetime) -> None:
-    buckets = change.buckets_of("finished_sessions", passes)
-    if not buckets:
-        return
-    finished = change.read("finished_sessions", buckets)
+    finished = change.read_near("finished_sessions", passes)
     spans = materialize(_spans_to_merge(passes, change.read("open_sessions"), finished))
     latest = spans.where(F.col("ended_on") <= instant(now)).agg(F.max("ended_on")).first()[0] or datetime.min
     latest = max(latest, datetime.fromisoformat(change.store.note(_LATEST_ARRIVAL) or latest.isoformat()))
@@ -77,10 +74,11 @@ def _absorb(change: Change, passes: DataFrame, now: datetime) -> None:
         {"session_key": fingerprint("import_guid", "started_on"), "settled_on": F.col("ended_on") + QUIET_PERIOD}
     )
     over = F.col("settled_on") < instant(latest)
-    standing = finished.join(spans.where("signalled"), "session_key", "left_anti")
-    change.replace("finished_sessions", standing.unionByName(sessions.where(over).drop("session")), buckets)
     change.replace("open_sessions", sessions.where(~over))
-    change.note(_LATEST_ARRIVAL, latest.isoformat())
+    change.append("finished_sessions", sessions.where(over))
+    if not (reopened := spans.where("signalled")).isEmpty():
+        change.remove("finished_sessions", reopened, "session_key")
+    change.notes[_LATEST_ARRIVAL] = latest.isoformat()
 
 
 def _spans_to_merge(passes: DataFrame, still_open: DataFrame, finished: DataFrame) -> DataFrame:

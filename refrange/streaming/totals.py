@@ -1,25 +1,34 @@
 """Running totals: passes into nights, and species into genera and groups.
 
-The queries hold no state. Each batch is summed on its own and added to the buckets of the imports that it touches.
+The queries hold no state; see ``partial_sums``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from refrange.functions.keys import context_key, fingerprint, has_context
 from refrange.operators import rollup
 from refrange.operators.taxonomy import lineage
-from refrange.schemas import TABLES, conform
+from refrange.plans import run_time
 from refrange.sources.store import Change, Store
 from refrange.sources.workspace import materialize
+from refrange.streaming.partial_sums import RunningTotals
 from refrange.streaming.reference_set import store_with_lists
 from refrange.streaming.runner import Source, start
 
+LIVE_NIGHTS = RunningTotals("live_nights", {"first_pass_id": F.min, "pass_rows": F.sum, "passes": F.sum})
+TAXON_TOTALS = RunningTotals(
+    "taxon_totals", {"first_night_id": F.min, "own_passes": F.sum, "passes_summed": F.sum, "autogenerated": F.bool_and}
+)
+
 
-def start_nights(source: Source, store: Store) -> StreamingQuery:
+def start_nights(source: Source, store: Store, clock: Callable[[], datetime] = run_time) -> StreamingQuery:
     """Count unprocessed passes in ``live_nights`` the moment they arrive; a night in many batches is still one row.
 
     The passes are stored too, so the next maintenance run brings them into the nights that reports read.
@@ -27,13 +36,15 @@ def start_nights(source: Source, store: Store) -> StreamingQuery:
 
     def count(change: Change, passes: DataFrame) -> None:
         waiting = passes.where(rollup.is_waiting())
-        change.append("passes", waiting)
         nightly = rollup.with_night(waiting.where(rollup.has_valid_position()), change.read("taxa"))
         rows = nightly.selectExpr("*", "id AS first_pass_id", "1 AS pass_rows", "number_of_bats AS passes")
-        totals = {"first_pass_id": F.min("first_pass_id"), "pass_rows": F.sum("pass_rows"), "passes": F.sum("passes")}
-        _add_to(change, "live_nights", rows, change.buckets_of("live_nights", waiting), totals)
+        LIVE_NIGHTS.add(change, rows, clock())
+        change.append("passes", waiting)
+
+    def fold() -> None:
+        LIVE_NIGHTS.fold_quiet(store, clock())
 
-    return start("nights", source.read(store.spark, "passes"), source, store, count)
+    return start("nights", source.read(store.spark, "passes"), source, store, count, fold, fold)
 
 
 def stream_nights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +52,12 @@ def stream_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Store.open(spark, data_dir)
     store = store_with_lists(source)
     start_nights(Source.replaying(source.read("passes")), store).awaitTermination()
+    LIVE_NIGHTS.fold_quiet(store, run_time() + rollup.QUIET_PERIOD)
     return current_nights(store)
 
 
 def current_nights(store: Store) -> DataFrame:
-    return store.read("live_nights").selectExpr(
+    return LIVE_NIGHTS.current(store).selectExpr(
         "first_pass_id",
         "import_guid",
         "taxa_taxon_list_id",
@@ -57,7 +69,7 @@ def current_nights(store: Store) -> DataFrame:
     )
 
 
-def start_taxon_totals(source: Source, store: Store) -> StreamingQuery:
+def start_taxon_totals(source: Source, store: Store, clock: Callable[[], datetime] = run_time) -> StreamingQuery:
     """Keep ``taxon_totals`` current: per detector and night, each taxon's passes with two levels below it."""
     counts_towards = materialize(
         lineage(store.read("taxa")).selectExpr(
@@ -73,31 +85,22 @@ def start_taxon_totals(source: Source, store: Store) -> StreamingQuery:
             "own_passes": F.expr("if(autogenerated, 0, passes)"),
             "passes_summed": F.col("passes"),
         }
-        totals = {
-            "first_night_id": F.min("first_night_id"),
-            "own_passes": F.sum("own_passes"),
-            "passes_summed": F.sum("passes_summed"),
-            "autogenerated": F.bool_and("autogenerated"),
-        }
-        rows = placed.join(counts_towards, "taxa_taxon_list_id").withColumns(shares)
-        _add_to(change, "taxon_totals", rows, change.buckets_of("taxon_totals", placed), totals)
+        TAXON_TOTALS.add(change, placed.join(counts_towards, "taxa_taxon_list_id").withColumns(shares), clock())
 
-    return start("taxon_totals", source.read(store.spark, "new_nights"), source, store, add)
+    def fold() -> None:
+        TAXON_TOTALS.fold_quiet(store, clock())
+
+    return start("taxon_totals", source.read(store.spark, "new_nights"), source, store, add, fold, fold)
 
 
 def stream_taxon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the new nights, and return the totals kept for their taxa, genera and groups."""
-    store = Store.copy_of(spark, data_dir)
-    start_taxon_totals(Source.replaying(store.read("new_nights")), store).awaitTermination()
+    """Stream the new nights into an empty store, and return the totals kept for their taxa, genera and groups."""
+    source = Store.open(spark, data_dir)
+    store = store_with_lists(source)
+    start_taxon_totals(Source.replaying(source.read("new_nights")), store).awaitTermination()
+    TAXON_TOTALS.fold_quiet(store, run_time() + rollup.QUIET_PERIOD)
     return current_taxon_totals(store)
 
 
 def current_taxon_totals(store: Store) -> DataFrame:
-    return store.read("taxon_totals").drop("total_key")
-
-
-def _add_to(change: Change, table: str, rows: DataFrame, buckets: list[int], totals: dict[str, Column]) -> None:
-    """Combine ``rows`` with the stored ones that equal them in every column but the ``totals``."""
-    both = change.read(table, buckets).union(conform(rows, TABLES[table]))
-    groups = both.groupBy(*[name for name in both.columns if name not in totals])
-    change.replace(table, groups.agg(*[total.alias(name) for name, total in totals.items()]), buckets)
+    return TAXON_TOTALS.current(store).drop("total_key")

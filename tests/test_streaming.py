@@ -132,10 +132,10 @@ def test_lines_can_arrive_as_csv_and_their_tables_are_compacted(make_store, tmp_
             writer = csv.DictWriter(file, PASS_LINES.names)
             writer.writeheader()
             writer.writerows(lines)
-    source = Source(str(tmp_path), files_per_batch=1, file_format="csv", most_folders=1)
+    source = Source(str(tmp_path), files_per_batch=1, file_format="csv", most_small_files=1)
     ingest.start_pass_ingest(source, store).awaitTermination()
     assert values(ingest.ingest_tally(store)) == [("a", 2, 1, 2, 2)]
-    assert len({Path(name).parent for name in store.read("passes").inputFiles()}) == 1
+    assert len(store.read("passes").inputFiles()) == 1
 
 
 def test_a_polling_stream_keeps_running(make_store, deliver):
