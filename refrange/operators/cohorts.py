@@ -19,17 +19,6 @@ from refrange.functions import filters
 from refrange.functions.grid import cell_index
 from refrange.operators.joins import fits_broadcast, shuffle_salted
 
-# The columns of a night that decide whether it is in a cohort.
-COHORT_COLUMNS = (
-    "pass_definition_id",
-    "easting",
-    "northing",
-    "day_of_year",
-    "detector_make_id",
-    "temperature_c",
-    "wind_speed_mph",
-)
-
 CELL_M = 100_000
 # A target with a wider circle, or with none, is filed under as many stand-in cells as the widest circle has
 # real ones. Every night also looks in one of those, so no single join key carries the whole table.

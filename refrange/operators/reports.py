@@ -7,31 +7,40 @@ around the target's envelope. Target rows must pass them too, so some can be abs
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrange.functions.filters import SEASON_DAYS, if_active, is_supplied
 from refrange.functions.grid import is_located
-from refrange.functions.keys import fingerprint, null_text_as_empty
 from refrange.functions.scores import ranks_below, report_scores, whole_percentile
 from refrange.functions.text import yes_no
-from refrange.operators.cohorts import COHORT_COLUMNS, Cohorts, passes_filters
-from refrange.operators.duplicates import best_by_day, merge_copies
+from refrange.operators.cohorts import Cohorts, passes_filters
+from refrange.operators.duplicates import merge_copies, merged_records
 from refrange.operators.envelopes import SAMPLE, envelopes, point_envelope, sample_location, with_sample
 from refrange.operators.joins import join_null_safe, join_salted, with_values_in
 from refrange.operators.lookups import decode_labels, with_species
 from refrange.operators.ranking import fraction_below, histogram, percent_rank
-from refrange.schemas import FILTERS, META, RECORD, SETUP
-from refrange.sources.workspace import materialize
+from refrange.schemas import COHORT_COLUMNS, FILTERS, META, RECORD, SETUP
+from refrange.sources.workspace import materialize, materialize_all
 
 ALL_BUT_MAKE = ("season", "radius", "temperature", "wind")
 # What a report shows of a record, apart from its taxon.
 _OBSERVATION = tuple(name for name in RECORD if name not in ("taxa_taxon_list_id", "autogenerated"))
 # Passes alike in all of these share one line of a report.
 _PASS_LINE = ("detector_identity", "lat", "lon", "date_start", "pass_time", "species_key", "species", *SETUP, *META)
-# What is merged of a cohort. A unit with a key counts towards that taxon's range size, and one without is ranked.
-_UNIT = "struct<id: binary, external_key: string, taxa_taxon_list_id: bigint, passes_summed: bigint>"
+
+
+class Nights(NamedTuple):
+    """Where a report finds its rows: ``own`` has at least the targets', and ``all`` the cohorts'.
+
+    ``merged`` is the result of ``merged_records`` for all the nights, if that is at hand.
+    """
+
+    own: DataFrame
+    all: DataFrame
+    merged: DataFrame | None = None
 
 
 def import_targets(requests: DataFrame, nights: DataFrame) -> DataFrame:
@@ -78,39 +87,39 @@ def request_status(requests: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def score_imports(targets: DataFrame, nights: DataFrame, taxa: DataFrame, within_species: bool = False) -> DataFrame:
+def score_imports(targets: DataFrame, nights: Nights, taxa: DataFrame, within_species: bool = False) -> DataFrame:
     """Score the supplied nights of requested imports.
 
     Copies within an import merge, while a re-upload stays a night of its own. All taxa rank together unless
     ``within_species`` is set. Synonyms recorded side by side share a line.
     """
     targets, key = targets.where("analysable"), [*RECORD, *META, "import_guid"]
-    ranks, sizes = _merged_cohorts(targets, nights, taxa, key, within_species)
-    ranked = _ranked(_own_records(_of_imports(nights, targets), targets, ["import_guid"], key), ranks, taxa)
+    own = _own_records(_of_imports(nights.own, targets), targets, ["import_guid"], key)
+    ranked, sizes = _ranked(own, _merged_histogram(targets, nights, "import", within_species), taxa, within_species)
     lines = ranked.groupBy("request_id", *_OBSERVATION, *META, "species_key").agg(
         F.min("night_id").alias("night_id"), F.max("species").alias("species"), *_best_of_line()
     )
     return _finish(lines, sizes)
 
 
-def score_samples(targets: DataFrame, nights: DataFrame, taxa: DataFrame, within_species: bool = False) -> DataFrame:
+def score_samples(targets: DataFrame, nights: Nights, taxa: DataFrame, within_species: bool = False) -> DataFrame:
     """Score the supplied nights of requested samples. Copies merge even across imports."""
     targets = targets.where("analysable")
-    ranks, sizes = _merged_cohorts(targets, nights, taxa, RECORD, within_species)
-    ranked = _ranked(_own_records(_samples_on_dates(nights, targets), targets, SAMPLE, RECORD), ranks, taxa)
+    own = _own_records(_samples_on_dates(nights.own, targets), targets, SAMPLE, RECORD)
+    ranked, sizes = _ranked(own, _merged_histogram(targets, nights, "sample", within_species), taxa, within_species)
     lines = ranked.groupBy("request_id", *_OBSERVATION, "species_key", "species").agg(
         F.min("night_id").alias("night_id"), *_best_of_line()
     )
     return _finish(lines, sizes, "left").fillna(0, "reference_range_size")
 
 
-def score_passes(targets: DataFrame, nights: DataFrame, passes: DataFrame, taxa: DataFrame) -> DataFrame:
+def score_passes(targets: DataFrame, nights: Nights, passes: DataFrame, taxa: DataFrame) -> DataFrame:
     """Give the single passes of requested imports the total and rank of their night. Nothing is merged first.
 
     ``passes`` repeats the night's total on each of its lines, so that column must not be summed.
     """
-    matches = _cohorts(targets).match(nights.select("id", *COHORT_COLUMNS, "external_key", "passes_summed"))
-    own = _own_nights(_of_imports(nights, targets), targets, ["import_guid"])
+    matches = _cohorts(targets).match(nights.all.select("id", *COHORT_COLUMNS, "external_key", "passes_summed"))
+    own = _own_nights(_of_imports(nights.own, targets), targets, ["import_guid"])
     own = own.selectExpr("request_id", "id AS night_id", "passes_summed")
     counts = materialize(histogram(matches, ["request_id", "external_key"]))
     ranks = counts.select("request_id", "passes_summed", percent_rank(["request_id"]).alias("fraction")).distinct()
@@ -192,39 +201,30 @@ def _own_records(nights: DataFrame, targets: DataFrame, named_by: Sequence[str],
     return _own_nights(records, targets, named_by)
 
 
-def _merged_cohorts(
-    targets: DataFrame, nights: DataFrame, taxa: DataFrame, key: Sequence[str], within_species: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Two small tables that sum up each request's cohort: the rank of each total, and the size by taxon.
-
-    Ranks are over the rows merged by ``key``, while a size counts a re-upload only once. Each night therefore enters
-    as two units, and the copies of both kinds are merged in one shuffle, once for all the requests.
-    """
+def _merged_histogram(targets: DataFrame, nights: Nights, report: str, by_taxon: bool) -> DataFrame:
+    """Each request's merged cohort, summed up by total and by key. Any merging is done once for all the requests."""
     cohorts = _cohorts(targets)
-    observation = fingerprint(*null_text_as_empty(name for name in key if name != "import_guid"))
-    taxon = F.col("taxa_taxon_list_id") if within_species else F.lit(None)
-    to_rank = F.struct(fingerprint(*key), F.lit(None), taxon, "passes_summed")
-    to_count = F.struct(observation, "external_key", F.lit(None), F.lit(None))
-    both = F.array(to_rank.cast(_UNIT), F.when(F.isnotnull("external_key"), to_count.cast(_UNIT)))
-    units = cohorts.narrow(nights).select(*COHORT_COLUMNS, F.inline(both)).where("id IS NOT NULL")
+    merged = nights.merged or merged_records(cohorts.narrow(nights.all), [report])
     season = (F.col("doy_from") - SEASON_DAYS, F.col("doy_to") + SEASON_DAYS)
     earlier, later = (
         F.isnotnull(day) & if_active(F.col("filter_date"), F.col(day).between(*season))
         for day in ("outdone_before", "outdone_after")
     )
-    members = cohorts.match(best_by_day(units)).where(~earlier & ~later)
-    located = F.count_if(is_located()).alias("located")
-    counts = materialize(histogram(members, ["request_id", "external_key", "taxa_taxon_list_id"], located))
+    units = merged.where(F.col("report") == report).withColumn("id", F.xxhash64("record", "import_guid"))
+    by = ["request_id", "external_key", *["taxa_taxon_list_id"] * by_taxon]
+    return histogram(cohorts.match(units).where(~earlier & ~later), by, F.count_if(is_located()).alias("located"))
+
 
+def _ranked(
+    records: DataFrame, counts: DataFrame, taxa: DataFrame, within_species: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The ``records`` with the ``fraction`` that a merged histogram gives them, and its range sizes by taxon."""
+    records, counts = materialize_all(with_species(records, taxa), counts)
     ranked, by = counts.where("external_key IS NULL"), ["request_id"]
     if within_species:
         ranked, by = with_species(ranked, taxa), [*by, "species_key"]
     ranks = ranked.select(*by, "passes_summed", percent_rank(by).alias("fraction")).distinct()
-    return ranks, _range_sizes(counts, "located")
-
-
-def _ranked(records: DataFrame, ranks: DataFrame, taxa: DataFrame) -> DataFrame:
-    return join_null_safe(with_species(records, taxa), ranks, [name for name in ranks.columns if name != "fraction"])
+    return join_null_safe(records, ranks, [*by, "passes_summed"]), _range_sizes(counts, "located")
 
 
 def _range_sizes(counts: DataFrame, counted: str) -> DataFrame:

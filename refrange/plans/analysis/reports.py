@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrange.operators import reports
+from refrange.plans.maintenance.links import related_parts
+from refrange.plans.maintenance.merged import current_merged_records
 from refrange.schemas import META, SETUP_LABELS
+from refrange.sources.arrivals import pass_tallies
 from refrange.sources.csv_files import write_csv
 from refrange.sources.store import Store
-from refrange.sources.workspace import materialize, new_folder
+from refrange.sources.workspace import materialize, new_folder, side_by_side
 
 _SCORES = ("species_key", "species", "passes", "percentile", "activity_level")
 _RANGE = (
@@ -36,28 +39,46 @@ _NIGHT_RESULT = ("night_id", "location_name", "entered_sref", "date_start", *_SC
 _PASS_RESULT = ("pass_id", "detector_identity", "date_start", "pass_time", *_SCORES, "reference_range_size")
 
 
+def nights_for(store: Store, imports: DataFrame | None = None) -> reports.Nights:
+    """A store's nights as a report reads them. The targets of ``imports`` are sought only in their partitions."""
+    nights = store.read("nights")
+    own = store.read_near("nights", imports) if imports else nights
+    return reports.Nights(own, nights, current_merged_records(store))
+
+
+def passes_for(store: Store, imports: DataFrame) -> DataFrame:
+    """At least the passes that name a night of ``imports``."""
+    if not store.has_written("passes") or not pass_tallies(store).where("last_night_id IS NOT NULL").isEmpty():
+        return store.read("passes")
+    own = store.parts_of("passes", imports)
+    return store.read("passes", own and [*own, *related_parts(store, imports, store.read("shared_nights"))])
+
+
 def report_on_imports(store: Store, requests: DataFrame, output_folder: str, within_species: bool = False) -> DataFrame:
     """Write the report of each request for an import, and return the main columns of all of them."""
-    nights, taxa, terms = store.read_all("nights", "taxa", "terms")
-    targets = reports.import_targets(requests, nights)
-    _write_refusals(targets, output_folder)
-    report = reports.for_readers(reports.score_imports(targets, nights, taxa, within_species), requests, terms)
+    nights, (taxa, terms) = nights_for(store, requests), store.read_all("taxa", "terms")
+    targets = reports.import_targets(requests, nights.own)
+    with side_by_side(store.spark) as start:
+        start(_write_refusals, targets, output_folder)
+        report = reports.for_readers(reports.score_imports(targets, nights, taxa, within_species), requests, terms)
     return _deliver(report, IMPORT_REPORT, output_folder).select("request_id", *_NIGHT_RESULT)
 
 
 def report_on_samples(store: Store, requests: DataFrame, output_folder: str, within_species: bool = False) -> DataFrame:
     """Write the report of each request for a sample, and return the main columns of all of them."""
-    nights, taxa, terms = store.read_all("nights", "taxa", "terms")
-    targets = reports.sample_targets(requests, nights)
-    _write_refusals(targets, output_folder)
-    report = reports.for_readers(reports.score_samples(targets, nights, taxa, within_species), requests, terms)
+    nights, (taxa, terms) = nights_for(store), store.read_all("taxa", "terms")
+    targets = reports.sample_targets(requests, nights.own)
+    with side_by_side(store.spark) as start:
+        start(_write_refusals, targets, output_folder)
+        report = reports.for_readers(reports.score_samples(targets, nights, taxa, within_species), requests, terms)
     return _deliver(report, SAMPLE_REPORT, output_folder).select("request_id", *_NIGHT_RESULT)
 
 
 def report_on_pass_imports(store: Store, requests: DataFrame, output_folder: str) -> DataFrame:
     """Write the report of each request for an import's passes, and return the main columns of all of them."""
-    nights, passes, taxa, terms = store.read_all("nights", "passes", "taxa", "terms")
-    scored = reports.score_passes(reports.import_targets(requests, nights), nights, passes, taxa)
+    nights, (taxa, terms) = nights_for(store, requests), store.read_all("taxa", "terms")
+    targets = reports.import_targets(requests, nights.own)
+    scored = reports.score_passes(targets, nights, passes_for(store, requests), taxa)
     report = reports.for_readers(scored, requests, terms)
     return _deliver(report, PASS_REPORT, output_folder).select("request_id", *_PASS_RESULT)
 

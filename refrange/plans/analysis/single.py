@@ -14,7 +14,7 @@ from refrange.operators import reports
 from refrange.operators.candidates import explain_scores, score_candidates
 from refrange.operators.cohorts import Filters
 from refrange.operators.positions import georeference
-from refrange.plans.analysis.reports import IMPORT_REPORT, PASS_REPORT, SAMPLE_REPORT
+from refrange.plans.analysis.reports import IMPORT_REPORT, PASS_REPORT, SAMPLE_REPORT, nights_for, passes_for
 from refrange.schemas import ANALYSIS_REQUESTS, CANDIDATES, conform
 from refrange.sources.literals import one_row
 from refrange.sources.store import Store
@@ -39,9 +39,9 @@ def analyse_import(
     store: Store, import_guid: str, filters: Filters = Filters(), within_species: bool = False
 ) -> DataFrame:
     """The report on one import's nights, ordered by species and date."""
-    nights, taxa, terms = store.read_all("nights", "taxa", "terms")
     request = _request(store.spark, filters, import_guid=import_guid)
-    targets = _unless_mixed(reports.import_targets(request, nights))
+    nights, (taxa, terms) = nights_for(store, request), store.read_all("taxa", "terms")
+    targets = _unless_mixed(reports.import_targets(request, nights.own))
     return _readable(reports.score_imports(targets, nights, taxa, within_species), request, terms, IMPORT_REPORT)
 
 
@@ -54,17 +54,17 @@ def analyse_sample(
     within_species: bool = False,
 ) -> DataFrame:
     """The report on one place and night, ordered by species."""
-    nights, taxa, terms = store.read_all("nights", "taxa", "terms")
+    nights, (taxa, terms) = nights_for(store), store.read_all("taxa", "terms")
     request = _request(store.spark, filters, grid_ref=grid_ref, date_start=night, location_name=location_name)
-    targets = _unless_mixed(reports.sample_targets(request, nights))
+    targets = _unless_mixed(reports.sample_targets(request, nights.own))
     return _readable(reports.score_samples(targets, nights, taxa, within_species), request, terms, SAMPLE_REPORT)
 
 
 def analyse_pass_import(store: Store, import_guid: str, filters: Filters = Filters()) -> DataFrame:
     """The report on one import's single passes, ordered by species and date."""
-    nights, passes, taxa, terms = store.read_all("nights", "passes", "taxa", "terms")
     request = _request(store.spark, filters, import_guid=import_guid)
-    scored = reports.score_passes(reports.import_targets(request, nights), nights, passes, taxa)
+    nights, (taxa, terms) = nights_for(store, request), store.read_all("taxa", "terms")
+    scored = reports.score_passes(reports.import_targets(request, nights.own), nights, passes_for(store, request), taxa)
     return _readable(scored, request, terms, PASS_REPORT)
 
 
@@ -83,16 +83,14 @@ def analyse_record(
     """The score of one hand-entered count. The record is not stored."""
     nights, taxa, terms = store.read_all("nights", "taxa", "terms")
     species = taxa.where(F.col("external_key") == external_key).agg(F.min("preferred_taxon")).first()[0]
-    record = one_row(
-        store.spark,
-        external_key=external_key,
-        species=species,
-        passes=passes,
-        pass_definition_id=pass_definition_id,
-        **_located(store.spark, visit),
-        **filters.as_switches(),
-    )
-    return explain_scores(score_candidates(conform(record, CANDIDATES), nights), terms).first()
+    count = {"external_key": external_key, "passes": passes, "pass_definition_id": pass_definition_id}
+    record = as_candidate(store.spark, visit, filters, species=species, **count)
+    return explain_scores(score_candidates(record, nights), terms).first()
+
+
+def as_candidate(spark: SparkSession, visit: Visit, filters: Filters, **columns: object) -> DataFrame:
+    """One row in the layout of the candidates table."""
+    return conform(one_row(spark, **columns, **_located(spark, visit), **filters.as_switches()), CANDIDATES)
 
 
 def _request(spark: SparkSession, filters: Filters, **target: object) -> DataFrame:
