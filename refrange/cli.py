@@ -20,11 +20,15 @@ from refrange.plans import run_time, service
 from refrange.plans.analysis import single
 from refrange.plans.ingest import imports
 from refrange.plans.ingest.migration import migrate_archive
-from refrange.plans.listings import exports
+from refrange.plans.listings import exports, fetches
 from refrange.plans.maintenance.checklist import revise_checklist
+from refrange.plans.maintenance.layout import lay_out, merge_files
+from refrange.plans.maintenance.merged import merge_records
 from refrange.plans.maintenance.nights import save_nights
+from refrange.plans.maintenance.retraction import retract_superseded
 from refrange.plans.maintenance.scheduled import maintain
-from refrange.plans.publication.publish import export_published, publish
+from refrange.plans.publication.publish import correct_published, export_published, publish
+from refrange.plans.publication.scheduled import run_publication
 from refrange.plans.publication.upkeep import synchronise, withdraw
 from refrange.schemas import BLURRED, PRIVATE, PUBLIC, TABLES
 from refrange.session import build_session
@@ -94,7 +98,7 @@ def _save_nights(store: Store, options: Namespace) -> None:
 
 
 def _revise_checklist(store: Store, options: Namespace) -> None:
-    """Re-key all nights to a new Parquet table of taxa, and renew their parents and totals."""
+    """Re-key all nights and passes to a new Parquet table of taxa, and renew their parents and totals."""
     revise_checklist(store, store.spark.read.parquet(options.taxa), options.as_of)
 
 
@@ -103,6 +107,23 @@ def _maintain(store: Store, options: Namespace) -> None:
     print("The store was brought up to date." if maintain(store, options.as_of) else "There was nothing to do.")
 
 
+def _retract(store: Store, options: Namespace) -> None:
+    """Remove the imports that a later one repeats in full, and withdraw their published records."""
+    retract_superseded(store, _receiver(store, options))
+    store.read("retracted_imports").show(truncate=False)
+
+
+def _fetch_import(store: Store, options: Namespace) -> None:
+    """Show the stored nights or passes of one import, or write them as Parquet."""
+    _show_or_write(fetches.fetch_import(store, options.import_guid, options.kind), options)
+
+
+def _fetch_cohort(store: Store, options: Namespace) -> None:
+    """Show the nights that are comparable with one record, or write them as Parquet."""
+    record = (options.taxon_key, options.pass_definition, _visit(options))
+    _show_or_write(fetches.fetch_cohort(store, *record, _filters(options)), options)
+
+
 def _analyse_import(store: Store, options: Namespace) -> None:
     """Score the nights of one import."""
     _deliver(single.analyse_import(store, options.import_guid, _filters(options), options.within_species), options)
@@ -148,6 +169,16 @@ def _publish(store: Store, options: Namespace) -> None:
     publish(store, _settings(options), options.limit)
 
 
+def _correct_published(store: Store, options: Namespace) -> None:
+    """Bring the published records of edited nights up to date, blurring those that have become sensitive."""
+    correct_published(store, _settings(options))
+
+
+def _update_receiver(store: Store, options: Namespace) -> None:
+    """One scheduled run for the receiving database: withdraw and correct, and once a day add new records."""
+    run_publication(store, _receiver(store, options), _settings(options), options.as_of)
+
+
 def _export_published(store: Store, options: Namespace) -> None:
     """Write the published samples, occurrences and attributes as plain Parquet."""
     export_published(store, options.output)
@@ -169,8 +200,8 @@ def _export_receiver(store: Store, options: Namespace) -> None:
 
 
 def _run(store: Store, options: Namespace) -> None:
-    """Import the waiting uploads, maintain, report and publish."""
-    service.run_service(store, options.as_of, _settings(options))
+    """Import the waiting uploads, maintain, report, and publish to the store's own tables or to a receiver."""
+    service.run_service(store, options.as_of, _settings(options), options.receiver and _receiver(store, options))
 
 
 def _stream(store: Store, options: Namespace) -> None:
@@ -179,20 +210,33 @@ def _stream(store: Store, options: Namespace) -> None:
     STREAMS[options.stream](source, store).awaitTermination()
 
 
+def _lay_out(store: Store, options: Namespace) -> None:
+    """Partition the nights and passes that the store was supplied with, so that jobs can read single imports."""
+    lay_out(store)
+
+
+def _merge_records(store: Store, options: Namespace) -> None:
+    """Merge the copies among the nights once for all reports. From then on, maintenance keeps them merged."""
+    merge_records(store)
+
+
 def _compact(store: Store, options: Namespace) -> None:
-    """Rewrite a table that has gathered many small files, or that is not in buckets yet."""
-    store.compact(options.table)
+    """Rewrite a table that has gathered many small files."""
+    merge_files(store, options.table)
 
 
 def _job(store: Store, options: Namespace) -> None:
     """Run any job by name without changing the store, and show its result or write it as Parquet."""
     job = jobs()[options.job]
     timing = {"as_of": options.as_of} if "as_of" in inspect.signature(job).parameters else {}
-    result = job(store.spark, store.folder, **timing)
+    _show_or_write(job(store.spark, store.folder, **timing), options)
+
+
+def _show_or_write(rows: DataFrame, options: Namespace) -> None:
     if options.output:
-        result.write.parquet(options.output)
+        rows.write.parquet(options.output)
     else:
-        result.show()
+        rows.show()
 
 
 def _deliver(report: DataFrame, options: Namespace) -> None:
@@ -244,6 +288,11 @@ def build_parser() -> ArgumentParser:
     command(_save_nights)("table")
     command(_revise_checklist, _time_option)("taxa")
     command(_maintain, _time_option)
+    command(_retract, _receiver_option)
+    command(_fetch_import, _kind_option, _parquet_option)("import_guid")
+    add = command(_fetch_cohort, _filter_options, _visit_options, _parquet_option)
+    add("taxon_key")
+    add("--pass-definition", type=int, required=True, help="term id")
     command(_analyse_import, _filter_options, _report_option, _species_option)("import_guid")
     command(_analyse_passes, _filter_options, _report_option)("import_guid")
     add = command(_analyse_sample, _filter_options, _report_option, _species_option)
@@ -260,12 +309,15 @@ def build_parser() -> ArgumentParser:
     add("output", help="new folder")
     add("--import-guid")
     command(_publish, _publication_options)("--limit", type=int, help="publish at most this many nights")
+    command(_correct_published, _publication_options)
+    command(_update_receiver, _time_option, _publication_options, _receiver_option)
     command(_export_published)("output", help="new folder")
     command(_sync, _publication_options, _receiver_option)
     add = command(_withdraw, _receiver_option)
     add("--also-listed", action="store_true", help="also take out the occurrences listed in the withdrawals table")
     command(_export_receiver)("output", help="new folder")
-    command(_run, _time_option, _publication_options)
+    add = command(_run, _time_option, _publication_options)
+    add("--receiver", help="the folder of a receiving database's public_* tables")
     add = command(_stream)
     add("stream", choices=STREAMS)
     add("--source", required=True, help="the folder in which files arrive")
@@ -273,13 +325,18 @@ def build_parser() -> ArgumentParser:
     add("--files-per-batch", type=int, default=Source.files_per_batch)
     add("--poll-every", help="keep running, at an interval such as '1 minute'")
     add("--partitions", type=int, help="shuffle partitions for each batch")
+    command(_lay_out)
+    command(_merge_records)
     command(_compact)("table", choices=TABLES, metavar="table")
-    add = command(_job, _time_option)
+    add = command(_job, _time_option, _parquet_option)
     add("job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s")
-    add("--output", help="new folder for the result")
     return parser
 
 
+def _parquet_option(add: Callable) -> None:
+    add("--output", help="new folder for the rows as Parquet; default: show the first ones")
+
+
 def _time_option(add: Callable) -> None:
     add("--as-of", type=datetime.fromisoformat, default=run_time(), help="the run time; default: now, in UTC")
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from refrange.functions import filters
 from refrange.functions.scores import RELIABLE_RANGE, manual_band, whole_percentile
 from refrange.functions.text import ordinal
-from refrange.operators.cohorts import COHORT_COLUMNS, Cohorts, filter_tests
+from refrange.operators.cohorts import Cohorts, filter_tests
 from refrange.operators.envelopes import point_envelope
+from refrange.operators.joins import with_values_in
 from refrange.operators.lookups import decode_labels
 from refrange.operators.ranking import TAXON_RANGE, histogram, nights_below
-from refrange.schemas import FILTERS
+from refrange.schemas import COHORT_COLUMNS, FILTERS
 
 # The radii tried, in this order, before the distance filter is given up.
 NEAR_KM, FAR_KM = 100, 200
@@ -42,6 +43,13 @@ def score_candidates(candidates: DataFrame, nights: DataFrame) -> DataFrame:
     )
 
 
+def cohort_nights(candidates: DataFrame, nights: DataFrame) -> DataFrame:
+    """The whole nights of each candidate's cohort, after its ``candidate_id``."""
+    of_taxa = with_values_in(nights, candidates.select("external_key").distinct(), "external_key")
+    cohorts = Cohorts(_targets(candidates), same=TAXON_RANGE, wrap_season=True)
+    return cohorts.match(of_taxa).select("candidate_id", *nights.columns)
+
+
 def explain_scores(scored: DataFrame, terms: DataFrame) -> DataFrame:
     """Put scored candidates into words, with a ``status`` of ``scored``, ``empty`` or ``invalid``.
 

@@ -8,8 +8,13 @@ import pytest
 
 from refrange import Store, cli
 from refrange.catalogue import jobs
-from refrange.plans.service import upload_to_report
+from refrange.operators.publication import PublicationSettings
+from refrange.plans.maintenance.merged import current_merged_records
+from refrange.plans.maintenance.nights import merge_nights
+from refrange.plans.publication.publish import PUBLIC_TABLES
+from refrange.plans.service import run_service, upload_to_report
 from refrange.sources.upload_files import PASS_CAPTIONS, land_lines
+from refrange.streaming.totals import current_nights
 from tests.builders import (
     RUN_TIME,
     TAXA,
@@ -23,7 +28,7 @@ from tests.builders import (
     write_rows,
     write_tables,
 )
-from tests.support import contents, csv_rows, stopping_at_commit, values
+from tests.support import contents, csv_rows, rows_on_disk, stopping_at_commit, values
 
 
 def test_uploads_reach_their_reports_through_a_stop_at_every_stage(spark, make_store, tmp_path):
@@ -40,7 +45,7 @@ def test_uploads_reach_their_reports_through_a_stop_at_every_stage(spark, make_s
         pass_uploads=[pass_line(number, import_guid=name) for name in ("p", "loading") for number in (1, 2)],
         uploads=[upload(), upload("mixed"), upload("p", "passes"), upload("loading", "passes", created_on=RUN_TIME)],
     )
-    for _ in ("import", "maintain", "report", "publish"):
+    for _ in ("import", "place", "maintain", "withdraw", "correct", "publish", "report"):
         with stopping_at_commit(2):
             upload_to_report(spark, source.folder, tmp_path)
 
@@ -85,6 +90,28 @@ def test_rolled_up_nights_edited_to_private_or_blurred_stay_so_after_late_passes
     assert values(store.read("published_occurrences"), "sref", "location_name") == [("SO88", None)]
 
 
+def test_every_run_blurs_and_withdraws_published_nights_but_new_ones_wait_for_the_next_day(make_store):
+    # Names made up, to be sought in the files afterwards.
+    nights = [night(1, location_name="Barn"), night(2, location_name="Cave"), night(3), night(4, 4)]
+    store = make_store(nights=nights)
+    run_service(store, RUN_TIME, PublicationSettings())
+    links = dict(values(store.read("nights"), "id", "occurrence_id"))
+    edits = [nights[0] | {"sensitivity": 2}, nights[1] | {"sensitivity": 3}, night(3, passes=7), night(5, 777)]
+    merge_nights(store, make_store(new_nights=edits).read("new_nights"))
+
+    run_service(store, RUN_TIME + timedelta(hours=23), PublicationSettings())
+    samples, occurrences, attributes = store.read_all(*PUBLIC_TABLES)
+    shown = {links[1]: ("SU13", 10_000), links[3]: ("SU 12 34", None), links[4]: ("SU 12 34", None)}
+    assert {id: tuple(place) for id, *place in values(occurrences, "id", "sref", "sensitivity_precision")} == shown
+    assert values(samples, "id", "sref") == values(occurrences.select("sample_id", "sref").distinct())
+    assert values(attributes.where("attribute = 'passes'"), "value") == ["1", "1", "7"]
+    assert not re.search("Barn|Cave", repr([rows_on_disk(Path(store.folder, name)) for name in PUBLIC_TABLES]))
+    assert current_merged_records(store) is not None
+
+    run_service(store, RUN_TIME + timedelta(days=1), PublicationSettings())
+    assert values(store.read("nights").dropna(subset="occurrence_id"), "id") == [1, 3, 4, 5]
+
+
 def test_nights_with_only_a_typed_reference_are_placed_and_ranked(spark, make_store, tmp_path):
     unplaced = {"easting": None, "northing": None}
     source = make_store(nights=[night(1, **unplaced)], new_nights=[night(2, import_guid="b", **unplaced)])
@@ -128,7 +155,7 @@ def test_from_an_empty_folder_to_published_records(spark, run, tmp_path):
     run("export-nights {tmp}/export")
     assert len([row for row in csv_rows(tmp_path / "export") if row["occurrence_id"]]) == 2
     run("stream nights --source {tmp}/arrivals")
-    assert values(Store(spark, tmp_path / "store").read("live_nights"), "passes") == [1]
+    assert values(current_nights(Store(spark, tmp_path / "store")), "passes") == [1]
     run("maintain")
     assert "51.5N 2.25W" in run("analyse-import a")
 
@@ -145,6 +172,9 @@ def test_passes_from_a_landing_folder_reach_their_report(spark, make_store, run,
         ("22:00:00", "2"),
         ("23:00:00", "2"),
     ]
+    run("fetch-import a --kind passes --output {tmp}/fetched")
+    assert len(rows_on_disk(tmp_path / "fetched")) == 2
+    assert "51.5N" in run("fetch-cohort K10 --pass-definition 101 --date 2023-06-10 --place ST88")
     run("export-passes {tmp}/export --import-guid a")
     assert len(csv_rows(tmp_path / "export")) == 2
     (night_id,) = set(values(Store(spark, tmp_path / "store").read("passes"), "night_id"))
