@@ -89,20 +89,22 @@ class Cohorts:
         self._applied = [name for name in filter_tests(wrap_season) if only is None or name in only]
         self._targets = _file_under_cells(targets).dropna(subset=[*same, "cell"])
         self._few = fits_broadcast(targets, MOST_CELLS)
-        self._scan_filter = self._around_all(targets)
+        self._scan_filter, self._all_local = self._around_all(targets)
 
     def match(self, nights: DataFrame) -> DataFrame:
         """One row for each target and each night in its cohort, with the columns of both."""
         return self._join(nights, "inner")
 
     def narrow(self, nights: DataFrame) -> DataFrame:
-        """The nights that are in any cohort, each once or twice. Use it ahead of a shuffle that merges copies."""
-        return self._join(nights, "left_semi")
+        """At least the nights that are in any cohort, each once and without a shuffle."""
+        return self._join(nights, "left_semi") if self._few and self._all_local else nights.where(self._scan_filter)
 
     def _join(self, nights: DataFrame, how: str) -> DataFrame:
-        own_cell = _cell_number(cell_index("easting", CELL_M), cell_index("northing", CELL_M))
-        stand_in = F.pmod(F.hash("easting", "northing", "day_of_year"), MOST_CELLS) + _FIRST_STAND_IN
-        looking = nights.where(self._scan_filter).withColumn("cell", F.explode(F.array(stand_in, own_cell)))
+        cell = _cell_number(cell_index("easting", CELL_M), cell_index("northing", CELL_M))
+        if not self._all_local:
+            stand_in = F.pmod(F.hash("easting", "northing", "day_of_year"), MOST_CELLS) + _FIRST_STAND_IN
+            cell = F.explode(F.array(stand_in, cell))
+        looking = nights.where(self._scan_filter).withColumn("cell", cell)
         tests, key = filter_tests(self._wrap_season), [*self._same, "cell"]
         passing = reduce(and_, [tests[name] for name in self._applied], F.lit(True))
         if self._few:
@@ -113,8 +115,8 @@ class Cohorts:
         keyed, targets = looking.dropna(subset=key), self._targets.hint("merge")
         return shuffle_salted(keyed, targets, key, how, where=passing).drop("cell")
 
-    def _around_all(self, targets: DataFrame) -> Column:
-        """Bounds that hold every cohort, as plain values with which the scan can skip files."""
+    def _around_all(self, targets: DataFrame) -> tuple[Column, bool]:
+        """Plain bounds on all cohorts, with which the scan can skip files, and whether no target needs stand-ins."""
         reach, in_season = F.col("filter_spatial_km") * 1000.0, F.col("filter_date")
         first_day, last_day = F.col("doy_from") - filters.SEASON_DAYS, F.col("doy_to") + filters.SEASON_DAYS
         if self._wrap_season:
@@ -126,8 +128,10 @@ class Cohorts:
             for axis, centre in (("easting", F.col("x_avg")), ("northing", F.col("y_avg"))):
                 spans[axis] = (F.floor(centre - reach), F.ceil(centre + reach))
         extents = [F.when(F.every(low.isNotNull()), F.struct(F.min(low), F.max(high))) for low, high in spans.values()]
-        found = targets.agg(*extents).first() if extents else ()
-        return reduce(and_, [F.col(name).between(*ends) for name, ends in zip(spans, found) if ends], F.lit(True))
+        is_local = F.col("filter_spatial_km").between(0, WIDEST_FILED_KM).eqNullSafe(True)
+        all_local, *found = targets.agg(F.every(is_local), *extents).first()
+        bounds = [F.col(name).between(*ends) for name, ends in zip(spans, found) if ends]
+        return reduce(and_, bounds, F.lit(True)), bool(all_local)
 
 
 def _cell_number(column: Column, row: Column) -> Column:

@@ -26,13 +26,15 @@ def columns_of(schema: T.StructType, without: tuple[str, ...] = ()) -> dict[str,
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``: absent ones become null and extra ones go."""
+    if rows.schema == schema:
+        return rows
     present = set(rows.columns)
-    casts = (
-        f"CAST({name if name in present else 'NULL'} AS {kind.simpleString()}) AS {name}"
-        for name, kind in columns_of(schema).items()
+    return rows.selectExpr(
+        *[
+            f"CAST({name if name in present else 'NULL'} AS {kind.simpleString()}) AS {name}"
+            for name, kind in columns_of(schema).items()
+        ]
     )
-    # One expression takes one call into the JVM, however wide the table is.
-    return rows.selectExpr(f"struct({', '.join(casts)}) AS conformed").select("conformed.*")
 
 
 POINT = layout(x=REAL, y=REAL)
