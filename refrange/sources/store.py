@@ -130,7 +130,7 @@ class Change:
         """Store ``rows`` in place of any with their keys in their own parts, or in the parts of ``near``."""
         if not rows.isEmpty():
             rows, parts = conform(rows, TABLES[name]), self.home(name).parts_of(name, near or rows)
-            record_arrival(self, name, rows)
+            record_arrival(self, name, near if near and name == "nights" else rows)
             kept = self.read(name, parts).join(rows, TABLES[name].names[0], "left_anti")
             self.rewrite(name, kept.union(rows), parts, new=rows)
 
