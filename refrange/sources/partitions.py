@@ -133,8 +133,8 @@ class Partitioner:
         found = materialize(sizes.join(self._known(sizes, parts), "import_hash", "left" if parts == () else "full"))
 
         is_large, unplaced = F.col("rows") >= size, found.where("part IS NULL")
-        rows = unplaced.agg(F.sum(F.when(is_large, 0).otherwise(F.col("rows")))).first()[0]
-        if rows is None:
+        imports, rows = unplaced.agg(F.count("*"), F.sum(F.when(is_large, 0).otherwise(F.col("rows")))).first()
+        if not imports:
             return found.drop("rows")
         # Spreading the imports by hash over as many parts as they need takes no sort and no running total.
         needed = max(rows / size, LEAST_FIRST_PARTS if filled is None else 0)
@@ -143,12 +143,14 @@ class Partitioner:
         self._entered.append(unplaced.select("import_hash", chosen.alias("part")))
         (self._change.replace if filled is None else self._change.append)("import_parts", self._entered[-1])
         self._change.notes["parts_filled"] = (filled or 0) + needed
+        self._change.notes["imports_placed"] = self._change.notes.get("imports_placed", 0) + imports
         return found.select("import_hash", F.coalesce("part", chosen).alias("part"))
 
     def _known(self, wanted: DataFrame, parts: Parts) -> DataFrame:
         store = self._change.store
         known = store.read("import_parts").where(F.lit(store.has_written("import_parts")))
-        if parts is not None and not fits_broadcast(known):
+        # Seeking the wanted imports takes a job of its own, which pays once the table is longer than a part.
+        if parts is not None and self._change.notes.get("imports_placed", 0) > rows_per_part(store):
             known = with_values_in(known, wanted, "import_hash", also=_among(parts))
         for entered in self._entered:
             known = known.union(entered)
