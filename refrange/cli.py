@@ -17,7 +17,7 @@ from refrange.operators.cohorts import Filters
 from refrange.operators.publication import OCCURRENCE_ATTRIBUTES, SAMPLE_ATTRIBUTES, PublicationSettings
 from refrange.operators.receiving import PUBLIC_TABLES
 from refrange.plans import run_time, service
-from refrange.plans.analysis import single
+from refrange.plans.analysis import single, species
 from refrange.plans.ingest import imports
 from refrange.plans.ingest.migration import migrate_archive
 from refrange.plans.listings import exports, fetches
@@ -27,13 +27,14 @@ from refrange.plans.maintenance.merged import merge_records
 from refrange.plans.maintenance.nights import save_nights
 from refrange.plans.maintenance.retraction import retract_superseded
 from refrange.plans.maintenance.scheduled import maintain
+from refrange.plans.maintenance.summaries import summarise_ranges
 from refrange.plans.publication.publish import correct_published, export_published, publish
 from refrange.plans.publication.scheduled import run_publication
 from refrange.plans.publication.upkeep import synchronise, withdraw
 from refrange.schemas import BLURRED, PRIVATE, PUBLIC, TABLES
 from refrange.session import build_session
 from refrange.sources.csv_files import write_csv
-from refrange.sources.literals import standard_terms
+from refrange.sources.literals import one_row, standard_terms
 from refrange.sources.store import Store
 from refrange.streaming import distribution, ingest, publication, reference_set, scores, sessions, totals
 from refrange.streaming.runner import Source
@@ -154,6 +155,12 @@ def _score(store: Store, options: Namespace) -> None:
     print(scored.summary or "No stored night is comparable. Try wider filters.")
 
 
+def _score_import(store: Store, options: Namespace) -> None:
+    """Score one import under the default filters, each night within its own taxon."""
+    nights = species.nights_of(store, one_row(store.spark, import_guid=options.import_guid))
+    _show_or_write(species.species_scores(store, nights), options)
+
+
 def _export_nights(store: Store, options: Namespace) -> None:
     """Write all nights, private ones included, as CSV."""
     exports.export_nights(store.spark, store.folder, options.output)
@@ -220,6 +227,11 @@ def _merge_records(store: Store, options: Namespace) -> None:
     merge_records(store)
 
 
+def _summarise_ranges(store: Store, options: Namespace) -> None:
+    """Count the nights by taxon, place, day and total for scoring. From then on, maintenance keeps the counts."""
+    summarise_ranges(store)
+
+
 def _compact(store: Store, options: Namespace) -> None:
     """Rewrite a table that has gathered many small files."""
     merge_files(store, options.table)
@@ -304,6 +316,7 @@ def build_parser() -> ArgumentParser:
     add("taxon_key")
     add("passes", type=int)
     add("--pass-definition", type=int, required=True, help="term id")
+    command(_score_import, _parquet_option)("import_guid")
     command(_export_nights)("output", help="new folder")
     add = command(_export_passes)
     add("output", help="new folder")
@@ -327,6 +340,7 @@ def build_parser() -> ArgumentParser:
     add("--partitions", type=int, help="shuffle partitions for each batch")
     command(_lay_out)
     command(_merge_records)
+    command(_summarise_ranges)
     command(_compact)("table", choices=TABLES, metavar="table")
     add = command(_job, _time_option, _parquet_option)
     add("job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s")

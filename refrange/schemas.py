@@ -248,6 +248,8 @@ _SESSION = layout(
     session_key=FINGERPRINT, import_guid=TEXT, started_on=TIME, ended_on=TIME, settled_on=TIME, pass_rows=LONG
 )
 _COMPARED = (*COHORT_COLUMNS, "taxa_taxon_list_id", "external_key", "passes_summed", "import_guid")
+_RANGE_POINT = dict(external_key=TEXT, pass_definition_id=LONG, x=LONG, y=LONG, day=INT, value=LONG)
+_RANGE_SUMMARY = layout(exact=FLAG, square=LONG, **_RANGE_POINT, weight=LONG)
 _LIVE_NIGHT = layout(
     first_pass_id=LONG, night=DATE, **{name: PASSES[name].dataType for name in SERIES}, pass_rows=LONG, passes=LONG
 )
@@ -314,6 +316,10 @@ TABLES = {
         outdone_before=INT,
         outdone_after=INT,
     ),
+    # The counts behind each taxon's reference range, recent changes to them, and what each night counts as there.
+    "range_summaries": _RANGE_SUMMARY,
+    "range_changes": _RANGE_SUMMARY,
+    "summarised_nights": layout(id=LONG, import_guid=TEXT, **_RANGE_POINT),
     # Questions and their answers.
     "analysis_requests": ANALYSIS_REQUESTS,
     "candidates": CANDIDATES,
@@ -380,6 +386,7 @@ PARTED_BY_IMPORT = (
     "nights",
     "passes",
     "merged_records",
+    "summarised_nights",
     "accepted_night_lines",
     "accepted_pass_lines",
     "rejected_night_lines",
@@ -404,6 +411,7 @@ PARTED_BY_ID = {
 LOOKED_UP_BY = {
     "nights": "id",
     "merged_records": "record",
+    "range_summaries": "square",
     "import_parts": "import_hash",
     "public_occurrences": "sample_id",
     "published_occurrences": "sample_id",
@@ -413,6 +421,8 @@ LOOKED_UP_BY = {
 STORED_ORDER = {
     "nights": ("pass_definition_id", "external_key", "northing DIV 100000", "easting DIV 100000", "day_of_year", "id"),
     "merged_records": ("report", "pass_definition_id", "northing DIV 100000", "easting DIV 100000", "day_of_year"),
+    "range_summaries": ("exact", "external_key", "pass_definition_id", "square", "day", "x", "y"),
+    "range_changes": ("exact", "external_key", "pass_definition_id", "square", "day", "x", "y"),
     "passes": ("import_guid", "id"),
     "import_parts": ("import_hash",),
     **{name: (column,) for name, column in PARTED_BY_ID.items()},

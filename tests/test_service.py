@@ -45,7 +45,7 @@ def test_uploads_reach_their_reports_through_a_stop_at_every_stage(spark, make_s
         pass_uploads=[pass_line(number, import_guid=name) for name in ("p", "loading") for number in (1, 2)],
         uploads=[upload(), upload("mixed"), upload("p", "passes"), upload("loading", "passes", created_on=RUN_TIME)],
     )
-    for _ in ("import", "place", "maintain", "withdraw", "correct", "publish", "report"):
+    for _ in ("import", "place", "maintain", "withdraw", "correct", "publish", "summarise", "report"):
         with stopping_at_commit(2):
             upload_to_report(spark, source.folder, tmp_path)
 
@@ -145,6 +145,9 @@ def test_from_an_empty_folder_to_published_records(spark, run, tmp_path):
     run("compact nights")
     run("analyse-import june --within-species --output {tmp}/report")
     assert [row["activity_level"] for row in csv_rows(tmp_path / "report")] == ["low", "medium", "high"]
+    run("summarise-ranges")
+    run("score-import june --output {tmp}/scores")
+    assert sorted(row["percentile"] for row in rows_on_disk(tmp_path / "scores")) == [0, 50, 100]
     assert "Pulses" in run("analyse-sample SU1234 2023-06-02")
     assert "67th" in run("score K10 25 --pass-definition 104 --date 2020-06-10 --place SU23")
     assert "No stored night" in run("score K10 25 --pass-definition 104 --date 2020-06-10 --place NN23")
