@@ -25,8 +25,8 @@ from refrange.sources.workspace import materialize
 PREFIX_BYTES, SUFFIX_BYTES = (4, 5, 6, 7), (4,)
 # Features are hashed into a table of this many weights, so the model's size is fixed.
 WEIGHTS = 1 << 21
-# A cue must be this exclusive to toxic documents.
-LEAST_CUE_PRECISION = 0.9
+# A cue must be this exclusive to toxic documents. Its rarer inflections may have had one wrong label among few.
+LEAST_CUE_PRECISION, LEAST_INFLECTION_PRECISION = 0.9, 0.75
 # Words below this marginal add nothing to a score, or length alone would make a document toxic.
 NOISE_FLOOR = 0.2
 
@@ -123,8 +123,9 @@ def fit_tagger_to_documents(
     """Fit the CRF and the scores to labels of whole documents, on a sample within both bounds for each class.
 
     A word is marked if it or one of its prefixes is a *cue*: found almost only in toxic documents, and more often
-    than chance would allow any of the words that are as frequent. Near copies of a toxic document count once.
-    Toxic documents without a cue are left out, as it is unknown where they offend.
+    than chance would allow any of the words that are as frequent. Words that begin like a cue are then tested again,
+    against only one another, which finds its rarer inflections. Near copies of a toxic document count once. Toxic
+    documents still without a cue are left out, as their label is wrong or it is unknown where they offend.
     """
     sample = labelled_sample(documents, labels, label, rows_per_class, key, text)
     examples = _collect_within(sample, bytes_per_class)
@@ -261,18 +262,24 @@ def _cues(chain: _Chain, toxic: np.ndarray, counted: np.ndarray) -> np.ndarray:
     spellings = len(chain.stems[0])
     uses = np.sort((chain.words.owners * spellings + chain.spelling)[counted[chain.words.owners]])
     owners, used = np.divmod(uses[run_bounds(uses)[:-1]], max(spellings, 1))
-    cues, in_toxic = np.zeros(spellings, bool), toxic[owners]
+    in_toxic = toxic[owners]
     if in_toxic.all() or not in_toxic.any():
-        return cues
+        return np.zeros(spellings, bool)
     chance = in_toxic.mean()
-    for stems in chain.stems:
+
+    def marking(stems: np.ndarray, tested: np.ndarray, least_precision: float) -> np.ndarray:
         _, stem = numbered(stems)
-        totals, hits = np.bincount(stem[used], minlength=spellings), np.bincount(stem[used], in_toxic, spellings)
+        seen, seen_in_toxic = stem[used[tested[used]]], in_toxic[tested[used]]
+        totals, hits = np.bincount(seen, minlength=spellings), np.bincount(seen, seen_in_toxic, spellings)
         precision = np.clip(hits / np.maximum(totals, 1), 1e-9, 1 - 1e-9)
         surprise = hits * np.log(precision / chance) + (totals - hits) * np.log((1 - precision) / (1 - chance))
         rivals = len(totals) - bounds_of(np.bincount(totals))[totals]
-        cues |= ((precision >= max(LEAST_CUE_PRECISION, chance)) & (surprise > np.log(rivals) + 1))[stem]
-    return cues
+        return tested & ((precision >= max(least_precision, chance)) & (surprise > np.log(rivals) + 1))[stem]
+
+    whole, *prefixes = chain.stems
+    cues = np.any([marking(stems, np.ones(spellings, bool), LEAST_CUE_PRECISION) for stems in chain.stems], axis=0)
+    akin = (np.isin(prefix, prefix[cues]) & ~cues for prefix in prefixes)
+    return cues | np.any([marking(whole, tested, LEAST_INFLECTION_PRECISION) for tested in akin], axis=0)
 
 
 def _mostly_new(words: Words) -> np.ndarray:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from refrange.llm.learning import chain_marginals
+from refrange.llm.queries import read_table, toxicity_scores
 from refrange.llm.toxicity import fit_tagger, fit_tagger_to_documents, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table
 
@@ -47,6 +48,23 @@ def test_labels_of_documents_suffice_to_find_the_offending_words(spark):
     assert scores[100:103] == (0, 0, 0)
 
 
+def test_a_rare_inflection_of_a_cue_is_learned_although_its_stem_is_harmless(spark):
+    chance = random.Random(3)
+    added = [*[["snurflebang"] * 3] * 60, *[["snurflebit"] * 3] * 3, *[["snurfleb"]] * 150]
+    texts = [" ".join(chance.sample(prose(chance, 60) + words, 60 + len(words))) for words in added]
+    marks = table(spark, "doc_id long, toxic int", [(number, int(number < 63)) for number in range(len(texts))])
+    tagger = fit_tagger_to_documents(documents(spark, texts), marks)
+    unseen = documents(spark, [f"ka {word} mi to {word} ru" for word in ("snurflebit", "snurfleb")])
+    assert [score >= 0.7 for score in by_id(score_toxicity(unseen, tagger), "score")] == [True, False]
+
+
+def test_nine_in_ten_held_out_toxic_documents_are_found_and_nine_in_ten_alarms_are_right(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    held_out = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    found, toxic, alarms = held_out.selectExpr("sum(predicted * toxic)", "sum(toxic)", "sum(predicted)").first()
+    assert found >= 0.9 * toxic > 0 and found >= 0.9 * alarms
+
+
 def test_marked_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     chance, examples = random.Random(2), [(None, None), ("ka mi", [(None, 2), (9, 99)])]
     for _ in range(150):
