@@ -1,5 +1,6 @@
 """Licence signatures: what they find, and how overlapping ones are settled."""
 
+import random
 import re
 import string
 
@@ -47,6 +48,29 @@ def test_no_rule_can_match_without_its_keyword():
         check_keyword(rule)
 
 
+def scanned_plainly(text):
+    """Every rule run on the text without the keyword filter, and every match held against all that stand."""
+    folded = re.sub("[^0-9a-z\x80-\U0010ffff]", " ", re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
+    matches = sorted(
+        (-rule.priority, match.start() - match.end(), number, *match.span())
+        for number, rule in enumerate(RULES)
+        for match in compile_pattern(rule.pattern).finditer(folded)
+    )
+    found = []
+    for *_, number, start, end in matches:
+        suppressed = any(start < last and first < end for first, last, *_, gone in found if not gone)
+        found.append((start, end, number, len(re.findall("[^ ]+", folded[:start])), suppressed))
+    return sorted(found)
+
+
+def test_detections_equal_a_scan_with_every_rule(spark):
+    chance = random.Random(1)
+    texts = [chance.choice([" ", "\n", ""]).join(chance.choices(list(NOTICES), k=size % 6)) for size in range(90)]
+    found = by_id(scan_licenses(documents(spark, texts)), "detections")
+    found = [[(each.start, each.end, each.rule, each.word, each.suppressed) for each in own] for own in found]
+    assert found == [scanned_plainly(text) for text in texts]
+
+
 def test_priority_then_length_then_order_decide_between_overlaps(spark):
     rules = [
         Rule("inside", MENTION, "b", "b"),

@@ -22,6 +22,8 @@ SCHEMA = "doc_id long, text string, lang string, quality int, toxic int"
 ROWS = [(None,) * 5, (None, "no key", "aa", 1, 0), *[(1, "twice over", None, 1, 1)] * 2, (2, "", "aa", 0, 0)]
 WORKING_NAMES = ["row", "key", "doc", "words", "hash", "count", "label", "rank", "range", "pieces", "a.b`c"]
 RESULT_NAMES = ["SCORE", "n_words", "length", "size", "spans", "kept", "component_id"]
+# Any valid place will do, and all of a row's columns may break ties between places.
+FREE_CHOICES = ["sequence_id", "offset", "shard", "slot"]
 
 OPERATORS = {
     "packing": lambda rows: pack_pieces(cut_into_pieces(rows, vocabulary_path("word_bpe_49k.json"), 1)),
@@ -43,11 +45,15 @@ def odd_table(spark, rows):
 
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", OPERATORS)
-def test_each_row_comes_back_with_its_other_columns(spark, name, rows):
+def test_each_row_comes_back_with_its_other_columns_and_they_change_no_result(spark, name, rows):
     result = OPERATORS[name](odd_table(spark, rows))
     assert len({each.lower() for each in result.columns}) == len(result.columns)
-    kept = [tuple(row[each] for each in WORKING_NAMES) for row in result.select(*map(column, result.columns)).collect()]
-    assert kept == [("mine",) * len(WORKING_NAMES)] * len(rows)
+    found = result.select(*map(column, result.columns)).collect()
+    assert [{row[each] for each in WORKING_NAMES} for row in found] == [{"mine"}] * len(rows)
+    if rows:
+        plain = OPERATORS[name](table(spark, SCHEMA, rows)).drop(*FREE_CHOICES)
+        expected = sorted(repr(list(row)) for row in plain.collect())
+        assert sorted(repr([row[each] for each in plain.columns]) for row in found) == expected
 
 
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])

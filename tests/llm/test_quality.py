@@ -12,11 +12,11 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from refrange.llm.learning import Network, sigmoid
-from refrange.llm.quality_model import fit_quality_model, learn_word_vectors, score_quality
+from refrange.llm.quality_model import fit_quality_model, learn_word_vectors, pool, score_quality
 from refrange.llm.quality_rules import Band, apply_quality_rules, measure_texts
 from refrange.llm.queries import FERTILITY_VOCABULARIES
 from refrange.llm.sampling import labelled_sample
-from refrange.llm.texts import NON_SPACE, Words
+from refrange.llm.texts import NON_SPACE, Words, scrambled
 from refrange.llm.vocabularies import load_vocabulary, vocabulary_path
 from tests.llm.corpora import ENGLISH, ODD_TEXTS, by_id, documents, prose, strings, table
 from tests.support import values
@@ -82,6 +82,37 @@ def test_prose_is_kept_and_each_kind_of_junk_has_its_reason(spark):
     assert by_id(judged, "script")[:2] == ["Latin", "Cyrillic"]
 
 
+def hashed_plainly(text):
+    """The hash of each word or run of marks, every one hashed on its own."""
+    words = re.findall("[0-9A-Za-z\x80-\U0010ffff]+|[^ \t-\r0-9A-Za-z\x80-\U0010ffff]+", text or "")
+    return Words(strings(words), NON_SPACE).hashes()
+
+
+def test_word_vectors_equal_a_loop_over_each_words_neighbours(spark):
+    texts, sums = [*ODD_TEXTS[:-1], ENGLISH, RUSSIAN, ENGLISH], np.zeros((256, 8))
+    for hashes in map(hashed_plainly, texts):
+        for place, seed in enumerate(scrambled(hashes).tolist()):
+            index_vector = np.zeros(8)
+            for bits in (seed & 0xFFFF, seed >> 16 & 0xFFFF):
+                index_vector[bits // 2 % 8] += 1 if bits % 2 else -1
+            for other in {place - 2, place - 1, place + 1, place + 2} & set(range(len(hashes))):
+                sums[hashes[other] % 256] += np.roll(index_vector, place - other)
+    used = sums.any(axis=1)
+    sums[used] /= np.linalg.norm(sums[used], axis=1, keepdims=True)
+    sums[used] -= sums[used].mean(axis=0)
+    sums[used] /= np.linalg.norm(sums[used], axis=1, keepdims=True)
+    assert learn_word_vectors(documents(spark, texts), buckets=256, dimensions=8) == pytest.approx(sums, abs=1e-6)
+
+
+def test_pooling_equals_a_loop_over_the_words_of_texts_of_any_length():
+    vectors, texts = np.random.default_rng(2).normal(size=(64, 3)), [*ODD_TEXTS[1:-1], ENGLISH * 150, RUSSIAN]
+    for text, pooled in zip(texts, pool(strings(texts), vectors), strict=True):
+        own = [vectors[number % 64] for number in hashed_plainly(text)]
+        products = [first * second for first, second in zip(own, own[1:])]
+        mean, mean_product = (sum(rows, np.zeros(3)) / max(len(own), 1) for rows in (own, products))
+        assert pooled == pytest.approx([*mean, *mean_product, math.log(1 + len(own))])
+
+
 def test_the_network_follows_the_slope_of_its_loss():
     chance = np.random.default_rng(0)
     inputs, labels = chance.normal(size=(9, 3)), chance.integers(0, 2, 9)
