@@ -1,8 +1,9 @@
 """Cutting documents' shingle sets along the global order of their hashes, and finding the shingles that they share.
 
 A *fragment* is a range of that order, and a *segment* is what one document has in one fragment. All segments that
-one task sends to one fragment travel as one packed row, at about nine bytes a shingle, and so does what is left of
-them on the way back to a block of documents.
+one task sends to one fragment travel as one packed row, and so does what is left of them on the way back to a block of
+documents. A row holds the first bytes of all its values, then all the second, and so on. The shuffle's compression
+thus removes what they have in common, which is the more, the narrower the fragments and the shorter the segments are.
 """
 
 from __future__ import annotations
@@ -157,21 +158,25 @@ def _packed(targets: np.ndarray, segments: np.ndarray, hashes: np.ndarray) -> pa
     return pa.record_batch(
         {
             "target": targets[rows[:-1]].astype(np.int32),
-            "segments": _as_binary(segments, rows),
-            "hashes": _as_binary(hashes, bounds_of(segments["shingles"])[rows]),
+            "segments": _as_planes(segments, rows),
+            "hashes": _as_planes(hashes, bounds_of(segments["shingles"])[rows]),
         }
     )
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    segments, hashes = (b"".join(rows[name].to_pylist()) for name in ("segments", "hashes"))
-    return np.frombuffer(segments, _SEGMENT), np.frombuffer(hashes, np.int64)
+    return _from_planes(rows["segments"], _SEGMENT), _from_planes(rows["hashes"], np.dtype(np.int64))
 
 
 def _among(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
     return pc.is_in(hashes, pa.array(listed)).to_numpy(zero_copy_only=False)
 
 
-def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+def _as_planes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.array([planes[:, start:end].tobytes() for start, end in pairwise(bounds.tolist())], pa.binary())
+
+
+def _from_planes(rows: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    values = [np.frombuffer(row, np.uint8).reshape(kind.itemsize, -1).T for row in rows.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(values)).ravel().view(kind)
