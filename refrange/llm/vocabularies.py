@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +30,8 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _ID_LISTS = pa.list_(pa.int32())
 # tiktoken's own pattern matcher overflows its stack on very long words, so those are cut by the same pattern here.
 _LONGEST_MATCHED = 4096
+# New words are tokenised this many to a text, with a character between them that prose does not use.
+_WORDS_AT_ONCE, _SEPARATOR = 256, "\x01"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -57,21 +59,41 @@ class Vocabulary:
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids that the tokenizer gives to whole texts, and the bounds of each text among them."""
-        first, second, spaced = self._encode(["it's", "(two)", " it's \t\r\n\v\f (two)\n"])
-        if spaced == first + second:
+        if self._drops_white_space:
             return self.encode_words(Words(texts, NON_SPACE))
         # This tokenizer makes tokens of white space, so words cannot be taken out of their context.
         ids = pa.array(self._encode(texts.to_pylist()), _ID_LISTS)
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
+    @cached_property
+    def _drops_white_space(self) -> bool:
+        first, second, spaced = self._encode(["it's", "(two)", " it's \t\r\n\v\f (two)\n"])
+        return spaced == first + second
+
+    @cached_property
+    def _separator_ids(self) -> list[int]:
+        return self._encode([_SEPARATOR])[0]
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Each word's ids. A tokenizer spends as long on starting a text as on a word, so they share one text."""
+        if self._drops_white_space and len(self._separator_ids) == 1:
+            ids = np.array(self._encode([f" {_SEPARATOR} ".join([*words, ""])])[0], np.int32)
+            ends = np.flatnonzero(ids == self._separator_ids[0])
+            # There are more if a word holds the separator itself.
+            if len(ends) == len(words):
+                bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+                return pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
+        return pa.array(self._encode(words), _ID_LISTS)
+
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(self._words, value_set=distinct)
         rows = np.full(len(distinct), -1)
         rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
-        new_ids = pa.array(self._encode(new.to_numpy(zero_copy_only=False).tolist()), _ID_LISTS)
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        words = new.to_numpy(zero_copy_only=False).tolist()
+        new_ids = (self._encode_together(words[at : at + _WORDS_AT_ONCE]) for at in range(0, len(new), _WORDS_AT_ONCE))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
         ids = self._ids.take(rows)
         if len(self._words) > MOST_REMEMBERED_WORDS:
             self._words, self._ids = distinct, ids
