@@ -12,8 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Records compress so well that a megabyte of shuffle is seconds of work, which idle cores should share.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM interprets any longer method, and the tables are wide enough to come near that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A stream runs the same few hundred steps in every batch, and should compile each only once.
