@@ -6,8 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Batch jobs want throughput rather than short pauses, and generate thousands of classes.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=8",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Takes effect only if this process starts the JVM. Under ``spark-submit``, pass the options on its command line.
+    "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+    # Each sort, aggregate and broadcast clears a whole page, by default of up to 64 MB. A task can still address 32 GB.
+    "spark.buffer.pageSize": "4m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
