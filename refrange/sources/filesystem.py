@@ -24,6 +24,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._path_class(self._path, name))
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

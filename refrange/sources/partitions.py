@@ -16,7 +16,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrange.operators.joins import fits_broadcast, shuffle_salted, with_values_in
+from refrange.operators.joins import MOST_LISTED_VALUES, fits_broadcast, shuffle_salted, with_values_in
 from refrange.schemas import (
     LONG,
     LOOKED_UP_BY,
@@ -25,6 +25,7 @@ from refrange.schemas import (
     STORED_ORDER,
     TABLES,
     columns_of,
+    conform,
     layout,
     partition_columns,
 )
@@ -81,8 +82,21 @@ def parts_in(folders: Sequence[str]) -> Parts:
 
 
 def scan(store: Store, name: str, parts: Parts) -> DataFrame:
-    """A written table with its column ``part``, by which Spark skips the folders that are not asked for."""
-    rows = store.journal.undisturbed(lambda: store.spark.read.schema(_stored(name)).parquet(f"{store.folder}/{name}"))
+    """A written table, or some parts of it, with its column ``part``.
+
+    Spark lists every folder of a table before it skips any, and plans with the size of them all. So where the parts are
+    few, it is shown only theirs.
+    """
+    spark, table = store.spark, f"{store.folder}/{name}"
+    reader = spark.read.schema(_stored(name)).option("basePath", table)
+
+    def listed() -> DataFrame:
+        if parts is None or len(parts) > MOST_LISTED_VALUES:
+            return reader.parquet(table)
+        paths = [f"{table}/{folder}" for folder in filter(Folder(spark, table).has, folders(sorted(set(parts))))]
+        return reader.parquet(*paths) if paths else conform(spark.range(0), _stored(name)).limit(0)
+
+    rows = store.journal.undisturbed(listed)
     return rows if parts is None else rows.where(_among(parts))
 
 

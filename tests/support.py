@@ -93,7 +93,7 @@ class Recording:
 
     def scans(self, table: str) -> list[int]:
         """The number of rows from each scan of a store's table."""
-        return self._row_counts("Scan parquet", rf"/{table}(\.parquet)?\]")
+        return self._row_counts("Scan parquet", rf"/{table}(\.parquet\]|\]|/part=)")
 
     def written(self, table: str = r"\w+") -> int:
         """The number of rows written to a store's table, or to all of them."""

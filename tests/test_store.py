@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from refrange import Store
+from refrange.operators.joins import MOST_LISTED_VALUES
 from refrange.plans.listings.exports import export_nights, export_within_night_passes
 from refrange.plans.maintenance.layout import lay_out, merge_files
 from refrange.sources.csv_files import read_csv
@@ -65,6 +66,27 @@ def test_only_the_touched_partitions_are_written_and_merged(spark, make_store):
     assert counts(store) == {1: 10, 4: 0, 5: 0}
 
 
+def test_reading_a_few_parts_lists_neither_the_others_nor_the_earlier_jobs(spark, make_store):
+    store = make_store(nights=[night(id, import_guid=name) for id, name in enumerate("abc")])
+    with settings(spark, {ROWS_SETTING: "1"}):
+        lay_out(store)
+    (part,) = store.parts_of("nights", rows(spark, "b", n1=0))
+    with mock.patch.object(Folder, "last_name", side_effect=AssertionError("listed the journal")):
+        near = store.read("nights", [part, part, 404])
+    assert (values(near, "id"), len(near.inputFiles()), len(files(store))) == ([1], 1, 3)
+    assert values(store.read("nights", [part, *range(MOST_LISTED_VALUES)]), "id") == [1]
+    assert store.read("nights", [404]).schema == near.schema and store.read("nights", [404]).isEmpty()
+
+
+def test_a_reader_notices_the_jobs_of_another_writer(spark, store):
+    reader = Store(spark, store.folder)
+    assert reader.note("turn") is None
+    for turn in (1, 2, 3):
+        with store.commit() as change:
+            change.notes["turn"] = turn
+    assert reader.note("turn") == Store(spark, store.folder).note("turn") == 3
+
+
 @pytest.mark.parametrize("laid_out", [False, True])
 def test_a_copy_is_plain_parquet_and_keeps_the_size_of_its_parts(spark, make_store, tmp_path, laid_out):
     source = make_store(nights=[night(id, passes=id, import_guid=name) for id, name in enumerate("abcdefgh", 1)])
