@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from refrange.operators.joins import shuffle_partitions
-from refrange.plans.maintenance.layout import merge_files
+from refrange.plans.maintenance.layout import MOST_SMALL_FILES, merge_crowded
 from refrange.schemas import TABLES, conform
 from refrange.sources.csv_files import reader_options
 from refrange.sources.filesystem import Folder
-from refrange.sources.partitions import parts_in
 from refrange.sources.store import Change, Store
 from refrange.sources.workspace import new_folder, short_lived_interims
 
 REPLAY_BATCHES = 3
-SMALL_FILE_BYTES = 4 << 20
 _STARTING = threading.Lock()
 
 
@@ -38,7 +36,7 @@ class Source:
     # "parquet", or "csv" with the column names as headers.
     file_format: str = "parquet"
     # Each batch leaves new files, so a partition is rewritten once it has more small ones than this.
-    most_small_files: int = 100
+    most_small_files: int = MOST_SMALL_FILES
 
     @classmethod
     def replaying(cls, rows: DataFrame, batches: int = REPLAY_BATCHES) -> Source:
@@ -80,7 +78,7 @@ def start(
             apply(change, batch)
             change.notes[f"{name}_batch"] = number
         for table, folders in change.staging.filled.items():
-            _merge_crowded(store, table, folders, source.most_small_files)
+            merge_crowded(store, table, folders, source.most_small_files)
 
     def handle(batch: DataFrame, number: int) -> None:
         with short_lived_interims():
@@ -101,15 +99,6 @@ def start(
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-def _merge_crowded(store: Store, table: str, folders: Iterable[str], most_files: int) -> None:
-    def is_crowded(folder: str) -> bool:
-        sizes = Folder(store.spark, f"{store.folder}/{table}/{folder}").sizes("*.parquet")
-        return sum(size < SMALL_FILE_BYTES for size in sizes) > most_files
-
-    if crowded := list(filter(is_crowded, folders)):
-        merge_files(store, table, parts_in(crowded))
-
-
 @contextmanager
 def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to differ only for that moment."""
