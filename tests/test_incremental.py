@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +15,7 @@ from refrange.operators.publication import PublicationSettings
 from refrange.plain_sql import plain_sql
 from refrange.plans.analysis.single import Visit
 from refrange.plans.listings.fetches import fetch_cohort, fetch_import
-from refrange.plans.maintenance.layout import lay_out
+from refrange.plans.maintenance.layout import MOST_SMALL_FILES, lay_out
 from refrange.plans.maintenance.merged import current_merged_records, merge_records
 from refrange.plans.maintenance.nights import merge_nights
 from refrange.plans.maintenance.passes import fold_in_late_passes, roll_up_ready
@@ -117,6 +118,19 @@ def test_a_rebuild_learns_from_the_index_what_untouched_imports_hold_and_name(ma
     assert rebuilt == [("c", 1, 1), ("holds", 1, 3), ("named", 9, 1), ("names 1", 2, 3)]
 
 
+def test_maintenance_merges_the_files_that_many_runs_have_left(spark, make_store):
+    store, runs = laid_out(make_store(nights=[night(1)], new_nights=[night(2)])), range(MOST_SMALL_FILES)
+    for run in runs:
+        for table, row in {"privacy_marks": {"id": -run}, "import_parts": {"import_hash": run, "part": 0}}.items():
+            write_rows(Path(store.folder, table, f"{run}.parquet"), table, [row])
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1000"}):
+        assert maintain(store, RUN_TIME)
+    marks, directory = store.read_all("privacy_marks", "import_parts")
+    assert (len(marks.inputFiles()), len(directory.inputFiles())) == (1, 1)
+    assert (marks.count(), directory.count()) == (len(runs), len(runs) + 1)
+    assert values(fetch_import(store, "a"), "id") == [1, 2]
+
+
 def test_fetching_a_cohort_leaves_most_nights_of_other_taxa_unread(spark, make_store):
     nights = [night(id, external_key=f"K{id % 20}", import_guid=str(id // 100)) for id in range(20_000)]
     store = laid_out(make_store(nights=nights), 3000)
