@@ -37,10 +37,11 @@ def newest_nights(store: Store) -> DataFrame:
     return store.read_near("nights", store.read("pending_imports"))
 
 
-def last_night_id(store: Store) -> int:
-    """The greatest night id that is stored, queued, or merely pointed at."""
+def last_night_id(store: Store, status: DataFrame | None = None) -> int:
+    """The greatest night id that is stored, queued, or merely pointed at. ``status`` spares tallying the passes."""
     ids = newest_nights(store).select("id"), store.read("new_nights").select("id")
-    return highest_id(*ids, pass_tallies(store).select("last_night_id"), at_least=store.note(HIGHEST_NIGHT_ID) or 0)
+    named = (status or pass_tallies(store)).select("last_night_id")
+    return highest_id(*ids, named, at_least=store.note(HIGHEST_NIGHT_ID) or 0)
 
 
 def highest_so_far(change: Change, note: str, *ids: DataFrame) -> int:

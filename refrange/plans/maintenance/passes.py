@@ -54,7 +54,8 @@ def roll_up_ready(store: Store, as_of: datetime) -> DataFrame:
         parts = store.parts_of("passes", imports)
         waiting = change.read("passes", parts).where(rollup.is_waiting())
         passes = rollup.with_night(rollup.with_countable(waiting, imports), change.read("taxa"))
-        groups = with_new_ids(rollup.roll_up(passes.where("countable")), ["first_pass_id"], last_night_id(store))
+        last_id = last_night_id(store, status)
+        groups = with_new_ids(rollup.roll_up(passes.where("countable")), ["first_pass_id"], last_id)
         rolled = materialize(rollup.as_nights(groups, instant(as_of)))
         change.replace("import_status", rollup.after_roll_up(status, imports))
         change.append("pending_imports", imports)
@@ -116,7 +117,7 @@ def fold_in_late_passes(store: Store, as_of: datetime) -> DataFrame:
         parts = materialize(rollup.roll_up(passes.where("countable"), "processed", "night_id"))
         named = materialize(with_values_in(nights, parts.selectExpr("night_id AS id"), "id"))
         stored_ids = named.selectExpr("id AS night_id", "true AS is_stored")
-        numbered = with_new_ids(rollup.late_groups(parts, stored_ids), ["first_pass_id"], last_night_id(store))
+        numbered = with_new_ids(rollup.late_groups(parts, stored_ids), ["first_pass_id"], last_night_id(store, status))
         groups = materialize(numbered.withColumn("id", F.coalesce("night_id", "id")))
 
         moving = F.col("countable") & (rollup.is_waiting() | F.isnull("is_stored"))
