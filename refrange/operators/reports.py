@@ -23,7 +23,7 @@ from refrange.operators.joins import join_null_safe, join_salted, with_values_in
 from refrange.operators.lookups import decode_labels, with_species
 from refrange.operators.ranking import fraction_below, histogram, percent_rank
 from refrange.schemas import COHORT_COLUMNS, FILTERS, META, RECORD, SETUP
-from refrange.sources.workspace import materialize, materialize_all
+from refrange.sources.workspace import materialize, side_by_side
 
 ALL_BUT_MAKE = ("season", "radius", "temperature", "wind")
 # What a report shows of a record, apart from its taxon.
@@ -94,8 +94,10 @@ def score_imports(targets: DataFrame, nights: Nights, taxa: DataFrame, within_sp
     ``within_species`` is set. Synonyms recorded side by side share a line.
     """
     targets, key = targets.where("analysable"), [*RECORD, *META, "import_guid"]
-    own = _own_records(_of_imports(nights.own, targets), targets, ["import_guid"], key)
-    ranked, sizes = _ranked(own, _merged_histogram(targets, nights, "import", within_species), taxa, within_species)
+    with side_by_side(targets.sparkSession) as start:
+        counts = start(_merged_histogram, targets, nights, "import", within_species)
+        own = _own_records(_of_imports(nights.own, targets), targets, ["import_guid"], key, taxa)
+    ranked, sizes = _ranked(own, counts.result(), taxa, within_species)
     lines = ranked.groupBy("request_id", *_OBSERVATION, *META, "species_key").agg(
         F.min("night_id").alias("night_id"), F.max("species").alias("species"), *_best_of_line()
     )
@@ -105,8 +107,10 @@ def score_imports(targets: DataFrame, nights: Nights, taxa: DataFrame, within_sp
 def score_samples(targets: DataFrame, nights: Nights, taxa: DataFrame, within_species: bool = False) -> DataFrame:
     """Score the supplied nights of requested samples. Copies merge even across imports."""
     targets = targets.where("analysable")
-    own = _own_records(_samples_on_dates(nights.own, targets), targets, SAMPLE, RECORD)
-    ranked, sizes = _ranked(own, _merged_histogram(targets, nights, "sample", within_species), taxa, within_species)
+    with side_by_side(targets.sparkSession) as start:
+        counts = start(_merged_histogram, targets, nights, "sample", within_species)
+        own = _own_records(_samples_on_dates(nights.own, targets), targets, SAMPLE, RECORD, taxa)
+    ranked, sizes = _ranked(own, counts.result(), taxa, within_species)
     lines = ranked.groupBy("request_id", *_OBSERVATION, "species_key", "species").agg(
         F.min("night_id").alias("night_id"), *_best_of_line()
     )
@@ -194,11 +198,13 @@ def _own_nights(nights: DataFrame, targets: DataFrame, named_by: Sequence[str])
     return nights.join(targets, [*named_by, "pass_definition_id"]).where(passes_filters())
 
 
-def _own_records(nights: DataFrame, targets: DataFrame, named_by: Sequence[str], key: Sequence[str]) -> DataFrame:
+def _own_records(
+    nights: DataFrame, targets: DataFrame, named_by: Sequence[str], key: Sequence[str], taxa: DataFrame
+) -> DataFrame:
     """The same for the supplied rows merged by ``key``. They are merged once, however often they are asked for."""
     named = nights.where(is_supplied()).join(targets, list(named_by), "left_semi")
     records = merge_copies(named, sorted({*key, *named_by}), F.min("day_of_year").alias("day_of_year"))
-    return _own_nights(records, targets, named_by)
+    return materialize(with_species(_own_nights(records, targets, named_by), taxa))
 
 
 def _merged_histogram(targets: DataFrame, nights: Nights, report: str, by_taxon: bool) -> DataFrame:
@@ -212,14 +218,14 @@ def _merged_histogram(targets: DataFrame, nights: Nights, report: str, by_taxon:
     )
     units = merged.where(F.col("report") == report).withColumn("id", F.xxhash64("record", "import_guid"))
     by = ["request_id", "external_key", *["taxa_taxon_list_id"] * by_taxon]
-    return histogram(cohorts.match(units).where(~earlier & ~later), by, F.count_if(is_located()).alias("located"))
+    matches = cohorts.match(units).where(~earlier & ~later)
+    return materialize(histogram(matches, by, F.count_if(is_located()).alias("located")))
 
 
 def _ranked(
     records: DataFrame, counts: DataFrame, taxa: DataFrame, within_species: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The ``records`` with the ``fraction`` that a merged histogram gives them, and its range sizes by taxon."""
-    records, counts = materialize_all(with_species(records, taxa), counts)
     ranked, by = counts.where("external_key IS NULL"), ["request_id"]
     if within_species:
         ranked, by = with_species(ranked, taxa), [*by, "species_key"]
