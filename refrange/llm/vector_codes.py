@@ -18,11 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrange.llm.frames import column, prepare_workers, with_batch_results
-from refrange.llm.texts import bounds_of
+from refrange.llm.texts import bounds_of, utf8
 from refrange.sources.workspace import materialize
 
 SCALE = 4096
@@ -31,6 +31,7 @@ BLOCK_ROWS, BLOCK_COMPONENTS = 1 << 15, 1 << 21
 LARGEST_INTEGER = 1 << 62
 
 _BLOCK = "dictionaries array<binary>, places binary"
+_STORED = pa.schema({"scale": pa.int64(), "shape": pa.list_(pa.int64()), "components": pa.list_(pa.int64())})
 _LONG_LIMIT = 1 << 63
 
 
@@ -151,19 +152,37 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks, vector: str = "embe
 
 
 def decode_vectors(coded: DataFrame, codebooks: Codebooks, code: str = "code") -> DataFrame:
-    """Add ``decoded``: the entries that each code names, in the units of the original vectors. Null stays null."""
-    parts = len(codebooks.entries)
+    """Add ``decoded``: the entries that each code names, in the units of the original vectors.
+
+    It is null for a code that is null, has another number of parts, or names an entry that the codebooks lack.
+    """
+    parts, entries, _ = codebooks.entries.shape
 
     def decode(codes: pa.Array) -> dict[str, object]:
-        present = codes.is_valid().to_numpy(zero_copy_only=False)
-        chosen = np.frombuffer(b"".join(codes.drop_null().to_pylist()), np.uint8).reshape(-1, parts)
-        components = codebooks.entries[np.arange(parts), chosen].ravel() / codebooks.scale
-        bounds = bounds_of(present * codebooks.width).astype(np.int32)
-        return {"decoded": pa.ListArray.from_arrays(bounds, components, mask=codes.is_null())}
+        data, places = utf8(codes.fill_null(b"").cast(pa.large_binary()))
+        valid = np.diff(places) == parts
+        chosen = data[places[:-1][valid, None] + np.arange(parts)].astype(np.int64)
+        known = (chosen < entries).all(axis=1)
+        valid[np.flatnonzero(valid)] = known
+        components = codebooks.entries[np.arange(parts), chosen[known]].ravel() / codebooks.scale
+        bounds = bounds_of(valid * codebooks.width).astype(np.int32)
+        return {"decoded": pa.ListArray.from_arrays(bounds, components, mask=pa.array(~valid))}
 
     return with_batch_results(coded, [column(code)], decode, "decoded array<double>")
 
 
+def write_codebooks(spark: SparkSession, codebooks: Codebooks, folder: str) -> None:
+    """Store codebooks as one row of Parquet in a new folder, so that later jobs can decode codes or add to them."""
+    entries = codebooks.entries
+    row = pa.table([[codebooks.scale], [entries.shape], [entries.ravel()]], schema=_STORED)
+    spark.createDataFrame(row).write.parquet(folder)
+
+
+def read_codebooks(spark: SparkSession, folder: str) -> Codebooks:
+    scale, shape, components = spark.read.parquet(folder).select(*_STORED.names).first()
+    return Codebooks(np.array(components, np.int64).reshape(shape), scale)
+
+
 def _is_finite(vector: str) -> Column:
     # A search that finds nothing gives null in an array that holds a null, so such rows fail too.
     unwanted = F.array(*(F.lit(value).cast("float") for value in (math.nan, math.inf, -math.inf)))

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from refrange.llm import vector_codes
 from refrange.llm.queries import compressed_vectors
-from refrange.llm.vector_codes import Codebooks, CodedBlock, decode_vectors, encode_vectors, fit_codebooks
+from refrange.llm.vector_codes import (
+    Codebooks,
+    CodedBlock,
+    decode_vectors,
+    encode_vectors,
+    fit_codebooks,
+    read_codebooks,
+    write_codebooks,
+)
 from tests.support import values
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
@@ -97,6 +105,20 @@ def test_few_vectors_are_their_own_entries_and_come_back_with_their_other_column
     assert values(decode_vectors(uncoded, codebooks), "error", "decoded") == [(None, None)] * 3
 
 
+@pytest.mark.parametrize("entries", [0, 2, 256])
+def test_stored_codebooks_decode_their_own_codes_and_no_others(spark, tmp_path, entries):
+    written = Codebooks(np.arange(2 * entries).reshape(2, entries, 1), scale=2)
+    write_codebooks(spark, written, str(tmp_path / "new"))
+    codebooks = read_codebooks(spark, str(tmp_path / "new"))
+    assert (codebooks.sha256(), codebooks.entries.shape, codebooks.scale) == (written.sha256(), (2, entries, 1), 2)
+
+    codes = [None, b"", b"\0", b"\0\0\0", b"\0\1", b"\1\xff", b"\xff\0"]
+    fitting = [code for code in codes if code and len(code) == 2 and max(code) < entries]
+    expected = {code: [code[0] / 2, (entries + code[1]) / 2] for code in fitting}
+    coded = spark.createDataFrame(pa.table({"code": codes})).coalesce(1)
+    assert values(decode_vectors(coded, codebooks)) == [(code, expected.get(code)) for code in codes]
+
+
 @settings(deadline=None, database=None)
 @given(st.data(), st.sampled_from([2, 2**31, 2**62]))
 def test_gathered_distances_and_sums_are_exact_at_any_magnitude(data, largest):
