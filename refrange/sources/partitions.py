@@ -94,7 +94,7 @@ def scan(store: Store, name: str, parts: Parts) -> DataFrame:
         if parts is None or len(parts) > MOST_LISTED_VALUES:
             return reader.parquet(table)
         paths = [f"{table}/{folder}" for folder in filter(Folder(spark, table).has, folders(sorted(set(parts))))]
-        return reader.parquet(*paths) if paths else conform(spark.range(0), _stored(name)).limit(0)
+        return reader.parquet(*paths) if paths else conform(spark.range(0).select(), _stored(name)).limit(0)
 
     rows = store.journal.undisturbed(listed)
     return rows if parts is None else rows.where(_among(parts))
