@@ -103,15 +103,23 @@ class Recording:
         """The number of rows from each join."""
         return self._row_counts(r"\w+Join", "")
 
-    def _row_counts(self, step: str, path: str) -> list[int]:
+    def broadcast(self) -> list[int]:
+        """The number of rows in each broadcast."""
+        return self._row_counts("BroadcastExchange", "")
+
+    def shuffled(self, table: str = "") -> list[int]:
+        """The number of rows in each shuffle, or in each of those that lead to a write of ``table``."""
+        return self._row_counts("Exchange", "", "shuffle records written", table and rf"/_staged/[^/]+/{table}-")
+
+    def _row_counts(self, step: str, path: str, metric: str = "number of output rows", within: str = "") -> list[int]:
         counts = []
         for number, plan in zip(self._executions, self.plans):
-            if not re.search(path, plan):
+            if not re.search(within or path, plan):
                 continue
             measured = dict(re.findall(r"(\d+) -> ([\d,]+)", self._history.executionMetrics(number).mkString(";")))
             for node in _items(self._history.planGraph(number).allNodes()):
                 if re.match(step, node.name()) and re.search(path, node.desc()):
-                    (rows,) = [each for each in _items(node.metrics()) if each.name() == "number of output rows"]
+                    (rows,) = [each for each in _items(node.metrics()) if each.name() == metric]
                     counts.append(int(measured.get(str(rows.accumulatorId()), "0").replace(",", "")))
         return counts
 
