@@ -1,9 +1,12 @@
 """Tables that are too large to broadcast: what reaches the driver, and how often records are shuffled."""
 
 from collections import Counter
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from refrange.catalogue import jobs
-from tests.builders import night
+from tests.builders import night, single_pass
 from tests.support import Recording, settings, values
 
 RECORDS = 4000
@@ -22,3 +25,14 @@ def test_saving_many_nights_collects_none_of_their_ids_on_the_driver(spark, make
         actions = values(jobs()["save_submitted_nights"](spark, store.folder), "action")
     assert Counter(actions) == {"updated": RECORDS // 2, "inserted": RECORDS // 2, "rejected": 1}
     assert max(ran.broadcast()) < 100
+
+
+def test_no_task_writes_more_than_a_bounded_number_of_records_however_well_they_compress(spark, make_store):
+    one = make_store(passes=[single_pass(1)]).read("passes").drop("id", "import_guid")
+    passes = spark.range(450_000).selectExpr("id", "if(id < 300000, NULL, string(id DIV 1000)) AS import_guid")
+    store, written = make_store(), Counter()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}), store.commit() as change:
+        change.replace("passes", passes.crossJoin(one))
+    for file in Path(store.folder, "passes").rglob("*.parquet"):
+        written[file.name.split("-")[1]] += pq.ParquetFile(file).metadata.num_rows
+    assert sum(written.values()) == 450_000 and max(written.values()) <= 200_000
