@@ -6,6 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from refrange.catalogue import jobs
+from refrange.plans.maintenance.layout import lay_out
+from refrange.plans.maintenance.nights import merge_nights
 from tests.builders import night, single_pass
 from tests.support import Recording, settings, values
 
@@ -36,3 +38,14 @@ def test_no_task_writes_more_than_a_bounded_number_of_records_however_well_they_
     for file in Path(store.folder, "passes").rglob("*.parquet"):
         written[file.name.split("-")[1]] += pq.ParquetFile(file).metadata.num_rows
     assert sum(written.values()) == 450_000 and max(written.values()) <= 200_000
+
+
+def test_many_edits_shuffle_the_nights_once_and_leave_no_moved_night_behind(spark, make_store):
+    store = make_store(nights=many_nights(), new_nights=many_nights(50, import_guid=None))
+    lay_out(store)
+    with settings(spark, FEW_BROADCASTS), Recording(spark) as ran:
+        merge_nights(store, store.read("new_nights"))
+    expected = [(id, f"import {id // 100}" if id < 50 else None) for id in range(RECORDS + 50)]
+    assert values(store.read("nights"), "id", "import_guid") == expected
+    replaced_ids, stored_and_edited = 2 * RECORDS - 50, 2 * RECORDS
+    assert sorted(ran.shuffled("nights")) == [replaced_ids, stored_and_edited]
