@@ -6,8 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from refrange.catalogue import jobs
+from refrange.operators.numbering import with_new_ids, with_second_ids
+from refrange.operators.publication import PublicationSettings
 from refrange.plans.maintenance.layout import lay_out
 from refrange.plans.maintenance.nights import merge_nights
+from refrange.plans.publication.publish import publish
 from tests.builders import night, single_pass
 from tests.support import Recording, settings, values
 
@@ -49,3 +52,19 @@ def test_many_edits_shuffle_the_nights_once_and_leave_no_moved_night_behind(spar
     assert values(store.read("nights"), "id", "import_guid") == expected
     replaced_ids, stored_and_edited = 2 * RECORDS - 50, 2 * RECORDS
     assert sorted(ran.shuffled("nights")) == [replaced_ids, stored_and_edited]
+
+
+def test_marking_many_nights_as_published_shuffles_them_and_their_links_once(spark, make_store):
+    store = make_store(nights=many_nights())
+    with settings(spark, FEW_BROADCASTS), Recording(spark) as ran:
+        publish(store, PublicationSettings())
+    links = values(store.read("nights"), "occurrence_id")
+    assert links == values(store.read("published_occurrences"), "id") and len(set(links)) == RECORDS
+    assert ran.shuffled("nights") == [RECORDS, RECORDS] and max(ran.broadcast()) < 100
+
+
+def test_records_get_the_same_second_ids_however_many_they_are_and_copies_get_their_own(spark):
+    records = spark.range(RECORDS).selectExpr("nullif(id % 3000, 7) AS id", "string(id % 10) AS import_guid")
+    expected = values(with_new_ids(records, records.columns, 50, "second", lanes=16))
+    with settings(spark, FEW_BROADCASTS):
+        assert values(with_second_ids(records, records.columns, 50, "second", lanes=16)) == expected
