@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refrange.functions.filters import is_supplied
 from refrange.functions.grid import is_located
-from refrange.operators.joins import join_salted, look_up
+from refrange.operators.joins import gathered, is_small, join_salted, look_up, shuffle_salted
 from refrange.operators.taxonomy import sum_hierarchy
 from refrange.operators.withdrawals import must_withdraw
 from refrange.schemas import BLURRED, LONG, PRIVATE, PUBLIC, TERMLIST_OF_LABEL, conform, layout
@@ -42,9 +42,13 @@ def broken_rules(tables: Mapping[str, DataFrame], lists: Mapping[str, DataFrame]
     bad_values["sensitivity"] = F.when(~F.col("sensitivity").isin(PUBLIC, BLURRED, PRIVATE), F.col("sensitivity"))
     unlisted = looked_up.withColumns(bad_values).unpivot(row_key, list(bad_values), "column_name", "bad_value")
 
-    repeated = rows.groupBy(*row_key).count().where("count > 1").selectExpr(*row_key, "'id'", "id")
+    copies = gathered(rows.select(*row_key), *row_key).groupBy(*row_key).count()
+    repeated = copies.where("count > 1").selectExpr(*row_key, "'id'", "id")
     links = rows.where("night_id IS NOT NULL").select(*row_key, "night_id")
-    dangling = join_salted(links, nights.selectExpr("id AS night_id"), ["night_id"], "left_anti")
+    if is_small(night_ids := nights.selectExpr("id AS night_id")):
+        dangling = links.join(night_ids, "night_id", "left_anti")
+    else:
+        dangling = shuffle_salted(links, night_ids.hint("merge"), ["night_id"], "left_anti")
     return (
         unlisted.union(repeated)
         .union(dangling.selectExpr(*row_key, "'night_id'", "night_id"))

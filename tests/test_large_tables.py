@@ -68,3 +68,12 @@ def test_records_get_the_same_second_ids_however_many_they_are_and_copies_get_th
     expected = values(with_new_ids(records, records.columns, 50, "second", lanes=16))
     with settings(spark, FEW_BROADCASTS):
         assert values(with_second_ids(records, records.columns, 50, "second", lanes=16)) == expected
+
+
+def test_the_integrity_check_holds_the_ids_of_all_nights_in_no_task(spark, make_store):
+    passes = [single_pass(id, night_id=id + 1) for id in range(RECORDS)]
+    store = make_store(nights=[*many_nights(), night(5)], passes=passes)
+    with settings(spark, FEW_BROADCASTS), Recording(spark) as ran:
+        found = values(jobs()["check_integrity"](spark, store.folder))
+    assert found == [("nights", 5, "id", 5), ("passes", RECORDS - 1, "night_id", RECORDS)]
+    assert ran.broadcast() == []
