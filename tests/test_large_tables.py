@@ -11,7 +11,8 @@ from refrange.operators.publication import PublicationSettings
 from refrange.plans.maintenance.layout import lay_out
 from refrange.plans.maintenance.nights import merge_nights
 from refrange.plans.publication.publish import publish
-from tests.builders import night, single_pass
+from refrange.plans.publication.upkeep import synchronise
+from tests.builders import PUBLIC_ATTRIBUTES, night, public_occurrence, public_sample, single_pass
 from tests.support import Recording, settings, values
 
 RECORDS = 4000
@@ -77,3 +78,29 @@ def test_the_integrity_check_holds_the_ids_of_all_nights_in_no_task(spark, make_
         found = values(jobs()["check_integrity"](spark, store.folder))
     assert found == [("nights", 5, "id", 5), ("passes", RECORDS - 1, "night_id", RECORDS)]
     assert ran.broadcast() == []
+
+
+def test_blurred_nights_share_samples_by_the_names_that_those_do_not_show(make_store):
+    places = [("Barn", 1), ("Barn", None), ("Pond", 2), ("Pond", None)]
+    nights = [night(id, sensitivity=2, location_name=name, occurrence_id=old) for id, (name, old) in enumerate(places)]
+    store = make_store(nights=nights, public_attributes=PUBLIC_ATTRIBUTES)
+    synchronise(store, store, PublicationSettings())
+    samples, occurrences = store.read_all("public_samples", "public_occurrences")
+    assert values(samples, "sref", "location_name") == [("SU13", None)] * 2
+    assert values(occurrences, "sample_id") == sorted(values(samples, "id") * 2)
+
+
+def test_new_attribute_values_get_ids_of_their_own_and_are_shuffled_only_to_their_parts(spark, make_store):
+    store = make_store(
+        nights=[night(-1, passes=9, occurrence_id=1), *many_nights(rainfall_id=501)],
+        public_attributes=PUBLIC_ATTRIBUTES,
+        public_samples=[public_sample(1)],
+        public_occurrences=[public_occurrence(1, 1)],
+        public_values=[{"id": 70, "attribute_id": 5, "owner_id": 1, "value": "stays"}],
+    )
+    with settings(spark, FEW_BROADCASTS), Recording(spark) as ran:
+        decided = synchronise(store, store, PublicationSettings())
+    assert Counter(values(decided, "action")) == {"added": RECORDS, "corrected": 1}
+    ids = values(store.read("public_values"), "id")
+    assert len(ids) == len(set(ids)) == RECORDS + 5 and ids[0] == 70
+    assert sum(ran.shuffled("public_values")) < RECORDS + 20
