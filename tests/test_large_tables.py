@@ -104,3 +104,13 @@ def test_new_attribute_values_get_ids_of_their_own_and_are_shuffled_only_to_thei
     ids = values(store.read("public_values"), "id")
     assert len(ids) == len(set(ids)) == RECORDS + 5 and ids[0] == 70
     assert sum(ran.shuffled("public_values")) < RECORDS + 20
+
+
+def test_a_few_edits_all_over_a_large_store_shuffle_no_other_night(spark, make_store):
+    edits = many_nights(passes=2, import_guid="moved")[::100]
+    store = make_store(nights=many_nights(), new_nights=edits)
+    lay_out(store)
+    with settings(spark, FEW_BROADCASTS), Recording(spark) as ran:
+        merge_nights(store, store.read("new_nights"))
+    assert values(store.read("nights"), "id", "passes") == [(id, 1 if id % 100 else 2) for id in range(RECORDS)]
+    assert ran.shuffled("nights") == [len(edits)]
