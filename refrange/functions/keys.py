@@ -22,6 +22,7 @@ CONTEXT_DEFAULTS = {
     "wind_speed_mph": "-1",
     "notes": "''",
 }
+FINGERPRINT_BYTES = 16
 
 
 def fingerprint(*expressions: str) -> Column:

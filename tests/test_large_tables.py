@@ -4,10 +4,12 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from refrange.catalogue import jobs
 from refrange.operators.numbering import with_new_ids, with_second_ids
 from refrange.operators.publication import PublicationSettings
+from refrange.operators.rollup import link_passes, night_key, roll_up, with_night
 from refrange.plans.maintenance.layout import lay_out
 from refrange.plans.maintenance.nights import merge_nights
 from refrange.plans.publication.publish import publish
@@ -114,3 +116,14 @@ def test_a_few_edits_all_over_a_large_store_shuffle_no_other_night(spark, make_s
         merge_nights(store, store.read("new_nights"))
     assert values(store.read("nights"), "id", "passes") == [(id, 1 if id % 100 else 2) for id in range(RECORDS)]
     assert ran.shuffled("nights") == [len(edits)]
+
+
+def test_the_passes_of_a_detector_night_stay_together_while_they_are_linked(spark, make_store):
+    rows = [single_pass(id, 10 + id % 5, detector_identity=str(id // 50)) for id in range(RECORDS)]
+    passes = with_night(*make_store(passes=rows).read_all("passes", "taxa"))
+    nights = roll_up(passes).select(night_key().alias("night_key"), F.col("first_pass_id").alias("id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        linked = link_passes(passes, nights, F.col("id") >= 50).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(id, id // 50 * 50 + id % 5 if id >= 50 else None, id >= 50) for id in range(RECORDS)]
+    assert sorted((row.id, row.night_id, row.processed) for row in linked) == expected
+    assert len({(row.detector_identity, row.task) for row in linked}) == RECORDS // 50
