@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refrange.functions.dates import instant
 from refrange.functions.keys import context_key, fingerprint, has_context
-from refrange.operators.joins import broadcast_if_small, join_null_safe, join_salted
+from refrange.operators.joins import broadcast_if_small, join_by_id, join_null_safe, join_salted
 from refrange.operators.numbering import with_new_ids
 from refrange.schemas import NIGHTS, SETUP, conform
 from refrange.sources.workspace import materialize
@@ -187,7 +187,7 @@ def fill_outlines(outlines: DataFrame, sources: DataFrame, as_of: datetime) -> D
         for name in lacking
         if name not in (*COPIED_TO_PARENT, "map_sq_10km_id")
     }
-    return sources.selectExpr("id AS source_id", *lacking).join(outlines, "source_id").withColumns(not_copied)
+    return join_by_id(sources.selectExpr("id AS source_id", *lacking), outlines, ["source_id"]).withColumns(not_copied)
 
 
 def sum_hierarchy(nights: DataFrame, stored: DataFrame, taxa: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from refrange.functions.filters import is_supplied
 from refrange.operators import taxonomy
+from refrange.operators.joins import join_by_id
 from refrange.operators.numbering import highest_id
 from refrange.operators.withdrawals import lost_links
 from refrange.plans import HIGHEST_NIGHT_ID, last_night_id, run_time
@@ -50,21 +51,18 @@ def apply_checklist_revision(
     remembered = ("source_table", "id", "id AS source_id", "external_key AS old_key", "passes_summed AS old_total")
     old = materialize(_nights_and_passes(store).where(is_supplied()).selectExpr(*remembered))
     parents = revise_checklist(store, store.read("taxa"), run_time(as_of)).withColumn("source_table", F.lit("nights"))
-    return (
-        _nights_and_passes(store)
-        .join(old.unionByName(parents, allowMissingColumns=True), ["source_table", "id"])
-        .select(
-            "source_table",
-            "source_id",
-            "taxa_taxon_list_id",
-            "autogenerated",
-            "import_guid",
-            "old_key",
-            "external_key",
-            "passes",
-            "old_total",
-            "passes_summed",
-        )
+    before = old.unionByName(parents, allowMissingColumns=True)
+    return join_by_id(_nights_and_passes(store), before, ["id", "source_table"]).select(
+        "source_table",
+        "source_id",
+        "taxa_taxon_list_id",
+        "autogenerated",
+        "import_guid",
+        "old_key",
+        "external_key",
+        "passes",
+        "old_total",
+        "passes_summed",
     )
 
 

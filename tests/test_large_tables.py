@@ -10,11 +10,12 @@ from refrange.catalogue import jobs
 from refrange.operators.numbering import with_new_ids, with_second_ids
 from refrange.operators.publication import PublicationSettings
 from refrange.operators.rollup import link_passes, night_key, roll_up, with_night
+from refrange.operators.taxonomy import fill_outlines
 from refrange.plans.maintenance.layout import lay_out
 from refrange.plans.maintenance.nights import merge_nights
 from refrange.plans.publication.publish import publish
 from refrange.plans.publication.upkeep import synchronise
-from tests.builders import PUBLIC_ATTRIBUTES, night, public_occurrence, public_sample, single_pass
+from tests.builders import PUBLIC_ATTRIBUTES, RUN_TIME, night, public_occurrence, public_sample, single_pass
 from tests.support import Recording, settings, values
 
 RECORDS = 4000
@@ -127,3 +128,12 @@ def test_the_passes_of_a_detector_night_stay_together_while_they_are_linked(spar
     expected = [(id, id // 50 * 50 + id % 5 if id >= 50 else None, id >= 50) for id in range(RECORDS)]
     assert sorted((row.id, row.night_id, row.processed) for row in linked) == expected
     assert len({(row.detector_identity, row.task) for row in linked}) == RECORDS // 50
+
+
+def test_neighbouring_nights_stay_together_while_their_outlines_are_filled(spark, make_store):
+    nights = make_store(nights=many_nights()).read("nights")
+    outlines = spark.range(RECORDS).selectExpr("id", "id AS source_id", "false AS autogenerated")
+    with settings(spark, {**FEW_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        filled = fill_outlines(outlines, nights, RUN_TIME)
+        assert values(filled, *nights.columns) == values(nights)
+        assert len(set(values(filled.selectExpr("id DIV 1024 AS block", "spark_partition_id() AS task")))) == 4
