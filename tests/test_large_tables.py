@@ -11,12 +11,14 @@ from refrange.operators.numbering import with_new_ids, with_second_ids
 from refrange.operators.publication import PublicationSettings
 from refrange.operators.rollup import link_passes, night_key, roll_up, with_night
 from refrange.operators.taxonomy import fill_outlines
+from refrange.plain_sql import plain_sql
 from refrange.plans.maintenance.layout import lay_out
 from refrange.plans.maintenance.nights import merge_nights
+from refrange.plans.maintenance.scheduled import maintain
 from refrange.plans.publication.publish import publish
 from refrange.plans.publication.upkeep import synchronise
 from tests.builders import PUBLIC_ATTRIBUTES, RUN_TIME, night, public_occurrence, public_sample, single_pass
-from tests.support import Recording, settings, values
+from tests.support import Recording, assert_same_rows, settings, sql_session, values
 
 RECORDS = 4000
 # The files of that many records exceed this, but Spark's estimate of their ids alone does not.
@@ -137,3 +139,18 @@ def test_neighbouring_nights_stay_together_while_their_outlines_are_filled(spark
         filled = fill_outlines(outlines, nights, RUN_TIME)
         assert values(filled, *nights.columns) == values(nights)
         assert len(set(values(filled.selectExpr("id DIV 1024 AS block", "spark_partition_id() AS task")))) == 4
+
+
+def test_maintenance_collects_the_ids_of_many_nights_nowhere(spark, make_store):
+    passes = [single_pass(1, bats=7, import_guid="import 0", processed=True, night_id=1), single_pass(2)]
+    store = make_store(nights=many_nights(), new_nights=many_nights(2, passes=2), passes=passes)
+    with settings(spark, FEW_BROADCASTS), Recording(spark) as ran:
+        assert maintain(store, RUN_TIME)
+    assert Counter(values(store.read("nights"), "passes")) == {1: 2, 7: 1, 2: RECORDS}
+    assert max(ran.broadcast()) < 100
+
+
+def test_maintenance_gives_the_same_rows_when_every_table_counts_as_large(spark, awkward_dir):
+    expected = sql_session(awkward_dir).execute(plain_sql()["scheduled_maintenance"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(jobs()["scheduled_maintenance"](spark, awkward_dir), expected)
