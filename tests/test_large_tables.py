@@ -1,5 +1,6 @@
 """Tables that are too large to broadcast: what reaches the driver, and how often records are shuffled."""
 
+import math
 from collections import Counter
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from refrange.catalogue import jobs
 from refrange.operators.numbering import with_new_ids, with_second_ids
 from refrange.operators.publication import PublicationSettings
+from refrange.operators.range_summaries import points_around, range_points, summaries_of
 from refrange.operators.rollup import link_passes, night_key, roll_up, with_night
 from refrange.operators.taxonomy import fill_outlines
 from refrange.plain_sql import plain_sql
@@ -154,3 +156,18 @@ def test_maintenance_gives_the_same_rows_when_every_table_counts_as_large(spark,
     expected = sql_session(awkward_dir).execute(plain_sql()["scheduled_maintenance"])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}):
         assert_same_rows(jobs()["scheduled_maintenance"](spark, awkward_dir), expected)
+
+
+def test_circles_centred_in_one_square_are_traced_together_and_keep_their_exact_counts(spark, make_store):
+    places = [(300_000 + id % 63 * 3517, 30_000 + id // 63 * 3319) for id in range(RECORDS)]
+    nights = make_store(nights=[night(id, easting=x, northing=y) for id, (x, y) in enumerate(places)]).read("nights")
+    centres = [(410_000.5 + id * 7 % 9999, 130_000.0 + id * 13 % 9999) for id in range(RECORDS)]
+    circles = spark.createDataFrame(centres, "centre_x double, centre_y double")
+    circles = circles.selectExpr("*", "'K15' AS external_key", "101L AS pass_definition_id")
+    with Recording(spark) as ran:
+        around = points_around(circles, summaries_of(range_points(nights)), 100_000)
+    points = values(around, "x", "y", "weight")
+    for centre in centres[::40]:
+        counted = sum(weight for *place, weight in points if math.dist(place, centre) < 100_000)
+        assert counted == sum(math.dist(place, centre) < 100_000 for place in places)
+    assert sum(ran.shuffled()) < RECORDS / 2
