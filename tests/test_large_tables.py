@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from refrange.catalogue import jobs
+from refrange.operators.duplicates import merged_records
 from refrange.operators.numbering import with_new_ids, with_second_ids
 from refrange.operators.publication import PublicationSettings
 from refrange.operators.range_summaries import points_around, range_points, summaries_of
@@ -171,3 +172,10 @@ def test_circles_centred_in_one_square_are_traced_together_and_keep_their_exact_
         counted = sum(weight for *place, weight in points if math.dist(place, centre) < 100_000)
         assert counted == sum(math.dist(place, centre) < 100_000 for place in places)
     assert sum(ran.shuffled()) < RECORDS / 2
+
+
+def test_merging_copies_shuffles_each_night_once_for_all_kinds_of_report(spark, make_store):
+    nights = make_store(nights=[night(id, easting=id // 2) for id in range(RECORDS)]).read("nights")
+    with settings(spark, FEW_BROADCASTS), Recording(spark) as ran:
+        merged = values(merged_records(nights))
+    assert merged == values(merged_records(nights)) and sum(ran.shuffled()) <= RECORDS
